@@ -1,0 +1,201 @@
+"""Nearest neighbours without comparing everything with everything.
+
+Both searches place points by their distances to a bounded set of *pivots*, points chosen by hash, and
+compare them only within tiles of bounded size. A tile emits each point's best few partners, not pairs.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadprint.functions.columns import derive, named
+from loadprint.functions.vectors import as_matrix, batch_udf, squared_distances
+from loadprint.operators.skew import with_positions
+from loadprint.storage import materialize
+
+TILE_SIZE = 2048
+MAX_CELLS = 1 << 15
+
+ORDERINGS = 8
+# A sort key packs the numbers of a point's seven nearest pivots, a byte each.
+_KEY_PIVOTS = 256
+_KEY_DEPTH = 7
+
+# Distances from a matrix product are trusted only up to this share of the points' squared lengths.
+_ROUNDING = 1e-12
+_DISTANCES_AT_ONCE = 1 << 21
+
+
+def nearest_peers(points: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Exactly the ``k`` nearest other meters of each meter in a stored table of points; lower ids win ties.
+
+    Pivots cut the space into cells. The k-th nearest peer within a meter's own cell bounds how far its
+    true peers can be, and only the cells whose border lies within that bound are searched as well.
+    """
+    # Of many meters with one vector, only the first k + 1 can be anybody's peer.
+    candidates = materialize(_first(points, ["vector"], ["unique_id"], k + 1), "candidates")
+    cells = min(math.ceil(candidates.count() / tile_size), MAX_CELLS)
+    if cells <= 1:
+        return _search_cells(derive(points, cell="0"), derive(candidates, cell="0"), k, tile_size)
+
+    pivots = as_matrix(_hash_sample(candidates.select("vector").distinct(), ["vector"], max(cells, k + 1))["vector"])
+
+    def own_cell(vectors: pa.Array) -> np.ndarray:
+        return np.concatenate([squares.argmin(axis=1) for _, squares in _pivot_distances(vectors, pivots)])
+
+    def other_cells(vectors: pa.Array, own: pa.Array, reaches: pa.Array) -> list:
+        own, reaches, found = own.to_numpy(), reaches.to_numpy(), []
+        for rows, squares in _pivot_distances(vectors, pivots):
+            reach = reaches[rows, None]
+            if len(pivots) > k:
+                reach = np.minimum(reach, np.sqrt(np.partition(squares, k, axis=1)[:, [k]]))
+            # The border of two cells is the plane halfway between their pivots.
+            lead = squares - np.take_along_axis(squares, own[rows, None], axis=1)
+            spacing = np.sqrt(squared_distances(pivots[own[rows]], pivots))
+            near = lead <= 2 * spacing * reach + math.sqrt(_ROUNDING) * (1 + squares)
+            np.put_along_axis(near, own[rows, None], False, axis=1)
+            found += [np.flatnonzero(row).astype(np.int32) for row in near]
+        return found
+
+    cell = batch_udf(own_cell, "int")("vector")
+    members = materialize(derive(candidates, cell=cell), "members")
+    queries = materialize(derive(points, cell=cell), "queries")
+    at_home = materialize(_nearest(_search_cells(queries, members, k, tile_size), k), "peers")
+
+    reaches = at_home.groupBy("unique_id").agg(*named(reach=f"if(count(*) = {k}, max(distance), NULL)"))
+    visits = batch_udf(other_cells, "array<int>")("vector", "cell", F.coalesce("reach", F.lit(math.inf)))
+    visitors = queries.join(reaches, "unique_id", "left").select("unique_id", "vector", F.explode(visits).alias("cell"))
+    return _nearest(at_home.unionByName(_search_cells(materialize(visitors, "visitors"), members, k, tile_size)), k)
+
+
+def similar_days(points: DataFrame, orderings: int = ORDERINGS, tile_size: int = TILE_SIZE) -> DataFrame:
+    """For every day in a stored table of points, a near and usually the nearest day of another meter.
+
+    Days are sorted by the list of their nearest pivots (a permutation prefix; Esuli, 2012), which brings
+    similar ones together, and each run of ``tile_size`` days is searched in full. Several ``orderings``
+    with different pivots mend the cuts between runs. The work per day does not grow with the table.
+    """
+    keys = ["unique_id", "date"]
+    if points.count() <= tile_size:
+        tiled = derive(points, tile="0")
+    else:
+        pivots = as_matrix(_hash_sample(points, keys, orderings * _KEY_PIVOTS)["vector"])
+
+        def sort_keys(vectors: pa.Array) -> list:
+            matrix, codes = as_matrix(vectors), []
+            for ordering in range(min(orderings, len(pivots))):
+                nearest = np.argsort(squared_distances(matrix, pivots[ordering::orderings]), axis=1)[:, :_KEY_DEPTH]
+                codes.append(nearest @ _KEY_PIVOTS ** np.arange(nearest.shape[1])[::-1])
+            return list(np.transpose(codes).copy())
+
+        coded = points.select(*keys, F.posexplode(batch_udf(sort_keys, "array<bigint>")("vector")).alias("ordering", "code"))
+        places = with_positions(coded, ["ordering"], ["code", *keys])
+        tiled = points.join(places.selectExpr(*keys, f"position div {tile_size} * {orderings} + ordering AS tile"), keys)
+
+    # Every tile also sees one day of two different meters, so each day finds a match if there is any.
+    firsts = points.groupBy("unique_id").agg(*named(date="min(date)", vector="min_by(vector, date)"))
+    fallbacks = firsts.orderBy("unique_id").limit(2).toArrow()
+
+    def match(tile: pa.Table) -> pa.Table:
+        days = tile.select(fallbacks.column_names).sort_by([(key, "ascending") for key in keys])
+        others = pa.concat_tables([days, fallbacks.cast(days.schema)])
+        meters = pc.rank(others["unique_id"], tiebreaker="dense").to_numpy()
+        left, right = as_matrix(days["vector"]), as_matrix(others["vector"])
+        squares = squared_distances(left, right)
+        squares[meters[: len(left), None] == meters] = np.inf
+        best = squares.argmin(axis=1)
+        unmatched = meters[best] == meters[: len(left)]
+        matches = others.select(keys).take(pa.array(best, mask=unmatched))
+        distances = pa.array(np.linalg.norm(left - right[best], axis=1), mask=unmatched)
+        return pa.table([*days.columns[:2], *matches.columns, distances], [*keys, "match_id", "match_date", "distance"])
+
+    id_type = points.schema["unique_id"].dataType.simpleString()
+    matched = _spread(tiled, "tile").applyInArrow(
+        match, f"unique_id {id_type}, date date, match_id {id_type}, match_date date, distance double"
+    )
+    best = matched.groupBy(*keys).agg(F.min(F.struct("distance", "match_id", "match_date")).alias("best"))
+    return best.select(*keys, "best.match_id", "best.match_date", "best.distance")
+
+
+def _search_cells(queries: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """Each query's ``k`` nearest in every tile of its ``cell``. A crowded cell is cut up on both sides."""
+    sides = queries.selectExpr("cell", "true AS asks").unionByName(members.selectExpr("cell", "false AS asks"))
+    shapes = sides.groupBy("cell").agg(
+        *named(rows=f"ceil(count_if(asks) / {tile_size})", columns=f"ceil(count_if(NOT asks) / {tile_size})")
+    )
+    shapes = F.broadcast(shapes.where("rows > 0 AND columns > 0").limit(MAX_CELLS))
+
+    def tiles(side: DataFrame, dealt: str, copied: str):
+        placed = side.join(shapes, "cell").selectExpr(
+            "unique_id",
+            "vector",
+            "cell",
+            f"pmod(xxhash64(unique_id), {dealt}s) AS {dealt}",
+            f"explode(sequence(0, {copied}s - 1)) AS {copied}",
+        )
+        return _spread(placed, "cell", "row", "column")
+
+    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.sort_by("unique_id")
+        rows, columns, distances = _nearest_in_tile(asking, held, k)
+        ids = [asking["unique_id"].take(rows), held["unique_id"].take(columns)]
+        return pa.table([*ids, distances], ["unique_id", "peer_id", "distance"])
+
+    id_type = queries.schema["unique_id"].dataType.simpleString()
+    return (
+        tiles(queries, "row", "column")
+        .cogroup(tiles(members, "column", "row"))
+        .applyInArrow(search, f"unique_id {id_type}, peer_id {id_type}, distance double")
+    )
+
+
+def _nearest_in_tile(asking: pa.Table, held: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and exact distance of each asking point's ``k`` nearest held points, itself excepted."""
+    if not asking.num_rows or not held.num_rows:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    left, right = as_matrix(asking["vector"]), as_matrix(held["vector"])
+    centred = left - right[0]
+    squares = squared_distances(centred, right - right[0])
+    itself = pc.index_in(asking["unique_id"], held["unique_id"].combine_chunks()).fill_null(-1).to_numpy()
+    squares[itself >= 0, itself[itself >= 0]] = np.inf
+
+    last = min(k, len(right)) - 1
+    kth = np.partition(squares, last, axis=1)[:, last]
+    bound = np.minimum(kth + _ROUNDING * (kth + (centred**2).sum(axis=1)), np.finfo(float).max)
+    rows, columns = np.nonzero(squares <= bound[:, None])
+    distances = np.linalg.norm(left[rows] - right[columns], axis=1)
+    order = np.lexsort((columns, distances, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept], distances[kept]
+
+
+def _pivot_distances(vectors: pa.Array, pivots: np.ndarray):
+    """Slices of a batch with their squared distances to all pivots, a bounded number at a time."""
+    matrix, step = as_matrix(vectors), max(_DISTANCES_AT_ONCE // len(pivots), 1)
+    for start in range(0, len(matrix), step):
+        yield slice(start, start + step), squared_distances(matrix[start : start + step], pivots)
+
+
+def _hash_sample(points: DataFrame, keys: Sequence[str], size: int) -> pa.Table:
+    return points.orderBy(F.xxhash64(*keys), *keys).limit(size).toArrow()
+
+
+def _first(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows per key. Spark applies this limit before the shuffle as well."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    return _first(found, ["unique_id"], ["distance", "peer_id"], k)
+
+
+def _spread(frame: DataFrame, *keys: str):
+    """Group by ``keys`` over all shuffle partitions: tiles cost far more than their bytes suggest."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys).groupBy(*keys)
