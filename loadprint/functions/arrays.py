@@ -35,9 +35,10 @@ def total(array: str, element: str = "_element", term: str | None = None) -> str
 
 def totals(array: str, element: str, **terms: str) -> str:
     """A struct of several sums over the same array, taken in one pass."""
-    zeros = ", ".join(f"'{name}', 0D" for name in terms)
+    zeros, fields = ", ".join("0" for _ in terms), ", ".join(f"{name}: double" for name in terms)
     added = ", ".join(f"'{name}', _totals.{name} + ({term})" for name, term in terms.items())
-    return f"aggregate({array}, named_struct({zeros}), (_totals, {element}) -> named_struct({added}))"
+    start = f"cast(struct({zeros}) AS struct<{fields}>)"
+    return f"aggregate({array}, {start}, (_totals, {element}) -> named_struct({added}))"
 
 
 def median(array: str) -> str:

@@ -42,7 +42,7 @@ def iso_weekday(ts: str) -> Column:
 
 def weekday_name(ts: str) -> Column:
     """The English name of the weekday."""
-    return F.element_at(F.lit(list(WEEKDAY_NAMES)), iso_weekday(ts))
+    return F.get(F.lit(list(WEEKDAY_NAMES)), F.weekday(date_of(ts)))
 
 
 def time_of_day(ts: str) -> Column:

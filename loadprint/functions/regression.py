@@ -41,9 +41,10 @@ def partial_autocorrelations(correlations: str, lags: int) -> str:
         'weights', concat(transform(_fit.weights, (_w, _j) -> _w - _p * _fit.weights[_k - 2 - _j]), array(_p)),
         'unexplained', _fit.unexplained * (1 - _p * _p),
         'partials', concat(_fit.partials, array(_p)))"""
+    # The cast declares the state nullable; a fold takes that from its start value alone.
     recursion = f"""aggregate(
         sequence(1, {lags}),
-        named_struct('weights', cast(array() AS array<double>), 'unexplained', 1D, 'partials', array(1D)),
+        cast((array(), 1, array(1)) AS struct<weights: array<double>, unexplained: double, partials: array<double>>),
         (_fit, _k) -> {let("_p", f"try_divide(_acf[_k] - {predicted}, _fit.unexplained)", extended)},
         _fit -> _fit.partials)"""
     return let("_acf", correlations, recursion)

@@ -56,7 +56,7 @@ def guess_datasets(vectors: DataFrame, datasets: Sequence[str]) -> DataFrame:
     )
     scored = with_probabilities(examples, fit_held_out_models(examples, len(datasets), balanced=True))
     likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
-    return scored.select("dataset", "unique_id", *named(family="task", predicted=F.element_at(names, likeliest)))
+    return scored.select("dataset", "unique_id", *named(family="task", predicted=F.get(names, likeliest - 1)))
 
 
 def confusion_counts(guesses: DataFrame) -> DataFrame:

@@ -113,11 +113,9 @@ def _family(smoother: _Smoother, weight_names: tuple[str, ...]) -> Family:
 
     # Among candidates that differ only by rounding the first wins, however the sums were ordered.
     tied = f"transform({name}.sse, sse -> sse <= lowest * (1 + 1e-9))"
-    best = let("lowest", f"array_min({name}.sse)", f"int(array_position({tied}, true))")
-    features = {
-        weight: f"element_at({doubles(values)}, {best})" for weight, values in zip(weight_names, zip(*smoother.candidates))
-    }
-    return Family([fit], {**features, f"{name}_sse": f"element_at({name}.sse, {best})"})
+    best = let("lowest", f"array_min({name}.sse)", f"int(array_position({tied}, true)) - 1")
+    choices = dict(zip(weight_names, map(doubles, zip(*smoother.candidates)))) | {f"{name}_sse": f"{name}.sse"}
+    return Family([fit], {feature: f"get({values}, {best})" for feature, values in choices.items()})
 
 
 def _smooth(smoother: _Smoother, entry: Column, end_states: bool = False) -> Column:

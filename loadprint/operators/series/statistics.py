@@ -178,12 +178,14 @@ def _columns_of(tables: list[DataFrame], names: Iterable[str]) -> list[DataFrame
 
 
 def _add_up(blocks: DataFrame, statistics: list[Statistic]) -> DataFrame:
+    """Combine the blocks' statistics per series. What is undefined is null in all of a series' blocks."""
     parts = derive_once(blocks, **{statistic.name: statistic.formula for statistic in statistics})
 
     def combined(statistic: Statistic, field: StructField) -> Column:
         value, is_maximum = F.col(statistic.name)[field.name], field.name in statistic.maxima
         if isinstance(field.dataType, ArrayType):
-            return (elementwise_max if is_maximum else elementwise_sum)(F.coalesce(value, F.lit([0.0])))
+            aggregate = elementwise_max if is_maximum else elementwise_sum
+            return F.when(F.count(value) > 0, aggregate(F.coalesce(value, F.lit([0.0]))))
         return F.max(value) if is_maximum else F.sum(value)
 
     def merged(statistic: Statistic) -> Column:

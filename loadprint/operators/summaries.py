@@ -89,12 +89,14 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = SCALAR_FEAT
     couples = list(combinations(range(len(names)), 2))
     vectors = features.selectExpr(f"array({', '.join(f'double({name})' for name in names)}) AS vector")
     places = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in couples)
+    # The built-in corr raises on a constant column.
+    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     moments = (
         vectors.selectExpr("vector", f"inline(array({places}))")
         .selectExpr("a", "b", "vector[a] AS x", "vector[b] AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("a", "b")
-        .agg(*named(days="count(*)", correlation="if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL)"))
+        .agg(*named(days="count(*)", correlation=f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"))
     )
     labels = ", ".join(f"({a}, {b}, '{names[a]}', '{names[b]}')" for a, b in couples)
     return (
@@ -158,7 +160,8 @@ def approx_distinct_shapes(profiles: DataFrame, alphabet_size: int = ALPHABET_SI
 def unusual_days(profiles: DataFrame, step_minutes: int, count: int = 3) -> DataFrame:
     """Each meter's ``count`` days whose shape lies farthest from its mean shape; earlier days win ties."""
     slot_means = (f"avg(z_scores[{slot}]) OVER (PARTITION BY unique_id)" for slot in range(slots_per_day(step_minutes)))
-    farthest_first = Window.partitionBy("unique_id").orderBy(F.desc("distance"), "date")
+    # Rounding lets distances tie that differ only through the order of a sum.
+    farthest_first = Window.partitionBy("unique_id").orderBy(F.round("distance", 10).desc(), "date")
     return (
         derive(day_shapes(profiles), usual=f"array({', '.join(slot_means)})")
         .select(*DAY_KEY, *named(distance=distance("z_scores", "usual")))

@@ -50,4 +50,4 @@ UNUSUAL_DAYS = f"""
         SELECT *, z - avg(z) OVER (PARTITION BY unique_id, slot) AS departure
         FROM ({encoded_slots(HOME_SLOTS)}) WHERE low < high
     ) GROUP BY unique_id, date
-    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY distance DESC, date) <= 3"""
+    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY round(distance, 10) DESC, date) <= 3"""
