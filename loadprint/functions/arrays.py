@@ -57,21 +57,37 @@ def distance(left: str, right: str) -> str:
     return f"sqrt({total(f'zip_with({left}, {right}, (_a, _b) -> (_a - _b) * (_a - _b))')})"
 
 
-def runs(column: str, index: str, condition: str) -> str:
-    """The maximal runs of an array's indexes that meet ``condition``, as structs (first, last)."""
-    firsts = "filter(_hits, (_hit, _k) -> NOT get(_hits, _k - 1) <=> _hit - 1)"
-    lasts = "filter(_hits, (_hit, _k) -> NOT get(_hits, _k + 1) <=> _hit + 1)"
-    return let(
-        "_hits",
-        f"filter({indexes('0', f'size({column})')}, {index} -> {condition})",
-        f"zip_with({firsts}, {lasts}, (_first, _last) -> named_struct('first', _first, 'last', _last))",
-    )
-
-
-def run_lengths(column: str, index: str, condition: str) -> str:
-    """The lengths of :func:`runs` in order, or a single 0 if there is no run."""
-    lengths = f"transform({runs(column, index, condition)}, _run -> _run.last - _run.first + 1)"
-    return let("_lengths", lengths, "if(size(_lengths) = 0, array(0), _lengths)")
+def has_nulls(array: str) -> str:
+    """Whether an array of doubles without NaN holds a null: only then is a failed search undecided."""
+    return f"(array_contains({array}, double('NaN')) IS NULL)"
+
+
+def marks(array: str, element: str, condition: str) -> str:
+    """A text with a ``#`` for each element that meets ``condition`` and a space for every other.
+
+    Runs are then found by string functions, which are compiled, instead of by further lambdas.
+    """
+    return f"array_join(transform({array}, {element} -> if({condition}, '#', ' ')), '')"
+
+
+def longest_run(marked: str) -> str:
+    """The length of the longest run in a text of :func:`marks`."""
+    return f"length(array_max(split({marked}, ' ')))"
+
+
+def run_lengths(marked: str) -> str:
+    """The lengths of all runs in a text of :func:`marks`, or a single 0 if there is none."""
+    return f"transform(split(trim({marked}), ' +'), _run -> length(_run))"
+
+
+def runs(marked: str) -> str:
+    """The runs in a text of :func:`marks`, as structs of their ``first`` and ``last`` index."""
+    end = "coalesce(try_element_at(_runs, -1).last, -1)"
+    return f"""aggregate(
+        regexp_extract_all(rtrim({marked}), ' *#+', 0),
+        cast(array() AS array<struct<first: int, last: int>>),
+        (_runs, _next) -> array_append(
+            _runs, named_struct('first', {end} + instr(_next, '#'), 'last', {end} + length(_next))))"""
 
 
 def collect_in_order(value: str, order: str) -> str:

@@ -1,7 +1,8 @@
 """Calendar arithmetic on zone-less timestamps.
 
 Several built-ins (``date_format``, ``timestampdiff``) first move a zone-less time into the session's
-zone, which shifts readings inside a daylight-saving gap. Nothing here depends on that zone.
+zone, which shifts readings inside a daylight-saving gap, and most build a date object for every row.
+The functions here count seconds instead, which is independent of the zone and several times faster.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 MINUTES_PER_DAY = 1440
 BUSINESS_HOURS = (9, 17)
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+EPOCH = "1970-01-01"
+
+_EPOCH_WEEKDAY = "Thursday"
+_SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 
 
 def slots_per_day(step_minutes: int) -> int:
@@ -25,38 +30,54 @@ def check_business_hours(hours: tuple[int, int]) -> None:
         raise ValueError(f"Business hours must be two whole hours from 0 to 23, not {hours!r}")
 
 
-def seconds_after(seconds: Column, origin: str = "1970-01-01") -> Column:
+def seconds_after(seconds: Column, origin: str = EPOCH) -> Column:
     """The time that lies a whole number of seconds after midnight of the date ``origin``."""
     return F.lit(origin).cast("timestamp_ntz") + F.expr("INTERVAL '1' SECOND") * seconds
 
 
 def date_of(ts: str) -> Column:
     """The calendar date of a time column."""
-    return F.col(ts).cast("date")
+    return F.expr(f"date_from_unix_date({_day_number(ts)})")
 
 
-def iso_weekday(ts: str) -> Column:
-    """1 for Monday to 7 for Sunday, of a time or date column."""
-    return F.weekday(date_of(ts)) + 1
+def iso_weekday(date: Column) -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return F.pmod(F.unix_date(date) + WEEKDAY_NAMES.index(_EPOCH_WEEKDAY), F.lit(len(WEEKDAY_NAMES))) + 1
 
 
-def weekday_name(ts: str) -> Column:
+def weekday_name(date: Column) -> Column:
     """The English name of the weekday."""
-    return F.get(F.lit(list(WEEKDAY_NAMES)), F.weekday(date_of(ts)))
-
-
-def time_of_day(ts: str) -> Column:
-    """The interval since midnight."""
-    return F.col(ts) - date_of(ts).cast("timestamp_ntz")
+    return F.get(F.lit(list(WEEKDAY_NAMES)), iso_weekday(date) - 1)
 
 
 def time_label(ts: str) -> Column:
     """The time of day like ``07:30:00``, with fractions of a second cut off."""
-    parts = (F.hour(ts), F.minute(ts), F.second(ts))
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    two_digits = f"array({', '.join(repr(f'{number:02d}') for number in range(60))})"
+    second = _second_of_day(ts)
+    parts = (f"{second} div 3600", f"{second} div 60 % 60", f"{second} % 60")
+    return F.concat_ws(":", *(F.expr(f"{two_digits}[{part}]") for part in parts))
 
 
 def is_business_hour(ts: str, hours: tuple[int, int] = BUSINESS_HOURS) -> Column:
     """Whether the time of day lies between two full hours, both included, on any day of the week."""
     check_business_hours(hours)
-    return time_of_day(ts).between(*(F.expr(f"INTERVAL '{hour}' HOUR") for hour in hours))
+    opens, closes = (hour * 3600 for hour in hours)
+    second = _second_of_day(ts)
+    return F.expr(f"{second} >= {opens} AND ({second} < {closes} OR {second} = {closes} AND NOT {_has_fraction(ts)})")
+
+
+def _has_fraction(ts: str) -> str:
+    return f"(extract(SECOND FROM {ts}) % 1 > 0)"
+
+
+def _second_number(ts: str) -> str:
+    """Whole seconds since 1970, rounded down. ``unix_timestamp`` alone rounds towards 1970."""
+    return f"(unix_timestamp({ts}) - int({ts} < TIMESTAMP_NTZ '{EPOCH}' AND {_has_fraction(ts)}))"
+
+
+def _second_of_day(ts: str) -> str:
+    return f"pmod({_second_number(ts)}, {_SECONDS_PER_DAY})"
+
+
+def _day_number(ts: str) -> str:
+    return f"int(floor({_second_number(ts)} / {_SECONDS_PER_DAY}))"

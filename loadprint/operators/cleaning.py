@@ -81,7 +81,7 @@ def plan_cleaning(readings: DataFrame, gate: QualityGate = QualityGate()) -> Dat
     Besides the quality figures and the verdict, it holds the fill value for each weekday (``fills``),
     the ``constant_dates`` to drop, and the number of rows that each step touches.
     """
-    days = materialize(day_counts(readings), "days").withColumn("weekday", iso_weekday("date"))
+    days = materialize(day_counts(readings), "days").withColumn("weekday", iso_weekday(F.col("date")))
     sizes = days.groupBy(*_WEEKDAY_KEY).agg(F.sum("value_count").alias("value_count"))
     imputed = derive(
         days.join(weekday_medians(readings, sizes), _WEEKDAY_KEY, "left"),
@@ -138,7 +138,7 @@ def cleaning_summary(plan: DataFrame) -> DataFrame:
 
 
 def _with_weekday(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("weekday", iso_weekday("ts"))
+    return readings.withColumn("weekday", iso_weekday(date_of("ts")))
 
 
 def _impute(readings: DataFrame, fill: str) -> DataFrame:

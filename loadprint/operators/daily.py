@@ -4,15 +4,16 @@ Each is an expression over the day's profile, so none needs a shuffle or a Pytho
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, IntegerType, StructField, StructType
 
-from loadprint.functions.arrays import differences, double, let, run_lengths, runs, total
+from loadprint.functions.arrays import differences, double, let, longest_run, marks, run_lengths, runs, total
 from loadprint.functions.calendar import BUSINESS_HOURS, check_business_hours, slots_per_day
 from loadprint.functions.columns import derive, derive_once, named
 from loadprint.operators.profiles import daily_profiles
-from loadprint.operators.sax import ALPHABET_SIZE, breakpoints, with_sax_levels, with_z_scores
+from loadprint.operators.sax import ALPHABET_SIZE, breakpoints, sax_level, with_z_scores
 
 HISTOGRAM_BINS = 5
 
@@ -45,8 +46,8 @@ PEAK_FEATURES = {
 DAILY_FEATURES = dict.fromkeys(GLOBAL_FEATURES, DoubleType()) | PEAK_FEATURES
 SCALAR_FEATURES = tuple(name for name, kind in DAILY_FEATURES.items() if not isinstance(kind, ArrayType))
 
-_ABOVE_MEAN_RUNS = run_lengths("loads", "i", "loads[i] > load_mean")
-_INCREASE_RUNS = run_lengths("loads", "i", "loads[i] > get(loads, i - 1)")
+_ABOVE_MEAN = marks("deviations", "d", "d > 0")
+_RISES = marks("slice(loads, 2, size(loads))", "(y, i)", "y > loads[i]")
 
 
 @dataclass(frozen=True)
@@ -129,42 +130,55 @@ def peak_segments(profiles: DataFrame, settings: DaySettings) -> DataFrame:
 
 def day_run_lengths(profiles: DataFrame) -> DataFrame:
     """Each day's runs above its mean and runs of rises, as lengths in slots; ``[0]`` without any."""
-    return with_z_scores(profiles).select(*DAY_KEY, *named(above_mean=_ABOVE_MEAN_RUNS, increases=_INCREASE_RUNS))
+    lengths = named(above_mean=run_lengths(_ABOVE_MEAN), increases=run_lengths(_RISES))
+    return with_z_scores(profiles).select(*DAY_KEY, *lengths)
 
 
 def _with_global_features(normalised: DataFrame, settings: DaySettings) -> DataFrame:
     hours = double(settings.slot_hours)
     opens, open_slots = settings.business_slots.start, len(settings.business_slots)
     closed = f"concat(slice(loads, 1, {opens}), slice(loads, {opens + open_slots + 1}, size(loads)))"
+
+    def standardised_moment(power: int) -> str:
+        powers = total("deviations", "d", " * ".join("d" * power))
+        return f"try_divide({powers} / size(loads), pow(load_std, {power}))"
+
     return derive(
-        derive(normalised, above_mean=_ABOVE_MEAN_RUNS, load_range="load_max - load_min"),
-        frac_above_mean=f"{total('above_mean')} / size(loads)",
+        derive(normalised, above_mean=_ABOVE_MEAN, load_range="load_max - load_min"),
+        frac_above_mean="length(replace(above_mean, ' ')) / size(loads)",
         business_sum=total(f"slice(loads, {opens + 1}, {open_slots})"),
         non_business_sum=total(closed),
-        load_skewness=f"{total('z_scores', 'z', 'z * z * z')} / size(loads)",
-        load_kurtosis=f"{total('z_scores', 'z', 'z * z * z * z')} / size(loads) - 3",
+        load_skewness=standardised_moment(3),
+        load_kurtosis=f"{standardised_moment(4)} - 3",
         histogram_mode=_histogram_mode(),
-        longest_above_mean_h=f"array_max(above_mean) * {hours}",
-        longest_increase_h=f"array_max({_INCREASE_RUNS}) * {hours}",
+        longest_above_mean_h=f"{longest_run('above_mean')} * {hours}",
+        longest_increase_h=f"{longest_run(_RISES)} * {hours}",
     )
 
 
 def _histogram_mode() -> str:
-    """The middle of the fullest bin. An inner edge belongs to the upper bin; the lowest bin wins ties."""
-    inner_edges = " ".join(f"WHEN y < load_min + {edge} * width THEN {edge - 1}" for edge in range(1, HISTOGRAM_BINS))
-    bins = f"transform(loads, y -> CASE {inner_edges} ELSE {HISTOGRAM_BINS - 1} END)"
-    counts = f"transform(sequence(0, {HISTOGRAM_BINS - 1}), bin -> size(bins) - size(array_remove(bins, bin)))"
-    middle = "load_min + (array_position(counts, array_max(counts)) - 0.5D) * width"
-    return let("width", f"load_range / {HISTOGRAM_BINS}", let("bins", bins, let("counts", counts, middle)))
+    """The middle of the fullest bin. An inner edge belongs to the upper bin; the lowest bin wins ties.
+
+    Sorted in among the loads, each edge stands right behind the loads and edges below it.
+    """
+    edges = [f"load_min + {edge} * width" for edge in range(1, HISTOGRAM_BINS)]
+    below = ["0", *(f"(array_position(ranked, {edge}) - {k})" for k, edge in enumerate(edges, 1)), "size(loads)"]
+    counts = f"array({', '.join(f'{upper} - {lower}' for lower, upper in pairwise(below))})"
+    middle = let("counts", counts, "load_min + (array_position(counts, array_max(counts)) - 0.5D) * width")
+    ranked = f"sort_array(concat(loads, array({', '.join(edges)})))"
+    return let("width", f"load_range / {HISTOGRAM_BINS}", let("ranked", ranked, middle))
 
 
 def _with_peaks(normalised: DataFrame, settings: DaySettings) -> DataFrame:
-    levels = with_sax_levels(normalised, settings.alphabet_size)
-    found = runs("sax_levels", "i", f"sax_levels[i] = {settings.alphabet_size - 1}")
-    return derive_once(levels, peaks=let("found", found, "if(size(found) > 0, found, NULL)"))
+    top_level = marks("deviations", "d", f"d / load_std >= {double(breakpoints(settings.alphabet_size)[-1])}")
+    found = let("found", runs(top_level), "if(size(found) > 0, found, NULL)")
+    return derive_once(normalised, peaks=f"if(load_std > 0, {found}, NULL)")
 
 
 def _with_peak_features(normalised: DataFrame, settings: DaySettings) -> DataFrame:
+    def level_at(slot: str) -> str:
+        return let("z", f"try_divide(get(deviations, {slot}), load_std)", sax_level("z", settings.alphabet_size))
+
     peaks = derive(
         _with_peaks(normalised, settings),
         peak_count="coalesce(array_size(peaks), 0)",
@@ -173,16 +187,16 @@ def _with_peak_features(normalised: DataFrame, settings: DaySettings) -> DataFra
         longest="""aggregate(
             peaks, peaks[0], (best, peak) -> if(peak.last - peak.first > best.last - best.first, peak, best))""",
     )
+    top = settings.alphabet_size - 1
     gap_scale = double(settings.slot_hours if settings.legacy_peak_gap else 1)
     return derive(
         peaks,
         peak_min_gap_h=f"array_min({differences('peak_times_h')}) * {gap_scale}",
         longest_peak_time_h=_centre("longest", settings),
         longest_peak_duration_h=_duration("longest", settings),
-        longest_peak_up_slope="sax_levels[longest.first] - get(sax_levels, longest.first - 1)",
+        longest_peak_up_slope=f"{top} - {level_at('longest.first - 1')}",
         # A peak that lasts until midnight is taken to fall by one level.
-        longest_peak_down_slope="""if(
-            longest.last = size(loads) - 1, -1, get(sax_levels, longest.last + 1) - sax_levels[longest.last])""",
+        longest_peak_down_slope=f"if(longest.last = size(loads) - 1, -1, {level_at('longest.last + 1')} - {top})",
     )
 
 

@@ -10,7 +10,7 @@ Slots are numbered from 1970-01-01 00:00.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import let
+from loadprint.functions.arrays import has_nulls, let
 from loadprint.functions.calendar import seconds_after, slots_per_day
 from loadprint.functions.columns import derive, derive_once, named
 
@@ -19,6 +19,7 @@ from loadprint.functions.columns import derive, derive_once, named
 _STRIP_SLOTS = 12
 
 METER_DAYS = "PARTITION BY unique_id ORDER BY midnight"
+IS_MEASURED = "size(valued) = size(loads)"
 _WHOLE_METER = f"{METER_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -100,7 +101,8 @@ def with_gaps(days: DataFrame) -> DataFrame:
         return f"if(size(valued) > 0, named_struct('slot', {slot}, 'y', loads[{slot} - midnight]), NULL)"
 
     slots = "sequence(midnight, midnight + size(loads) - 1)"
-    valued = derive(days, valued=f"filter({slots}, slot -> loads[slot - midnight] IS NOT NULL)")
+    with_value = f"filter({slots}, (slot, i) -> loads[i] IS NOT NULL)"
+    valued = derive(days, valued=f"if({has_nulls('loads')}, {with_value}, {slots})")
     linked = derive(
         valued,
         before=f"lag({point('element_at(valued, -1)')}) IGNORE NULLS OVER ({METER_DAYS})",
@@ -108,8 +110,10 @@ def with_gaps(days: DataFrame) -> DataFrame:
         grid_start=f"min(first_slot) OVER ({_WHOLE_METER})",
         grid_end=f"max(last_slot) OVER ({_WHOLE_METER})",
     )
-    neighbours = """cast(
-        arrays_zip(array_prepend(valued, before.slot), array_append(valued, after.slot))
+    neighbours = f"""cast(
+        if({IS_MEASURED},
+            arrays_zip(array(before.slot, element_at(valued, -1)), array(midnight, after.slot)),
+            arrays_zip(array_prepend(valued, before.slot), array_append(valued, after.slot)))
         AS array<struct<left: bigint, right: bigint>>)"""
     return derive(linked, gaps=f"filter({neighbours}, gap -> NOT gap.right - gap.left <=> 1)")
 
@@ -127,7 +131,7 @@ def with_interpolation(gapped_days: DataFrame, limit: int = 1) -> DataFrame:
     line = f"{left} + coalesce(({right} - {left}) / (gap.right - gap.left) * (midnight + i - gap.left), 0D)"
     reaches = f"midnight + i BETWEEN gap.left + 1 AND least(gap.left + {limit}, gap.right - 1, grid_end)"
     fill = f"get(transform(filter(gaps, gap -> {reaches}), gap -> {line}), 0)"
-    return derive_once(gapped_days, filled=f"if(size(gaps) = 0, loads, transform(loads, (y, i) -> coalesce(y, {fill})))")
+    return _fill(gapped_days, fill)
 
 
 def regular_grid(readings: DataFrame, step_minutes: int) -> DataFrame:
@@ -145,10 +149,7 @@ def forward_fill(readings: DataFrame, step_minutes: int) -> DataFrame:
     """The regular grid with the last value ``carried`` through the holes, never across midnight."""
     source = "get(filter(gaps, gap -> gap.left < midnight + i AND (gap.right > midnight + i) IS NOT FALSE), 0).left"
     carried = let("source", source, "if(source >= midnight, loads[source - midnight], NULL)")
-    days = derive_once(
-        _all_days(readings, step_minutes),
-        filled=f"if(size(gaps) = 0, loads, transform(loads, (y, i) -> coalesce(y, {carried})))",
-    )
+    days = _fill(_all_days(readings, step_minutes), carried)
     return _slot_rows(days, step_minutes).withColumnRenamed("supplied", "carried")
 
 
@@ -186,6 +187,12 @@ def _all_days(readings: DataFrame, step_minutes: int) -> DataFrame:
     return with_gaps(with_absent_days(slot_days(readings, step_minutes), step_minutes))
 
 
+def _fill(gapped_days: DataFrame, value: str) -> DataFrame:
+    """Add ``filled``: the loads with ``value``, which is SQL over the index ``i``, in the empty slots."""
+    patched = let("gaps", "gaps", f"transform(loads, (y, i) -> coalesce(y, {value}))")
+    return derive_once(gapped_days, filled=f"if({IS_MEASURED}, loads, {patched})")
+
+
 def _slot_rows(filled_days: DataFrame, step_minutes: int) -> DataFrame:
     """Unpack ``filled`` into a row per slot; ``supplied`` marks the values that were not measured."""
     slot = F.col("midnight") + F.col("i")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import median
+from loadprint.functions.arrays import has_nulls, median
 from loadprint.functions.calendar import iso_weekday, slots_per_day
 from loadprint.functions.columns import derive, named
-from loadprint.operators.grid import day_date, slot_days, with_absent_days, with_gaps, with_interpolation
+from loadprint.operators.grid import IS_MEASURED, day_date, slot_days, with_absent_days, with_gaps, with_interpolation
 
-IS_COMPLETE = "(size(gaps) = 0 OR forall(filled, y -> y IS NOT NULL))"
+IS_COMPLETE = f"(NOT {has_nulls('filled')})"
 
 
 def daily_profiles(readings: DataFrame, step_minutes: int, interpolate_limit: int = 1) -> DataFrame:
@@ -42,8 +42,8 @@ def day_yield_report(readings: DataFrame, step_minutes: int, interpolate_limit:
         .agg(
             *named(
                 grid_days=f"(max(midnight) - min(midnight)) div {slots_per_day(step_minutes)} + 1",
-                measured_days="count_if(size(valued) = size(loads))",
-                repaired_days=f"count_if(size(valued) < size(loads) AND {IS_COMPLETE})",
+                measured_days=f"count_if({IS_MEASURED})",
+                repaired_days=f"count_if(NOT {IS_MEASURED} AND {IS_COMPLETE})",
                 partial_days=f"count_if(size(valued) > 0 AND NOT {IS_COMPLETE})",
             )
         )
@@ -53,7 +53,7 @@ def day_yield_report(readings: DataFrame, step_minutes: int, interpolate_limit:
 
 def typical_week_profiles(profiles: DataFrame) -> DataFrame:
     """Each meter's median load per weekday and slot. A group holds one profile per calendar week."""
-    weekdays = profiles.groupBy("unique_id", iso_weekday("date").alias("weekday")).agg(
+    weekdays = profiles.groupBy("unique_id", iso_weekday(F.col("date")).alias("weekday")).agg(
         F.count("*").alias("day_count"), F.collect_list("loads").alias("days")
     )
     medians = f"transform(days[0], (unused, slot) -> {median('transform(days, day -> day[slot])')})"

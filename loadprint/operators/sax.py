@@ -22,16 +22,22 @@ def with_z_scores(profiles: DataFrame) -> DataFrame:
     """Add each day's extremes, mean, population deviation and ``z_scores`` (null on a constant day)."""
     bounded = derive(profiles, load_min="array_min(loads)", load_max="array_max(loads)")
     # Summing equal values and dividing again need not give the value back.
-    centred = derive_once(bounded, load_mean=f"if(load_min = load_max, load_min, {total('loads')} / size(loads))")
-    squares = total("loads", "y", "(y - load_mean) * (y - load_mean)")
-    spread = derive_once(centred, load_std=f"sqrt({squares} / size(loads))")
-    return derive(spread, z_scores="if(load_std > 0, transform(loads, y -> (y - load_mean) / load_std), NULL)")
+    averaged = derive_once(bounded, load_mean=f"if(load_min = load_max, load_min, {total('loads')} / size(loads))")
+    centred = derive_once(averaged, deviations="transform(loads, y -> y - load_mean)")
+    spread = derive_once(centred, load_std=f"sqrt({total('deviations', 'd', 'd * d')} / size(loads))")
+    return derive(spread, z_scores="if(load_std > 0, transform(deviations, d -> d / load_std), NULL)")
+
+
+def sax_level(z_score: str, alphabet_size: int) -> str:
+    """SQL for the number of breakpoints at or below a z-score; null stays null."""
+    cuts = [double(cut) for cut in breakpoints(alphabet_size)]
+    below = " ".join(f"WHEN {z_score} < {cut} THEN {level}" for level, cut in enumerate(cuts))
+    return f"CASE {below} WHEN {z_score} >= {cuts[-1]} THEN {alphabet_size - 1} END"
 
 
 def with_sax_levels(normalised: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> DataFrame:
     """Add ``sax_levels``, the number of breakpoints at or below each z-score, and their ``sax_word``."""
-    cases = " ".join(f"WHEN z < {double(cut)} THEN {level}" for level, cut in enumerate(breakpoints(alphabet_size)))
-    levels = derive(normalised, sax_levels=f"transform(z_scores, z -> CASE {cases} ELSE {alphabet_size - 1} END)")
+    levels = derive(normalised, sax_levels=f"transform(z_scores, z -> {sax_level('z', alphabet_size)})")
     letters = f"transform(sax_levels, level -> substr('{ascii_letters}', level + 1, 1))"
     return derive(levels, sax_word=f"array_join({letters}, '')")
 

@@ -1,15 +1,16 @@
-"""Unit-root statistics: KPSS (Kwiatkowski et al., 1992) and Phillips-Perron (1988). All in SQL."""
+"""Unit-root statistics: KPSS (Kwiatkowski et al., 1992) and Phillips-Perron (1988)."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from loadprint.functions.arrays import indexes, let, total, totals
-from loadprint.functions.regression import centred_squares
+from loadprint.functions.arrays import total
 from loadprint.operators.series.blocks import SplitSeries, owned
-from loadprint.operators.series.statistics import EARLIER_BLOCKS, Family, Statistic
+from loadprint.operators.series.lags import lagged_products
+from loadprint.operators.series.statistics import EARLIER_BLOCKS, Block, Family, Statistic, kernel_statistic
 
 _MIN_PP_LENGTH = 4
-# Both tests weigh floor(4 * (n / 100) ** 0.25) lags; the Bartlett window is one value wider.
-_WINDOW = "(int(4 * sqrt(sqrt(n / 100))) + 1)"
 
 
 def deviation_before() -> Statistic:
@@ -19,17 +20,9 @@ def deviation_before() -> Statistic:
 
 def kpss(period: int) -> Family:
     """The KPSS statistic for stationarity around a constant level."""
-    walked = f"""aggregate(
-        {owned("d")},
-        named_struct('walk', deviation_before, 'squares', 0D),
-        (s, step) -> named_struct('walk', s.walk + step, 'squares', s.squares + (s.walk + step) * (s.walk + step)),
-        s -> s.squares)"""
-    sums = let("d", "transform(ys, y -> y - mean)", f"named_struct('walked', {walked}, 'long_run', {_long_run('d')})")
-    return Family(
-        [Statistic("kpss", sums, (deviation_before(),))],
-        {"unitroot_kpss": "if(low < high, try_divide(kpss.walked, n * kpss.long_run), NULL)"},
-        _margin,
-    )
+    sums = kernel_statistic(_kpss, "walked double, squares double, lagged double", (deviation_before(),))
+    statistic = "try_divide(kpss.walked, n * (kpss.squares + 2 * kpss.lagged))"
+    return Family([sums], {"unitroot_kpss": statistic}, truncation_lag)
 
 
 def phillips_perron(period: int) -> Family:
@@ -38,50 +31,49 @@ def phillips_perron(period: int) -> Family:
     Each step, rather than each value, is regressed on the value before it. The slope is then the
     distance from a unit root itself, and nothing cancels when the series is close to one.
     """
-    level, step = "(ys[i - 1] - mean)", "(ys[i] - ys[i - 1])"
-    fit = Statistic(
-        "step_fit",
-        totals(
-            indexes("greatest(own_start, 1)", "own_end"),
-            "i",
-            levels=level,
-            squares=f"{level} * {level}",
-            steps=step,
-            products=f"{level} * {step}",
-            changes="if(ys[i - 1] != get(ys, i - 2), 1D, 0D)",
-        ),
-    )
-    spread = centred_squares("step_fit.levels", "step_fit.squares", "n - 1")
-    slope = f"try_divide(step_fit.products - try_divide(step_fit.levels * step_fit.steps, n - 1), {spread})"
-    intercept = "try_divide(step_fit.steps - slope * step_fit.levels, n - 1)"
-    residuals = f"transform(ys, (y, i) -> if(i = 0, 0D, {step} - intercept - slope * {level}))"
-    lagged = f"named_struct('lagged', ({_long_run('e')} - {total(owned('e'), 'r', 'r * r')}) / 2)"
-    errors = Statistic("step_errors", let("slope", slope, let("intercept", intercept, let("e", residuals, lagged))), (fit,))
-
-    statistic = f"(n - 1) * ({slope} - try_divide(step_errors.lagged, {spread}))"
-    return Family(
-        [fit, errors], {"unitroot_pp": f"if(n >= {_MIN_PP_LENGTH} AND step_fit.changes > 0, {statistic}, NULL)"}, _margin
-    )
+    sums = kernel_statistic(_steps, "levels double, squares double, steps double, products double, changes bigint")
+    fit = kernel_statistic(_step_fit, "slope double, spread double, lagged double", (sums,), ("slope", "spread"))
+    statistic = "(n - 1) * (step_fit.slope - step_fit.lagged / step_fit.spread)"
+    return Family([fit], {"unitroot_pp": statistic}, lambda n: truncation_lag(n) + 2)
 
 
-def _long_run(array: str) -> str:
-    """The block's share of the lagged products of ``array`` at all lags, under Bartlett weights.
+def truncation_lag(n: int) -> int:
+    """The number of lags in the long-run variance of ``n`` values."""
+    return int(4 * math.sqrt(math.sqrt(n / 100)))
 
-    That weighted sum equals the squared totals of a window that slides over the series and off both
-    of its ends, divided by the window's width. So one pass serves any number of lags.
-    """
-    opening = total(f"slice({array}, greatest(own_start - width, 0) + 1, least(own_start, width))")
-    moved = f"(s.total + coalesce(get({array}, i), 0D) - coalesce(get({array}, i - width), 0D))"
-    slid = f"""aggregate(
-        sequence(own_start, own_end - 1 + if(origin + own_end = n, width - 1, 0)),
-        named_struct('total', {opening}, 'squares', -pow({opening}, 2)),
-        (s, i) -> named_struct('total', {moved}, 'squares', s.squares + s.total * s.total),
-        s -> (s.squares + s.total * s.total) / width)"""
-    return let("width", _WINDOW, slid)
-
-
-def _margin(n: int) -> int:
-    return int(4 * (n / 100) ** 0.25) + 3
+
+def _bartlett_products(values: np.ndarray, block: Block) -> float:
+    lags = truncation_lag(block.n)
+    return lagged_products(values, block.own, lags)[1:] @ (1 - np.arange(1, lags + 1) / (lags + 1))
+
+
+def _kpss(block: Block, before: float) -> dict:
+    deviations = block.ys - block.mean
+    own = deviations[block.own]
+    walk = before + own.cumsum()
+    return {"walked": walk @ walk, "squares": own @ own, "lagged": _bartlett_products(deviations, block)}
+
+
+def _steps(block: Block) -> dict:
+    values = block.ys[max(block.own_start - 1, 0) : block.own_end]
+    levels, steps = values[:-1] - block.mean, np.diff(values)
+    return {
+        "levels": levels.sum(),
+        "squares": levels @ levels,
+        "steps": steps.sum(),
+        "products": levels @ steps,
+        "changes": np.count_nonzero(np.diff(block.ys[max(block.own_start - 2, 0) : block.own_end - 1])),
+    }
+
+
+def _step_fit(block: Block, sums: dict) -> dict | None:
+    level, step = sums["levels"] / (block.n - 1), sums["steps"] / (block.n - 1)
+    spread = sums["squares"] - level * sums["levels"]
+    if block.n < _MIN_PP_LENGTH or not sums["changes"] or spread <= 0:
+        return None
+    slope = (sums["products"] - level * sums["steps"]) / spread
+    errors = np.diff(block.ys) - step - slope * (block.ys[:-1] - block.mean - level)
+    return {"slope": slope, "spread": spread, "lagged": _bartlett_products(np.concatenate([[0], errors]), block)}
 
 
 def _deviations_before(split: SplitSeries) -> DataFrame:

@@ -104,7 +104,7 @@ def block_column(kernel: Callable, result_type: str, needs: Sequence[str] = (),
     """``kernel(block, *needs, **settings)`` as a column. It is null for a constant series or a null need."""
 
     def run(ys: pa.Array, details: pa.Array, *needed: pa.Array) -> list:
-        rows = zip(as_blocks(ys, details), *(column.to_pylist() for column in needed))
+        rows = zip(as_blocks(ys, details), *(map(_unpacked, column) for column in needed))
         return [
             kernel(block, *known, **settings) if block.varies and None not in known else None for block, *known in rows
         ]
@@ -142,6 +142,13 @@ def describe(series: SeriesBlocks, families: Sequence[Family]) -> DataFrame:
     return measured.select("unique_id", *named(**features))
 
 
+def _unpacked(value: pa.Scalar):
+    """An Arrow value with its structs as dicts and its arrays as NumPy views."""
+    if value.is_valid and isinstance(value, pa.StructScalar):
+        return {name: _unpacked(field) for name, field in value.items()}
+    return value.values.to_numpy() if value.is_valid and isinstance(value, pa.ListScalar) else value.as_py()
+
+
 def _in_passes(statistics: Iterable[Statistic]) -> list[list[Statistic]]:
     """The statistics and all that they need, grouped so that each pass needs only earlier ones."""
     found, pending = {}, list(statistics)

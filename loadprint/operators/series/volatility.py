@@ -122,10 +122,11 @@ def _smoothed_excess(squares: np.ndarray, decay: float) -> np.ndarray:
 def _garch_scores(block: Block, fit: dict) -> dict | None:
     if (squares := _squared_errors(block, fit)) is None:
         return None
-    deviances = []
+    deviances, work = [], np.empty((len(GARCH_SHARES), block.own_end - block.own_start))
     for decay in GARCH_DECAYS:
-        variances = 1 + np.outer(GARCH_SHARES, _smoothed_excess(squares, decay)[block.own])
-        deviances.append((np.log(variances) + squares[block.own] / variances).sum(axis=1))
+        np.outer(GARCH_SHARES, _smoothed_excess(squares, decay)[block.own], out=work)
+        precisions = np.reciprocal(np.add(work, 1, out=work), out=work)
+        deviances.append(precisions @ squares[block.own] - np.log(precisions, out=work).sum(axis=1))
     return {"deviance": np.concatenate(deviances)}
 
 

@@ -81,7 +81,7 @@ def canonical_readings(
     calendar = named(
         date=date_of("ts"),
         time_label=time_label("ts"),
-        weekday_name=weekday_name("ts"),
+        weekday_name=weekday_name(date_of("ts")),
         business_hour=is_business_hour("ts"),
     )
     united = unite_datasets(layouts, map_concurrently(spark, load, layouts))

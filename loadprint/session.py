@@ -1,7 +1,9 @@
 """Creating a session and sharing it between independent jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,12 +19,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str = "loadprint", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_default(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a setting that the user has not chosen a value for the length of a ``with`` block."""
+    with _SETTINGS_LOCK:
+        unset = spark.conf.get(setting, None) is None
+        if unset:
+            spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            if unset:
+                spark.conf.unset(setting)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit ``job`` for all items at once, so that one job's tail does not idle the cluster.
 

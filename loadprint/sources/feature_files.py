@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from loadprint.functions.columns import derive, derive_once
+from loadprint.session import session_default
 
 FILE_PATTERN = "part-*.csv"
 
 # Every task publishes its files as soon as it succeeds, so a stopped run keeps its finished meters.
 PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
 
+# Hadoop keeps a checksum beside each local file and refuses one that was edited or cut short.
+_NO_SIDECARS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A record runs to the first line end outside quotes, and a cell to the first such comma.
 _RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
@@ -36,7 +40,7 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
     (
         derive(features.select(*cells), meter=label)
         .sortWithinPartitions("meter", "date")
-        .write.options(header=True, **_DIALECT, **PUBLISH_PER_TASK)
+        .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
         .partitionBy("meter")
         .csv(folder)
     )
@@ -53,7 +57,10 @@ def read_feature_files(
     Spark's CSV reader matches columns by position and does not number rows. A file holds one row per
     calendar day, so it is read as one text instead, which gives both without a shuffle.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, **_NO_SIDECARS)
+    # Left alone, Spark lists every meter's folder in a task of its own.
+    with session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        files = reader.text(folder, wholetext=True)
     text = F.col("value") if finished_only else F.concat("value", F.lit("\n"))
     records = derive_once(
         files.select("value", F.col("_metadata.file_path").alias("path")),

@@ -85,13 +85,13 @@ def test_time_codes(spark):
 def test_calendar_parts_ignore_the_daylight_saving_gap(spark):
     skipped_locally = datetime(2024, 3, 31, 2, 30, 7, 999999)
     assert_maps(spark, lambda _: calendar.time_label("x"), "timestamp_ntz", {skipped_locally: "02:30:07"})
-    assert_maps(spark, lambda _: calendar.weekday_name("x"), "timestamp_ntz", {skipped_locally: "Sunday"})
+    assert_maps(spark, lambda _: calendar.weekday_name(calendar.date_of("x")), "timestamp_ntz", {skipped_locally: "Sunday"})
 
 
 def test_calendar_parts_before_1970(spark):
     moment = datetime(1969, 12, 31, 23, 59, 59, 500000)
     assert_maps(spark, lambda _: calendar.time_label("x"), "timestamp_ntz", {moment: "23:59:59"})
-    assert_maps(spark, lambda _: calendar.iso_weekday("x"), "timestamp_ntz", {moment: 3})
+    assert_maps(spark, lambda _: calendar.iso_weekday(calendar.date_of("x")), "timestamp_ntz", {moment: 3})
 
 
 def test_business_hours_include_both_ends_and_no_more(spark):

@@ -38,6 +38,6 @@ def test_ordinary_series_get_all_features_from_one_shuffle(spark, tiny_dir):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("family", ["crossings", "tiles", "kpss", "phillips_perron"])
+@pytest.mark.parametrize("family", ["crossings", "tiles"])
 def test_families_written_in_sql_need_no_python(spark, tiny_dir, family):
     assert "Python" not in plan_of(series_features(read_readings(spark, tiny_dir, HOME), HOME.period, [family]))
