@@ -62,34 +62,6 @@ def has_nulls(array: str) -> str:
     return f"(array_contains({array}, double('NaN')) IS NULL)"
 
 
-def marks(array: str, element: str, condition: str) -> str:
-    """A text with a ``#`` for each element that meets ``condition`` and a space for every other.
-
-    Runs are then found by string functions, which are compiled, instead of by further lambdas.
-    """
-    return f"array_join(transform({array}, {element} -> if({condition}, '#', ' ')), '')"
-
-
-def longest_run(marked: str) -> str:
-    """The length of the longest run in a text of :func:`marks`."""
-    return f"length(array_max(split({marked}, ' ')))"
-
-
-def run_lengths(marked: str) -> str:
-    """The lengths of all runs in a text of :func:`marks`, or a single 0 if there is none."""
-    return f"transform(split(trim({marked}), ' +'), _run -> length(_run))"
-
-
-def runs(marked: str) -> str:
-    """The runs in a text of :func:`marks`, as structs of their ``first`` and ``last`` index."""
-    end = "coalesce(try_element_at(_runs, -1).last, -1)"
-    return f"""aggregate(
-        regexp_extract_all(rtrim({marked}), ' *#+', 0),
-        cast(array() AS array<struct<first: int, last: int>>),
-        (_runs, _next) -> array_append(
-            _runs, named_struct('first', {end} + instr(_next, '#'), 'last', {end} + length(_next))))"""
-
-
 def collect_in_order(value: str, order: str) -> str:
     """Aggregate: a group's values as an array, sorted by the unique key ``order``."""
     return f"sort_array(collect_list(named_struct('key', {order}, 'value', {value}))).value"

@@ -1,19 +1,21 @@
 """The 21 load-shape features of a meter's day: 13 of the whole day and 8 of its peak periods.
 
-Each is an expression over the day's profile, so none needs a shuffle or a Python worker.
+All come from one compiled aggregate over the day's slots. Profiles arrive partitioned by meter, so it
+needs no shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, IntegerType, StructField, StructType
 
-from loadprint.functions.arrays import differences, double, let, longest_run, marks, run_lengths, runs, total
+from loadprint.functions.arrays import differences, double
 from loadprint.functions.calendar import BUSINESS_HOURS, check_business_hours, slots_per_day
-from loadprint.functions.columns import derive, derive_once, named
+from loadprint.functions.columns import derive, named
+from loadprint.functions.runs import count_marked, longest_run, marks, pack, run_lengths, runs, unpack
 from loadprint.operators.profiles import daily_profiles
-from loadprint.operators.sax import ALPHABET_SIZE, breakpoints, sax_level, with_z_scores
+from loadprint.operators.sax import ALPHABET_SIZE, breakpoints, encoded_slots
 
 HISTOGRAM_BINS = 5
 
@@ -46,9 +48,6 @@ PEAK_FEATURES = {
 DAILY_FEATURES = dict.fromkeys(GLOBAL_FEATURES, DoubleType()) | PEAK_FEATURES
 SCALAR_FEATURES = tuple(name for name, kind in DAILY_FEATURES.items() if not isinstance(kind, ArrayType))
 
-_ABOVE_MEAN = marks("deviations", "d", "d > 0")
-_RISES = marks("slice(loads, 2, size(loads))", "(y, i)", "y > loads[i]")
-
 
 @dataclass(frozen=True)
 class DaySettings:
@@ -77,9 +76,12 @@ class DaySettings:
         return self.step_minutes / 60
 
     @property
-    def business_slots(self) -> range:
-        opens, closes = (hour * 60 for hour in self.business_hours)
-        return range(-(-opens // self.step_minutes), closes // self.step_minutes + 1)
+    def slots(self) -> int:
+        return slots_per_day(self.step_minutes)
+
+    @property
+    def top_level(self) -> int:
+        return self.alphabet_size - 1
 
 
 def feature_schema(id_type: DataType) -> StructType:
@@ -93,29 +95,29 @@ def daily_features(readings: DataFrame, settings: DaySettings) -> DataFrame:
     return profile_features(daily_profiles(readings, settings.step_minutes), settings)
 
 
-def profile_features(profiles: DataFrame, settings: DaySettings) -> DataFrame:
-    """All 21 features of each profile."""
-    return with_daily_features(profiles, settings).select(*DAY_KEY, *DAILY_FEATURES)
-
+def profile_features(profiles: DataFrame, settings: DaySettings, keys: Sequence[str] = DAY_KEY) -> DataFrame:
+    """All 21 features of each profile, beside the columns ``keys`` that identify it.
 
-def with_daily_features(profiles: DataFrame, settings: DaySettings) -> DataFrame:
-    """Add the 21 features, and the working columns behind them, to any frame that has ``loads``."""
-    return _with_peak_features(_with_global_features(with_z_scores(profiles), settings), settings)
+    A constant day has neither skewness nor kurtosis. On a day without a peak, the peak count is 0 and
+    the other peak features are null.
+    """
+    days = _with_peak_features(_with_global_features(_slot_totals(profiles, settings, keys), settings), settings)
+    return days.select(*keys, *DAILY_FEATURES)
 
 
 def global_features(profiles: DataFrame, settings: DaySettings) -> DataFrame:
-    """The 13 whole-day features. A constant day has neither skewness nor kurtosis."""
-    return _with_global_features(with_z_scores(profiles), settings).select(*DAY_KEY, *GLOBAL_FEATURES)
+    """The 13 whole-day features."""
+    return profile_features(profiles, settings).drop(*PEAK_FEATURES)
 
 
 def peak_features(profiles: DataFrame, settings: DaySettings) -> DataFrame:
-    """The 8 peak features. Without a peak the count is 0 and the other seven are null."""
-    return _with_peak_features(with_z_scores(profiles), settings).select(*DAY_KEY, *PEAK_FEATURES)
+    """The 8 peak features."""
+    return profile_features(profiles, settings).drop(*GLOBAL_FEATURES)
 
 
 def peak_segments(profiles: DataFrame, settings: DaySettings) -> DataFrame:
     """One row per peak, numbered from 1 within its day, with its slots, centre and length."""
-    peaks = _with_peaks(with_z_scores(profiles), settings).selectExpr(*DAY_KEY, "posexplode(peaks) AS (i, peak)")
+    peaks = _slot_totals(profiles, settings).selectExpr(*DAY_KEY, f"posexplode({runs('at_top')}) AS (i, peak)")
     return peaks.select(
         *DAY_KEY,
         *named(
@@ -128,75 +130,71 @@ def peak_segments(profiles: DataFrame, settings: DaySettings) -> DataFrame:
     )
 
 
-def day_run_lengths(profiles: DataFrame) -> DataFrame:
+def day_run_lengths(profiles: DataFrame, settings: DaySettings) -> DataFrame:
     """Each day's runs above its mean and runs of rises, as lengths in slots; ``[0]`` without any."""
-    lengths = named(above_mean=run_lengths(_ABOVE_MEAN), increases=run_lengths(_RISES))
-    return with_z_scores(profiles).select(*DAY_KEY, *lengths)
-
-
-def _with_global_features(normalised: DataFrame, settings: DaySettings) -> DataFrame:
-    hours = double(settings.slot_hours)
-    opens, open_slots = settings.business_slots.start, len(settings.business_slots)
-    closed = f"concat(slice(loads, 1, {opens}), slice(loads, {opens + open_slots + 1}, size(loads)))"
+    lengths = named(above_mean=run_lengths("above_mean"), increases=run_lengths("rising"))
+    return _slot_totals(profiles, settings).select(*DAY_KEY, *lengths)
+
+
+def _slot_totals(profiles: DataFrame, settings: DaySettings, keys: Sequence[str] = DAY_KEY) -> DataFrame:
+    """Per day, everything that the features need to know about its slots. Unused totals are pruned."""
+    opens, closes = (hour * 60 for hour in settings.business_hours)
+    is_business = f"slot * {settings.step_minutes} BETWEEN {opens} AND {closes}"
+    # An inner edge belongs to the upper bin, and the highest load to the last.
+    edges = (f"int(y >= low + {edge} * ((high - low) / {HISTOGRAM_BINS}))" for edge in range(1, HISTOGRAM_BINS))
+    slots = derive(encoded_slots(profiles, settings.alphabet_size), bin=" + ".join(edges), previous="get(loads, slot - 1)")
+    return slots.groupBy(*keys).agg(
+        *named(
+            load_mean="max(mean)",
+            load_std="max(std)",
+            load_max="max(y)",
+            load_min="min(y)",
+            business_sum=f"sum(if({is_business}, y, 0D))",
+            non_business_sum=f"sum(if({is_business}, 0D, y))",
+            load_skewness="avg(z * z * z)",
+            load_kurtosis="avg(z * z * z * z) - 3",
+            bin_counts=f"array({', '.join(f'count_if(bin = {number})' for number in range(HISTOGRAM_BINS))})",
+            above_mean=marks("y > mean", settings.slots),
+            rising=marks("y > previous", settings.slots),
+            at_top=marks(f"level = {settings.top_level}", settings.slots),
+            levels=pack("level", settings.top_level.bit_length(), settings.slots),
+        )
+    )
 
-    def standardised_moment(power: int) -> str:
-        powers = total("deviations", "d", " * ".join("d" * power))
-        return f"try_divide({powers} / size(loads), pow(load_std, {power}))"
 
+def _with_global_features(totals: DataFrame, settings: DaySettings) -> DataFrame:
+    fullest_bin = "array_position(bin_counts, array_max(bin_counts))"
     return derive(
-        derive(normalised, above_mean=_ABOVE_MEAN, load_range="load_max - load_min"),
-        frac_above_mean="length(replace(above_mean, ' ')) / size(loads)",
-        business_sum=total(f"slice(loads, {opens + 1}, {open_slots})"),
-        non_business_sum=total(closed),
-        load_skewness=standardised_moment(3),
-        load_kurtosis=f"{standardised_moment(4)} - 3",
-        histogram_mode=_histogram_mode(),
-        longest_above_mean_h=f"{longest_run('above_mean')} * {hours}",
-        longest_increase_h=f"{longest_run(_RISES)} * {hours}",
+        totals,
+        load_range="load_max - load_min",
+        frac_above_mean=f"{count_marked('above_mean')} / {settings.slots}",
+        histogram_mode=f"load_min + ({fullest_bin} - 0.5D) * (load_max - load_min) / {HISTOGRAM_BINS}",
+        longest_above_mean_h=f"{longest_run('above_mean')} * {double(settings.slot_hours)}",
+        longest_increase_h=f"{longest_run('rising')} * {double(settings.slot_hours)}",
     )
 
 
-def _histogram_mode() -> str:
-    """The middle of the fullest bin. An inner edge belongs to the upper bin; the lowest bin wins ties.
-
-    Sorted in among the loads, each edge stands right behind the loads and edges below it.
-    """
-    edges = [f"load_min + {edge} * width" for edge in range(1, HISTOGRAM_BINS)]
-    below = ["0", *(f"(array_position(ranked, {edge}) - {k})" for k, edge in enumerate(edges, 1)), "size(loads)"]
-    counts = f"array({', '.join(f'{upper} - {lower}' for lower, upper in pairwise(below))})"
-    middle = let("counts", counts, "load_min + (array_position(counts, array_max(counts)) - 0.5D) * width")
-    ranked = f"sort_array(concat(loads, array({', '.join(edges)})))"
-    return let("width", f"load_range / {HISTOGRAM_BINS}", let("ranked", ranked, middle))
-
-
-def _with_peaks(normalised: DataFrame, settings: DaySettings) -> DataFrame:
-    top_level = marks("deviations", "d", f"d / load_std >= {double(breakpoints(settings.alphabet_size)[-1])}")
-    found = let("found", runs(top_level), "if(size(found) > 0, found, NULL)")
-    return derive_once(normalised, peaks=f"if(load_std > 0, {found}, NULL)")
-
-
-def _with_peak_features(normalised: DataFrame, settings: DaySettings) -> DataFrame:
-    def level_at(slot: str) -> str:
-        return let("z", f"try_divide(get(deviations, {slot}), load_std)", sax_level("z", settings.alphabet_size))
+def _with_peak_features(totals: DataFrame, settings: DaySettings) -> DataFrame:
+    def below_top(slot: str) -> str:
+        return f"({settings.top_level} - {unpack('levels', slot, settings.top_level.bit_length())})"
 
     peaks = derive(
-        _with_peaks(normalised, settings),
+        derive(totals, peaks=runs("at_top")),
         peak_count="coalesce(array_size(peaks), 0)",
         peak_times_h=f"transform(peaks, peak -> {_centre('peak', settings)})",
         peak_durations_h=f"transform(peaks, peak -> {_duration('peak', settings)})",
         longest="""aggregate(
             peaks, peaks[0], (best, peak) -> if(peak.last - peak.first > best.last - best.first, peak, best))""",
     )
-    top = settings.alphabet_size - 1
     gap_scale = double(settings.slot_hours if settings.legacy_peak_gap else 1)
     return derive(
         peaks,
         peak_min_gap_h=f"array_min({differences('peak_times_h')}) * {gap_scale}",
         longest_peak_time_h=_centre("longest", settings),
         longest_peak_duration_h=_duration("longest", settings),
-        longest_peak_up_slope=f"{top} - {level_at('longest.first - 1')}",
+        longest_peak_up_slope=f"if(longest.first = 0, NULL, {below_top('longest.first - 1')})",
         # A peak that lasts until midnight is taken to fall by one level.
-        longest_peak_down_slope=f"if(longest.last = size(loads) - 1, -1, {level_at('longest.last + 1')} - {top})",
+        longest_peak_down_slope=f"-if(longest.last = {settings.slots - 1}, 1, {below_top('longest.last + 1')})",
     )
 
 

@@ -18,9 +18,19 @@ from loadprint.functions.columns import derive, derive_once, named
 # many times shorter. Wider strips lose more on the per-row update than they save.
 _STRIP_SLOTS = 12
 
-METER_DAYS = "PARTITION BY unique_id ORDER BY midnight"
-IS_MEASURED = "size(valued) = size(loads)"
-_WHOLE_METER = f"{METER_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_METER_DAYS = "PARTITION BY unique_id ORDER BY midnight"
+_WHOLE_METER = f"{_METER_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+_VALUED_SLOTS = "filter(sequence(midnight, midnight + size(loads) - 1), (slot, i) -> loads[i] IS NOT NULL)"
+# The runs of empty slots that touch or border a day, each given by the valued slots around it.
+_GAPS = let(
+    "valued",
+    _VALUED_SLOTS,
+    """filter(
+        zip_with(array_prepend(valued, before.slot), array_append(valued, after.slot),
+                 (left, right) -> if(right - left = 1, NULL, named_struct('left', left, 'right', right))),
+        gap -> gap IS NOT NULL)""",
+)
 
 
 def dedup_keep_first(readings: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def slot_days(readings: DataFrame, step_minutes: int) -> DataFrame:
 def with_absent_days(days: DataFrame, step_minutes: int, at_most: int | None = None) -> DataFrame:
     """Add empty slot days for the dates that a meter skipped, or for the first few of each stretch."""
     slots = slots_per_day(step_minutes)
-    last = f"coalesce(lead(midnight) OVER ({METER_DAYS}) - {slots}, midnight)"
+    last = f"coalesce(lead(midnight) OVER ({_METER_DAYS}) - {slots}, midnight)"
     if at_most is not None:
         last = f"least({last}, midnight + {at_most * slots})"
     spread = derive(derive(days, last_day=last), day=f"explode(sequence(midnight, last_day, {slots}))")
@@ -89,40 +99,34 @@ def with_absent_days(days: DataFrame, step_minutes: int, at_most: int | None = N
     )
 
 
-def with_gaps(days: DataFrame) -> DataFrame:
+def with_neighbours(days: DataFrame) -> DataFrame:
     """Add to each slot day what it needs to know about the rest of its meter.
 
     ``before`` and ``after`` are the nearest values on other days, as structs (slot, y). ``grid_start``
-    and ``grid_end`` are the meter's first and last slot. ``gaps`` lists the runs of empty slots that
-    touch or border the day by the valued slots around them (left, right), null at an open end.
+    and ``grid_end`` are the meter's first and last slot.
     """
 
+    def outermost(edge: str, search: str) -> str:
+        return f"if(loads[{edge}] IS NULL, {search}({_VALUED_SLOTS}), midnight + {edge})"
+
     def point(slot: str) -> str:
-        return f"if(size(valued) > 0, named_struct('slot', {slot}, 'y', loads[{slot} - midnight]), NULL)"
-
-    slots = "sequence(midnight, midnight + size(loads) - 1)"
-    with_value = f"filter({slots}, (slot, i) -> loads[i] IS NOT NULL)"
-    valued = derive(days, valued=f"if({has_nulls('loads')}, {with_value}, {slots})")
-    linked = derive(
-        valued,
-        before=f"lag({point('element_at(valued, -1)')}) IGNORE NULLS OVER ({METER_DAYS})",
-        after=f"lead({point('valued[0]')}) IGNORE NULLS OVER ({METER_DAYS})",
+        return f"if({slot} IS NULL, NULL, named_struct('slot', {slot}, 'y', loads[{slot} - midnight]))"
+
+    ends = derive(days, opening=outermost("0", "array_min"), closing=outermost("size(loads) - 1", "array_max"))
+    return derive(
+        ends,
+        before=f"lag({point('closing')}) IGNORE NULLS OVER ({_METER_DAYS})",
+        after=f"lead({point('opening')}) IGNORE NULLS OVER ({_METER_DAYS})",
         grid_start=f"min(first_slot) OVER ({_WHOLE_METER})",
         grid_end=f"max(last_slot) OVER ({_WHOLE_METER})",
-    )
-    neighbours = f"""cast(
-        if({IS_MEASURED},
-            arrays_zip(array(before.slot, element_at(valued, -1)), array(midnight, after.slot)),
-            arrays_zip(array_prepend(valued, before.slot), array_append(valued, after.slot)))
-        AS array<struct<left: bigint, right: bigint>>)"""
-    return derive(linked, gaps=f"filter({neighbours}, gap -> NOT gap.right - gap.left <=> 1)")
+    ).drop("opening", "closing")
 
 
-def with_interpolation(gapped_days: DataFrame, limit: int = 1) -> DataFrame:
+def with_interpolation(linked_days: DataFrame, limit: int = 1) -> DataFrame:
     """Add ``filled``: the loads with the first ``limit`` slots of every gap interpolated.
 
     The values lie on the straight line across the whole gap. A trailing gap repeats the last value,
-    and a leading gap stays empty. The input comes from :func:`with_gaps`.
+    and a leading gap stays empty. The input comes from :func:`with_neighbours`.
     """
     if limit < 0:
         raise ValueError(f"The interpolation limit cannot be negative: {limit}")
@@ -131,7 +135,7 @@ def with_interpolation(gapped_days: DataFrame, limit: int = 1) -> DataFrame:
     line = f"{left} + coalesce(({right} - {left}) / (gap.right - gap.left) * (midnight + i - gap.left), 0D)"
     reaches = f"midnight + i BETWEEN gap.left + 1 AND least(gap.left + {limit}, gap.right - 1, grid_end)"
     fill = f"get(transform(filter(gaps, gap -> {reaches}), gap -> {line}), 0)"
-    return _fill(gapped_days, fill)
+    return _fill(linked_days, fill)
 
 
 def regular_grid(readings: DataFrame, step_minutes: int) -> DataFrame:
@@ -156,8 +160,8 @@ def forward_fill(readings: DataFrame, step_minutes: int) -> DataFrame:
 def gap_report(readings: DataFrame, step_minutes: int) -> DataFrame:
     """Every maximal run of empty slots. A gap of decades costs no more than one of minutes."""
     day_end = "midnight + size(loads)"
-    ending_today = f"filter(gaps, gap -> coalesce(gap.right, grid_end) < {day_end})"
-    gaps = derive(with_gaps(slot_days(readings, step_minutes)), gap=f"explode({ending_today})")
+    ending_today = f"filter({_GAPS}, gap -> coalesce(gap.right, grid_end) < {day_end})"
+    gaps = derive(with_neighbours(slot_days(readings, step_minutes)), gap=f"explode({ending_today})")
     spans = derive(gaps, first="coalesce(gap.left + 1, grid_start)", last="coalesce(gap.right - 1, grid_end)")
     return spans.where("last >= first").select(
         "unique_id",
@@ -184,13 +188,13 @@ def _slot_start(slot: Column, step_minutes: int) -> Column:
 
 
 def _all_days(readings: DataFrame, step_minutes: int) -> DataFrame:
-    return with_gaps(with_absent_days(slot_days(readings, step_minutes), step_minutes))
+    return with_neighbours(with_absent_days(slot_days(readings, step_minutes), step_minutes))
 
 
-def _fill(gapped_days: DataFrame, value: str) -> DataFrame:
+def _fill(linked_days: DataFrame, value: str) -> DataFrame:
     """Add ``filled``: the loads with ``value``, which is SQL over the index ``i``, in the empty slots."""
-    patched = let("gaps", "gaps", f"transform(loads, (y, i) -> coalesce(y, {value}))")
-    return derive_once(gapped_days, filled=f"if({IS_MEASURED}, loads, {patched})")
+    patched = let("gaps", _GAPS, f"transform(loads, (y, i) -> coalesce(y, {value}))")
+    return derive_once(linked_days, filled=f"if({has_nulls('loads')}, {patched}, loads)")
 
 
 def _slot_rows(filled_days: DataFrame, step_minutes: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadprint.functions.arrays import has_nulls, median
 from loadprint.functions.calendar import iso_weekday, slots_per_day
 from loadprint.functions.columns import derive, named
-from loadprint.operators.grid import IS_MEASURED, day_date, slot_days, with_absent_days, with_gaps, with_interpolation
+from loadprint.operators.grid import day_date, slot_days, with_absent_days, with_interpolation, with_neighbours
 
 IS_COMPLETE = f"(NOT {has_nulls('filled')})"
 
@@ -42,9 +42,9 @@ def day_yield_report(readings: DataFrame, step_minutes: int, interpolate_limit:
         .agg(
             *named(
                 grid_days=f"(max(midnight) - min(midnight)) div {slots_per_day(step_minutes)} + 1",
-                measured_days=f"count_if({IS_MEASURED})",
-                repaired_days=f"count_if(NOT {IS_MEASURED} AND {IS_COMPLETE})",
-                partial_days=f"count_if(size(valued) > 0 AND NOT {IS_COMPLETE})",
+                measured_days=f"count_if(NOT {has_nulls('loads')})",
+                repaired_days=f"count_if({has_nulls('loads')} AND {IS_COMPLETE})",
+                partial_days=f"count_if(array_max(loads) IS NOT NULL AND NOT {IS_COMPLETE})",
             )
         )
     )
@@ -67,4 +67,4 @@ def _interpolated_days(readings: DataFrame, step_minutes: int, limit: int) -> Da
     # A date without any reading can only be completed by a limit of a whole day or more.
     if fillable_days := limit // slots_per_day(step_minutes):
         days = with_absent_days(days, step_minutes, fillable_days)
-    return with_interpolation(with_gaps(days), limit)
+    return with_interpolation(with_neighbours(days), limit)

@@ -19,29 +19,27 @@ def breakpoints(alphabet_size: int) -> list[float]:
 
 
 def with_z_scores(profiles: DataFrame) -> DataFrame:
-    """Add each day's extremes, mean, population deviation and ``z_scores`` (null on a constant day)."""
-    bounded = derive(profiles, load_min="array_min(loads)", load_max="array_max(loads)")
+    """Add each day's ``low``, ``high``, ``mean``, population ``std`` and ``z_scores`` (null on a constant day)."""
+    bounded = derive(profiles, low="array_min(loads)", high="array_max(loads)")
     # Summing equal values and dividing again need not give the value back.
-    averaged = derive_once(bounded, load_mean=f"if(load_min = load_max, load_min, {total('loads')} / size(loads))")
-    centred = derive_once(averaged, deviations="transform(loads, y -> y - load_mean)")
-    spread = derive_once(centred, load_std=f"sqrt({total('deviations', 'd', 'd * d')} / size(loads))")
-    return derive(spread, z_scores="if(load_std > 0, transform(deviations, d -> d / load_std), NULL)")
-
-
-def sax_level(z_score: str, alphabet_size: int) -> str:
-    """SQL for the number of breakpoints at or below a z-score; null stays null."""
-    cuts = [double(cut) for cut in breakpoints(alphabet_size)]
-    below = " ".join(f"WHEN {z_score} < {cut} THEN {level}" for level, cut in enumerate(cuts))
-    return f"CASE {below} WHEN {z_score} >= {cuts[-1]} THEN {alphabet_size - 1} END"
+    centred = derive_once(bounded, mean=f"if(low = high, low, {total('loads')} / size(loads))")
+    spread = derive_once(centred, std=f"sqrt({total('loads', 'y', 'pow(y - mean, 2)')} / size(loads))")
+    return derive(spread, z_scores="if(std > 0, transform(loads, y -> (y - mean) / std), NULL)")
 
 
 def with_sax_levels(normalised: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> DataFrame:
     """Add ``sax_levels``, the number of breakpoints at or below each z-score, and their ``sax_word``."""
-    levels = derive(normalised, sax_levels=f"transform(z_scores, z -> {sax_level('z', alphabet_size)})")
+    levels = derive(normalised, sax_levels=f"transform(z_scores, z -> {_level('z', alphabet_size)})")
     letters = f"transform(sax_levels, level -> substr('{ascii_letters}', level + 1, 1))"
     return derive(levels, sax_word=f"array_join({letters}, '')")
 
 
+def encoded_slots(profiles: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> DataFrame:
+    """The columns of :func:`with_z_scores` once per ``slot``, with its load ``y``, score ``z`` and ``level``."""
+    slots = with_z_scores(profiles).selectExpr("*", "posexplode(loads) AS (slot, y)")
+    return derive(derive(slots, z="try_divide(y - mean, std)"), level=_level("z", alphabet_size))
+
+
 def sax_transform(profiles: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> DataFrame:
     """Each day's z-scores, levels and word, and the slot-to-slot differences of levels and loads."""
     return with_sax_levels(with_z_scores(profiles), alphabet_size).select(
@@ -56,4 +54,11 @@ def sax_transform(profiles: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> Da
 
 def day_shapes(profiles: DataFrame) -> DataFrame:
     """The ``z_scores`` of every day that has a shape, which a constant day has not."""
-    return with_z_scores(profiles).where("load_std > 0").select("unique_id", "date", "z_scores")
+    return with_z_scores(profiles).where("std > 0").select("unique_id", "date", "z_scores")
+
+
+def _level(z_score: str, alphabet_size: int) -> str:
+    """SQL for the number of breakpoints at or below a z-score; null stays null."""
+    cuts = [double(cut) for cut in breakpoints(alphabet_size)]
+    below = " ".join(f"WHEN {z_score} < {cut} THEN {level}" for level, cut in enumerate(cuts))
+    return f"CASE {below} WHEN {z_score} >= {cuts[-1]} THEN {alphabet_size - 1} END"

@@ -11,7 +11,7 @@ from loadprint.functions.calendar import slots_per_day
 from loadprint.functions.columns import derive, named
 from loadprint.operators.daily import DAY_KEY, SCALAR_FEATURES
 from loadprint.operators.medians import exact_medians
-from loadprint.operators.sax import ALPHABET_SIZE, day_shapes, with_sax_levels, with_z_scores
+from loadprint.operators.sax import ALPHABET_SIZE, day_shapes, encoded_slots, with_sax_levels
 from loadprint.storage import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -108,15 +108,10 @@ def feature_correlations(features: DataFrame, names: Sequence[str] = SCALAR_FEAT
 
 def peak_coincidence(profiles: DataFrame, alphabet_size: int = ALPHABET_SIZE) -> DataFrame:
     """For every date and slot, the meters' total load and how many of them are in a peak at once."""
-    slots = with_sax_levels(with_z_scores(profiles), alphabet_size).selectExpr(
-        "date", "sax_levels", "posexplode(loads) AS (slot, load)"
-    )
-    totals = slots.groupBy("date", "slot").agg(
-        *named(
-            meter_count="count(*)",
-            total_load="sum(load)",
-            peak_meters=f"count_if(sax_levels[slot] = {alphabet_size - 1})",
-        )
+    totals = (
+        encoded_slots(profiles, alphabet_size)
+        .groupBy("date", "slot")
+        .agg(*named(meter_count="count(*)", total_load="sum(y)", peak_meters=f"count_if(level = {alphabet_size - 1})"))
     )
     return derive(totals, peak_share="peak_meters / meter_count")
 

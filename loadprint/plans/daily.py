@@ -155,4 +155,4 @@ def peak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household day's runs above its mean and runs of rising load."""
-    return daily.day_run_lengths(daily_profiles(spark, data_dir))
+    return daily.day_run_lengths(daily_profiles(spark, data_dir), HOME_DAYS)

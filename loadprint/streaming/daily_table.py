@@ -4,12 +4,15 @@ Beside the features it keeps every delivery as slot days. Merging those is order
 ``seq`` wins each slot), so the table always equals a rebuild from all readings delivered so far.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprint.functions.columns import derive, derive_once, named
-from loadprint.operators.daily import DAILY_FEATURES, DAY_KEY, DaySettings, with_daily_features
-from loadprint.operators.grid import METER_DAYS, day_date, slot_days, with_gaps, with_interpolation
+from loadprint.functions.arrays import let
+from loadprint.functions.columns import derive, named
+from loadprint.operators.daily import DAILY_FEATURES, DAY_KEY, DaySettings, profile_features
+from loadprint.operators.grid import day_date, slot_days, with_interpolation, with_neighbours
 from loadprint.operators.profiles import IS_COMPLETE
 from loadprint.sources.batches import BatchTable, KeyedTable
 
@@ -49,59 +52,70 @@ class DailyFeatureTable:
 
     def _changes(self) -> DataFrame:
         """The rows by which the features lag behind the stored deliveries."""
-        merged = self._features.last_batch()
-        deliveries = self._deliveries.rows()
-        days = with_interpolation(_affected_days(deliveries, merged) if merged >= 0 else with_gaps(_merge(deliveries)))
-        profiles = days.select(
-            "unique_id", day_date(self.settings.step_minutes), *named(loads=f"if({IS_COMPLETE}, filled, NULL)")
-        )
-        if merged >= 0:
-            compared = profiles.join(self._features.read().selectExpr(*DAY_KEY, "loads AS stored"), list(DAY_KEY), "left")
+        deliveries, merged = self._deliveries.rows(), self._features.last_batch()
+        if merged < 0:
+            days = _in_version(_versions(deliveries, new="true"), "new", lambda days: _profile(with_neighbours(days)))
+            days = derive(days, old="cast(NULL AS struct<profile: array<double>>)")
         else:
-            compared = derive(profiles, stored="cast(NULL AS array<double>)")
-
-        moved = f"array_max(zip_with(loads, stored, (new, old) -> abs(new - old))) > {LOAD_TOLERANCE}"
-        return with_daily_features(compared.where("NOT loads <=> stored"), self.settings).selectExpr(
-            *DAY_KEY,
-            *DAILY_FEATURES,
-            "loads",
-            f"CASE WHEN stored IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' ELSE 'kept' END AS outcome",
-            "loads IS NULL AS removed",
-        )
+            days = _affected_days(deliveries, merged)
 
-
-def _merge(deliveries: DataFrame) -> DataFrame:
-    """One slot day per meter and date, with the latest ``batch`` that touched it."""
-    earlier = "(kept, part) -> zip_with(kept, part, (a, b) -> if(b.seqs < a.seqs OR a.seqs IS NULL, b, a))"
-    days = (
-        deliveries.repartition("unique_id")
-        .groupBy("unique_id", "midnight")
-        .agg(
+        moved = f"array_max(zip_with(old.profile, new.profile, (a, b) -> abs(a - b))) > {LOAD_TOLERANCE}"
+        changed = days.where("NOT old.profile <=> new.profile").select(
+            "unique_id",
+            day_date(self.settings.step_minutes),
             *named(
-                parts="collect_list(arrays_zip(seqs, loads))",
-                first_slot="min(first_slot)",
-                last_slot="max(last_slot)",
-                batch="max(batch)",
-            )
+                loads="coalesce(new.profile, old.profile)",
+                outcome=f"CASE WHEN old.profile IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' ELSE 'kept' END",
+                removed="new.profile IS NULL",
+            ),
         )
-    )
-    return derive_once(days, loads=f"aggregate(slice(parts, 2, size(parts)), parts[0], {earlier}).loads").drop("parts")
+        return profile_features(changed, self.settings, [*DAY_KEY, "outcome", "removed"])
 
 
 def _affected_days(deliveries: DataFrame, merged: int) -> DataFrame:
-    """The gapped days whose profile may have changed through the batches after ``merged``.
+    """The ``old`` and ``new`` profile of each day that the batches after ``merged`` can have changed.
 
-    A day's profile depends only on the stretch from the nearest value before it to the nearest after it.
+    Besides its own loads, a day depends on the nearest values around it and on where the grid ends.
     """
+
+    def inputs(version: str) -> str:
+        day_end = f"midnight + size({version}.loads) - 1"
+        return f"({version}.loads, {version}.before, {version}.after, least({version}.grid_end, {day_end}))"
+
     meters = deliveries.where(F.col("batch") > merged).select("unique_id").distinct()
-    touched = f"if(batch > {merged}, midnight, NULL)"
-    days = derive(
-        with_gaps(_merge(deliveries.join(meters, "unique_id", "left_semi"))),
-        touched_before=f"lag({touched}) IGNORE NULLS OVER ({METER_DAYS})",
-        touched_after=f"lead({touched}) IGNORE NULLS OVER ({METER_DAYS})",
-    )
-    return days.where(
-        f"""batch > {merged}
-        OR touched_before + size(loads) > coalesce(before.slot, touched_before)
-        OR touched_after <= coalesce(after.slot, touched_after)"""
+    days = _versions(deliveries.join(meters, "unique_id", "left_semi"), old=f"batch <= {merged}", new="true")
+    linked = _in_version(_in_version(days, "old", with_neighbours), "new", with_neighbours)
+    affected = linked.where(f"NOT {inputs('old')} <=> {inputs('new')}")
+    return _in_version(_in_version(affected, "old", _profile), "new", _profile)
+
+
+def _versions(deliveries: DataFrame, **conditions: str) -> DataFrame:
+    """Per meter and date, a struct for each condition: the slot day merged from the deliveries that meet it."""
+    earlier = "(kept, part) -> zip_with(kept, part, (a, b) -> if(b.seqs < a.seqs OR a.seqs IS NULL, b, a))"
+    combined = let(
+        "slots",
+        "transform(parts, part -> arrays_zip(part.seqs, part.loads))",
+        f"aggregate(slice(slots, 2, size(slots)), slots[0], {earlier}).loads",
     )
+    loads = f"CASE size(parts) WHEN 0 THEN empty WHEN 1 THEN parts[0].loads ELSE {combined} END"
+
+    def version(condition: str) -> str:
+        parts = f"collect_list(struct(seqs, loads)) FILTER (WHERE {condition})"
+        return f"""named_struct(
+            'loads', {let("empty", "array_repeat(NULL, max(size(loads)))", let("parts", parts, loads))},
+            'first_slot', min(first_slot) FILTER (WHERE {condition}),
+            'last_slot', max(last_slot) FILTER (WHERE {condition}))"""
+
+    days = deliveries.repartition("unique_id").groupBy("unique_id", "midnight")
+    return days.agg(*named(**{name: version(condition) for name, condition in conditions.items()}))
+
+
+def _in_version(days: DataFrame, version: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator on slot days to the struct column ``version``, which takes in the columns it adds."""
+    others = days.drop(version).columns
+    result = step(days.select(*others, f"{version}.*"))
+    return result.selectExpr(*others, f"struct({', '.join(result.drop(*others).columns)}) AS {version}")
+
+
+def _profile(linked_days: DataFrame) -> DataFrame:
+    return derive(with_interpolation(linked_days), profile=f"if({IS_COMPLETE}, filled, NULL)")

@@ -97,12 +97,20 @@ def test_histogram_edges_belong_to_the_upper_bin(spark):
 
 
 def test_run_lengths(spark):
-    days = {"runs": [1, 1, 0, 1, 0, 0, 1, 1, 1], "flat": [0, 0]}
-    runs = by_key(daily.day_run_lengths(profiles_of(spark, days)), "unique_id")
+    days = {"runs": [1, 1, 0, 1, 0, 0, 1, 1, 1], "flat": [0] * 9}
+    runs = by_key(daily.day_run_lengths(profiles_of(spark, days), DaySettings(160)), "unique_id")
     assert [runs[name]["above_mean"] for name in days] == [[2, 1, 3], [0]]
     assert [runs[name]["increases"] for name in days] == [[1, 1], [0]]
 
 
+def test_runs_and_slopes_on_a_day_of_minutes_with_the_largest_alphabet(spark):
+    loads = [0] * 60 + [1] + [9] * 130 + [0] * 1249
+    day = features_of(spark, {"a": loads}, DaySettings(1, alphabet_size=52))["a"]
+    levels = sax.sax_transform(profiles_of(spark, {"a": loads}), 52).first().sax_levels
+    assert same([day["peak_times_h"], day["longest_above_mean_h"]], [[125.5 / 60], 131 / 60])
+    assert (day["longest_peak_up_slope"], day["longest_peak_down_slope"]) == (51 - levels[60], levels[191] - 51)
+
+
 def test_the_legacy_gap_is_scaled_by_the_slot_length_again(spark):
     legacy = features_of(spark, DAYS, DaySettings(180, legacy_peak_gap=True))
     assert [legacy[name]["peak_min_gap_h"] for name in DAYS] == [31.5, 63, _, _, _]
