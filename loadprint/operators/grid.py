@@ -18,8 +18,8 @@ from loadprint.functions.columns import derive, derive_once, named
 # many times shorter. Wider strips lose more on the per-row update than they save.
 _STRIP_SLOTS = 12
 
-_METER_DAYS = "PARTITION BY unique_id ORDER BY midnight"
-_WHOLE_METER = f"{_METER_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+METER_DAYS = "PARTITION BY unique_id ORDER BY midnight"
+_WHOLE_METER = f"{METER_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _VALUED_SLOTS = "filter(sequence(midnight, midnight + size(loads) - 1), (slot, i) -> loads[i] IS NOT NULL)"
 # The runs of empty slots that touch or border a day, each given by the valued slots around it.
@@ -84,7 +84,7 @@ def slot_days(readings: DataFrame, step_minutes: int) -> DataFrame:
 def with_absent_days(days: DataFrame, step_minutes: int, at_most: int | None = None) -> DataFrame:
     """Add empty slot days for the dates that a meter skipped, or for the first few of each stretch."""
     slots = slots_per_day(step_minutes)
-    last = f"coalesce(lead(midnight) OVER ({_METER_DAYS}) - {slots}, midnight)"
+    last = f"coalesce(lead(midnight) OVER ({METER_DAYS}) - {slots}, midnight)"
     if at_most is not None:
         last = f"least({last}, midnight + {at_most * slots})"
     spread = derive(derive(days, last_day=last), day=f"explode(sequence(midnight, last_day, {slots}))")
@@ -115,8 +115,8 @@ def with_neighbours(days: DataFrame) -> DataFrame:
     ends = derive(days, opening=outermost("0", "array_min"), closing=outermost("size(loads) - 1", "array_max"))
     return derive(
         ends,
-        before=f"lag({point('closing')}) IGNORE NULLS OVER ({_METER_DAYS})",
-        after=f"lead({point('opening')}) IGNORE NULLS OVER ({_METER_DAYS})",
+        before=f"lag({point('closing')}) IGNORE NULLS OVER ({METER_DAYS})",
+        after=f"lead({point('opening')}) IGNORE NULLS OVER ({METER_DAYS})",
         grid_start=f"min(first_slot) OVER ({_WHOLE_METER})",
         grid_end=f"max(last_slot) OVER ({_WHOLE_METER})",
     ).drop("opening", "closing")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadprint.functions.columns import derive, named
 from loadprint.functions.vectors import as_matrix, batch_udf, squared_distances
-from loadprint.operators.skew import with_positions
+from loadprint.operators.skew import spread, with_positions
 from loadprint.storage import materialize
 
 TILE_SIZE = 2048
@@ -97,9 +97,9 @@ def similar_days(points: DataFrame, orderings: int = ORDERINGS, tile_size: int =
         places = with_positions(coded, ["ordering"], ["code", *keys])
         tiled = points.join(places.selectExpr(*keys, f"position div {tile_size} * {orderings} + ordering AS tile"), keys)
 
-    # Every tile also sees one day of two different meters, so each day finds a match if there is any.
-    firsts = points.groupBy("unique_id").agg(*named(date="min(date)", vector="min_by(vector, date)"))
-    fallbacks = firsts.orderBy("unique_id").limit(2).toArrow()
+    # Every tile also sees a day of the first and of the last meter, so each day finds a match if there is any.
+    day = "struct(unique_id, date, vector)"
+    fallbacks = points.selectExpr(f"inline(array_compact(array(min({day}), max({day}))))").toArrow()
 
     def match(tile: pa.Table) -> pa.Table:
         days = tile.select(fallbacks.column_names).sort_by([(key, "ascending") for key in keys])
@@ -115,7 +115,7 @@ def similar_days(points: DataFrame, orderings: int = ORDERINGS, tile_size: int =
         return pa.table([*days.columns[:2], *matches.columns, distances], [*keys, "match_id", "match_date", "distance"])
 
     id_type = points.schema["unique_id"].dataType.simpleString()
-    matched = _spread(tiled, "tile").applyInArrow(
+    matched = spread(tiled, "tile").groupBy("tile").applyInArrow(
         match, f"unique_id {id_type}, date date, match_id {id_type}, match_date date, distance double"
     )
     best = matched.groupBy(*keys).agg(F.min(F.struct("distance", "match_id", "match_date")).alias("best"))
@@ -138,7 +138,7 @@ def _search_cells(queries: DataFrame, members: DataFrame, k: int, tile_size: int
             f"pmod(xxhash64(unique_id), {dealt}s) AS {dealt}",
             f"explode(sequence(0, {copied}s - 1)) AS {copied}",
         )
-        return _spread(placed, "cell", "row", "column")
+        return spread(placed, "cell", "row", "column").groupBy("cell", "row", "column")
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by("unique_id")
@@ -193,9 +193,3 @@ def _first(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: i
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     return _first(found, ["unique_id"], ["distance", "peer_id"], k)
-
-
-def _spread(frame: DataFrame, *keys: str):
-    """Group by ``keys`` over all shuffle partitions: tiles cost far more than their bytes suggest."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys).groupBy(*keys)

@@ -13,6 +13,11 @@ ROWS_PER_TASK = 1_000_000
 SALTED_KEYS = 100_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its files are small. For joins on keys that cannot be heavy."""
+    return F.broadcast(table) if is_stored_within(table, BROADCAST_BYTES) else table
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,6 +44,14 @@ def join_lookup(
     return dealt.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, for work that costs far more than its bytes suggest.
+
+    Adaptive execution would otherwise merge the small partitions into a few long tasks.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``: each row's place from 0 among the rows of its key, sorted by ``order``.
 
@@ -56,5 +69,5 @@ def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
         .agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
         .select(*keys, "_range", (F.zeroifnull(F.sum("rows").over(earlier)) - F.col("first_row")).alias("_shift"))
     )
-    shifted = join_lookup(numbered, materialize(shifts, "shifts"), [*keys, "_range"], ["_row"], "inner")
+    shifted = numbered.join(broadcast_if_small(materialize(shifts, "shifts")), [*keys, "_range"])
     return shifted.select(*frame.columns, (F.col("_row") + F.col("_shift")).alias("position"))

@@ -47,10 +47,10 @@ class BatchTable:
         """The table's current content."""
         return self.rows()
 
-    def compact(self, after: int = COMPACT_AFTER) -> None:
-        """Write a snapshot if there are ``after`` folders to read. Older folders are then unused."""
+    def compact(self) -> None:
+        """Write a snapshot if there are too many folders to read. Older folders are then unused."""
         folders = self._live_folders()
-        if len(folders) >= after:
+        if len(folders) >= COMPACT_AFTER:
             self._write(max(folders), _SNAPSHOT, self._snapshot())
 
     def _snapshot(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from loadprint.functions.columns import derive, derive_once
+from loadprint.operators.skew import spread
 from loadprint.session import session_default
 
 FILE_PATTERN = "part-*.csv"
@@ -38,7 +39,7 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
         for field in features.schema
     )
     (
-        derive(features.select(*cells), meter=label)
+        derive(spread(features, "unique_id").select(*cells), meter=label)
         .sortWithinPartitions("meter", "date")
         .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
         .partitionBy("meter")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadprint.operators.skew import join_lookup
+from loadprint.operators.skew import join_lookup, with_positions
 from loadprint.sources.layouts import DelimitedLayout, Layout
 from loadprint.storage import matching_paths, materialize
 
@@ -48,8 +48,7 @@ def read_readings(spark: SparkSession, input_dir: str, layout: Layout) -> DataFr
 
 
 def _with_seq(located: DataFrame) -> DataFrame:
-    ranks = located.select("_path").distinct().withColumn("_rank", F.row_number().over(Window.orderBy("_path")))
-    ranked = join_lookup(located, materialize(ranks, "files"), ["_path"], ["_offset"], "inner")
-    return ranked.selectExpr(f"shiftleft(bigint(_rank), {_OFFSET_BITS}) + _offset AS seq", "*").drop(
-        "_path", "_offset", "_rank"
-    )
+    files = with_positions(located.selectExpr("'files' AS listing", "_path").distinct(), ["listing"], ["_path"])
+    starts = materialize(files.selectExpr("_path", f"shiftleft(position, {_OFFSET_BITS}) AS _start"), "files")
+    placed = join_lookup(located, starts, ["_path"], ["_offset"], "inner")
+    return placed.selectExpr("_start + _offset AS seq", "*").drop("_path", "_offset", "_start")

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,23 @@ def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFra
     to plan with. The table is removed when the application ends. ``rows_per_file`` keeps the files of
     very wide rows small enough to read in one batch.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    file_system, folder = _locate(spark, path)
+    path = new_folder(frame.sparkSession, label)
+    table = _write_new(frame, path, rows_per_file)
+    file_system, folder = _locate(frame.sparkSession, path)
     file_system.deleteOnExit(folder)
-    return spark.read.schema(frame.schema).parquet(path)
+    return table
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for long-running applications: the table is removed when the block ends."""
+    path = new_folder(frame.sparkSession, label)
+    table = _write_new(frame, path)
+    try:
+        yield table
+    finally:
+        file_system, folder = _locate(frame.sparkSession, path)
+        file_system.delete(folder, True)
 
 
 def is_stored_within(table: DataFrame, limit_bytes: int) -> bool:
@@ -80,6 +92,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def _write_new(frame: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="errorifexists")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path):
     """The Hadoop file system and path object for a path or URI."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

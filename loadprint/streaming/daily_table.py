@@ -1,31 +1,36 @@
 """A daily feature table that takes in late and repeated readings without being rebuilt.
 
 Beside the features it keeps every delivery as slot days. Merging those is order-free (the lowest
-``seq`` wins each slot), so the table always equals a rebuild from all readings delivered so far.
+``seq`` wins each slot), so the table always equals a rebuild from all readings delivered so far. A
+merge narrows its work in three steps: from the history to the days around the delivery, from those to
+the days whose inputs differ, and from those to the days whose profile did change.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadprint.functions.arrays import let
 from loadprint.functions.columns import derive, named
 from loadprint.operators.daily import DAILY_FEATURES, DAY_KEY, DaySettings, profile_features
-from loadprint.operators.grid import day_date, slot_days, with_interpolation, with_neighbours
+from loadprint.operators.grid import METER_DAYS, day_date, slot_days, with_interpolation, with_neighbours
 from loadprint.operators.profiles import IS_COMPLETE
+from loadprint.operators.skew import broadcast_if_small
 from loadprint.sources.batches import BatchTable, KeyedTable
+from loadprint.storage import materialized
 
 # A day counts as updated only if one of its loads moved by more than this.
 LOAD_TOLERANCE = 1e-9
 
+_SLOT_DAY_KEY = ["unique_id", "midnight"]
+
 
 class DailyFeatureTable:
     """The daily features of all deliveries merged into ``folder``. One writer may use it at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: DaySettings) -> None:
         self.settings = settings
-        self._deliveries = BatchTable(spark, f"{folder}/slot_days")
+        self._deliveries = _Deliveries(spark, f"{folder}/slot_days")
         self._features = KeyedTable(spark, f"{folder}/features", DAY_KEY)
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
@@ -36,9 +41,16 @@ class DailyFeatureTable:
         """
         if batch is None:
             batch = self._deliveries.last_batch() + 1
-        self._deliveries.append(batch, slot_days(readings, self.settings.step_minutes))
-        if batch > self._features.last_batch():
-            self._features.upsert(batch, self._changes())
+        self._deliveries.append(batch, _with_slot_counts(slot_days(readings, self.settings.step_minutes)))
+
+        history, merged = self._deliveries.rows(), self._features.last_batch()
+        if merged < 0:
+            days = _profile(with_neighbours(_merged(history)))
+            self._publish(batch, derive(days, new="profile", old="cast(NULL AS array<double>)"))
+        elif merged < batch:
+            with materialized(_days_around_delivery(history, merged), "days") as keys:
+                nearby = history.join(broadcast_if_small(keys), _SLOT_DAY_KEY, "left_semi")
+                self._publish(batch, _affected_profiles(nearby, merged))
         self._deliveries.compact()
 
     def read(self) -> DataFrame:
@@ -50,70 +62,93 @@ class DailyFeatureTable:
         outcome = f"if(batch = {self._features.last_batch()}, outcome, 'kept') AS outcome"
         return self._features.read().selectExpr(*DAY_KEY, *DAILY_FEATURES, outcome)
 
-    def _changes(self) -> DataFrame:
-        """The rows by which the features lag behind the stored deliveries."""
-        deliveries, merged = self._deliveries.rows(), self._features.last_batch()
-        if merged < 0:
-            days = _in_version(_versions(deliveries, new="true"), "new", lambda days: _profile(with_neighbours(days)))
-            days = derive(days, old="cast(NULL AS struct<profile: array<double>>)")
-        else:
-            days = _affected_days(deliveries, merged)
-
-        moved = f"array_max(zip_with(old.profile, new.profile, (a, b) -> abs(a - b))) > {LOAD_TOLERANCE}"
-        changed = days.where("NOT old.profile <=> new.profile").select(
+    def _publish(self, batch: int, days: DataFrame) -> None:
+        """Store the features of the days whose ``old`` and ``new`` profile differ; null means incomplete."""
+        moved = f"array_max(zip_with(old, new, (a, b) -> abs(a - b))) > {LOAD_TOLERANCE}"
+        changed = days.where("NOT old <=> new").select(
             "unique_id",
             day_date(self.settings.step_minutes),
             *named(
-                loads="coalesce(new.profile, old.profile)",
-                outcome=f"CASE WHEN old.profile IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' ELSE 'kept' END",
-                removed="new.profile IS NULL",
+                loads="coalesce(new, old)",
+                outcome=f"CASE WHEN old IS NULL THEN 'inserted' WHEN {moved} THEN 'updated' ELSE 'kept' END",
+                removed="new IS NULL",
             ),
         )
-        return profile_features(changed, self.settings, [*DAY_KEY, "outcome", "removed"])
+        self._features.upsert(batch, profile_features(changed, self.settings, [*DAY_KEY, "outcome", "removed"]))
+
+
+class _Deliveries(BatchTable):
+    """Slot days per delivery. A snapshot merges each day's parts, so they do not pile up."""
+
+    def _snapshot(self) -> DataFrame:
+        return _with_slot_counts(_merged(self.rows()))
+
 
+def _with_slot_counts(days: DataFrame) -> DataFrame:
+    """Add how many slots hold a reading, and how many of those have a value."""
+    return derive(days, read_slots="size(array_compact(seqs))", valued_slots="size(array_compact(loads))")
 
-def _affected_days(deliveries: DataFrame, merged: int) -> DataFrame:
-    """The ``old`` and ``new`` profile of each day that the batches after ``merged`` can have changed.
 
-    Besides its own loads, a day depends on the nearest values around it and on where the grid ends.
+def _days_around_delivery(history: DataFrame, merged: int) -> DataFrame:
+    """The keys of the days that the batches after ``merged`` touch, and of the context that those need.
+
+    A reading can alter the nearest day with a value on either side, whose profile in turn depends on the
+    next such day. So two untouched days that surely have a value close the context. No array is read here.
     """
+    days = (
+        history.repartition("unique_id")
+        .groupBy(*_SLOT_DAY_KEY)
+        .agg(*named(touched=f"max(batch) > {merged}", valued="max(valued_slots) > sum(read_slots - valued_slots)"))
+    )
+    counted = derive(derive(days, closes="int(valued AND NOT touched)"), passed=f"sum(closes) OVER ({METER_DAYS})")
+    apart = derive(
+        counted,
+        since=f"passed - closes - lag(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS})",
+        until=f"lead(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS}) - passed",
+    )
+    return apart.where("touched OR since < 2 OR until < 2").select(*_SLOT_DAY_KEY)
+
+
+def _affected_profiles(parts: DataFrame, merged: int) -> DataFrame:
+    """The ``old`` and ``new`` profile of each day whose loads, neighbouring values or grid end changed."""
 
     def inputs(version: str) -> str:
         day_end = f"midnight + size({version}.loads) - 1"
         return f"({version}.loads, {version}.before, {version}.after, least({version}.grid_end, {day_end}))"
 
-    meters = deliveries.where(F.col("batch") > merged).select("unique_id").distinct()
-    days = _versions(deliveries.join(meters, "unique_id", "left_semi"), old=f"batch <= {merged}", new="true")
+    days = _versions(parts, old=f"batch <= {merged}", new="true")
     linked = _in_version(_in_version(days, "old", with_neighbours), "new", with_neighbours)
     affected = linked.where(f"NOT {inputs('old')} <=> {inputs('new')}")
-    return _in_version(_in_version(affected, "old", _profile), "new", _profile)
+    profiled = _in_version(_in_version(affected, "old", _profile), "new", _profile)
+    return profiled.selectExpr(*_SLOT_DAY_KEY, "old.profile AS old", "new.profile AS new")
 
 
-def _versions(deliveries: DataFrame, **conditions: str) -> DataFrame:
-    """Per meter and date, a struct for each condition: the slot day merged from the deliveries that meet it."""
-    earlier = "(kept, part) -> zip_with(kept, part, (a, b) -> if(b.seqs < a.seqs OR a.seqs IS NULL, b, a))"
-    combined = let(
-        "slots",
-        "transform(parts, part -> arrays_zip(part.seqs, part.loads))",
-        f"aggregate(slice(slots, 2, size(slots)), slots[0], {earlier}).loads",
-    )
-    loads = f"CASE size(parts) WHEN 0 THEN empty WHEN 1 THEN parts[0].loads ELSE {combined} END"
+def _merged(parts: DataFrame) -> DataFrame:
+    return _versions(parts, day="true").select(*_SLOT_DAY_KEY, "day.*")
+
+
+def _versions(parts: DataFrame, **conditions: str) -> DataFrame:
+    """Per meter and date, a struct for each condition: the slot day merged from the parts that meet it."""
+    first_arrived = """(kept, part) -> named_struct(
+        'seqs', zip_with(kept.seqs, part.seqs, (a, b) -> least(a, b)),
+        'loads', transform(kept.seqs, (seq, i) -> if(seq IS NULL OR part.seqs[i] < seq, part.loads[i], kept.loads[i])))"""
+    nothing = "named_struct('seqs', array_repeat(NULL, slots), 'loads', array_repeat(NULL, slots))"
+    slots = f"aggregate(slice(parts, 2, size(parts)), coalesce(get(parts, 0), {nothing}), {first_arrived})"
 
     def version(condition: str) -> str:
-        parts = f"collect_list(struct(seqs, loads)) FILTER (WHERE {condition})"
-        return f"""named_struct(
-            'loads', {let("empty", "array_repeat(NULL, max(size(loads)))", let("parts", parts, loads))},
-            'first_slot', min(first_slot) FILTER (WHERE {condition}),
-            'last_slot', max(last_slot) FILTER (WHERE {condition}))"""
+        among = f"FILTER (WHERE {condition})"
+        day = let("slots", "max(size(loads))", let("parts", f"collect_list(struct(seqs, loads)) {among}", slots))
+        ends = f"struct(min(first_slot) {among} AS first_slot, max(last_slot) {among} AS last_slot, max(batch) AS batch)"
+        return let("day", day, let("ends", ends, "struct(day.loads, day.seqs, ends.first_slot, ends.last_slot, ends.batch)"))
 
-    days = deliveries.repartition("unique_id").groupBy("unique_id", "midnight")
+    days = parts.repartition("unique_id").groupBy(*_SLOT_DAY_KEY)
     return days.agg(*named(**{name: version(condition) for name, condition in conditions.items()}))
 
 
 def _in_version(days: DataFrame, version: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator on slot days to the struct column ``version``, which takes in the columns it adds."""
     others = days.drop(version).columns
-    result = step(days.select(*others, f"{version}.*"))
+    result = step(days.select(*others, f"{version}.*").drop("seqs"))
     return result.selectExpr(*others, f"struct({', '.join(result.drop(*others).columns)}) AS {version}")
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadprint.operators.daily import DaySettings, daily_features
 from loadprint.plans import cleaning_sql, daily_sql, grid_sql, ingest_sql
+from loadprint.sources import batches
 from loadprint.sources.batches import BatchTable, KeyedTable
 from loadprint.sources.layouts import EXPORT, HOME, quarantined
 from loadprint.sources.scans import scan_dataset
@@ -42,11 +43,11 @@ def test_a_repeated_batch_is_skipped_and_a_half_written_one_is_not_read(spark, t
     assert column(BatchTable(spark, str(tmp_path)).read(), "batch", "id") == [0, 0, 1]
 
 
-def test_a_keyed_table_replaces_and_removes_rows_across_a_snapshot(spark, tmp_path):
+def test_a_keyed_table_replaces_and_removes_rows_across_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
     table, columns = KeyedTable(spark, str(tmp_path), ["key"]), "key string, value int, removed boolean"
     table.upsert(0, small_table(spark, [("a", 1, False), ("b", 1, False), ("c", 1, False)], columns))
     table.upsert(1, small_table(spark, [("a", 2, False), ("b", None, True)], columns))
-    table.compact(after=2)
     assert table.rows().count() == 2
 
     table.upsert(2, small_table(spark, [("b", 3, False), ("c", None, True)], columns))
@@ -86,19 +87,25 @@ def test_a_late_reading_changes_days_other_than_its_own(spark, tmp_path):
 
 
 def test_merging_in_any_order_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 3)
     draw = random.Random(4)
-    rows = [(seq, f"m{draw.randrange(60)}", draw.randrange(40), draw.choice([None, *range(9)])) for seq in range(2500)]
+    days = [(f"m{meter}", day) for meter in range(150) for day in range(30) if draw.random() < 0.6]
+    rows = [
+        (seq, meter, 4 * day + draw.randrange(4), draw.choice([None, *range(6)]))
+        for seq, (meter, day) in enumerate(draw.choices(days, k=12_000))
+    ]
     draw.shuffle(rows)
     table = DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY)
-    table.merge(delivery(spark, *rows[:2300]))
+    table.merge(delivery(spark, *rows[900:]))
 
     def stop(*arguments):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
-        table.merge(delivery(spark, *rows[2300:2400]))
-    DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY).merge(delivery(spark, *rows[2400:]))
+        table.merge(delivery(spark, *rows[600:900]))
+    for late in (rows[300:600], rows[:300]):
+        DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY).merge(delivery(spark, *late))
 
     assert_same_rows(table.read(), daily_features(delivery(spark, *rows), SIX_HOURLY))
 
