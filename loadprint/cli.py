@@ -129,11 +129,12 @@ def _series(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge per-meter feature files into one Parquet table."""
     id_type = LongType() if args.numeric_ids else StringType()
-    daily.run_merge_job(spark, args.input, f"{args.output}/daily_features", id_type, args.pattern)
+    daily.run_merge_job(spark, args.input, args.output, id_type, args.pattern)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that land in the input folder."""
     layout = layout_named(args.dataset)
     raw = jobs.landing_stream(spark, args.input, layout, args.files_per_batch)
-    STREAMS[args.table](spark, f"{args.output}/{layout.name}/{args.table}", layout).start(raw, args.every).awaitTermination()
+    job = STREAMS[args.table](spark, f"{args.output}/{layout.name}/{args.table}", layout)
+    job.start(raw, args.every).awaitTermination()

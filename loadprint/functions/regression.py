@@ -26,7 +26,8 @@ def autocorrelations(products: str, count: str) -> str:
 def centred_products(products: str, pair_sums: str, count: str) -> str:
     """Lagged products of deviations from the mean, given raw products and the sums of their factors."""
     centred = f"_raw - _centre * {pair_sums}[_lag] + ({count} - _lag) * _centre * _centre"
-    return let("_centre", f"try_divide({pair_sums}[0], 2 * {count})", f"transform({products}, (_raw, _lag) -> {centred})")
+    mean = f"try_divide({pair_sums}[0], 2 * {count})"
+    return let("_centre", mean, f"transform({products}, (_raw, _lag) -> {centred})")
 
 
 def sum_of_squares(array: str, lags: int) -> str:

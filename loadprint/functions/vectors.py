@@ -27,13 +27,13 @@ def elementwise_max(array: Column) -> Column:
     return vector_to_array(Summarizer.max(array_to_vector(array)))
 
 
-def batch_udf(kernel: Callable, result_type: str) -> Callable[..., Column]:
-    """A vectorised column function: ``kernel`` takes Arrow arrays and returns one value per row."""
+def batch_udf(kernel: Callable, result_type: str, /, **settings) -> Callable[..., Column]:
+    """A vectorised column function: ``kernel`` takes Arrow arrays and ``settings``, and returns a value per row."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def run(*columns: pa.Array) -> pa.Array:
-        result = kernel(*columns)
+        result = kernel(*columns, **settings)
         return result.cast(arrow_type) if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     run.__name__ = kernel.__name__.lstrip("_")

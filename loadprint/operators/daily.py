@@ -142,7 +142,8 @@ def _slot_totals(profiles: DataFrame, settings: DaySettings, keys: Sequence[str]
     is_business = f"slot * {settings.step_minutes} BETWEEN {opens} AND {closes}"
     # An inner edge belongs to the upper bin, and the highest load to the last.
     edges = (f"int(y >= low + {edge} * ((high - low) / {HISTOGRAM_BINS}))" for edge in range(1, HISTOGRAM_BINS))
-    slots = derive(encoded_slots(profiles, settings.alphabet_size), bin=" + ".join(edges), previous="get(loads, slot - 1)")
+    encoded = encoded_slots(profiles, settings.alphabet_size)
+    slots = derive(encoded, bin=" + ".join(edges), previous="get(loads, slot - 1)")
     return slots.groupBy(*keys).agg(
         *named(
             load_mean="max(mean)",

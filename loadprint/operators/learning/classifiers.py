@@ -28,9 +28,11 @@ def score_equipment(features: DataFrame, declared: DataFrame) -> tuple[DataFrame
     lack either label.
     """
     kinds = declared.drop("unique_id").columns
-    labels = declared.groupBy("unique_id").agg(*named(**{kind: f"int(max({kind}) FILTER (WHERE {kind} IN (0, 1)))" for kind in kinds}))
+    highest = {kind: f"int(max({kind}) FILTER (WHERE {kind} IN (0, 1)))" for kind in kinds}
+    labels = declared.groupBy("unique_id").agg(*named(**highest))
     meters = materialize(daily_vectors(features).join(labels, "unique_id", "left"), "meters")
-    examples = derive(meters.unpivot(["unique_id", "vector"], kinds, "task", "label"), fold=f"int(pmod(unique_id, {FOLDS}))")
+    labelled = meters.unpivot(["unique_id", "vector"], kinds, "task", "label")
+    examples = derive(labelled, fold=f"int(pmod(unique_id, {FOLDS}))")
 
     models = fit_held_out_models(examples, classes=2).where("array_min(intercepts) > double('-Infinity')")
     scores = with_probabilities(examples, models).selectExpr(

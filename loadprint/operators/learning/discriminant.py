@@ -64,10 +64,11 @@ def fit_held_out_models(examples: DataFrame, classes: int, folds: int = FOLDS, b
 def with_probabilities(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Add each class's ``probabilities`` by the model of the example's task and fold; null without one."""
     logits = f"zip_with(weights, intercepts, (row, base) -> base + {total('zip_with(row, vector, (w, x) -> w * x)')})"
-    shares = let("odds", "transform(logits, z -> exp(z - array_max(logits)))", f"transform(odds, o -> o / {total('odds')})")
+    odds = let("logits", logits, "transform(logits, z -> exp(z - array_max(logits)))")
+    shares = let("odds", odds, f"transform(odds, o -> o / {total('odds')})")
     # There is one model per task and fold, however many examples there are.
-    scored = derive(examples.join(F.broadcast(models), ["task", "fold"], "left"), probabilities=let("logits", logits, shares))
-    return scored.drop("weights", "intercepts")
+    with_model = examples.join(F.broadcast(models), ["task", "fold"], "left")
+    return derive(with_model, probabilities=shares).drop("weights", "intercepts")
 
 
 def roc_areas(scored: DataFrame, by: str) -> DataFrame:
@@ -79,11 +80,8 @@ def roc_areas(scored: DataFrame, by: str) -> DataFrame:
 
     def outranked(counts: DataFrame, within: list[str], order: str) -> DataFrame:
         below = f"sum(negatives) OVER (PARTITION BY {', '.join(within)} ORDER BY {order}) - negatives"
-        return (
-            derive(counts, below=below)
-            .groupBy(*within)
-            .agg(*named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins + 1D * positives * below)"))
-        )
+        sums = named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins + 1D * positives * below)")
+        return derive(counts, below=below).groupBy(*within).agg(*sums)
 
     ties = scored.groupBy(by, "score").agg(*named(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
     binned = derive(ties, bin=f"floor(score * {_SCORE_BINS})", wins="0.5D * positives * negatives")

@@ -6,7 +6,7 @@ lightweight coreset; Bachem, Lucic and Krause, 2018). The best of them only seed
 which runs over all points until their assignment has settled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,77 +35,83 @@ class Clustering:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """The points with their ``cluster`` and their ``distance`` to its centre in place of ``vector``."""
-
-        def nearest_cluster(vectors: pa.Array) -> pa.Array:
-            matrix = as_matrix(vectors)
-            clusters = squared_distances(matrix, self.anchors).argmin(axis=1)
-            distances = np.linalg.norm(matrix - self.centres[clusters], axis=1)
-            return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
-
-        found = batch_udf(nearest_cluster, "cluster int, distance double")("vector")
-        return derive(points, found=found).select("*", "found.*").drop("vector", "found")
+        found = batch_udf(_assign, "cluster int, distance double", anchors=self.anchors, centres=self.centres)
+        return derive(points, found=found("vector")).select("*", "found.*").drop("vector", "found")
 
 
 def fit_kmeans(points: DataFrame, keys: Sequence[str], k: int, seed_sample: int = SEED_SAMPLE) -> Clustering:
     """Group a stored table of points into ``k`` clusters, or fewer if there are fewer distinct points."""
     if k < 1:
         raise ValueError(f"The number of clusters must be at least 1, not {k}")
-    anchors = centres = _seed(points, keys, k, seed_sample)
+    centres = _seed(points, keys, k, seed_sample)
+    clustering = Clustering(centres, centres, np.zeros(len(centres), int))
     if not len(centres):
-        return Clustering(anchors, centres, np.zeros(0, int))
+        return clustering
 
-    clustering = None
+    centres_are_means = False
     for _ in range(MAX_PASSES):
-        groups = _lloyd_pass(points, anchors, centres)
+        groups = _lloyd_pass(points, clustering.anchors, centres)
         sizes = np.array([group.size for group in groups])
-        if clustering and sum(group.moved for group in groups) <= SETTLED_SHARE * sizes.sum():
+        if centres_are_means and sum(group.moved for group in groups) <= SETTLED_SHARE * sizes.sum():
             break
-        anchors = centres[[group.cluster for group in groups]]
-        centres = np.array([group.total for group in groups]) / sizes[:, None]
-        clustering = latest = Clustering(anchors, centres, sizes)
-        if len(groups) < k and (spare := [group for group in groups if group.low != group.high]):
-            centres, clustering = np.vstack([centres, max(group.farthest for group in spare).vector]), None
-    return latest
+        means = np.array([group.total for group in groups]) / sizes[:, None]
+        clustering = Clustering(centres[[group.cluster for group in groups]], means, sizes)
+
+        # While a cluster is missing, the outermost point of a group of unequal points starts a new one.
+        outliers = [group.farthest for group in groups if group.varied] if len(groups) < k else []
+        centres = np.vstack([means, max(outliers).vector]) if outliers else means
+        centres_are_means = not outliers
+    return clustering
 
 
 def _lloyd_pass(points: DataFrame, previous: np.ndarray, centres: np.ndarray) -> list[Row]:
-    """Per centre: its points' count and sum, how many had another ``previous`` centre, and their extremes."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch["vector"])
-            squares = squared_distances(matrix, centres)
-            clusters = squares.argmin(axis=1)
-            moved = clusters != squared_distances(matrix, previous).argmin(axis=1)
-            fingerprints, rows = batch["fingerprint"].to_numpy(), []
-            for cluster in np.unique(clusters):
-                members = np.flatnonzero(clusters == cluster)
-                outermost = members[squares[members, cluster].argmax()]
-                rows.append(
-                    {
-                        "cluster": cluster,
-                        "size": len(members),
-                        "moved": moved[members].sum(),
-                        "total": matrix[members].sum(axis=0),
-                        "low": fingerprints[members].min(),
-                        "high": fingerprints[members].max(),
-                        "farthest": {"square": squares[outermost, cluster], "vector": matrix[outermost]},
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows)
-
-    partial_sums = points.select("vector", F.xxhash64("vector").alias("fingerprint")).mapInArrow(
-        summarise,
-        """cluster bigint, size bigint, moved bigint, total array<double>, low bigint, high bigint,
-        farthest struct<square: double, vector: array<double>>""",
+    """One row per centre with points: their count and sum, and how many had another ``previous`` centre."""
+    partial_sums = points.select("vector", F.xxhash64("vector").alias("digest")).mapInArrow(
+        lambda batches: (_summarise(batch, previous, centres) for batch in batches),
+        """cluster bigint, size bigint, moved bigint, total array<double>, lowest_digest bigint,
+        highest_digest bigint, farthest struct<square: double, vector: array<double>>""",
     )
     groups = partial_sums.groupBy("cluster").agg(
-        *named(size="sum(size)", moved="sum(moved)", low="min(low)", high="max(high)", farthest="max(farthest)"),
-        elementwise_sum(F.col("total")).alias("total"),
+        *named(
+            size="sum(size)",
+            moved="sum(moved)",
+            total=elementwise_sum(F.col("total")),
+            varied="min(lowest_digest) < max(highest_digest)",
+            farthest="max(farthest)",
+        )
     )
     return sorted(groups.collect())
 
 
+def _summarise(batch: pa.RecordBatch, previous: np.ndarray, centres: np.ndarray) -> pa.RecordBatch:
+    matrix, digests = as_matrix(batch["vector"]), batch["digest"].to_numpy()
+    squares = squared_distances(matrix, centres)
+    clusters = squares.argmin(axis=1)
+    moved = clusters != squared_distances(matrix, previous).argmin(axis=1)
+
+    def summary(cluster: int) -> dict:
+        members = np.flatnonzero(clusters == cluster)
+        outermost = members[squares[members, cluster].argmax()]
+        return {
+            "cluster": cluster,
+            "size": len(members),
+            "moved": moved[members].sum(),
+            "total": matrix[members].sum(axis=0),
+            "lowest_digest": digests[members].min(),
+            "highest_digest": digests[members].max(),
+            "farthest": {"square": squares[outermost, cluster], "vector": matrix[outermost]},
+        }
+
+    return pa.RecordBatch.from_pylist([summary(cluster) for cluster in np.unique(clusters)])
+
+
+def _assign(vectors: pa.Array, anchors: np.ndarray, centres: np.ndarray) -> pa.Array:
+    matrix = as_matrix(vectors)
+    clusters = squared_distances(matrix, anchors).argmin(axis=1)
+    distances = np.linalg.norm(matrix - centres[clusters], axis=1)
+    return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
+
+
 def _seed(points: DataFrame, keys: Sequence[str], k: int, sample_size: int) -> np.ndarray:
     """The best centres for a priority sample in which outlying points are more likely and weigh less."""
     uniform = f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 11) + 1) / pow(2, 53)"

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from loadprint.functions.arrays import double
 from loadprint.functions.columns import named
+from loadprint.functions.vectors import as_matrix
 from loadprint.storage import small_table
 
 
+def hash_sample(points: DataFrame, keys: Sequence[str], size: int) -> np.ndarray:
+    """The vectors of at most ``size`` points, chosen by a hash of their ``keys`` and so the same on every run."""
+    return as_matrix(points.orderBy(F.xxhash64(*keys), *keys).limit(size).toArrow()["vector"])
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Mean and population deviation of some columns over ``count`` rows; a constant column has deviation 0."""
@@ -72,8 +78,9 @@ class PrincipalComponents:
 
     def project(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``keys`` and the coordinates ``pc1``, ``pc2`` and so on."""
+        scores = self.scaler.scores
         coordinates = {
-            f"pc{number}": " + ".join(f"{double(weight)} * {score}" for weight, score in zip(weights, self.scaler.scores))
+            f"pc{number}": " + ".join(f"{double(weight)} * {score}" for weight, score in zip(weights, scores))
             for number, weights in enumerate(self.loadings, 1)
         }
         return frame.select(*keys, *named(**coordinates))

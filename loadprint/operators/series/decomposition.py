@@ -47,10 +47,9 @@ def seasonal_decomposition(readings: DataFrame, period: int, block_size: int = B
     check_period(period)
     blocks = pack_series(readings, block_size, lambda n: _reach(period), keep_seq=True).union()
     parts = block_column(_owned_components, "trend array<double>, seasonal array<double>", period=period)
-    values = (
-        derive(blocks, parts=parts)
-        .selectExpr("*", f"posexplode({owned('ys')}) AS (i, y)")
-        .selectExpr("seqs[own_start + i] AS seq", "unique_id", "y", "parts.trend[i] AS trend", "parts.seasonal[i] AS seasonal")
+    exploded = derive(blocks, parts=parts).selectExpr("*", f"posexplode({owned('ys')}) AS (i, y)")
+    values = exploded.selectExpr(
+        "seqs[own_start + i] AS seq", "unique_id", "y", "parts.trend[i] AS trend", "parts.seasonal[i] AS seasonal"
     )
     return derive(values, remainder="y - trend - seasonal")
 

@@ -13,7 +13,7 @@ from loadprint.operators.series.shape import crossings_and_flat_spots, length, l
 from loadprint.operators.series.smoothing import holt, holt_winters
 from loadprint.operators.series.spectrum import spectral_entropy
 from loadprint.operators.series.stationarity import kpss, phillips_perron
-from loadprint.operators.series.statistics import describe
+from loadprint.operators.series.statistics import Family, describe
 from loadprint.operators.series.volatility import arch_lm, heterogeneity
 
 FAMILIES = {
@@ -40,22 +40,23 @@ _FIT_ERRORS = ("holt_sse", "hw_sse")
 def series_features(
     readings: DataFrame,
     period: int,
-    families: Sequence[str] = tuple(FAMILIES),
+    families: Sequence[str | Family] = tuple(FAMILIES),
     fit_errors: bool = False,
     sizes: DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per meter that has a value, with the features of the chosen ``families``.
 
+    A family is given by its name, or built with other settings, like ``holt(period, steps=20)``.
     Lags count values rather than time, and ``period`` is the number of values in a season. No feature
     changes when the readings are shifted or scaled. One that is undefined for a series is null.
     ``fit_errors`` keeps the squared errors of the smoothing fits. For ``sizes`` and ``block_size``, see
     :func:`loadprint.operators.series.blocks.pack_series`.
     """
     check_period(period)
-    if not families or not set(families) <= set(FAMILIES):
+    if not families or any(isinstance(family, str) and family not in FAMILIES for family in families):
         raise ValueError(f"Choose feature families among {', '.join(FAMILIES)}; got {families!r}")
-    chosen = [FAMILIES[name](period) for name in families]
+    chosen = [FAMILIES[family](period) if isinstance(family, str) else family for family in families]
     whole_seasons = max(block_size // period, 1) * period
     series = pack_series(readings, whole_seasons, lambda n: max(family.margin(n) for family in chosen), sizes)
     features = describe(series, chosen)

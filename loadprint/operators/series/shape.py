@@ -58,7 +58,8 @@ def lumpiness_stability(period: int) -> Family:
         squares = centred_squares(f"tiles.{name}", f"tiles.{name}_squared", count)
         return f"CASE WHEN std IS NULL THEN NULL WHEN {count} < 2 THEN 0D ELSE {squares} / ({count} - 1) END"
 
-    return Family([Statistic("tiles", sums)], {"lumpiness": variance_of("variances"), "stability": variance_of("means")})
+    features = {"lumpiness": variance_of("variances"), "stability": variance_of("means")}
+    return Family([Statistic("tiles", sums)], features)
 
 
 def _split_medians(split: SplitSeries) -> DataFrame:

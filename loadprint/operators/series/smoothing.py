@@ -179,7 +179,8 @@ def _scan(smoother: _Smoother, ends: DataFrame, span: int, count: int) -> DataFr
         entered = derive(groups, entry=_NO_STATE)
     else:
         groups = materialize(groups, "states", rows_per_file=1)
-        group_ends = derive(groups, entry=_NO_STATE).select("unique_id", *named(block="group", end=F.element_at(states, -1)))
+        from_zero = derive(groups, entry=_NO_STATE)
+        group_ends = from_zero.select("unique_id", *named(block="group", end=F.element_at(states, -1)))
         group_entries = _scan(smoother, group_ends, span * _SCAN_FAN_IN, -(-count // _SCAN_FAN_IN))
         entered = groups.join(group_entries.withColumnRenamed("block", "group"), ["unique_id", "group"])
     return entered.select(

@@ -55,14 +55,13 @@ def heterogeneity(period: int) -> Family:
     fields = ", ".join(f"{stage}_{part} array<double>" for stage in stages for part in ("products", "sums", "gram"))
     clustering = kernel_statistic(_clustering, fields, (fit, scores))
 
-    def correlations(stage: str) -> str:
+    def clustered(stage: str) -> str:
         count = "autoregression.gram[0]"
-        return autocorrelations(centred_products(f"clustering.{stage}_products", f"clustering.{stage}_sums", count), count)
+        products = centred_products(f"clustering.{stage}_products", f"clustering.{stage}_sums", count)
+        summed = sum_of_squares(autocorrelations(products, count), ARCH_LAGS)
+        return f"if({_varies(f'clustering.{stage}_gram')}, {summed}, NULL)"
 
-    features = {
-        f"{stage}_acf": f"if({_varies(f'clustering.{stage}_gram')}, {sum_of_squares(correlations(stage), ARCH_LAGS)}, NULL)"
-        for stage in stages
-    }
+    features = {f"{stage}_acf": clustered(stage) for stage in stages}
     features |= {f"{stage}_r2": _explained(f"clustering.{stage}_gram") for stage in stages}
     return Family([fit, clustering], features, lambda n: max_order(n) + _GARCH_MEMORY + ARCH_LAGS)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadprint.operators import cleaning, quality
 from loadprint.operators.quality import QUALITY_COLUMNS, QualityGate
 from loadprint.plans.ingest import load_dataset, unite_datasets
-from loadprint.session import map_concurrently
+from loadprint.session import map_concurrently, run_concurrently
 from loadprint.sources.layouts import HOME, SERIES_DATASETS, Layout, layouts_named
 from loadprint.sources.scans import read_readings, scan_dataset
 from loadprint.storage import materialize, output_folder, replace_table
@@ -29,8 +29,12 @@ def run_cleaning_job(
     folder = f"{output_folder(spark, output_dir, 'cleaning')}/{layout.name}"
     readings = load_dataset(spark, input_dir, layout, folder, strict)
     plan = cleaning.plan_cleaning(readings, gate)
-    write_quality_reports(plan, folder)
-    return replace_table(cleaning.apply_cleaning(readings, plan), f"{folder}/clean_readings")
+    _, table = run_concurrently(
+        spark,
+        lambda: write_quality_reports(plan, folder),
+        lambda: replace_table(cleaning.apply_cleaning(readings, plan), f"{folder}/clean_readings"),
+    )
+    return table
 
 
 def clean_readings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily job, from raw readings to a stored table of 21 features per meter and day, and its parts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType
@@ -75,8 +76,8 @@ def daily_features_all_datasets(
 ) -> DataFrame:
     """Run the daily job for several datasets side by side; ``options`` go to :func:`run_daily_job`."""
     layouts, output_dir = layouts_named(datasets), output_folder(spark, output_dir, "daily")
-    tables = map_concurrently(spark, lambda layout: run_daily_job(spark, data_dir, output_dir, layout, **options), layouts)
-    return unite_datasets(layouts, tables)
+    job = partial(run_daily_job, spark, data_dir, output_dir, **options)
+    return unite_datasets(layouts, map_concurrently(spark, job, layouts))
 
 
 def daily_features_job_home(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,11 +111,11 @@ def daily_features_job_quarter(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def run_merge_job(
-    spark: SparkSession, folder: str, table_path: str, id_type: DataType = StringType(), pattern: str = FILE_PATTERN
+    spark: SparkSession, folder: str, output_dir: str, id_type: DataType = StringType(), pattern: str = FILE_PATTERN
 ) -> DataFrame:
-    """Merge a folder of per-meter feature files into one typed Parquet table, numbering each file's rows."""
+    """Merge a folder of per-meter feature files into the typed table ``daily_features``, numbering each file's rows."""
     rows = read_feature_files(spark, folder, daily.feature_schema(id_type), pattern)
-    return replace_table(rows.drop("path"), table_path)
+    return replace_table(rows.drop("path"), f"{output_dir}/daily_features")
 
 
 def daily_features(spark: SparkSession, data_dir: str, layout: Layout = HOME) -> DataFrame:

@@ -44,6 +44,7 @@ def features_of(
     """The 21 daily features of some readings."""
     hours = f"({step_minutes} / 60)"
     is_business = f"slot * {step_minutes} BETWEEN {business[0] * 60} AND {business[1] * 60}"
+    top_runs = _runs(f"level = {levels - 1}")
     edges = " + ".join(f"(y >= low + {edge} * ((high - low) / 5))::INT" for edge in range(1, 5))
     return f"""
         WITH encoded AS MATERIALIZED ({encoded_slots(complete_day_slots(readings, step_minutes), levels)}),
@@ -64,7 +65,7 @@ def features_of(
                    first(struct_pack(centre, slots, up, down) ORDER BY slots DESC, centre) AS longest
             FROM (
                 SELECT *, centre - lag(centre) OVER (PARTITION BY unique_id, date ORDER BY centre) AS gap
-                FROM (SELECT *, (first_slot + last_slot) / 2 * {hours} AS centre FROM ({_runs(f"level = {levels - 1}")}))
+                FROM (SELECT *, (first_slot + last_slot) / 2 * {hours} AS centre FROM ({top_runs}))
             ) GROUP BY unique_id, date
         )
         SELECT days.*, histogram_mode,

@@ -48,7 +48,9 @@ def ingest(raw: DataFrame, layout: Layout, output_dir: str, strict: bool = False
     return usable(decoded).select(*READING_COLUMNS)
 
 
-def load_dataset(spark: SparkSession, input_dir: str, layout: Layout, output_dir: str, strict: bool = False) -> DataFrame:
+def load_dataset(
+    spark: SparkSession, input_dir: str, layout: Layout, output_dir: str, strict: bool = False
+) -> DataFrame:
     """A job's readings. Text goes through :func:`ingest`; a typed table is read in place."""
     raw = scan_dataset(spark, input_dir, layout)
     return ingest(raw, layout, output_dir, strict) if layout.needs_parsing(raw) else layout.readings(raw)
@@ -88,7 +90,9 @@ def canonical_readings(
     return replace_table(united.select("*", *calendar), f"{output_dir}/readings")
 
 
-def decode_time_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def decode_time_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Typed readings from day-and-slot coded text; the surplus slots of a clock change are dropped."""
     return load_dataset(spark, data_dir, CODED, output_folder(spark, output_dir, "coded"), strict)
 
@@ -100,6 +104,8 @@ def decode_epoch_readings(
     return load_dataset(spark, data_dir, PLANT, output_folder(spark, output_dir, "plant"), strict)
 
 
-def parse_export_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def parse_export_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Typed readings from the lines of the grid operator's semicolon-separated export files."""
     return load_dataset(spark, data_dir, EXPORT, output_folder(spark, output_dir, "export"), strict)

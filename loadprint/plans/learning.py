@@ -7,7 +7,8 @@ from loadprint.operators.daily import DAY_KEY, GLOBAL_FEATURES, SCALAR_FEATURES
 from loadprint.operators.learning import classifiers
 from loadprint.operators.learning.discriminant import roc_areas
 from loadprint.operators.learning.kmeans import fit_kmeans
-from loadprint.operators.learning.neighbours import nearest_peers, similar_days
+from loadprint.operators.learning.peers import nearest_peers
+from loadprint.operators.learning.similar_days import similar_days
 from loadprint.operators.learning.vectors import PrincipalComponents, Scaler
 from loadprint.operators.sax import day_shapes
 from loadprint.operators.summaries import meter_averages
@@ -38,7 +39,9 @@ def meter_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     return replace_table(vectors, f"{output_folder(spark, output_dir, 'vectors')}/meter_vectors")
 
 
-def daily_feature_components(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 3) -> DataFrame:
+def daily_feature_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 3
+) -> DataFrame:
     """Map every non-constant household day onto principal components, and store their ``loadings``."""
     days = materialize(global_features(spark, data_dir), "days").dropna()
     components = PrincipalComponents.fit(days, GLOBAL_FEATURES, count)
@@ -60,7 +63,8 @@ def cluster_meters(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Group households by their mean whole-day features, and store the ``segments`` in those features' units."""
     points, scaler = _household_points(spark, data_dir)
     clustering = fit_kmeans(points, ["unique_id"], k)
-    rows = ((number, size, *scaler.restore(centre)) for number, size, centre in zip(range(k), clustering.sizes, clustering.centres))
+    centres = map(scaler.restore, clustering.centres)
+    rows = ((number, size, *centre) for number, size, centre in zip(range(k), clustering.sizes, centres))
     columns = ", ".join(["cluster int", "size bigint", *(f"{name} double" for name in scaler.columns)])
     replace_table(small_table(spark, rows, columns), f"{output_folder(spark, output_dir, 'segments')}/segments")
     return clustering.assign(points)
@@ -79,7 +83,8 @@ def approx_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_equipment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every grid connection for each kind of equipment; store the scores, ``models`` and ``roc_areas``."""
     folder = output_folder(spark, output_dir, "equipment")
-    declared = spark.read.parquet(f"{data_dir}/{LABEL_TABLE}.parquet").select(*named(unique_id="ean_id", **EQUIPMENT_INDICATORS))
+    labels = spark.read.parquet(f"{data_dir}/{LABEL_TABLE}.parquet")
+    declared = labels.select(*named(unique_id="ean_id", **EQUIPMENT_INDICATORS))
     scores, models = classifiers.score_equipment(daily_features(spark, data_dir, QUARTER), declared)
     replace_table(models, f"{folder}/models")
     stored = replace_table(scores, f"{folder}/scores")
@@ -99,7 +104,8 @@ def compare_feature_families(spark: SparkSession, data_dir: str, output_dir: str
         return materialize(classifiers.family_vectors(daily_features(spark, data_dir, layout), series), "vectors")
 
     vectors = unite_datasets(layouts, map_concurrently(spark, both_vectors, layouts))
-    stored = replace_table(classifiers.guess_datasets(vectors, [layout.name for layout in layouts]), f"{folder}/guesses")
+    guesses = classifiers.guess_datasets(vectors, [layout.name for layout in layouts])
+    stored = replace_table(guesses, f"{folder}/guesses")
     confusion = replace_table(classifiers.confusion_counts(stored), f"{folder}/confusion")
     replace_table(classifiers.accuracies(confusion), f"{folder}/accuracy")
     return stored

@@ -1,6 +1,7 @@
 """The series job, from raw readings to a stored vector of 42 features per meter, and its parts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from loadprint.operators.cleaning import apply_cleaning, plan_cleaning
 from loadprint.operators.quality import QualityGate, quality_verdicts
 from loadprint.plans.cleaning import write_quality_reports
 from loadprint.plans.ingest import load_dataset, unite_datasets
-from loadprint.session import map_concurrently
+from loadprint.session import map_concurrently, run_concurrently
 from loadprint.sources.layouts import BUILDING, EXPORT, HOME, PLANT, SERIES_DATASETS, TARIFF, Layout, layouts_named
 from loadprint.sources.scans import read_readings
 from loadprint.storage import materialize, output_folder, replace_table
@@ -36,9 +37,13 @@ def run_series_job(
         readings = apply_cleaning(readings, meters)
     else:
         meters = materialize(quality_verdicts(readings, gate), "quality")
-    write_quality_reports(meters, folder)
-    features = series.series_features(readings, layout.period, families, sizes=meters)
-    return replace_table(features, f"{folder}/series_features")
+
+    def write_features() -> DataFrame:
+        features = series.series_features(readings, layout.period, families, sizes=meters)
+        return replace_table(features, f"{folder}/series_features")
+
+    _, table = run_concurrently(spark, partial(write_quality_reports, meters, folder), write_features)
+    return table
 
 
 def series_features_all_datasets(
@@ -50,8 +55,8 @@ def series_features_all_datasets(
 ) -> DataFrame:
     """Run the series job for several datasets side by side; ``options`` go to :func:`run_series_job`."""
     layouts, output_dir = layouts_named(datasets), output_folder(spark, output_dir, "series")
-    tables = map_concurrently(spark, lambda layout: run_series_job(spark, data_dir, output_dir, layout, **options), layouts)
-    return unite_datasets(layouts, tables)
+    job = partial(run_series_job, spark, data_dir, output_dir, **options)
+    return unite_datasets(layouts, map_concurrently(spark, job, layouts))
 
 
 def series_features_job_home(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

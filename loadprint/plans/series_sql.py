@@ -55,7 +55,8 @@ CROSSINGS_AND_FLAT_SPOTS = f"""
             FROM marked
         ) GROUP BY unique_id, bin, run
     )
-    SELECT unique_id, sum(crossings)::BIGINT AS crossing_points, max(length) AS flat_spots FROM runs GROUP BY unique_id"""
+    SELECT unique_id, sum(crossings)::BIGINT AS crossing_points, max(length) AS flat_spots
+    FROM runs GROUP BY unique_id"""
 
 LUMPINESS_STABILITY = f"""
     SELECT unique_id,
@@ -78,7 +79,8 @@ UNITROOT_PP = f"""
     WITH pairs AS MATERIALIZED (SELECT *, lag(y) OVER {_IN_ORDER} AS previous FROM ({_SERIES})),
     fits AS (
         SELECT unique_id, count(previous) AS steps, min(previous) < max(previous) AS varies,
-               regr_slope(y, previous) AS slope, regr_intercept(y, previous) AS intercept, regr_sxx(y, previous) AS spread
+               regr_slope(y, previous) AS slope, regr_intercept(y, previous) AS intercept,
+               regr_sxx(y, previous) AS spread
         FROM pairs GROUP BY unique_id
     ), errors AS (
         SELECT unique_id, t, n, y - intercept - slope * previous AS e FROM pairs JOIN fits USING (unique_id)

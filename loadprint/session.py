@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     # Readings compress to about two bytes a row, so a small file is still worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Readings are never too late, so streaming state only grows; this keeps it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _SETTINGS_LOCK = threading.RLock()
@@ -41,13 +46,18 @@ def session_default(spark: SparkSession, setting: str, value: object) -> Iterato
                 spark.conf.unset(setting)
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit ``job`` for all items at once, so that one job's tail does not idle the cluster.
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent jobs at once, so that one job's tail does not idle the cluster.
 
-    All jobs run to their end; the first failure, in the order of ``items``, is then raised.
+    All jobs run to their end; the first failure, in the order given, is then raised.
     """
-    if len(items) <= 1:
-        return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """:func:`run_concurrently` with one job for each item."""
+    return run_concurrently(spark, *(partial(job, item) for item in items))

@@ -6,7 +6,7 @@ ids that a file system would confuse or refuse, and the row count reveals a file
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from loadprint.functions.columns import derive, derive_once
 from loadprint.operators.skew import spread
@@ -34,12 +34,9 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
         left(regexp_replace(string(unique_id), '[^A-Za-z0-9]+', '_'), 40),
         left(sha2(string(unique_id), 256), 24),
         concat(count(*) OVER (PARTITION BY unique_id), 'd'))"""
-    cells = (
-        F.to_json(field.name).alias(field.name) if isinstance(field.dataType, ArrayType) else field.name
-        for field in features.schema
-    )
+    cells = (f"{_as_cell(field)} AS `{field.name}`" for field in features.schema)
     (
-        derive(spread(features, "unique_id").select(*cells), meter=label)
+        derive(spread(features, "unique_id").selectExpr(*cells), meter=label)
         .sortWithinPartitions("meter", "date")
         .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
         .partitionBy("meter")
@@ -83,15 +80,27 @@ def read_feature_files(
 
 
 def _cells(record: Column) -> Column:
-    """A record's cells without their quotes. An empty cell is null; a quoted empty one is empty text."""
+    """A record's cells without their quotes."""
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).when(cell != "", cell)
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    line = F.rtrim(record, F.lit("\r"))
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
 
-    return F.transform(F.regexp_extract_all(F.concat(F.rtrim(record, F.lit("\r")), F.lit(",")), F.lit(_CELL)), unquoted)
+def _as_cell(field: StructField) -> str:
+    """SQL for a column as CSV can hold it: an array becomes text like ``[6.0 16.5]``."""
+    column = f"`{field.name}`"
+    return f"'[' || array_join({column}, ' ') || ']'" if isinstance(field.dataType, ArrayType) else column
 
 
 def _typed(cell: str, field: StructField) -> str:
-    kind = field.dataType.simpleString()
-    return f"from_json({cell}, '{kind}')" if isinstance(field.dataType, ArrayType) else f"cast({cell} AS {kind})"
+    if isinstance(field.dataType, StringType):
+        return cell
+    value = f"nullif({cell}, '')"
+    if isinstance(field.dataType, ArrayType):
+        value = f"split(btrim({value}, '[ ]'), '[ ,]+')"
+    return f"cast({value} AS {field.dataType.simpleString()})"

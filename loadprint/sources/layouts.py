@@ -72,6 +72,7 @@ INTEGER = {T.IntegralType: _as_bigint}
 NUMBER = {T.NumericType: parsing.finite}
 TIME = {T.TimestampNTZType: _unchanged, T.TimestampType: _as_utc}
 NUMERIC_ID = {**INTEGER, T.StringType: parsing.parse_digits}
+TIME_CODE = {**INTEGER, T.StringType: partial(parsing.parse_digits, max_digits=parsing.TIME_CODE_DIGITS)}
 NUMBER_OR_TEXT = {**NUMBER, T.StringType: parsing.parse_decimal}
 
 _SEQ = Field(("seq",), INTEGER)
@@ -159,7 +160,8 @@ class CodedLayout(Layout):
         return F.when(~parsing.is_surplus_slot(time, self.step_minutes), decoded)
 
     def _known_problem(self) -> Column:
-        return F.when(F.col("_id").isNotNull() & parsing.is_surplus_slot(F.col("_time"), self.step_minutes), SURPLUS_SLOT)
+        is_surplus = parsing.is_surplus_slot(F.col("_time"), self.step_minutes)
+        return F.when(F.col("_id").isNotNull() & is_surplus, SURPLUS_SLOT)
 
 
 @dataclass(frozen=True)
@@ -212,7 +214,7 @@ CODED = CodedLayout(
     step_minutes=30,
     schema="seq bigint, file_name string, unique_id string, time_code string, y string",
     meter=Field(("unique_id",), NUMERIC_ID),
-    time=Field(("time_code",), {**INTEGER, T.StringType: partial(parsing.parse_digits, max_digits=parsing.TIME_CODE_DIGITS)}),
+    time=Field(("time_code",), TIME_CODE),
     value=Field(("y",), NUMBER_OR_TEXT),
 )
 BUILDING = Layout(

@@ -17,7 +17,8 @@ def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     if "seq" in table.columns:
         return table
     file_name = [] if "file_name" in table.columns else ["_metadata.file_name"]
-    return _with_seq(table.selectExpr("*", *file_name, "_metadata.file_path AS _path", "_metadata.row_index AS _offset"))
+    located = table.selectExpr("*", *file_name, "_metadata.file_path AS _path", "_metadata.row_index AS _offset")
+    return _with_seq(located)
 
 
 def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:

@@ -23,6 +23,16 @@ from loadprint.storage import materialized
 LOAD_TOLERANCE = 1e-9
 
 _SLOT_DAY_KEY = ["unique_id", "midnight"]
+# Slot by slot, the seq and load of the first arrival among a day's parts; all null without any part.
+_FIRST_ARRIVALS = """aggregate(
+    slice(day.parts, 2, size(day.parts)),
+    coalesce(
+        get(day.parts, 0),
+        named_struct('seqs', array_repeat(NULL, day.slots), 'loads', array_repeat(NULL, day.slots))),
+    (kept, part) -> named_struct(
+        'seqs', zip_with(kept.seqs, part.seqs, (a, b) -> least(a, b)),
+        'loads', transform(
+            kept.seqs, (seq, i) -> if(seq IS NULL OR part.seqs[i] < seq, part.loads[i], kept.loads[i]))))"""
 
 
 class DailyFeatureTable:
@@ -129,17 +139,14 @@ def _merged(parts: DataFrame) -> DataFrame:
 
 def _versions(parts: DataFrame, **conditions: str) -> DataFrame:
     """Per meter and date, a struct for each condition: the slot day merged from the parts that meet it."""
-    first_arrived = """(kept, part) -> named_struct(
-        'seqs', zip_with(kept.seqs, part.seqs, (a, b) -> least(a, b)),
-        'loads', transform(kept.seqs, (seq, i) -> if(seq IS NULL OR part.seqs[i] < seq, part.loads[i], kept.loads[i])))"""
-    nothing = "named_struct('seqs', array_repeat(NULL, slots), 'loads', array_repeat(NULL, slots))"
-    slots = f"aggregate(slice(parts, 2, size(parts)), coalesce(get(parts, 0), {nothing}), {first_arrived})"
 
     def version(condition: str) -> str:
         among = f"FILTER (WHERE {condition})"
-        day = let("slots", "max(size(loads))", let("parts", f"collect_list(struct(seqs, loads)) {among}", slots))
-        ends = f"struct(min(first_slot) {among} AS first_slot, max(last_slot) {among} AS last_slot, max(batch) AS batch)"
-        return let("day", day, let("ends", ends, "struct(day.loads, day.seqs, ends.first_slot, ends.last_slot, ends.batch)"))
+        group = f"""struct(
+            collect_list(struct(seqs, loads)) {among} AS parts, max(size(loads)) AS slots, max(batch) AS batch,
+            min(first_slot) {among} AS first_slot, max(last_slot) {among} AS last_slot)"""
+        slot_day = "struct(won.loads, won.seqs, day.first_slot, day.last_slot, day.batch)"
+        return let("day", group, let("won", _FIRST_ARRIVALS, slot_day))
 
     days = parts.repartition("unique_id").groupBy(*_SLOT_DAY_KEY)
     return days.agg(*named(**{name: version(condition) for name, condition in conditions.items()}))

@@ -70,7 +70,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for row, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert same(found, wanted, tolerance), (name, found, wanted, actual.select(exact).take([row]).to_pylist())
+                assert same(found, wanted, tolerance), (name, wanted, actual.take([row]).to_pylist())
 
 
 def _columns(table: pa.Table) -> list:

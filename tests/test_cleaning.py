@@ -99,7 +99,8 @@ def test_the_job_needs_no_broadcast_and_stores_its_reports(spark, data_dir, tmp_
 
 def test_approximate_medians_are_within_a_percent_in_rank(spark, large_dir):
     estimates = by_key(cleaning_plans.approx_weekday_medians(spark, large_dir), "unique_id", "weekday")
-    groups = run_sql(large_dir, f"SELECT unique_id, isodow(ts), list(y) FROM ({HOME_READINGS}) GROUP BY ALL").to_pylist()
+    by_weekday = f"SELECT unique_id, isodow(ts), list(y) FROM ({HOME_READINGS}) GROUP BY ALL"
+    groups = run_sql(large_dir, by_weekday).to_pylist()
     assert len(estimates) == len(groups)
     for meter, weekday, rows in map(dict.values, groups):
         found, values = estimates[meter, weekday], sorted(y for y in rows if y is not None)

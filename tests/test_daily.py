@@ -124,7 +124,13 @@ def test_business_hours(spark, hours, inside):
 
 @pytest.mark.parametrize(
     "settings",
-    [{"step_minutes": 7}, {"alphabet_size": 1}, {"alphabet_size": 53}, {"business_hours": (9, 24)}, {"business_hours": (-1, 5)}],
+    [
+        {"step_minutes": 7},
+        {"alphabet_size": 1},
+        {"alphabet_size": 53},
+        {"business_hours": (9, 24)},
+        {"business_hours": (-1, 5)},
+    ],
 )
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):

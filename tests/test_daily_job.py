@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from loadprint.operators.daily import DaySettings, daily_features
 from loadprint.plans import daily, daily_sql
+from loadprint.sources import feature_files
 from loadprint.sources.feature_files import write_feature_files
 from loadprint.sources.meter_store import METER_STORES, CsvMeterStore
 from loadprint.storage import materialize
 from tests.support import assert_same_rows, column, readings_of, regular, run_sql
 
 SETTINGS = DaySettings(180)
-ODD_IDS = ["a", "A", "a ", " a", "", "a/b", "a,b", 'say "hi"', '""', "é" * 300, "1\n2", "1\r\n2", "end\r", "\\", "#", "..", "\0"]
+HARD_ON_PATHS = ["a", "A", "a ", " a", "", "a/b", "..", "é" * 300]
+HARD_ON_CSV = ["a,b", 'say "hi"', '""', "1\n2", "1\r\n2", "end\r", "\\", "#", "\0"]
+ODD_IDS = HARD_ON_PATHS + HARD_ON_CSV
 THREE_DAYS = [1, 1, 9, 1, 2, 9, 9, 1 / 3] + [2] * 8 + [1e-7, 3e9] * 4
 
 
@@ -70,7 +73,9 @@ def test_a_file_cut_at_any_byte_is_not_finished(spark, features, tmp_path):
 
 
 @pytest.mark.parametrize("kind", METER_STORES)
-def test_a_run_that_fails_midway_keeps_its_finished_meters(spark, readings, features, tmp_path, kind):
+def test_a_run_that_fails_midway_keeps_its_finished_meters(spark, readings, features, tmp_path, monkeypatch, kind):
+    # Without a further shuffle, the failure strikes in the last of the tasks that write the files.
+    monkeypatch.setattr(feature_files, "spread", lambda frame, key: frame)
     store = METER_STORES[kind](spark, str(tmp_path / "meters"))
     tasks = 8 * spark.sparkContext.defaultParallelism
     placed = features.repartition(tasks, "unique_id")
@@ -101,7 +106,8 @@ def test_finished_meters_are_skipped_and_those_without_a_day_are_tried_again(spa
 
 
 def test_a_second_call_changes_nothing(spark, tiny_dir, tmp_path):
-    expected = run_sql(tiny_dir, f"SELECT * FROM ({daily_sql.ALL_FEATURE_TABLES}) WHERE dataset IN ('coded', 'building')")
+    sql = f"SELECT * FROM ({daily_sql.ALL_FEATURE_TABLES}) WHERE dataset IN ('coded', 'building')"
     for _call in range(2):
-        assert_same_rows(daily.daily_features_all_datasets(spark, tiny_dir, str(tmp_path), ["Coded", "BUILDING"]), expected)
+        tables = daily.daily_features_all_datasets(spark, tiny_dir, str(tmp_path), ["Coded", "BUILDING"])
+        assert_same_rows(tables, run_sql(tiny_dir, sql))
     assert not data_files(tmp_path / "coded" / "meters" / "run_no=2")

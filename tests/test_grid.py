@@ -39,7 +39,8 @@ def interpolated_by_hand(rows, step_minutes, limit):
             right = min((other for other in known if other > slot), default=None)
             y = None
             if left is not None and slot - left <= limit:
-                y = known[left] + (0 if right is None else (known[right] - known[left]) * (slot - left) / (right - left))
+                slope = 0 if right is None else (known[right] - known[left]) / (right - left)
+                y = known[left] + slope * (slot - left)
             filled[meter, origin + slot * step] = y
     return filled
 

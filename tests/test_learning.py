@@ -11,18 +11,22 @@ from loadprint.operators.daily import GLOBAL_FEATURES, SCALAR_FEATURES
 from loadprint.operators.learning import classifiers
 from loadprint.operators.learning.discriminant import roc_areas
 from loadprint.operators.learning.kmeans import fit_kmeans
-from loadprint.operators.learning.neighbours import nearest_peers, similar_days
+from loadprint.operators.learning.peers import nearest_peers
+from loadprint.operators.learning.similar_days import similar_days
 from loadprint.plans import daily_sql, learning, series_sql
 from loadprint.plans.daily import daily_features
 from loadprint.sources.layouts import QUARTER
 from loadprint.storage import materialize, small_table
 from tests.support import MONDAY, assert_same_rows, by_key, column, run_sql
 
+DAY = ["unique_id", "date"]
+
 
 def points_of(spark, vectors, meters=None):
     meters = meters or [f"m{i:05d}" for i in range(len(vectors))]
-    rows = [(meter, MONDAY.date() + timedelta(i), list(vector)) for i, (meter, vector) in enumerate(zip(meters, vectors))]
-    return materialize(small_table(spark, rows, "unique_id string, date date, vector array<double>").repartition(3), "test")
+    rows = [(meters[i], MONDAY.date() + timedelta(i), list(vector)) for i, vector in enumerate(vectors)]
+    points = small_table(spark, rows, "unique_id string, date date, vector array<double>")
+    return materialize(points.repartition(3), "test")
 
 
 def distances(left, right):
@@ -58,12 +62,13 @@ def assert_exact_peers(peers, meters, vectors, k=5):
         for i, meter in enumerate(meters)
         for peer in [other for other in np.argsort(apart[i], kind="stable") if other != i][:k]
     }
-    assert {pair: row["distance"] for pair, row in by_key(peers, "unique_id", "peer_id").items()} == pytest.approx(expected)
+    found = by_key(peers, "unique_id", "peer_id")
+    assert {pair: row["distance"] for pair, row in found.items()} == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
 def days(data_dir):
-    return run_sql(data_dir, daily_sql.DAILY_FEATURES).to_pandas().set_index(["unique_id", "date"]).sort_index()
+    return run_sql(data_dir, daily_sql.DAILY_FEATURES).to_pandas().set_index(DAY).sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +79,7 @@ def households(days):
 @pytest.fixture(scope="module")
 def shapes(data_dir):
     encoded = run_sql(data_dir, daily_sql.SAX_TRANSFORM).to_pandas()
-    return encoded.set_index(["unique_id", "date"]).sort_index().z_scores.dropna()
+    return encoded.set_index(DAY).sort_index().z_scores.dropna()
 
 
 def test_meter_vectors_join_both_kinds_of_features(spark, data_dir, days):
@@ -86,19 +91,21 @@ def test_meter_vectors_join_both_kinds_of_features(spark, data_dir, days):
 
 
 def test_principal_components(spark, data_dir, days, tmp_path):
-    found = learning.daily_feature_components(spark, data_dir, str(tmp_path)).toPandas().sort_values(["unique_id", "date"])
+    found = learning.daily_feature_components(spark, data_dir, str(tmp_path)).toPandas().sort_values(DAY)
     scores = standardised(days[list(GLOBAL_FEATURES)].dropna())
     _, strengths, axes = np.linalg.svd(scores, full_matrices=False)
     axes = axes[:3] * np.sign(axes[range(3), abs(axes[:3]).argmax(axis=1)])[:, None]
     assert np.allclose(found[["pc1", "pc2", "pc3"]], scores @ axes.T)
-    shares = column(spark.read.parquet(f"{tmp_path}/loadings").where("feature = 'load_max'"), "variance_share", "component")
+    loadings = spark.read.parquet(f"{tmp_path}/loadings")
+    shares = column(loadings.where("feature = 'load_max'"), "variance_share", "component")
     assert shares == pytest.approx(strengths[:3] ** 2 / (strengths**2).sum())
 
 
 def test_day_shape_clusters(spark, data_dir, shapes, tmp_path):
-    assigned = learning.cluster_daily_shapes(spark, data_dir, str(tmp_path)).toPandas().sort_values(["unique_id", "date"])
+    assigned = learning.cluster_daily_shapes(spark, data_dir, str(tmp_path)).toPandas().sort_values(DAY)
     assert_good_clustering(assigned, np.stack(shapes), 8, slack=1.15)
-    assert column(spark.read.parquet(f"{tmp_path}/shape_centres"), "size", "cluster") == list(np.bincount(assigned.cluster))
+    centres = spark.read.parquet(f"{tmp_path}/shape_centres")
+    assert column(centres, "size", "cluster") == list(np.bincount(assigned.cluster))
 
 
 def test_household_segments(spark, data_dir, households, tmp_path):
@@ -128,8 +135,8 @@ def test_household_peers(spark, data_dir, households):
 
 def test_peers_stay_exact_across_cells_with_copies_ties_and_outliers(spark):
     draw = np.random.default_rng(5)
-    parts = [draw.normal(size=(500, 3)), np.ones((400, 3)), draw.integers(-3, 3, (290, 3)), 300 * draw.normal(size=(10, 3))]
-    vectors = draw.permutation(np.vstack(parts))
+    copies, lattice, outliers = np.ones((400, 3)), draw.integers(-3, 3, (290, 3)), 300 * draw.normal(size=(10, 3))
+    vectors = draw.permutation(np.vstack([draw.normal(size=(500, 3)), copies, lattice, outliers]))
     peers = nearest_peers(points_of(spark, vectors).drop("date"), 5, tile_size=24)
     assert_exact_peers(peers, [f"m{i:05d}" for i in range(len(vectors))], vectors)
 
@@ -148,7 +155,7 @@ def test_similar_days_are_nearly_the_nearest_even_in_small_tiles(spark, shapes):
 
     assert (found.match_id == meters[partners]).all() and (found.match_id != meters).all()
     assert np.allclose(found.distance, np.linalg.norm(vectors - vectors[partners], axis=1))
-    nearest = [np.linalg.norm(vectors[meters != meter] - vector, axis=1).min() for meter, vector in zip(meters, vectors)]
+    nearest = [distances(vectors[[i]], vectors[meters != meter]).min() for i, meter in enumerate(meters)]
     assert (found.distance <= 1.2 * np.array(nearest) + 1e-9).mean() >= 0.9
     assert_same_rows(matches, similar_days(points.repartition(5), tile_size=64))
 
@@ -165,7 +172,8 @@ def test_roc_areas_count_ties_as_half(spark):
     labels = draw.integers(0, 2, 400)
     scores = np.round((draw.random(400) + 0.3 * labels) / 40, 4)
     rows = [("a", score, label) for score, label in zip(scores, labels)] + [("a", 0.5, None), ("b", 0.5, 1)]
-    areas = column(roc_areas(small_table(spark, rows, "task string, score double, label int"), "task"), "roc_area", "task")
+    scored = small_table(spark, rows, "task string, score double, label int")
+    areas = column(roc_areas(scored, "task"), "roc_area", "task")
     assert areas == [pytest.approx((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2), None]
 
 
@@ -190,9 +198,11 @@ def test_a_meter_is_never_scored_by_its_own_labels(spark, data_dir):
 
 def test_both_feature_families_tell_the_datasets_apart(spark, data_dir, tmp_path):
     guesses = learning.compare_feature_families(spark, data_dir, str(tmp_path)).toPandas()
-    shares = (guesses.predicted == guesses.dataset).groupby([guesses.family, guesses.dataset]).mean().groupby("family").mean()
+    right = guesses.predicted == guesses.dataset
+    shares = right.groupby([guesses.family, guesses.dataset]).mean().groupby("family").mean()
     assert shares.min() >= 0.65
-    assert column(spark.read.parquet(f"{tmp_path}/accuracy"), "balanced_accuracy", "family") == pytest.approx(list(shares))
+    accuracy = spark.read.parquet(f"{tmp_path}/accuracy")
+    assert column(accuracy, "balanced_accuracy", "family") == pytest.approx(list(shares))
 
 
 def test_nothing_is_guessed_without_training_meters(spark):

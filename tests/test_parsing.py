@@ -83,9 +83,9 @@ def test_time_codes(spark):
 
 
 def test_calendar_parts_ignore_the_daylight_saving_gap(spark):
-    skipped_locally = datetime(2024, 3, 31, 2, 30, 7, 999999)
-    assert_maps(spark, lambda _: calendar.time_label("x"), "timestamp_ntz", {skipped_locally: "02:30:07"})
-    assert_maps(spark, lambda _: calendar.weekday_name(calendar.date_of("x")), "timestamp_ntz", {skipped_locally: "Sunday"})
+    skipped = datetime(2024, 3, 31, 2, 30, 7, 999999)
+    assert_maps(spark, lambda _: calendar.time_label("x"), "timestamp_ntz", {skipped: "02:30:07"})
+    assert_maps(spark, lambda _: calendar.weekday_name(calendar.date_of("x")), "timestamp_ntz", {skipped: "Sunday"})
 
 
 def test_calendar_parts_before_1970(spark):

@@ -95,13 +95,15 @@ def assert_features(found, expected, tolerance=1e-9):
 def assert_sound_decomposition(parts, period):
     y, slack = parts.y.to_numpy(), 1e-6 * parts.y.var()
     assert np.allclose(parts.trend + parts.seasonal + parts.remainder, y)
-    assert parts.remainder.var() <= 1.1 * (y - parts.y.groupby(np.arange(len(y)) % period).transform("mean")).var() + slack
+    cycle_means = parts.y.groupby(np.arange(len(y)) % period).transform("mean")
+    assert parts.remainder.var() <= 1.1 * (y - cycle_means).var() + slack
     assert (parts.trend.diff() ** 2).mean() <= 0.1 * (parts.y.diff() ** 2).mean() + slack
     assert (parts.seasonal.diff(period) ** 2).mean() <= 0.5 * (parts.y.diff(period) ** 2).mean() + slack
 
 
 def test_every_series_with_a_value_gets_finite_features(features):
-    assert {name: row["series_length"] for name, row in features.items()} == {name: len(y) for name, y in SERIES.items()}
+    lengths = {name: row["series_length"] for name, row in features.items()}
+    assert lengths == {name: len(y) for name, y in SERIES.items()}
     assert all(math.isfinite(value) for row in features.values() for value in row.values() if isinstance(value, float))
 
 
@@ -204,10 +206,10 @@ def test_the_chirp_stays_exact_where_squares_overflow(n, multiple, share):
     assert chirp(np.array([lag]), n)[0] == pytest.approx(np.exp(1j * np.pi * (lag * lag % (2 * n)) / n), abs=1e-13)
 
 
-@pytest.mark.parametrize("arguments", [{"period": 1}, {"period": 12, "families": ["acf", "fft"]}, {"period": 12, "families": []}])
-def test_impossible_requests_are_refused(readings, arguments):
+@pytest.mark.parametrize(("period", "families"), [(1, ["acf"]), (12, ["acf", "fft"]), (12, [])])
+def test_impossible_requests_are_refused(readings, period, families):
     with pytest.raises(ValueError):
-        series_features(readings, **arguments)
+        series_features(readings, period, families)
 
 
 def test_the_buildings_decompose_into_smooth_parts(spark, data_dir):
@@ -223,7 +225,9 @@ def test_the_job_describes_the_cleaned_series_and_stores_its_reports(spark, data
     table = series_plans.series_features_all_datasets(spark, data_dir, str(tmp_path), datasets=["Home", "export"])
     assert len(table.columns) == 2 + 42
     found = by_key(table.where("dataset = 'home'"), "unique_id")
-    cleaned = f"SELECT unique_id, list(y ORDER BY ts, seq) FROM ({cleaning_sql.CLEAN_READINGS}) WHERE y IS NOT NULL GROUP BY 1"
+    cleaned = f"""
+        SELECT unique_id, list(y ORDER BY ts, seq) FROM ({cleaning_sql.CLEAN_READINGS})
+        WHERE y IS NOT NULL GROUP BY unique_id"""
     expected = dict(map(dict.values, run_sql(data_dir, cleaned).to_pylist()))
     assert found.keys() == expected.keys()
     for meter, y in expected.items():

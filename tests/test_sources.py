@@ -64,7 +64,11 @@ def test_export_lines_are_split_into_readings_and_quarantine(spark, tmp_path):
 
     readings = ingest(raw, EXPORT, str(tmp_path))
 
-    assert sorted(map(tuple, readings.collect())) == [(2, 7, MONDAY, 0.001), (3, 541, MONDAY, None), (4, 541, MONDAY, None)]
+    assert sorted(map(tuple, readings.collect())) == [
+        (2, 7, MONDAY, 0.001),
+        (3, 541, MONDAY, None),
+        (4, 541, MONDAY, None),
+    ]
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/quarantine").collect())) == [
         (5, "a.csv", "wrong field count", lines[5]),
         (6, "a.csv", "wrong field count", lines[6]),

@@ -24,7 +24,8 @@ SIX_HOURLY = DaySettings(360)
 
 def delivery(spark, *rows):
     """Readings from (seq, meter, slot, value), with four slots a day."""
-    return small_table(spark, [(seq, meter, MONDAY + timedelta(hours=6 * slot), y) for seq, meter, slot, y in rows], READINGS)
+    timed = [(seq, meter, MONDAY + timedelta(hours=6 * slot), y) for seq, meter, slot, y in rows]
+    return small_table(spark, timed, READINGS)
 
 
 def outcomes(table):
@@ -63,7 +64,7 @@ def test_a_late_reading_changes_days_other_than_its_own(spark, tmp_path):
         "loses a value": {0: 1, 1: 2, 2: 3, 3: 4},
         "repeated": {0: 1, 1: 2, 2: 3, 3: 4},
     }
-    table.merge(delivery(spark, *[(50, meter, *reading) for meter, slots in first.items() for reading in slots.items()]))
+    table.merge(delivery(spark, *[(50, meter, *reading) for meter in first for reading in first[meter].items()]))
     late = delivery(
         spark,
         (90, "far end", 20, 50),

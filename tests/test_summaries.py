@@ -26,7 +26,8 @@ def test_distinct_shapes_are_estimated_within_five_percent(spark, large_dir):
     estimates = by_key(summary_plans.approx_distinct_shapes(spark, large_dir), "period")
     exact = f"""
         SELECT coalesce(month, 'all'), count(*), count(DISTINCT sax_word)
-        FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM ({summaries_sql.BUILDING_WORDS})) GROUP BY ROLLUP (month)"""
+        FROM (SELECT *, strftime(date, '%Y-%m') AS month FROM ({summaries_sql.BUILDING_WORDS}))
+        GROUP BY ROLLUP (month)"""
     periods = run_sql(large_dir, exact).to_pylist()
     assert len(estimates) == len(periods)
     for period, days, words in map(dict.values, periods):
