@@ -51,24 +51,29 @@ def partial_autocorrelations(correlations: str, lags: int) -> str:
     return let("_acf", correlations, recursion)
 
 
-def residual_squares(gram: str, size: int, predictors: int) -> str:
-    """The least residual sum of squares of a target on the first ``predictors`` columns.
+def target_squares(gram: str, size: int) -> str:
+    """The target's sum of squared deviations, from the cross products of (1, predictors..., target)."""
+    return centred_squares(f"{gram}[{size - 1}]", f"{gram}[{size * size - 1}]", f"{gram}[0]")
 
-    ``gram`` is the flattened ``size`` by ``size`` matrix of cross products, with the target last.
-    Each step of Gaussian elimination removes its first row and column; collinear ones are dropped.
+
+def residual_squares(gram: str, size: int) -> str:
+    """The least residual sum of squares of the last column on all others.
+
+    ``gram`` is the flattened ``size`` by ``size`` matrix of the columns' cross products. Each step of
+    Gaussian elimination removes the first row of its upper triangle; a collinear column is dropped.
     """
-    rows = f"transform(sequence(0, {size - 1}), _row -> slice({gram}, _row * {size} + 1, {size}))"
-    weight = f"if(_m[0][0] > {_COLLINEAR} * {gram}[_k * {size + 1}], _row[0] / _m[0][0], 0D)"
-    reduced = let("_weight", weight, f"slice(zip_with(_row, _m[0], (_a, _b) -> _a - _weight * _b), 2, {size})")
+    triangle = f"transform(sequence(0, {size - 1}), _i -> slice({gram}, _i * {size + 1} + 1, {size} - _i))"
+    weight = f"if(_m[0][0] > {_COLLINEAR} * {gram}[_k * {size + 1}], _m[0][_i + 1] / _m[0][0], 0D)"
+    reduced = let("_weight", weight, f"zip_with(_row, slice(_m[0], _i + 2, {size}), (_a, _b) -> _a - _weight * _b)")
     return f"""aggregate(
-        sequence(0, {predictors - 1}), {rows},
-        (_m, _k) -> transform(slice(_m, 2, {size}), _row -> {reduced}),
-        _m -> element_at(element_at(_m, -1), -1))"""
+        sequence(0, {size - 2}), {triangle},
+        (_m, _k) -> transform(slice(_m, 2, {size}), (_row, _i) -> {reduced}),
+        _m -> _m[0][0])"""
 
 
 def r_squared(gram: str, size: int) -> str:
-    """R-squared of the target on all other columns of ``gram``, the first being the constant."""
-    return unit_interval(f"1 - try_divide({residual_squares(gram, size, size - 1)}, {residual_squares(gram, size, 1)})")
+    """R-squared from the cross products of (1, predictors..., target)."""
+    return unit_interval(f"1 - try_divide({residual_squares(gram, size)}, {target_squares(gram, size)})")
 
 
 def unit_interval(share: str) -> str:

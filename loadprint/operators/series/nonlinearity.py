@@ -26,7 +26,7 @@ def nonlinearity(period: int) -> Family:
     # Two different values strictly between the extremes make the four that a cubic needs.
     determined = f"n >= {_MIN_LENGTH} AND cubic.highest > -cubic.deepest AND errors > {_PERFECT_FIT} * (n - 1)"
     ratio = f"if({determined}, 10 * ln(cubic.line_errors / errors), NULL)"
-    return Family([cubic], {"nonlinearity": let("errors", residual_squares("cubic.gram", _TERMS + 1, _TERMS), ratio)})
+    return Family([cubic], {"nonlinearity": let("errors", residual_squares("cubic.gram", _TERMS + 1), ratio)})
 
 
 def _regression(block: Block) -> tuple[np.ndarray, np.ndarray]:

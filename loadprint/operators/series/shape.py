@@ -10,8 +10,8 @@ from loadprint.operators.series.statistics import EARLIER_BLOCKS, OWN_INDEXES, F
 
 FLAT_SPOT_BINS = 10
 
-# A value on an inner edge belongs to the lower bin, and the lowest value to the first.
-_BINS = f"transform(ys, y -> greatest(ceil(try_divide((y - low) * {FLAT_SPOT_BINS}, high - low)), 1))"
+# Counting bins from the top puts a value on an inner edge into the lower bin.
+_BINS = f"transform(ys, y -> least(width_bucket(y, high, low, {FLAT_SPOT_BINS}), {FLAT_SPOT_BINS}))"
 _BIN_CHANGES = let(
     "bins", _BINS, f"transform(filter({OWN_INDEXES}, i -> bins[i] != get(bins, i - 1)), i -> origin + i)"
 )

@@ -5,13 +5,7 @@ import math
 import numpy as np
 
 from loadprint.functions.arrays import total
-from loadprint.functions.regression import (
-    autocorrelations,
-    centred_products,
-    r_squared,
-    residual_squares,
-    sum_of_squares,
-)
+from loadprint.functions.regression import autocorrelations, centred_products, r_squared, sum_of_squares, target_squares
 from loadprint.operators.series.lags import lagged_gram, lagged_products, lagged_sums
 from loadprint.operators.series.statistics import Block, Family, Statistic, kernel_statistic
 
@@ -72,7 +66,7 @@ def max_order(n: int) -> int:
 
 
 def _varies(gram: str) -> str:
-    return f"{residual_squares(gram, _GRAM_SIZE, 1)} > {_EQUAL_SQUARES} * n"
+    return f"{target_squares(gram, _GRAM_SIZE)} > {_EQUAL_SQUARES} * n"
 
 
 def _explained(gram: str) -> str:

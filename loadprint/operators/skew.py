@@ -13,9 +13,14 @@ ROWS_PER_TASK = 1_000_000
 SALTED_KEYS = 100_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to send it to every executor."""
+    return is_stored_within(table, BROADCAST_BYTES)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its files are small. For joins on keys that cannot be heavy."""
-    return F.broadcast(table) if is_stored_within(table, BROADCAST_BYTES) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def join_lookup(
@@ -33,7 +38,7 @@ def join_lookup(
     retried task deal them the same way. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
-    if is_stored_within(lookup, BROADCAST_BYTES):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))

@@ -2,20 +2,27 @@
 
 Each batch is written to a new folder and counts only once Spark has marked that folder complete.
 Nothing is rewritten or removed, so a repeated batch is skipped and a half-written one is never read.
+
+To keep reads short, the newest folders are merged whenever there are many of one generation. A row is
+thus copied once per generation, not once per merge.
 """
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprint.storage import matching_paths
 
-# Once a read has to open this many folders, they are folded into one snapshot.
-COMPACT_AFTER = 24
+FOLDERS_PER_MERGE = 16
+
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+class _Folder(NamedTuple):
+    last_batch: int
+    generation: int
+    path: str
 
 
 class BatchTable:
@@ -28,48 +35,54 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The number of the latest complete batch, or -1."""
-        return max(self._live_folders(), default=-1)
+        return max((folder.last_batch for folder in self._live_folders()), default=-1)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` under a batch number above all earlier ones; do nothing if it is stored already."""
         if batch > self.last_batch():
-            self._write(batch, _BATCH, rows.withColumn("batch", F.lit(batch).cast("bigint")))
+            self._write(batch, 0, rows.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def rows(self) -> DataFrame:
         """The rows of all complete batches, of which there must be at least one."""
-        folders = self._live_folders().values()
-        if not folders:
-            raise FileNotFoundError(f"{self.folder} holds no complete batch")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
-
-    def read(self) -> DataFrame:
-        """The table's current content."""
-        return self.rows()
+        return self._scan(self._live_folders())
 
     def compact(self) -> None:
-        """Write a snapshot if there are too many folders to read. Older folders are then unused."""
-        folders = self._live_folders()
-        if len(folders) >= COMPACT_AFTER:
-            self._write(max(folders), _SNAPSHOT, self._snapshot())
-
-    def _snapshot(self) -> DataFrame:
-        return self.rows()
-
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
+        """Merge the newest folders for as long as enough of them are of one generation."""
+        while live := self._live_folders():
+            newest = [folder for folder in live if folder.generation == live[-1].generation]
+            if len(newest) < FOLDERS_PER_MERGE:
+                return
+            self._write(live[-1].last_batch, live[-1].generation + 1, self._combine(self._scan(newest)))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that merges replaced or that a stop left half written. They may be deleted between runs."""
+        live = {folder.path for folder in self._live_folders()}
+        return [path for path in matching_paths(self.spark, f"{self.folder}/*-*-*") if path not in live]
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What a merged folder has to keep of the rows of consecutive batches."""
+        return rows
+
+    def _write(self, last_batch: int, generation: int, rows: DataFrame) -> None:
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(f"{self.folder}/{batch:012d}-{kind}-{uuid.uuid4().hex}")
+        marked.parquet(f"{self.folder}/{last_batch:012d}-{generation:02d}-{uuid.uuid4().hex}")
         self._schema = rows.schema
 
-    def _live_folders(self) -> dict[int, str]:
-        """The latest snapshot and the batches after it, by number."""
-        live = {}
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"{self.folder} holds no complete batch")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _live_folders(self) -> list[_Folder]:
+        """The complete folders, oldest first, without those that a merged folder replaces."""
+        live: list[_Folder] = []
         for marker in matching_paths(self.spark, f"{self.folder}/*-*-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            batch, kind, _ = folder.rpartition("/")[2].split("-")
-            if kind == _SNAPSHOT:
-                live.clear()
-            live[int(batch)] = folder
+            path = marker.rpartition("/")[0]
+            last_batch, generation = map(int, path.rpartition("/")[2].split("-")[:2])
+            while live and (live[-1].generation < generation or live[-1].last_batch == last_batch):
+                live.pop()
+            live.append(_Folder(last_batch, generation, path))
         return live
 
 
@@ -86,11 +99,9 @@ class KeyedTable(BatchTable):
         self.compact()
 
     def read(self) -> DataFrame:
-        return self._snapshot().drop("removed")
-
-    def _snapshot(self) -> DataFrame:
-        rows = self.rows()
-        if len(self._live_folders()) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.where("NOT removed")
+        """The current row of every key."""
+        return self._combine(self.rows()).where("NOT removed").drop("removed")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

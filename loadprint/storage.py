@@ -1,5 +1,6 @@
 """Tables and folders on the file system that all executors share."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -35,7 +38,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose for a job's results, or else a new one in the shared folder."""
-    return chosen or new_folder(spark, label)
+    folder = chosen or new_folder(spark, label)
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

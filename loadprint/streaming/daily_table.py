@@ -88,10 +88,10 @@ class DailyFeatureTable:
 
 
 class _Deliveries(BatchTable):
-    """Slot days per delivery. A snapshot merges each day's parts, so they do not pile up."""
+    """Slot days per delivery. Merging folders also merges each day's parts, so they do not pile up."""
 
-    def _snapshot(self) -> DataFrame:
-        return _with_slot_counts(_merged(self.rows()))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return _with_slot_counts(_merged(rows))
 
 
 def _with_slot_counts(days: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadprint.functions.calendar import date_of
 from loadprint.operators.daily import DAY_KEY, DaySettings
 from loadprint.operators.grid import dedup_keep_first
 from loadprint.operators.quality import QualityGate, day_constancy, quality_verdicts
+from loadprint.operators.skew import fits_broadcast
 from loadprint.sources.batches import BatchTable, KeyedTable
 from loadprint.sources.layouts import Layout, quarantined, usable
+from loadprint.storage import materialized
 from loadprint.streaming.daily_table import DailyFeatureTable
 
 
@@ -60,11 +63,11 @@ class IngestStream(TableStream):
     """Appends decoded readings to ``readings``, and the rows that cannot be read to ``quarantine``."""
 
     def read(self) -> DataFrame:
-        return self._table("readings").read().drop("batch")
+        return self._table("readings").rows().drop("batch")
 
     def read_quarantine(self) -> DataFrame:
         """The rows set aside so far, with file name and reason."""
-        return self._table("quarantine").read().drop("batch")
+        return self._table("quarantine").rows().drop("batch")
 
     def _transform(self, raw: DataFrame) -> DataFrame:
         return self.layout.decode(raw)
@@ -98,13 +101,16 @@ class FirstReadingsStream(TableStream):
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         table, firsts = self._table(), dedup_keep_first(rows)
-        if table.last_batch() >= 0:
-            # Stored batches outside this one's time range are skipped by their Parquet statistics.
-            earliest, latest = rows.selectExpr("string(min(ts))", "string(max(ts))").first()
-            stored = table.rows().where(F.col("ts").between(earliest, latest)).alias("stored")
+        if table.last_batch() < 0:
+            table.upsert(batch, firsts)
+            return
+        with materialized(rows.select("unique_id", date_of("ts").alias("date")).distinct(), "days") as days:
+            stored = table.rows().withColumn("date", date_of("ts"))
+            if fits_broadcast(days):
+                # A small batch then shuffles only the stored days that it touches.
+                stored = stored.join(F.broadcast(days), list(DAY_KEY), "left_semi")
             beaten = F.expr("stored.unique_id = new.unique_id AND stored.ts = new.ts AND stored.seq <= new.seq")
-            firsts = firsts.alias("new").join(stored, beaten, "left_anti")
-        table.upsert(batch, firsts)
+            table.upsert(batch, firsts.alias("new").join(stored.alias("stored"), beaten, "left_anti"))
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/first_readings", ["unique_id", "ts"])

@@ -36,24 +36,28 @@ def test_a_repeated_batch_is_skipped_and_a_half_written_one_is_not_read(spark, t
     table = BatchTable(spark, str(tmp_path))
     table.append(0, spark.range(2))
     table.append(0, spark.range(50))
-    (tmp_path / "000000000001-batch-dead").mkdir()
-    (tmp_path / "000000000001-batch-dead" / "part-0.parquet").write_bytes(b"PAR1")
-    assert (table.last_batch(), table.read().count()) == (0, 2)
+    (tmp_path / "000000000001-00-dead").mkdir()
+    (tmp_path / "000000000001-00-dead" / "part-0.parquet").write_bytes(b"PAR1")
+    assert (table.last_batch(), table.rows().count(), len(table.unused_folders())) == (0, 2, 1)
 
     table.append(1, spark.range(2, 3))
-    assert column(BatchTable(spark, str(tmp_path)).read(), "batch", "id") == [0, 0, 1]
+    assert column(BatchTable(spark, str(tmp_path)).rows(), "batch", "id") == [0, 0, 1]
 
 
-def test_a_keyed_table_replaces_and_removes_rows_across_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+def test_a_keyed_table_replaces_and_removes_rows_across_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 2)
     table, columns = KeyedTable(spark, str(tmp_path), ["key"]), "key string, value int, removed boolean"
     table.upsert(0, small_table(spark, [("a", 1, False), ("b", 1, False), ("c", 1, False)], columns))
     table.upsert(1, small_table(spark, [("a", 2, False), ("b", None, True)], columns))
-    assert table.rows().count() == 2
+    assert sorted(table.read().collect()) == [("a", 2, 1), ("c", 1, 0)]
 
     table.upsert(2, small_table(spark, [("b", 3, False), ("c", None, True)], columns))
     assert sorted(table.read().collect()) == [("a", 2, 1), ("b", 3, 2)]
 
+    table.upsert(3, small_table(spark, [], columns))
+    assert sorted(table.read().collect()) == [("a", 2, 1), ("b", 3, 2)]
+    assert (table.rows().count(), len(table.unused_folders())) == (3, 6)
+
 
 def test_a_late_reading_changes_days_other_than_its_own(spark, tmp_path):
     table = DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY)
@@ -88,7 +92,7 @@ def test_a_late_reading_changes_days_other_than_its_own(spark, tmp_path):
 
 
 def test_merging_in_any_order_equals_a_rebuild_even_after_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 3)
     draw = random.Random(4)
     days = [(f"m{meter}", day) for meter in range(150) for day in range(30) if draw.random() < 0.6]
     rows = [
