@@ -36,7 +36,7 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
         concat(count(*) OVER (PARTITION BY unique_id), 'd'))"""
     cells = (f"{_as_cell(field)} AS `{field.name}`" for field in features.schema)
     (
-        derive(spread(features, "unique_id").selectExpr(*cells), meter=label)
+        spread(derive(features.selectExpr(*cells), meter=label), "meter")
         .sortWithinPartitions("meter", "date")
         .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
         .partitionBy("meter")
