@@ -88,10 +88,10 @@ def plan_cleaning(readings: DataFrame, gate: QualityGate = QualityGate()) -> Dat
         missing="row_count - value_count",
         fill="if(row_count > value_count, median, NULL)",
     )
-    judged = derive(imputed, constant="least(low, fill) = greatest(high, fill)")
+    flagged = derive(imputed, constant="least(low, fill) = greatest(high, fill)")
     fills = ", ".join(f"max(fill) FILTER (WHERE weekday = {day + 1})" for day in range(len(WEEKDAY_NAMES)))
     meters = (
-        judged.repartition("unique_id")
+        flagged.repartition("unique_id")
         .groupBy("unique_id")
         .agg(
             *named(

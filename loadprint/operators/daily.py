@@ -71,6 +71,13 @@ class DaySettings:
         check_business_hours(self.business_hours)
         breakpoints(self.alphabet_size)
 
+    @property
+    def label(self) -> str:
+        """A folder name for these settings, which keeps stored features of different settings apart."""
+        opens, closes = self.business_hours
+        gap = "-legacy" if self.legacy_peak_gap else ""
+        return f"{self.step_minutes}min-{opens}to{closes}h-{self.alphabet_size}levels{gap}"
+
     @property
     def slot_hours(self) -> float:
         return self.step_minutes / 60

@@ -28,6 +28,9 @@ from loadprint.storage import materialize
 # Weights are searched among the multiples of one over these.
 HOLT_STEPS = 10
 HOLT_WINTERS_STEPS = 5
+# Loads rarely have a slope and their season changes slowly, so Holt-Winters also tries these with beta 0.
+FINE_ALPHAS = (0.0, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+FINE_GAMMAS = (0.0, 0.05, 0.1, 0.2, 0.3)
 
 _HOLT_MIN_LENGTH = 4
 # Holt's method has no cycle of its own; it advances by a divisor of the period no longer than this.
@@ -89,6 +92,7 @@ class _Smoother:
 def holt(period: int, steps: int = HOLT_STEPS) -> Family:
     """``alpha`` and ``beta`` of Holt's linear trend, and the squared errors ``holt_sse`` that they leave."""
     grid = product(range(steps + 1), repeat=2)
+    # Beta has no effect while alpha is 0.
     candidates = tuple((alpha / steps, beta / steps, 0.0) for alpha, beta in grid if alpha or not beta)
     cycle = max(size for size in range(1, _HOLT_CYCLE + 1) if period % size == 0)
     return _family(_Smoother("holt", candidates, cycle, 1, _HOLT_MIN_LENGTH), ("alpha", "beta"))
@@ -96,10 +100,10 @@ def holt(period: int, steps: int = HOLT_STEPS) -> Family:
 
 def holt_winters(period: int, steps: int = HOLT_WINTERS_STEPS) -> Family:
     """The three weights of additive Holt-Winters, and the squared errors ``hw_sse`` that they leave."""
+    multiples = [step / steps for step in range(steps + 1)]
+    grid = sorted({*product(multiples, repeat=3), *product(FINE_ALPHAS, [0.0], FINE_GAMMAS)})
     candidates = tuple(
-        (alpha / steps, beta / steps, gamma / steps)
-        for alpha, beta, gamma in product(range(steps + 1), repeat=3)
-        if alpha + gamma <= steps and (alpha or not beta)
+        (alpha, beta, gamma) for alpha, beta, gamma in grid if alpha + gamma <= 1 and (alpha or not beta)
     )
     return _family(_Smoother("hw", candidates, period, period, 2 * period), ("hw_alpha", "hw_beta", "hw_gamma"))
 

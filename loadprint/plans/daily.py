@@ -58,11 +58,12 @@ def run_daily_job(
     """Run or resume the daily job for one dataset, and return its merged table.
 
     The dataset's output folder gets ``meters``, a store of the kind ``meter_files``, and the Parquet
-    table ``daily_features`` merged from it. ``day_settings`` are those of :class:`DaySettings`.
+    table ``daily_features`` merged from it. ``day_settings`` are those of :class:`DaySettings`; a meter
+    counts as finished only for the settings it was stored with.
     """
     settings = DaySettings(layout.step_minutes, **day_settings)
     folder = f"{output_folder(spark, output_dir, 'daily')}/{layout.name}"
-    store = METER_STORES[meter_files](spark, f"{folder}/meters")
+    store = METER_STORES[meter_files](spark, f"{folder}/meters/{meter_files}-{settings.label}")
     stored = add_unfinished_meters(load_dataset(spark, input_dir, layout, folder, strict), store, settings)
     return replace_table(stored.drop("run_no"), f"{folder}/daily_features")
 

@@ -59,7 +59,7 @@ def read_feature_files(
     # Left alone, Spark lists every meter's folder in a task of its own.
     with session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         files = reader.text(folder, wholetext=True)
-    text = F.col("value") if finished_only else F.concat("value", F.lit("\n"))
+    text = F.col("value") if finished_only else _closed_text(F.col("value"), F.col("path"))
     records = derive_once(
         files.select("value", F.col("_metadata.file_path").alias("path")),
         records=F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""),
@@ -79,6 +79,13 @@ def read_feature_files(
     )
 
 
+def _closed_text(text: Column, path: Column) -> Column:
+    """A file's text with a final line end. An open quote would swallow rows, so it fails the job."""
+    is_open = F.regexp_count(text, F.lit('"')) % 2 == 1
+    closed = F.concat(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
+    return F.when(is_open, F.raise_error(F.concat(F.lit("Unclosed quote in "), path))).otherwise(closed)
+
+
 def _cells(record: Column) -> Column:
     """A record's cells without their quotes."""
 

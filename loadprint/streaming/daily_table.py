@@ -36,12 +36,15 @@ _FIRST_ARRIVALS = """aggregate(
 
 
 class DailyFeatureTable:
-    """The daily features of all deliveries merged into ``folder``. One writer may use it at a time."""
+    """The daily features of all deliveries merged into ``folder``. One writer may use it at a time.
+
+    If the settings change, except for the slot length, the next merge describes all stored days anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: DaySettings) -> None:
         self.settings = settings
-        self._deliveries = _Deliveries(spark, f"{folder}/slot_days")
-        self._features = KeyedTable(spark, f"{folder}/features", DAY_KEY)
+        self._deliveries = _Deliveries(spark, f"{folder}/slot_days/{settings.step_minutes}min")
+        self._features = KeyedTable(spark, f"{folder}/features/{settings.label}", DAY_KEY)
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
         """Insert, replace or remove the days that a delivery of readings affects.

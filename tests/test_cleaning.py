@@ -72,7 +72,7 @@ def test_an_episode_ends_at_another_value_or_a_day_without_one(spark):
     assert [(row.y, row.day_count) for row in episodes.orderBy("first_date").collect()] == [(1, 2), (2, 3)]
 
 
-def test_days_are_judged_constant_only_after_imputation(spark):
+def test_constant_days_are_found_only_after_imputation(spark):
     rest_of_week = [[]] * 6
     rows = days_of("a", [2, 2, _], *rest_of_week, [5, 5, 5, 6], *rest_of_week, [_, _], [_])
     plan = cleaning.plan_cleaning(readings_of(spark, rows), OPEN_GATE)

@@ -1,6 +1,7 @@
 """The daily job's stored output: per-meter files, merging, and restarts. The odd ids are made up."""
 
 import csv
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from loadprint.operators.daily import DaySettings, daily_features
 from loadprint.plans import daily, daily_sql
 from loadprint.sources import feature_files
 from loadprint.sources.feature_files import write_feature_files
+from loadprint.sources.layouts import QUARTER
 from loadprint.sources.meter_store import METER_STORES, CsvMeterStore
 from loadprint.storage import materialize
 from tests.support import assert_same_rows, column, readings_of, regular, run_sql
@@ -50,7 +52,8 @@ def test_files_are_united_by_column_name(spark, features, tmp_path):
     write_feature_files(plain, f"{tmp_path}/meters")
     (tmp_path / "foreign").mkdir()
     for number, path in enumerate(data_files(tmp_path)):
-        with path.open() as source, (tmp_path / "foreign" / f"site_{number}.csv").open("w") as target:
+        copy = tmp_path / "foreign" / f"site_{number}.csv"
+        with path.open() as source, copy.open("w", encoding="utf-8-sig") as target:
             rows = list(csv.DictReader(source))
             names = sorted({*rows[0], "remark"} - {"load_std"}, reverse=bool(number))
             writer = csv.DictWriter(target, names, extrasaction="ignore")
@@ -61,6 +64,12 @@ def test_files_are_united_by_column_name(spark, features, tmp_path):
     assert_same_rows(merged.drop("row_index"), plain.withColumn("load_std", F.expr("double(NULL)")))
 
 
+def test_merging_fails_rather_than_lose_the_rows_after_an_open_quote(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text('unique_id,date\n"a,2024-01-01\nb,2024-01-01\n')
+    with pytest.raises(PySparkException, match="Unclosed quote in .*part-0.csv"):
+        daily.run_merge_job(spark, str(tmp_path), f"{tmp_path}/merged")
+
+
 def test_a_file_cut_at_any_byte_is_not_finished(spark, features, tmp_path):
     write_feature_files(features.where(F.col("unique_id") == "1\n2"), f"{tmp_path}/whole")
     (original,) = data_files(tmp_path)
@@ -110,4 +119,11 @@ def test_a_second_call_changes_nothing(spark, tiny_dir, tmp_path):
     for _call in range(2):
         tables = daily.daily_features_all_datasets(spark, tiny_dir, str(tmp_path), ["Coded", "BUILDING"])
         assert_same_rows(tables, run_sql(tiny_dir, sql))
-    assert not data_files(tmp_path / "coded" / "meters" / "run_no=2")
+    assert {path.parent.parent.name for path in data_files(tmp_path / "coded" / "meters")} == {"run_no=1"}
+
+
+def test_meters_finished_with_other_settings_are_done_again(spark, tiny_dir, tmp_path):
+    job = partial(daily.run_daily_job, spark, tiny_dir, str(tmp_path), QUARTER, meter_files="parquet")
+    job()
+    changed = job(business_hours=(8, 18), alphabet_size=5, legacy_peak_gap=True)
+    assert_same_rows(changed.drop("row_index"), run_sql(tiny_dir, daily_sql.CUSTOM_DAILY_FEATURES))

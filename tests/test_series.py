@@ -125,7 +125,8 @@ def test_holt_weights_are_the_best_of_their_grid(features):
 
 
 def test_holt_winters_weights_are_the_best_of_their_grid(features):
-    grid = np.transpose([weights for weights in product(range(6), repeat=3) if weights[0] + weights[2] <= 5]) / 5
+    fifths, fine = product(np.arange(6) / 5, repeat=3), product(smoothing.FINE_ALPHAS, [0], smoothing.FINE_GAMMAS)
+    grid = np.transpose([weights for weights in [*fifths, *fine] if weights[0] + weights[2] <= 1 + 1e-9])
     names = ("hw_alpha", "hw_beta", "hw_gamma")
     for name, y in SERIES.items():
         found = features[name]

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the rows of that SQL, run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadprint.plans import (
@@ -75,8 +77,16 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The rows of the selected queries. They run several at a time, as none fills the machine."""
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_returns_the_rows_of_its_sql(spark, data_dir, query):
+def test_query_returns_the_rows_of_its_sql(results, data_dir, query):
     expected = run_sql(data_dir, STATED_IN_SQL[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

@@ -115,6 +115,14 @@ def test_merging_in_any_order_equals_a_rebuild_even_after_a_stop(spark, tmp_path
     assert_same_rows(table.read(), daily_features(delivery(spark, *rows), SIX_HOURLY))
 
 
+def test_new_settings_describe_the_stored_days_anew(spark, tmp_path):
+    first, second = ([(slot, meter, slot, slot**2) for slot in range(4)] for meter in "ab")
+    DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY).merge(delivery(spark, *first))
+    table = DailyFeatureTable(spark, str(tmp_path), DaySettings(360, business_hours=(0, 6)))
+    table.merge(delivery(spark, *second))
+    assert_same_rows(table.read(), daily_features(delivery(spark, *first, *second), table.settings))
+
+
 STREAMS = {
     jobs.FirstReadingsStream: (HOME, grid_sql.FIRST_READINGS),
     jobs.QualityStream: (HOME, cleaning_sql.QUALITY_VERDICTS),
