@@ -28,9 +28,13 @@ from loadprint.storage import materialize
 # Two megabytes of doubles, or seven years of quarter-hourly readings.
 BLOCK_SIZE = 1 << 18
 BLOCKS_PER_TASK = 16
+# Up to this many long series are picked out by a plain filter, which reaches the scan; more by a join.
+_LISTED_METERS = 10
 
 MOMENTS = ("unique_id", "n", "low", "high", "mean", "std")
 _PLACEMENT = ("block", "origin", "own_start", "own_end")
+_EXTENT = {"n": "count(*)", "low": "min(y)", "high": "max(y)"}
+_SPLIT_MOMENTS = _EXTENT | {"mean": "avg(y)", "std": "if(min(y) < max(y), nullif(stddev_samp(y), 0D), NULL)"}
 
 
 @dataclass(frozen=True)
@@ -73,24 +77,25 @@ def pack_series(
     if sizes is None:
         sizes = readings.groupBy("unique_id").agg(F.count("*").alias("row_count"))
 
-    longest = sizes.agg(F.max("row_count")).first()[0] or 0
-    if longest <= block_size:
-        return SeriesBlocks(_pack_whole(values).select(*MOMENTS, *_PLACEMENT, *arrays), None)
+    columns = [*MOMENTS, *_PLACEMENT, *arrays]
+    oversized = sizes.where(F.col("row_count") > block_size).select("unique_id", "row_count")
+    largest = oversized.orderBy(F.desc("row_count")).limit(_LISTED_METERS + 1).collect()
+    if not largest:
+        return SeriesBlocks(_pack_whole(values).select(*columns), None)
 
-    oversized = materialize(sizes.where(F.col("row_count") > block_size).select("unique_id"), "long-series")
-    whole = _pack_whole(join_lookup(values, oversized, ["unique_id"], ["seq"], "left_anti"))
-    placed = with_positions(
-        join_lookup(values, oversized, ["unique_id"], ["seq"], "left_semi"), ["unique_id"], ["ts", "seq", "y"]
-    )
-    moments = materialize(
-        placed.groupBy("unique_id").agg(
-            *named(n="count(*)", low="min(y)", high="max(y)", mean="avg(y)", std="if(min(y) < max(y), std(y), NULL)")
-        ),
-        "moments",
-    )
-    blocks = join_to_blocks(_pack_split(placed, block_size, margin(longest)), moments)
-    stored = materialize(blocks.select(*MOMENTS, *_PLACEMENT, *arrays), "blocks", rows_per_file=BLOCKS_PER_TASK)
-    return SeriesBlocks(whole.select(*MOMENTS, *_PLACEMENT, *arrays), SplitSeries(stored, moments, block_size, longest))
+    if len(largest) <= _LISTED_METERS:
+        is_long = F.col("unique_id").isin([row.unique_id for row in largest])
+        short, long = values.where(~is_long), values.where(is_long)
+    else:
+        stored = materialize(oversized, "long-series")
+        short, long = (join_lookup(values, stored, ["unique_id"], ["seq"], how) for how in ("left_anti", "left_semi"))
+
+    longest = largest[0].row_count
+    placed = with_positions(long, ["unique_id"], ["ts", "seq", "y"])
+    moments = materialize(placed.groupBy("unique_id").agg(*named(**_SPLIT_MOMENTS)), "moments")
+    blocks = join_to_blocks(_pack_split(placed, block_size, margin(longest)), moments).select(*columns)
+    split = SplitSeries(materialize(blocks, "blocks", rows_per_file=BLOCKS_PER_TASK), moments, block_size, longest)
+    return SeriesBlocks(_pack_whole(short).select(*columns), split)
 
 
 def join_to_blocks(blocks: DataFrame, table: DataFrame) -> DataFrame:
@@ -117,7 +122,7 @@ def _pack_whole(values: DataFrame) -> DataFrame:
     packed = (
         values.repartition("unique_id")
         .groupBy("unique_id")
-        .agg(*named(ordered="sort_array(collect_list(struct(ts, seq, y)))", n="count(*)", low="min(y)", high="max(y)"))
+        .agg(*named(ordered="sort_array(collect_list(struct(ts, seq, y)))", **_EXTENT))
     )
     # Summing in series order makes the last bits independent of how the shuffle delivered the rows.
     centred = derive_once(packed, mean=f"{total('ordered.y')} / n")

@@ -43,9 +43,12 @@ def meter_averages(features: DataFrame, names: Sequence[str] = SCALAR_FEATURES)
 
 
 def feature_distributions(features: DataFrame, by: str, names: Sequence[str] = SCALAR_FEATURES) -> DataFrame:
-    """Counts, mean, deviation, extremes and exact median of each feature within each group ``by``."""
+    """Counts, mean, deviation, extremes and exact median of each feature within each group ``by``.
+
+    This takes several passes, so ``features`` should be stored.
+    """
     keys = [by, "feature"]
-    values = _feature_values(materialize(features.select(by, *DAY_KEY, *names), "features"), names, [by, *DAY_KEY])
+    values = _feature_values(features, names, [by, *DAY_KEY])
     moments = materialize(
         values.groupBy(*keys).agg(
             *named(

@@ -7,7 +7,8 @@ from loadprint.plans.daily import daily_features
 from loadprint.plans.grid import daily_profiles
 from loadprint.plans.ingest import unite_datasets
 from loadprint.session import map_concurrently
-from loadprint.sources.layouts import BUILDING, DAILY_DATASETS, HOME, layouts_named
+from loadprint.sources.layouts import BUILDING, DAILY_DATASETS, HOME, Layout, layouts_named
+from loadprint.storage import materialize
 
 
 def monthly_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +18,12 @@ def monthly_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every daily feature in each dataset of the daily job."""
+
+    def store(layout: Layout) -> DataFrame:
+        return materialize(daily_features(spark, data_dir, layout), "features")
+
     layouts = layouts_named(DAILY_DATASETS)
-    tables = map_concurrently(spark, lambda layout: daily_features(spark, data_dir, layout), layouts)
+    tables = map_concurrently(spark, store, layouts)
     return summaries.feature_distributions(unite_datasets(layouts, tables), "dataset")
 
 

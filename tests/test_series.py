@@ -9,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loadprint.operators.series import seasonal_decomposition, series_features, series_scale, smoothing, volatility
-from loadprint.operators.series.blocks import BLOCK_SIZE, pack_series
+from loadprint.operators.series.blocks import BLOCK_SIZE, owned, pack_series
 from loadprint.operators.series.spectrum import chirp
+from loadprint.operators.series.statistics import Family, Statistic
 from loadprint.plans import cleaning_sql
 from loadprint.plans import series as series_plans
 from loadprint.storage import materialize
@@ -191,8 +192,24 @@ def test_row_level_results_do_not_depend_on_the_block_size(readings):
 
 def test_no_block_outgrows_its_bound(readings):
     blocks = pack_series(readings, SMALL_BLOCK, margin=lambda n: 5).union()
-    longest, owned = blocks.selectExpr("max(size(ys))", "sum(own_end - own_start)").first()
-    assert (longest, owned) == (SMALL_BLOCK + 10, sum(map(len, SERIES.values())))
+    longest, values = blocks.selectExpr("max(size(ys))", "sum(own_end - own_start)").first()
+    assert (longest, values) == (SMALL_BLOCK + 10, sum(map(len, SERIES.values())))
+
+
+@pytest.mark.parametrize("size", [SMALL_BLOCK, 1500], ids=["many long series", "two long series"])
+def test_a_family_of_ones_own(readings, size):
+    negative = Statistic("negative", f"named_struct('count', size(filter({owned('ys')}, y -> y < 0)))")
+    family = Family([negative], {"feed_in_share": "negative.count / n"})
+    found = by_key(series_features(readings, PERIOD, [family], block_size=size), "unique_id")
+    for name, y in SERIES.items():
+        assert_features(found[name], {"feed_in_share": (y < 0).mean()})
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_split_series_need_no_broadcast(readings):
+    found = by_key(series_features(readings, PERIOD, ["kpss", "acf"], block_size=SMALL_BLOCK), "unique_id")
+    for name, y in SERIES.items():
+        assert_features(found[name], textbook.kpss(y, PERIOD) | textbook.acf(y, PERIOD))
 
 
 def test_the_shortest_period(readings):
