@@ -18,6 +18,11 @@ def doubles(values: Iterable[float]) -> str:
     return f"array({', '.join(map(double, values))})"
 
 
+def unless_overflowed(value: str) -> str:
+    """A non-negative double, or null where computing it overflowed."""
+    return f"nullif(nanvl({value}, NULL), double('Infinity'))"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

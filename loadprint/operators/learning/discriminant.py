@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import let, total
+from loadprint.functions.arrays import let, total, unless_overflowed
 from loadprint.functions.columns import derive, named
 from loadprint.functions.vectors import as_matrix, elementwise_sum
 from loadprint.storage import small_table
@@ -31,7 +31,8 @@ _MODEL_COLUMNS = "task string, fold int, weights array<array<double>>, intercept
 
 def input_vector(formulas: Sequence[str]) -> str:
     """SQL for a model's input. A signed logarithm tames heavy tails, and a null counts as 0."""
-    return f"transform(array({', '.join(formulas)}), x -> coalesce(signum(x) * log1p(abs(x)), 0D))"
+    tamed = f"coalesce(signum(x) * {unless_overflowed('log1p(abs(x))')}, 0D)"
+    return f"transform(array({', '.join(formulas)}), x -> {tamed})"
 
 
 def fit_held_out_models(examples: DataFrame, classes: int, folds: int = FOLDS, balanced: bool = False) -> DataFrame:

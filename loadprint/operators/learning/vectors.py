@@ -33,6 +33,8 @@ class Scaler:
         means = ", ".join(f"coalesce(avg({name}), 0D)" for name in columns)
         deviations = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in columns)
         row = frame.agg(*named(rows="count(*)", means=f"array({means})", deviations=f"array({deviations})")).first()
+        if not np.isfinite([row.means, row.deviations]).all():
+            raise ValueError("A feature is too large to standardise; look for corrupt readings")
         return cls(tuple(columns), row.rows, np.array(row.means), np.array(row.deviations))
 
     @property

@@ -5,7 +5,7 @@ from string import ascii_letters
 
 from pyspark.sql import DataFrame
 
-from loadprint.functions.arrays import differences, double, total
+from loadprint.functions.arrays import differences, double, total, unless_overflowed
 from loadprint.functions.columns import derive, derive_once, named
 
 ALPHABET_SIZE = 7
@@ -23,7 +23,8 @@ def with_z_scores(profiles: DataFrame) -> DataFrame:
     bounded = derive(profiles, low="array_min(loads)", high="array_max(loads)")
     # Summing equal values and dividing again need not give the value back.
     centred = derive_once(bounded, mean=f"if(low = high, low, {total('loads')} / size(loads))")
-    spread = derive_once(centred, std=f"sqrt({total('loads', 'y', 'pow(y - mean, 2)')} / size(loads))")
+    squared = derive_once(centred, squares=total("loads", "y", "pow(y - mean, 2)"))
+    spread = derive(squared, std=unless_overflowed("sqrt(squares / size(loads))"))
     return derive(spread, z_scores="if(std > 0, transform(loads, y -> (y - mean) / std), NULL)")
 
 

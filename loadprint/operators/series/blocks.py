@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import total
+from loadprint.functions.arrays import total, unless_overflowed
 from loadprint.functions.columns import derive, derive_once, named
 from loadprint.operators.skew import join_lookup, with_positions
 from loadprint.storage import materialize
@@ -34,7 +34,7 @@ _LISTED_METERS = 10
 MOMENTS = ("unique_id", "n", "low", "high", "mean", "std")
 _PLACEMENT = ("block", "origin", "own_start", "own_end")
 _EXTENT = {"n": "count(*)", "low": "min(y)", "high": "max(y)"}
-_SPLIT_MOMENTS = _EXTENT | {"mean": "avg(y)", "std": "if(min(y) < max(y), nullif(stddev_samp(y), 0D), NULL)"}
+_STD = unless_overflowed("if(low < high AND variance > 0, sqrt(variance), NULL)")
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def pack_series(
 
     longest = largest[0].row_count
     placed = with_positions(long, ["unique_id"], ["ts", "seq", "y"])
-    moments = materialize(placed.groupBy("unique_id").agg(*named(**_SPLIT_MOMENTS)), "moments")
+    moments = materialize(_split_moments(placed), "moments")
     blocks = join_to_blocks(_pack_split(placed, block_size, margin(longest)), moments).select(*columns)
     split = SplitSeries(materialize(blocks, "blocks", rows_per_file=BLOCKS_PER_TASK), moments, block_size, longest)
     return SeriesBlocks(_pack_whole(short).select(*columns), split)
@@ -126,9 +126,13 @@ def _pack_whole(values: DataFrame) -> DataFrame:
     )
     # Summing in series order makes the last bits independent of how the shuffle delivered the rows.
     centred = derive_once(packed, mean=f"{total('ordered.y')} / n")
-    squares = total("ordered.y", "y", "(y - mean) * (y - mean)")
-    spread = derive_once(centred, std=f"if(low < high, nullif(sqrt({squares} / (n - 1)), 0D), NULL)")
-    return derive(spread, block="0L", origin="0L", own_start="0", own_end="int(n)")
+    spread = derive_once(centred, variance=f"try_divide({total('ordered.y', 'y', 'pow(y - mean, 2)')}, n - 1)")
+    return derive(spread, std=_STD, block="0L", origin="0L", own_start="0", own_end="int(n)")
+
+
+def _split_moments(values: DataFrame) -> DataFrame:
+    spread = values.groupBy("unique_id").agg(*named(**_EXTENT, mean="avg(y)", variance="var_samp(y)"))
+    return derive(spread, std=_STD).select(*MOMENTS)
 
 
 def _pack_split(placed: DataFrame, block_size: int, margin: int) -> DataFrame:

@@ -83,7 +83,7 @@ class Block(NamedTuple):
 
     @property
     def varies(self) -> bool:
-        return self.std is not None and 0 < self.std < np.inf
+        return self.std is not None
 
     @property
     def standardised(self) -> np.ndarray:

@@ -21,7 +21,9 @@ from loadprint.sources.layouts import (
     usable,
 )
 from loadprint.sources.scans import scan_dataset
-from loadprint.storage import materialize, output_folder, replace_table
+from loadprint.storage import materialize, output_folder, replace_table, small_table
+
+UNREADABLE_VALUE = "unreadable value"
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +35,15 @@ class UnreadableValuesError(ValueError):
 def ingest(raw: DataFrame, layout: Layout, output_dir: str, strict: bool = False) -> DataFrame:
     """Decode a raw table into readings, writing rows without a readable id or time to ``quarantine``.
 
-    Text is parsed once and kept for the passes that follow. An unreadable value is counted and becomes
-    null; with ``strict`` it fails the run before anything in ``output_dir`` changes.
+    Text is parsed once and kept for the passes that follow, and ``row_counts`` accounts for its rows. An
+    unreadable value becomes null; with ``strict`` it fails the run before anything in ``output_dir`` changes.
     """
-    decoded = layout.decode(raw)
+    decoded, reports = layout.decode(raw), {}
     if layout.needs_parsing(raw):
         decoded = materialize(decoded, "decoded")
-        if unreadable := usable(decoded).where("unreadable_value").count():
-            message = f"{layout.table} has {unreadable} unreadable values"
-            if strict:
-                raise UnreadableValuesError(message)
-            log.warning("%s; they count as missing", message)
-    replace_table(quarantined(decoded), f"{output_dir}/quarantine")
+        reports["row_counts"] = _checked_row_counts(decoded, layout, strict)
+    reports["quarantine"] = quarantined(decoded)
+    map_concurrently(raw.sparkSession, lambda name: replace_table(reports[name], f"{output_dir}/{name}"), list(reports))
     return usable(decoded).select(*READING_COLUMNS)
 
 
@@ -109,3 +108,15 @@ def parse_export_lines(
 ) -> DataFrame:
     """Typed readings from the lines of the grid operator's semicolon-separated export files."""
     return load_dataset(spark, data_dir, EXPORT, output_folder(spark, output_dir, "export"), strict)
+
+
+def _checked_row_counts(decoded: DataFrame, layout: Layout, strict: bool) -> DataFrame:
+    """The number of rows per outcome of decoding, of which there is a handful."""
+    outcome = f"coalesce(problem, if(unreadable_value, '{UNREADABLE_VALUE}', 'read'))"
+    counts = dict(decoded.groupBy(*named(outcome=outcome)).count().collect())
+    if UNREADABLE_VALUE in counts:
+        message = f"{layout.table} has {counts[UNREADABLE_VALUE]} unreadable values"
+        if strict:
+            raise UnreadableValuesError(message)
+        log.warning("%s; they count as missing", message)
+    return small_table(decoded.sparkSession, counts.items(), "outcome string, row_count bigint")

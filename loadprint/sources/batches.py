@@ -38,8 +38,11 @@ class BatchTable:
         return max((folder.last_batch for folder in self._live_folders()), default=-1)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` under a batch number above all earlier ones; do nothing if it is stored already."""
-        if batch > self.last_batch():
+        """Store ``rows`` under a new, higher batch number. Repeating the latest number does nothing."""
+        last = self.last_batch()
+        if batch < last:
+            raise ValueError(f"{self.folder} is already at batch {last}, not {batch}; was its checkpoint reset?")
+        if batch > last:
             self._write(batch, 0, rows.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def rows(self) -> DataFrame:

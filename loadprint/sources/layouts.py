@@ -21,6 +21,8 @@ WRONG_FIELD_COUNT = "wrong field count"
 UNREADABLE_ID = "unreadable id"
 UNREADABLE_TIME = "unreadable time"
 
+_USABLE = "unique_id IS NOT NULL AND ts IS NOT NULL"
+
 
 class LayoutError(ValueError):
     """A table lacks a column of its layout, or has it with a type that the layout cannot read."""
@@ -289,11 +291,10 @@ def layouts_named(names: Sequence[str]) -> list[Layout]:
 
 def usable(decoded: DataFrame) -> DataFrame:
     """The decoded rows that have a meter and a time. For typed layouts this filter reaches the scan."""
-    return decoded.where("unique_id IS NOT NULL AND ts IS NOT NULL")
+    return decoded.where(_USABLE)
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """The decoded rows that someone should look at, each with its file, ``reason`` and source text."""
-    return decoded.where(F.col("problem").isin(WRONG_FIELD_COUNT, UNREADABLE_ID, UNREADABLE_TIME)).select(
-        "seq", "file_name", F.col("problem").alias("reason"), "source"
-    )
+    unexpected = F.col("problem").isin(WRONG_FIELD_COUNT, UNREADABLE_ID, UNREADABLE_TIME)
+    return decoded.where(~F.expr(_USABLE) & unexpected).selectExpr("seq", "file_name", "problem AS reason", "source")

@@ -49,7 +49,7 @@ class DailyFeatureTable:
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
         """Insert, replace or remove the days that a delivery of readings affects.
 
-        A ``batch`` number that was merged before changes nothing. If an earlier merge stopped after
+        Repeating the latest ``batch`` number changes nothing. If an earlier merge stopped after
         storing its readings, this one finishes it as well.
         """
         if batch is None:

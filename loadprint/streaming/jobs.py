@@ -127,7 +127,7 @@ class _AggregateStream(TableStream):
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         table = self._table()
-        if batch > table.last_batch():
+        if batch != table.last_batch():
             table.upsert(batch, rows)
         else:
             # The table has this batch already, but the state only advances if its rows are consumed.

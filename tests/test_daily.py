@@ -91,6 +91,11 @@ def test_a_constant_day_is_constant_whatever_its_sum_rounds_to(spark):
     assert [day[name] for name in names] == [0.1, 0.1, 0, 0, 0, _]
 
 
+def test_a_day_whose_squares_overflow_has_no_shape(spark):
+    day = features_of(spark, {"a": [1e300] + [1] * 7})["a"]
+    assert [day[name] for name in ("load_max", "load_std", "load_kurtosis", "peak_count")] == [1e300, _, _, 0]
+
+
 def test_histogram_edges_belong_to_the_upper_bin(spark):
     days = features_of(spark, {"inner": [0, 2, 2, 2, 2, 1, 1, 10], "top": [0, 0, 0, 8, 8, 10, 10, 5]})
     assert [days[name]["histogram_mode"] for name in ("inner", "top")] == [3, 9]

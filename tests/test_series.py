@@ -253,6 +253,7 @@ def test_the_job_describes_the_cleaned_series_and_stores_its_reports(spark, data
             assert_features(found[meter], family(np.array(y), 48))
     assert {path.name for path in (tmp_path / "export").iterdir()} == {
         "quarantine",
+        "row_counts",
         "quality_report",
         "quality_rankings",
         "series_features",

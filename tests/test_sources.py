@@ -75,6 +75,14 @@ def test_export_lines_are_split_into_readings_and_quarantine(spark, tmp_path):
         (7, "a.csv", "unreadable id", lines[7]),
         (8, "a.csv", "unreadable time", lines[8]),
     ]
+    assert dict(spark.read.parquet(f"{tmp_path}/row_counts").collect()) == {
+        "read": 2,
+        "unreadable value": 1,
+        "header": 2,
+        "wrong field count": 2,
+        "unreadable id": 1,
+        "unreadable time": 1,
+    }
 
 
 def test_surplus_slots_are_dropped_without_quarantine(spark, tmp_path):

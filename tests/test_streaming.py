@@ -42,6 +42,8 @@ def test_a_repeated_batch_is_skipped_and_a_half_written_one_is_not_read(spark, t
 
     table.append(1, spark.range(2, 3))
     assert column(BatchTable(spark, str(tmp_path)).rows(), "batch", "id") == [0, 0, 1]
+    with pytest.raises(ValueError, match="checkpoint reset"):
+        table.append(0, spark.range(1))
 
 
 def test_a_keyed_table_replaces_and_removes_rows_across_merged_folders(spark, tmp_path, monkeypatch):
