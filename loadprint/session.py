@@ -13,15 +13,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed: every operator gives the same rows in a session without them.
+# These only affect speed and memory: every operator gives the same rows in a session without them.
 RECOMMENDED_SETTINGS = {
     # Readings compress to about two bytes a row, so a small file is still worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A collected group can be a whole series; beyond this many on the heap, Spark sorts and spills instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32",
     # One job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a call site for every column expression doubles the time it takes to build a plan.
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Readings are never too late, so streaming state only grows; this keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
