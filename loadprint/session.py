@@ -21,22 +21,29 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A collected group can be a whole series; beyond this many on the heap, Spark sorts and spills instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32",
-    # One job compiles more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a call site for every column expression slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Readings are never too late, so streaming state only grows; this keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
+    # One job compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(name: str = "loadprint", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with the given ``settings``, and the recommended ones where nobody has chosen otherwise."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for setting, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 @contextmanager

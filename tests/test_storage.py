@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from loadprint import cli
-from loadprint.session import map_concurrently
+from loadprint.session import RECOMMENDED_SETTINGS, build_session, map_concurrently
 from loadprint.storage import is_stored_within, materialize, shared_folder
 
 
@@ -25,6 +25,16 @@ def test_a_materialized_table_lies_in_the_shared_folder(spark):
     assert is_stored_within(table, 1 << 20) and not is_stored_within(table, 100)
 
 
+def test_recommended_settings_yield_to_chosen_ones(spark):
+    chosen = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(chosen, "7m")
+    try:
+        assert build_session().conf.get(chosen) == "7m"
+    finally:
+        spark.conf.unset(chosen)
+    assert build_session().conf.get(chosen) == RECOMMENDED_SETTINGS[chosen]
+
+
 def test_one_failing_job_fails_the_run_but_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
