@@ -2,24 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadprint.storage import is_stored_within, materialize
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 64 << 20
+# What the hash table of a broadcast spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 96
 ROWS_PER_TASK = 1_000_000
 # Only this many of the heaviest keys are salted. Any other key holds at most 1/100,000 of the rows.
 SALTED_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files of a stored table are small enough to send it to every executor."""
-    return is_stored_within(table, BROADCAST_BYTES)
+    """Whether a stored table is small enough, once decoded, to send it to every executor.
+
+    Small files alone prove nothing: millions of regular keys compress to almost no bytes.
+    """
+    if not is_stored_within(table, BROADCAST_BYTES):
+        return False
+    row = sum((_decoded_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
+    return (table.coalesce(1).agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its files are small. For joins on keys that cannot be heavy."""
+    """A stored table, marked for broadcast if it fits one. For joins on keys that cannot be heavy."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
@@ -30,18 +39,23 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "left",
     rows_per_task: int = ROWS_PER_TASK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has at most one row per key.
 
-    The table is broadcast if its files are small. Otherwise both sides are shuffled, and the rows of
-    each heavy key are dealt over many tasks by a hash of the ``spread_by`` columns. The hash makes a
-    retried task deal them the same way. ``how`` is inner, left, left_semi or left_anti.
+    The table is broadcast if it fits. Otherwise both sides are shuffled, and the rows of each heavy
+    key are dealt over many tasks by a hash of the ``spread_by`` columns. The hash makes a retried task
+    deal them the same way. ``how`` is inner, left, left_semi or left_anti.
+
+    ``sizes`` holds the ``row_count`` of at least the heavy keys. Without it they take a pass to find.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    shares = sizes.select(*keys, F.ceil(F.col("row_count") / rows_per_task).alias("_salts"))
     heavy = F.broadcast(materialize(shares.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS), "heavy"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
@@ -76,3 +90,20 @@ def with_positions(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
     shifted = numbered.join(broadcast_if_small(materialize(shifts, "shifts")), [*keys, "_range"])
     return shifted.select(*frame.columns, (F.col("_row") + F.col("_shift")).alias("position"))
+
+
+def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
+    """The room that a value takes in Spark's row format: a slot of eight bytes, and what that points to."""
+    slot = F.lit(8).cast("bigint")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case T.StructType():
+            return sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case T.ArrayType():
+            items = F.aggregate(value, slot, lambda total, item: total + _decoded_bytes(item, kind.elementType))
+            return slot + F.zeroifnull(items)
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _decoded_bytes(F.map_entries(value), T.ArrayType(entry))
+    return slot

@@ -1,9 +1,8 @@
 """Tables and folders on the file system that all executors share."""
 
 import logging
-import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A thread's property, which the jobs that it submits concurrently inherit.
+_SCRATCH_PROPERTY = "loadprint.scratch.folder"
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +20,17 @@ log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Where none is named, Hadoop's scratch folder on the session's default file system stands in,
+    provided that every executor can reach that file system.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadprint-"))
-    return context.getCheckpointDir()
+    if not folder:
+        file_system, located = _locate(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+        if file_system.getScheme() == "file" and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = file_system.makeQualified(located).toString()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,6 +45,15 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return folder
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, which must be absent or empty, and return its path with its file system spelled out."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located) and file_system.listStatusIterator(located).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(located)
+    return file_system.makeQualified(located).toString()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few local rows, such as a model's parameters, as one partition. Arrow spares a Python job."""
     schema = StructType.fromDDL(columns)
@@ -60,14 +71,27 @@ def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFra
     """Compute ``frame`` once into a new table in the shared folder and return that table.
 
     This cuts the lineage in a way that outlives any executor, and gives later joins a real size
-    to plan with. The table is removed when the application ends. ``rows_per_file`` keeps the files of
-    very wide rows small enough to read in one batch.
+    to plan with. The table is removed at the end of the enclosing :func:`scratch_tables` block, or
+    else of the application. ``rows_per_file`` keeps the files of very wide rows small enough to read
+    in one batch.
     """
-    path = new_folder(frame.sparkSession, label)
-    table = _write_new(frame, path, rows_per_file)
-    file_system, folder = _locate(frame.sparkSession, path)
-    file_system.deleteOnExit(folder)
-    return table
+    return _write_scratch(frame, label, _scratch_folder(frame.sparkSession), rows_per_file)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, when the block ends, the tables that :func:`materialize` makes inside it.
+
+    The block is given a function like :func:`materialize` for the results that must outlive it.
+    """
+    outer, inner = _scratch_folder(spark), new_folder(spark, "scratch")
+    spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, inner)
+    try:
+        yield lambda frame, label: _write_scratch(frame, label, outer)
+    finally:
+        spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        file_system, folder = _locate(spark, inner)
+        file_system.delete(folder, True)
 
 
 @contextmanager
@@ -97,6 +121,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def _scratch_folder(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+
+
+def _write_scratch(frame: DataFrame, label: str, scratch: str | None, rows_per_file: int = 0) -> DataFrame:
+    if scratch:
+        return _write_new(frame, f"{scratch}/{label}-{uuid.uuid4().hex}", rows_per_file)
+    path = new_folder(frame.sparkSession, label)
+    table = _write_new(frame, path, rows_per_file)
+    file_system, folder = _locate(frame.sparkSession, path)
+    file_system.deleteOnExit(folder)
+    return table
+
+
 def _write_new(frame: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="errorifexists")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -6,8 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadprint.operators import medians
-from loadprint.operators.skew import join_lookup, with_positions
-from loadprint.storage import materialize, small_table
+from loadprint.operators.skew import fits_broadcast, join_lookup, with_positions
+from loadprint.storage import is_stored_within, materialize, small_table
 from tests.support import assert_same_rows, by_key, plan_of
 
 
@@ -93,3 +93,16 @@ def test_a_large_group_is_never_sorted_whole(spark, monkeypatch):
     frame = spark.range(400_000).selectExpr("id AS seq", "0 AS key", "double(hash(id)) AS y")
     medians.exact_medians(frame, ["key"], "y", ["seq"], sort_limit=4000)
     assert 0 < bracketed[0].where("value > low AND value < high").count() <= 4000
+
+
+def test_millions_of_keys_in_tiny_files_are_not_broadcast(spark):
+    numbers = spark.range(3_000_000, numPartitions=2)
+    keys = numbers.selectExpr("concat('M-', lpad(id div 500, 9, '0')) AS meter", "id % 500 AS day")
+    lookup = materialize(keys, "test")
+    assert is_stored_within(lookup, 4 << 20) and not fits_broadcast(lookup)
+    assert fits_broadcast(materialize(keys.limit(1000), "test"))
+
+    rows = spark.sql("VALUES ('M-000000007', 3L), ('M-000000007', 500L), ('other', 3L) AS rows(meter, day)")
+    joined = join_lookup(rows, lookup, ["meter", "day"], ["day"], "left_semi")
+    assert "SortMergeJoin" in plan_of(joined)
+    assert [tuple(row) for row in joined.collect()] == [("M-000000007", 3)]

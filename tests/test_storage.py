@@ -6,17 +6,33 @@ import pytest
 
 from loadprint import cli
 from loadprint.session import RECOMMENDED_SETTINGS, build_session, map_concurrently
-from loadprint.storage import is_stored_within, materialize, shared_folder
+from loadprint.storage import is_stored_within, matching_paths, materialize, scratch_tables, shared_folder
 
 
-def cluster_session(settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_on(spark, master, settings):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+def test_a_cluster_never_gets_a_folder_on_one_machine(spark):
+    assert shared_folder(session_on(spark, "yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert shared_folder(session_on(spark, "local[2]", {})).startswith("file:/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on(spark, "yarn", {}))
+
+
+def test_scratch_tables_go_with_their_block_but_kept_results_stay(spark):
+    def exists(table_files):
+        return all(matching_paths(spark, path) for path in table_files)
+
+    with scratch_tables(spark):
+        with scratch_tables(spark) as keep:
+            steps = map_concurrently(spark, lambda rows: materialize(spark.range(rows), "step"), [3, 4])
+            step_files = [step.inputFiles() for step in steps]
+            result = keep(steps[0].union(steps[1]), "result")
+        assert not any(map(exists, step_files))
+        assert result.count() == 7
+    assert not exists(result.inputFiles())
 
 
 def test_a_materialized_table_lies_in_the_shared_folder(spark):
