@@ -44,7 +44,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, step).cast("int")
         return F.transform(partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own)))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen)
+
+    return let(values, scan)
 
 
 def number_array(numbers: Iterable[float], kind: str = "double") -> Column:

@@ -110,7 +110,7 @@ class NeighbourIndex:
 
     def _with_shard(self, placed: DataFrame) -> DataFrame:
         firsts, cell = number_array(self._first_shards, "bigint"), F.col("cell")
-        shard = firsts[cell] + F.pmod(F.xxhash64("id", "vector"), firsts[cell + 1] - firsts[cell])
+        shard = firsts[cell] + F.pmod(F.xxhash64("id"), firsts[cell + 1] - firsts[cell])
         return placed.select("id", "vector", shard.alias("shard"))
 
     def _visit(self, visits: DataFrame, k: int, quantile: float, skip_own_id: bool) -> DataFrame:
@@ -127,7 +127,8 @@ class NeighbourIndex:
                     indexed_turn = turn
                     continue
                 for block in (block for part in parts for block in _blocks(part)):
-                    yield _answer(block, index if indexed_turn == turn - 1 else None, projection, k, quantile, skip_own_id)
+                    own_index = index if indexed_turn == turn - 1 else None
+                    yield _answer(block, own_index, projection, k, quantile, skip_own_id)
 
         # A shard's points take an even turn, and its visitors the next.
         rows = self._points.withColumn("turn", 2 * F.col("shard")).unionByName(
@@ -184,7 +185,7 @@ def _answer(
 
 
 def _best_matches(matches: DataFrame, k: int) -> DataFrame:
-    pairs = matches.select(F.col("id").alias("query_id"), F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score"))
+    pairs = matches.selectExpr("id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

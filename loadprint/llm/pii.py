@@ -9,6 +9,7 @@ Applying the model is a projection: it needs no shuffle, and works on streams as
 
 import operator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -136,7 +137,7 @@ def _matches(text: Column, detector: Detector, order: int) -> Column:
 
     return let(
         F.regexp_extract_all(text, F.lit(detector.pattern), 0),
-        lambda values: F.when(F.size(values) > 0, let(F.split(text, detector.pattern), lambda gaps: place(values, gaps))),
+        lambda values: F.when(F.size(values) > 0, let(F.split(text, detector.pattern), partial(place, values))),
     )
 
 
@@ -177,7 +178,8 @@ def _spans(text: Column, model: PiiModel, threshold: float) -> Column:
         )
 
     eligible = F.filter(_candidates(text), lambda candidate: ~candidate["certain"] | candidate["valid"])
-    accepted = F.filter(F.transform(eligible, judged), lambda span: span["certain"] | (span["probability"] >= threshold))
+    scored = F.transform(eligible, judged)
+    accepted = F.filter(scored, lambda span: span["certain"] | (span["probability"] >= threshold))
     return let(F.sort_array(accepted), uncovered)
 
 

@@ -97,7 +97,8 @@ DETECTORS = (
     ),
     Detector(
         "local_phone",
-        r"(?<![0-9])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8})(?!\d)",
+        r"(?<![0-9])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+        r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8})(?![0-9])",
         "[0-9]",
         "phone|tel|call|mobile|fax|reach|telefon|téléphone|teléfono",
         lambda value: F.when(value.rlike(r"^(\([2-9]|[2-9]\d\d-[2-9])"), True),
@@ -124,7 +125,8 @@ DETECTORS = (
     ),
     Detector(
         "birth_date",
-        rf"\b(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:\d\d? )?(?:{_MONTHS})[a-z]{{0,6}} (?:\d\d?, )?\d{{4}})\b",
+        r"\b(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"
+        rf"|(?:\d\d? )?(?:{_MONTHS})[a-z]{{0,6}} (?:\d\d?, )?\d{{4}})\b",
         "[0-9]",
         "born|birth|birthday|dob|geboren|geburtsdatum|née?|naissance|nacid[oa]|nacimiento",
     ),

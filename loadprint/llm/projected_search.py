@@ -87,7 +87,8 @@ class ShardIndex:
         first, end = 0, 1
         while first < len(self._leaves):
             floors = np.maximum(floors, best.scores[:, -1])
-            due = (first <= turns) & (turns < end) & (gaps <= self._projection.reach(floors, lengths, quantile)[:, None])
+            reach = self._projection.reach(floors, lengths, quantile)
+            due = (first <= turns) & (turns < end) & (gaps <= reach[:, None])
             if not due.any():
                 break
             screen = floors - _SLACK * lengths * self._projection.radius

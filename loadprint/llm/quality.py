@@ -170,9 +170,11 @@ def _repeated_words(words: Column) -> Column:
 
 def _having_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another one shares. They must sort by that key first."""
-    return let(
-        F.sort_array(items),
-        lambda ordered: F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        ),
-    )
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), twinned)

@@ -106,14 +106,16 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (the tokens of all documents before it), ``n_tokens`` and ``ids`` per document."""
-    return _placed(_stored_tokens(spark, folder), read_token_index(spark, folder))
+    index = read_token_index(spark, folder)
+    return _placed(_stored_tokens(spark, folder), index)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """Like :func:`read_token_files`, but cut to the tokens from position ``start`` up to ``stop``."""
     index = read_token_index(spark, folder)
     before, place = F.col("tokens_before"), F.struct("shard", "tokens_before")
-    first, last = index.where((before < stop) & (before + F.col("n_tokens") > start)).agg(F.min(place), F.max(place)).first()
+    needed = index.where((before < stop) & (before + F.col("n_tokens") > start))
+    first, last = needed.agg(F.min(place), F.max(place)).first()
     if first is None or start >= stop:
         return read_token_files(spark, folder).limit(0)
     shard = F.col("shard")

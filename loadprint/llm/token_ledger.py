@@ -23,7 +23,8 @@ from loadprint.storage import materialize, scratch_tables, small_table
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_bytes", "n_tokens")
 _ENTRY = (
-    "doc_id bigint, source string, lang string, tokenizer_version string, n_docs bigint, n_bytes bigint, n_tokens bigint"
+    "doc_id bigint, source string, lang string, tokenizer_version string, "
+    "n_docs bigint, n_bytes bigint, n_tokens bigint"
 )
 
 
@@ -41,7 +42,9 @@ def count_tokens(docs: DataFrame, tokenizers: Mapping[str, JsonTokenizer | Piece
     keep = ["doc_id", "source", "lang", "n_bytes"]
     sized = docs.select("doc_id", "source", "lang", "text", F.zeroifnull(F.octet_length("text")).alias("n_bytes"))
     counted = map_texts(sized, start, ", ".join(f"tokens_{i} bigint" for i in range(len(tokenizers))), keep)
-    versions = [record(tokenizer_version=F.lit(name), n_tokens=F.col(f"tokens_{i}")) for i, name in enumerate(tokenizers)]
+    versions = [
+        record(tokenizer_version=F.lit(name), n_tokens=F.col(f"tokens_{i}")) for i, name in enumerate(tokenizers)
+    ]
     return counted.select(*keep, F.inline(F.array(*versions)))
 
 

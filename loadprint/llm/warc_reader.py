@@ -84,7 +84,8 @@ def reachable_stretches(candidates: DataFrame, longest_chain: int) -> DataFrame:
         hops = (
             hops.join(onward, ["file", "jump"], "left")
             .join(landed.distinct(), ["file", "offset"], "left")
-            .selectExpr("file", "offset", "exit", "coalesce(further, jump) AS jump", "coalesce(landed, reached) AS reached")
+            .withColumns({"jump": F.coalesce("further", "jump"), "reached": F.coalesce("landed", "reached")})
+            .drop("further", "landed")
         )
     return hops.where("reached").select("file", F.col("offset").alias("start"), F.col("exit").alias("end"))
 
@@ -102,7 +103,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             following = np.searchsorted(offsets, successors).clip(max=len(found) - 1)
             last = follow_to_roots(np.where(offsets[following] == successors, following, np.arange(len(found))))
             yield pa.record_batch(
-                {"file": pa.repeat(name, len(found)), "offset": offsets, "successor": successors, "exit": successors[last]}
+                [pa.repeat(name, len(found)), offsets, successors, successors[last]],
+                names=["file", "offset", "successor", "exit"],
             )
 
 
