@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadprint.functions.columns import derive_once
 from loadprint.llm.components import local_roots
 from loadprint.operators.skew import join_lookup, spread
 from loadprint.storage import materialize
@@ -55,9 +56,10 @@ def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int | N
     if shard_size is None:
         cores = fingerprints.sparkSession.sparkContext.defaultParallelism
         shard_size = int(np.clip(total / np.sqrt(2 * cores), SMALLEST_SHARD, LARGEST_SHARD))
-    level = fingerprints.select(
+    # As a plain constant, the root's path would be optimised out of its join.
+    level = derive_once(fingerprints, path="''").select(
         "fingerprint",
-        F.lit("").alias("path"),
+        "path",
         F.lit(vantage).cast("bigint").alias("vantage"),
         F.lit(None).cast("bigint").alias("parent_size"),
     )
