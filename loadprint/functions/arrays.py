@@ -7,6 +7,9 @@ of the caller's columns.
 
 from collections.abc import Iterable
 
+# Any double can be squared after division by this. It is a power of two, so that division loses no bit.
+HUGE_UNIT = f"{2.0**600!r}D"
+
 
 def double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
@@ -23,6 +26,11 @@ def unless_overflowed(value: str) -> str:
     return f"nullif(nanvl({value}, NULL), double('Infinity'))"
 
 
+def safe_unit(low: str, high: str) -> str:
+    """What to divide values from ``low`` to ``high`` by before squaring them; 1 for all but corrupt readings."""
+    return f"if(greatest(-{low}, {high}) > 1e100, {HUGE_UNIT}, 1D)"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import double
+from loadprint.functions.arrays import HUGE_UNIT, double, safe_unit
 from loadprint.functions.columns import named
 from loadprint.functions.vectors import as_matrix
 from loadprint.storage import small_table
@@ -15,7 +15,15 @@ from loadprint.storage import small_table
 
 def hash_sample(points: DataFrame, keys: Sequence[str], size: int) -> np.ndarray:
     """The vectors of at most ``size`` points, chosen by a hash of their ``keys`` and so the same on every run."""
-    return as_matrix(points.orderBy(F.xxhash64(*keys), *keys).limit(size).toArrow()["vector"])
+    sample = points.orderBy(F.xxhash64(*keys), *keys).limit(size).toArrow()["vector"]
+    return as_matrix(sample) if len(sample) else np.zeros((0, 0))
+
+
+def _deviation(name: str) -> str:
+    """Aggregate: a column's population deviation, exactly 0 if it is constant, and without overflow."""
+    low, high = f"min({name})", f"max({name})"
+    huge = f"stddev_pop({name} / {HUGE_UNIT}) * {HUGE_UNIT}"
+    return f"if({low} < {high}, if({safe_unit(low, high)} = 1, stddev_pop({name}), {huge}), 0D)"
 
 
 @dataclass(frozen=True)
@@ -31,7 +39,7 @@ class Scaler:
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Measure ``columns``, which must be free of nulls."""
         means = ", ".join(f"coalesce(avg({name}), 0D)" for name in columns)
-        deviations = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in columns)
+        deviations = ", ".join(map(_deviation, columns))
         row = frame.agg(*named(rows="count(*)", means=f"array({means})", deviations=f"array({deviations})")).first()
         if not np.isfinite([row.means, row.deviations]).all():
             raise ValueError("A feature is too large to standardise; look for corrupt readings")

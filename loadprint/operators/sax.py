@@ -5,7 +5,7 @@ from string import ascii_letters
 
 from pyspark.sql import DataFrame
 
-from loadprint.functions.arrays import differences, double, total, unless_overflowed
+from loadprint.functions.arrays import differences, double, safe_unit, total, unless_overflowed
 from loadprint.functions.columns import derive, derive_once, named
 
 ALPHABET_SIZE = 7
@@ -22,9 +22,10 @@ def with_z_scores(profiles: DataFrame) -> DataFrame:
     """Add each day's ``low``, ``high``, ``mean``, population ``std`` and ``z_scores`` (null on a constant day)."""
     bounded = derive(profiles, low="array_min(loads)", high="array_max(loads)")
     # Summing equal values and dividing again need not give the value back.
-    centred = derive_once(bounded, mean=f"if(low = high, low, {total('loads')} / size(loads))")
-    squared = derive_once(centred, squares=total("loads", "y", "pow(y - mean, 2)"))
-    spread = derive(squared, std=unless_overflowed("sqrt(squares / size(loads))"))
+    mean = f"if(low = high, low, {total('loads')} / size(loads))"
+    centred = derive_once(bounded, mean=mean, unit=safe_unit("low", "high"))
+    squared = derive_once(centred, squares=total("loads", "y", "pow((y - mean) / unit, 2)"))
+    spread = derive(squared, std=unless_overflowed("sqrt(squares / size(loads)) * unit"))
     return derive(spread, z_scores="if(std > 0, transform(loads, y -> (y - mean) / std), NULL)")
 
 

@@ -91,9 +91,11 @@ def test_a_constant_day_is_constant_whatever_its_sum_rounds_to(spark):
     assert [day[name] for name in names] == [0.1, 0.1, 0, 0, 0, _]
 
 
-def test_a_day_whose_squares_overflow_has_no_shape(spark):
-    day = features_of(spark, {"a": [1e300] + [1] * 7})["a"]
-    assert [day[name] for name in ("load_max", "load_std", "load_kurtosis", "peak_count")] == [1e300, _, _, 0]
+def test_a_day_whose_squares_would_overflow_keeps_its_shape(spark):
+    days = features_of(spark, {"huge": [1e300] + [1] * 7, "plain": [1] + [0] * 7})
+    assert days["huge"]["load_std"] == pytest.approx(1e300 * days["plain"]["load_std"])
+    for name in ("load_skewness", "load_kurtosis", "peak_count"):
+        assert days["huge"][name] == pytest.approx(days["plain"][name])
 
 
 def test_histogram_edges_belong_to_the_upper_bin(spark):
