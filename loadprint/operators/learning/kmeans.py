@@ -1,12 +1,11 @@
-"""K-means that gives the same grouping on every run and needs few passes over the points.
+"""K-means that gives the same grouping on every run, with all restarts sharing each pass over the points.
 
 MLlib seeds from random draws per partition, so its clusters change with the file layout, and every
-restart costs it dozens of passes. Here the restarts run on a small weighted sample chosen by hash (a
-lightweight coreset; Bachem, Lucic and Krause, 2018). The best of them only seeds Lloyd's iteration,
-which runs over all points until their assignment has settled.
+restart costs it passes of its own. Here the k-means++ draws come from a hash of each point's key. Seeding,
+Lloyd's iteration and the choice among restarts all use every point; only centres and sums are collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,24 +13,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadprint.functions.arrays import total
 from loadprint.functions.columns import derive, named
 from loadprint.functions.vectors import as_matrix, batch_udf, elementwise_sum, squared_distances
 
-SEED_SAMPLE = 4096
-RESTARTS = 12
-MAX_PASSES = 50
-# Iteration stops once at most this share of the points lies nearer to another centre than to its own.
-SETTLED_SHARE = 0.02
+_PICK = "struct<priority: double, vector: array<double>>"
+
+
+class NotSettledError(RuntimeError):
+    """Points were still changing their cluster when the allowed passes ran out."""
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each point belongs to its nearest ``anchor``; ``centres`` and ``sizes`` describe those groups."""
+    """Each point belongs to its nearest ``anchor``; the other fields describe those groups.
+
+    ``cost`` is the sum of all points' squared distances to their own centre.
+    """
 
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
+    cost: float
 
     def assign(self, points: DataFrame) -> DataFrame:
         """The points with their ``cluster`` and their ``distance`` to its centre in place of ``vector``."""
@@ -39,70 +41,114 @@ class Clustering:
         return derive(points, found=found("vector")).select("*", "found.*").drop("vector", "found")
 
 
-def fit_kmeans(points: DataFrame, keys: Sequence[str], k: int, seed_sample: int = SEED_SAMPLE) -> Clustering:
-    """Group a stored table of points into ``k`` clusters, or fewer if there are fewer distinct points."""
-    if k < 1:
-        raise ValueError(f"The number of clusters must be at least 1, not {k}")
-    centres = _seed(points, keys, k, seed_sample)
-    clustering = Clustering(centres, centres, np.zeros(len(centres), int))
-    if not len(centres):
-        return clustering
-
-    centres_are_means = False
-    for _ in range(MAX_PASSES):
-        groups = _lloyd_pass(points, clustering.anchors, centres)
-        sizes = np.array([group.size for group in groups])
-        if centres_are_means and sum(group.moved for group in groups) <= SETTLED_SHARE * sizes.sum():
-            break
-        means = np.array([group.total for group in groups]) / sizes[:, None]
-        clustering = Clustering(centres[[group.cluster for group in groups]], means, sizes)
-
-        # While a cluster is missing, the outermost point of a group of unequal points starts a new one.
-        outliers = [group.farthest for group in groups if group.varied] if len(groups) < k else []
-        centres = np.vstack([means, max(outliers).vector]) if outliers else means
-        centres_are_means = not outliers
-    return clustering
-
-
-def _lloyd_pass(points: DataFrame, previous: np.ndarray, centres: np.ndarray) -> list[Row]:
-    """One row per centre with points: their count and sum, and how many had another ``previous`` centre."""
-    partial_sums = points.select("vector", F.xxhash64("vector").alias("digest")).mapInArrow(
-        lambda batches: (_summarise(batch, previous, centres) for batch in batches),
-        """cluster bigint, size bigint, moved bigint, total array<double>, lowest_digest bigint,
-        highest_digest bigint, farthest struct<square: double, vector: array<double>>""",
-    )
-    groups = partial_sums.groupBy("cluster").agg(
-        *named(
-            size="sum(size)",
-            moved="sum(moved)",
-            total=elementwise_sum(F.col("total")),
-            varied="min(lowest_digest) < max(highest_digest)",
-            farthest="max(farthest)",
+def fit_kmeans(
+    points: DataFrame, keys: Sequence[str], k: int, restarts: int = 10, tolerance: float = 0.01, max_passes: int = 300
+) -> Clustering:
+    """Group a stored table of points into ``k`` clusters, or fewer if there are fewer distinct points.
+
+    A restart has settled once at most the share ``tolerance`` of all points lies nearer to another centre
+    than to its own; 0 asks for a fixed point. The one with the lowest cost wins. If any has not settled
+    after ``max_passes``, :class:`NotSettledError` is raised.
+    """
+    if k < 1 or restarts < 1:
+        raise ValueError(f"There must be at least one cluster and one restart, not {k} and {restarts}")
+    seeds = _seed(points, keys, k, restarts)
+    if not seeds:
+        return Clustering(np.zeros((0, 1)), np.zeros((0, 1)), np.zeros(0, int), 0.0)
+
+    fits = {restart: Clustering(centres, centres, np.zeros(0, int), np.inf) for restart, centres in seeds.items()}
+    moving = dict(fits)
+    for _ in range(max_passes):
+        for restart, groups in _lloyd_pass(points, moving).items():
+            moved, size = (sum(group[count] for group in groups) for count in ("moved", "size"))
+            if np.isfinite(fits[restart].cost) and moved <= tolerance * size:
+                del moving[restart]
+            else:
+                fits[restart] = moving[restart] = _advance(fits[restart].centres, groups)
+        if not moving:
+            # Single precision lets restarts that reach the same clusters tie, so that the first one wins.
+            return min(fits.values(), key=lambda fit: np.float32(fit.cost))
+    raise NotSettledError(f"{len(moving)} of {restarts} restarts have not settled after {max_passes} passes")
+
+
+def _seed(points: DataFrame, keys: Sequence[str], k: int, restarts: int) -> dict[int, np.ndarray]:
+    """Each restart's k-means++ centres, one per pass.
+
+    The point with the highest squared distance over an exponential draw is a draw weighted by that distance.
+    """
+    hashes = (f"xxhash64({', '.join(keys)}, {restart}, turn)" for restart in range(restarts))
+    uniforms = (f"(shiftrightunsigned({bits}, 12) + 0.5D) / {2**52}" for bits in hashes)
+    draws = f"array({', '.join(f'-ln({uniform})' for uniform in uniforms)}) AS draws"
+    seeds: dict[int, np.ndarray] = {}
+    for turn in range(k):
+        drawn = derive(points, turn=str(turn)).selectExpr("vector", draws)
+        picks = drawn.mapInArrow(
+            lambda batches: (_pick(batch, seeds) for batch in batches), f"restart bigint, pick {_PICK}"
         )
-    )
-    return sorted(groups.collect())
+        best = sorted(picks.where("pick.priority > 0").groupBy("restart").agg(F.max("pick")).collect())
+        seeds = seeds | {restart: np.array([*seeds.get(restart, []), pick.vector]) for restart, pick in best}
+    return seeds
 
 
-def _summarise(batch: pa.RecordBatch, previous: np.ndarray, centres: np.ndarray) -> pa.RecordBatch:
-    matrix, digests = as_matrix(batch["vector"]), batch["digest"].to_numpy()
-    squares = squared_distances(matrix, centres)
-    clusters = squares.argmin(axis=1)
-    moved = clusters != squared_distances(matrix, previous).argmin(axis=1)
+def _pick(batch: pa.RecordBatch, seeds: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    matrix, rows = as_matrix(batch["vector"]), []
+    for restart, draws in enumerate(as_matrix(batch["draws"]).T):
+        priorities = (_nearest(matrix, seeds[restart])[1] if seeds else 1) / draws
+        rows.append({"restart": restart, "pick": {"priority": priorities.max(), "vector": matrix[priorities.argmax()]}})
+    return pa.RecordBatch.from_pylist(rows)
 
-    def summary(cluster: int) -> dict:
-        members = np.flatnonzero(clusters == cluster)
-        outermost = members[squares[members, cluster].argmax()]
-        return {
-            "cluster": cluster,
-            "size": len(members),
-            "moved": moved[members].sum(),
-            "total": matrix[members].sum(axis=0),
-            "lowest_digest": digests[members].min(),
-            "highest_digest": digests[members].max(),
-            "farthest": {"square": squares[outermost, cluster], "vector": matrix[outermost]},
-        }
 
-    return pa.RecordBatch.from_pylist([summary(cluster) for cluster in np.unique(clusters)])
+def _lloyd_pass(points: DataFrame, fits: Mapping[int, Clustering]) -> dict[int, list[Row]]:
+    """Per restart, a row for each centre that is some point's nearest, with the sums of those points."""
+    partial_sums = points.select("vector").mapInArrow(
+        lambda batches: (_summarise(batch, fits) for batch in batches),
+        f"""restart bigint, cluster bigint, size bigint, moved bigint, squares double, total array<double>,
+        farthest {_PICK}""",
+    )
+    sums = named(size="sum(size)", moved="sum(moved)", squares="sum(squares)", total=elementwise_sum(F.col("total")))
+    groups = sorted(partial_sums.groupBy("restart", "cluster").agg(*sums, *named(farthest="max(farthest)")).collect())
+    return {restart: [group for group in groups if group.restart == restart] for restart in fits}
+
+
+def _summarise(batch: pa.RecordBatch, fits: Mapping[int, Clustering]) -> pa.RecordBatch:
+    matrix, rows = as_matrix(batch["vector"]), []
+    for restart, fit in fits.items():
+        clusters, squares = _nearest(matrix, fit.centres)
+        moved = clusters != squared_distances(matrix, fit.anchors).argmin(axis=1)
+        for cluster in np.unique(clusters):
+            members = np.flatnonzero(clusters == cluster)
+            outermost = members[squares[members].argmax()]
+            rows.append(
+                {
+                    "restart": restart,
+                    "cluster": cluster,
+                    "size": len(members),
+                    "moved": moved[members].sum(),
+                    "squares": squares[members].sum(),
+                    "total": matrix[members].sum(axis=0),
+                    "farthest": {"priority": squares[outermost], "vector": matrix[outermost]},
+                }
+            )
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def _advance(centres: np.ndarray, groups: list[Row]) -> Clustering:
+    """Move the centres to the means of their points."""
+    sizes = np.array([group.size for group in groups])
+    means = np.array([group.total for group in groups]) / sizes[:, None]
+    if emptied := len(centres) - len(groups):
+        # A centre that has lost all its points starts again at the outermost point.
+        restarted = np.array([*means, *[max(group.farthest for group in groups).vector] * emptied])
+        return Clustering(restarted, restarted, sizes, np.inf)
+    cost = sum(group.squares for group in groups) - sizes @ ((means - centres) ** 2).sum(axis=1)
+    return Clustering(centres, means, sizes, max(cost, 0.0))
+
+
+def _nearest(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, and its squared distance, which is exactly 0 for a row that equals it."""
+    clusters = squared_distances(matrix, centres).argmin(axis=1)
+    offsets = matrix - centres[clusters]
+    return clusters, np.einsum("ij,ij->i", offsets, offsets)
 
 
 def _assign(vectors: pa.Array, anchors: np.ndarray, centres: np.ndarray) -> pa.Array:
@@ -110,43 +156,3 @@ def _assign(vectors: pa.Array, anchors: np.ndarray, centres: np.ndarray) -> pa.A
     clusters = squared_distances(matrix, anchors).argmin(axis=1)
     distances = np.linalg.norm(matrix - centres[clusters], axis=1)
     return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
-
-
-def _seed(points: DataFrame, keys: Sequence[str], k: int, sample_size: int) -> np.ndarray:
-    """The best centres for a priority sample in which outlying points are more likely and weigh less."""
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 11) + 1) / pow(2, 53)"
-    importance = f"1 + {total('vector', 'x', 'x * x')} / size(vector)"
-    sample = (
-        derive(derive(points, importance=importance), priority=f"importance / ({uniform})")
-        .select("vector", "importance", "priority")
-        .orderBy(F.desc("priority"))
-        .limit(sample_size)
-        .toArrow()
-    )
-    if not sample.num_rows:
-        return np.zeros((0, 1))
-    threshold = sample["priority"].to_numpy().min() if sample.num_rows == sample_size else 0
-    vectors, weights = as_matrix(sample["vector"]), np.maximum(1, threshold / sample["importance"].to_numpy())
-    fits = (_fit_sample(vectors, weights, k, np.random.default_rng(restart)) for restart in range(RESTARTS))
-    return min(fits, key=lambda fit: fit[0])[1]
-
-
-def _fit_sample(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple:
-    """The cost and centres of one weighted k-means++ run."""
-    chosen, chances = [], weights
-    while len(chosen) < k and chances.any():
-        chosen.append(vectors[random.choice(len(vectors), p=chances / chances.sum())])
-        away = weights * ((vectors - chosen[-1]) ** 2).sum(axis=1)
-        chances = np.minimum(chances, away) if len(chosen) > 1 else away
-
-    centres, cost = np.array(chosen), np.inf
-    for _ in range(MAX_PASSES):
-        squares = squared_distances(vectors, centres)
-        # Single precision lets restarts that reach the same clusters tie, so that the first one wins.
-        previous, cost = cost, np.float32(weights @ squares.min(axis=1))
-        if cost >= previous * (1 - 1e-4):
-            break
-        shares = (squares.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        shares = shares[shares.any(axis=1)]
-        centres = shares @ vectors / shares.sum(axis=1, keepdims=True)
-    return cost, centres

@@ -1,13 +1,13 @@
 """Exact nearest neighbours of meters, without comparing every meter with every other.
 
-A bounded set of *pivots* cuts the space into cells, one around each. The k-th nearest peer within a
-meter's own cell bounds how far its true peers can be, so only the cells whose border lies within that
-bound need searching as well. Each search runs in tiles of bounded size, and a tile emits k partners
-per meter rather than pairs.
+*Pivots* cut the space into cells, one around each, and a crowded cell is cut again by pivots of its own
+for as long as needed. The k-th nearest peer within a meter's own cell bounds how far its true peers can
+be, so only the cells whose borders lie within that bound need searching as well. Each search runs in
+tiles of bounded size, and a tile emits k partners per meter rather than pairs. The pivots stay in tables.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,53 +15,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from loadprint.functions.columns import derive, named
+from loadprint.functions.columns import derive, derive_once, named
 from loadprint.functions.vectors import as_matrix, batch_udf, squared_distances
-from loadprint.operators.learning.vectors import hash_sample
-from loadprint.operators.skew import spread
+from loadprint.operators.skew import join_lookup, spread
 from loadprint.storage import materialize
 
 TILE_SIZE = 2048
-MAX_CELLS = 1 << 15
+PIVOTS_PER_CELL = 16
 
 # Distances from a matrix product are trusted only up to this share of the points' squared lengths.
 _ROUNDING = 1e-12
-_DISTANCES_AT_ONCE = 1 << 21
 
 
 def nearest_peers(points: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The ``k`` nearest other meters of each meter in a stored table of points; lower ids win ties."""
     # Of many meters with one vector, only the first k + 1 can be anybody's peer.
     candidates = materialize(_first(points, ["vector"], ["unique_id"], k + 1), "candidates")
-    cells = min(math.ceil(candidates.count() / tile_size), MAX_CELLS)
-    if cells <= 1:
-        return _search_cells(derive(points, cell="0"), derive(candidates, cell="0"), k, tile_size)
-
-    pivots = hash_sample(candidates.select("vector").distinct(), ["vector"], max(cells, k + 1))
-    own_cell = batch_udf(_own_cell, "int", pivots=pivots)("vector")
-    members = materialize(derive(candidates, cell=own_cell), "members")
-    queries = materialize(derive(points, cell=own_cell), "queries")
+    levels, members = _split_cells(_in_root_cell(candidates), max(PIVOTS_PER_CELL, k + 1), tile_size)
+
+    queries = _in_root_cell(points)
+    for level in levels:
+        queries = _into_own_cells(queries, level)
+    queries = materialize(queries, "queries")
     at_home = materialize(_nearest(_search_cells(queries, members, k, tile_size), k), "peers")
 
     reaches = at_home.groupBy("unique_id").agg(*named(reach=f"if(count(*) = {k}, max(distance), NULL)"))
-    reach = F.coalesce("reach", F.lit(math.inf))
-    cells_in_reach = batch_udf(_cells_in_reach, "array<int>", pivots=pivots, k=k)("vector", "cell", reach)
-    visitors = queries.join(reaches, "unique_id", "left").withColumn("cell", F.explode(cells_in_reach))
-    abroad = _search_cells(materialize(visitors, "visitors"), members, k, tile_size)
+    travellers = queries.withColumnRenamed("cell", "home").join(reaches, "unique_id", "left")
+    visitors = _in_root_cell(travellers.fillna(math.inf, "reach"))
+    for level in levels:
+        visitors = _into_cells_in_reach(visitors, level, k)
+    abroad = _search_cells(materialize(visitors.where("cell != home"), "visitors"), members, k, tile_size)
     return _nearest(at_home.unionByName(abroad), k)
 
 
+def _in_root_cell(points: DataFrame) -> DataFrame:
+    """A ``cell`` is named by its path. As a plain constant, the root's would be optimised out of its joins."""
+    return derive_once(points, cell="''")
+
+
+def _split_cells(members: DataFrame, fan_out: int, tile_size: int) -> tuple[list[DataFrame], DataFrame]:
+    """Level by level, a stored table of the crowded cells' ``pivots``; and the members in their final cells."""
+    levels = []
+    while True:
+        crowded = members.groupBy("cell").count().where(F.col("count") > tile_size)
+        drawn = derive(members.select("cell", "vector").distinct(), draw="xxhash64(cell, vector)")
+        chosen = _first(drawn, ["cell"], ["draw", "vector"], fan_out)
+        pivots = chosen.groupBy("cell").agg(*named(pivots="sort_array(collect_list(vector))"))
+        level = materialize(pivots.join(crowded, "cell", "left_semi").where("size(pivots) > 1"), "pivots")
+        if level.isEmpty():
+            return levels, members
+        levels.append(level)
+        members = materialize(_into_own_cells(members, level), "members")
+
+
+def _into_own_cells(points: DataFrame, level: DataFrame) -> DataFrame:
+    """Move the points of the level's cells into the part around their nearest pivot."""
+    part = batch_udf(_own_part, "int")("vector", "pivots")
+    joined = join_lookup(points, level, ["cell"], ["unique_id"])
+    return joined.withColumn("cell", F.concat_ws("/", "cell", part)).drop("pivots")
+
+
+def _into_cells_in_reach(points: DataFrame, level: DataFrame, k: int) -> DataFrame:
+    """Copy the points of the level's cells into every part that lies within their ``reach``."""
+    found = batch_udf(_parts_in_reach, "reach double, parts array<int>", k=k)("vector", "pivots", "reach")
+    joined = derive(join_lookup(points, level, ["cell"], ["unique_id"]), found=found)
+    parts = derive(joined, part="explode_outer(found.parts)")
+    return parts.selectExpr("unique_id", "vector", "home", "concat_ws('/', cell, part) AS cell", "found.reach")
+
+
 def _search_cells(queries: DataFrame, members: DataFrame, k: int, tile_size: int) -> DataFrame:
     """Each query's ``k`` nearest in every tile of its ``cell``. A crowded cell is cut up on both sides."""
     sides = queries.selectExpr("cell", "true AS asks").unionByName(members.selectExpr("cell", "false AS asks"))
     shapes = sides.groupBy("cell").agg(
         *named(rows=f"ceil(count_if(asks) / {tile_size})", columns=f"ceil(count_if(NOT asks) / {tile_size})")
     )
-    # There is one shape per cell, so at most MAX_CELLS.
-    shapes = F.broadcast(shapes.where("rows > 0 AND columns > 0"))
+    shapes = materialize(shapes.where("rows > 0 AND columns > 0"), "shapes")
 
     def tiles(side: DataFrame, dealt: str, copied: str) -> GroupedData:
-        placed = side.join(shapes, "cell").selectExpr(
+        placed = join_lookup(side, shapes, ["cell"], ["unique_id"], "inner").selectExpr(
             "unique_id",
             "vector",
             "cell",
@@ -102,31 +133,38 @@ def _shortlist(left: np.ndarray, right: np.ndarray, itself: np.ndarray, k: int)
     return np.nonzero(squares <= bound[:, None])
 
 
-def _own_cell(vectors: pa.Array, pivots: np.ndarray) -> np.ndarray:
-    return np.concatenate([squares.argmin(axis=1) for _, squares in _pivot_distances(vectors, pivots)])
+def _own_part(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+    squares = _squares_to(as_matrix(vectors), _padded(pivots, len(vectors[0])))
+    return pa.array(squares.argmin(axis=1), mask=pivots.is_null().to_numpy(zero_copy_only=False))
+
+
+def _parts_in_reach(vectors: pa.Array, pivots: pa.Array, reaches: pa.Array, k: int) -> pa.Array:
+    """Per point, the parts whose border with its own, the plane halfway between the pivots, is in reach."""
+    pivots, reach = _padded(pivots, len(vectors[0])), reaches.to_numpy()
+    squares = _squares_to(as_matrix(vectors), pivots)
+    if squares.shape[1] > k:
+        # Pivots are meters too, which bounds the reach of a point in a nearly empty cell.
+        reach = np.minimum(reach, np.sqrt(np.partition(squares, k, axis=1)[:, k]))
+    own = pivots[np.arange(len(pivots)), squares.argmin(axis=1)]
+    with np.errstate(invalid="ignore"):
+        farther_by = squares - squares.min(axis=1, keepdims=True) - math.sqrt(_ROUNDING) * (1 + squares)
+        in_reach = (farther_by <= 0) | (farther_by <= 2 * np.sqrt(_squares_to(own, pivots)) * reach[:, None])
+    parts = pa.ListArray.from_arrays(np.r_[0, in_reach.sum(axis=1).cumsum()], np.nonzero(in_reach)[1])
+    return pa.StructArray.from_arrays([reach, parts], ["reach", "parts"])
 
 
-def _cells_in_reach(vectors: pa.Array, cells: pa.Array, reaches: pa.Array, pivots: np.ndarray, k: int) -> list:
-    """Per point, the other cells whose border with its own, the plane halfway between the pivots, is in reach."""
-    found = []
-    for rows, squares in _pivot_distances(vectors, pivots):
-        own, reach = cells.to_numpy()[rows, None], reaches.to_numpy()[rows, None]
-        if len(pivots) > k:
-            # Pivots are meters too, which bounds the reach of a point in a nearly empty cell.
-            reach = np.minimum(reach, np.sqrt(np.partition(squares, k, axis=1)[:, [k]]))
-        farther_by = squares - np.take_along_axis(squares, own, axis=1)
-        spacing = np.sqrt(squared_distances(pivots[own[:, 0]], pivots))
-        in_reach = farther_by <= 2 * spacing * reach + math.sqrt(_ROUNDING) * (1 + squares)
-        np.put_along_axis(in_reach, own, False, axis=1)
-        found += [np.flatnonzero(row).astype(np.int32) for row in in_reach]
-    return found
+def _padded(pivots: pa.Array, width: int) -> np.ndarray:
+    """Each row's list of pivots, which may be null, filled up to one length with NaN."""
+    counts = pivots.value_lengths().fill_null(0).to_numpy()
+    padded = np.full((len(counts), counts.max(initial=1), width), np.nan)
+    padded[np.arange(padded.shape[1]) < counts[:, None]] = pivots.flatten().flatten().to_numpy().reshape(-1, width)
+    return padded
 
 
-def _pivot_distances(vectors: pa.Array, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Slices of a batch with their squared distances to all pivots, a bounded number at a time."""
-    matrix, step = as_matrix(vectors), max(_DISTANCES_AT_ONCE // len(pivots), 1)
-    for start in range(0, len(matrix), step):
-        yield slice(start, start + step), squared_distances(matrix[start : start + step], pivots)
+def _squares_to(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Each row's squared distances to its own pivots; the padding is infinitely far."""
+    squares = ((pivots - vectors[:, None]) ** 2).sum(axis=2)
+    return np.where(np.isnan(squares), np.inf, squares)
 
 
 def _first(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

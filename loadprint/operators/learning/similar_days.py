@@ -5,37 +5,37 @@ similar ones together. Each stretch of the sorted days is a tile of fixed size,
 are, and is searched in full. Several orderings with different pivots mend the cuts between tiles.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.columns import derive
 from loadprint.functions.vectors import as_matrix, batch_udf, squared_distances
 from loadprint.operators.daily import DAY_KEY
 from loadprint.operators.learning.vectors import hash_sample
 from loadprint.operators.skew import spread, with_positions
 
 TILE_SIZE = 1024
-# There is one ordering more each time the table doubles, and never fewer than this.
-MIN_ORDERINGS = 4
+ORDERINGS = 8
 
 # A sort key packs the numbers of a day's seven nearest pivots, a byte each.
 _KEY_PIVOTS = 256
 _KEY_DEPTH = 7
 
 
-def similar_days(points: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For every day in a stored table of points, a near and usually the nearest day of another meter."""
+def similar_days(points: DataFrame, tile_size: int = TILE_SIZE, orderings: int = ORDERINGS) -> DataFrame:
+    """For every day in a stored table of points, a near and usually the nearest day of another meter.
+
+    Each day is compared with the ``tile_size`` days around it in each of ``orderings`` orderings, whatever
+    the size of the table. Raising either finds nearer days, at a cost in proportion.
+    """
     # Every tile also sees a day of the first and of the last meter, so each day finds a match if there is any.
     day = "struct(unique_id, date, vector)"
     fallbacks = points.selectExpr(f"inline(array_compact(array(min({day}), max({day}))))").toArrow()
 
     id_type = points.schema["unique_id"].dataType.simpleString()
-    tiles = spread(_with_tiles(points, tile_size), "tile").groupBy("tile")
+    tiles = spread(_with_tiles(points, tile_size, orderings), "tile").groupBy("tile")
     matches = tiles.applyInArrow(
         lambda tile: _match_in_tile(tile, fallbacks),
         f"unique_id {id_type}, date date, match_id {id_type}, match_date date, distance double",
@@ -44,12 +44,8 @@ def similar_days(points: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     return best.select(*DAY_KEY, "best.match_id", "best.match_date", "best.distance")
 
 
-def _with_tiles(points: DataFrame, tile_size: int) -> DataFrame:
+def _with_tiles(points: DataFrame, tile_size: int, orderings: int) -> DataFrame:
     """Every day once per ordering, with the number of its ``tile``."""
-    tiles = math.ceil(points.count() / tile_size)
-    if tiles <= 1:
-        return derive(points, tile="0")
-    orderings = max(tiles.bit_length(), MIN_ORDERINGS)
     pivots = hash_sample(points, DAY_KEY, orderings * _KEY_PIVOTS)
     pivot_sets = [pivots[first::orderings] for first in range(min(orderings, len(pivots)))]
 
