@@ -79,12 +79,12 @@ def plan_cleaning(readings: DataFrame, gate: QualityGate = QualityGate()) -> Dat
     """A stored table with one row per meter that says what cleaning does to it.
 
     Besides the quality figures and the verdict, it holds the fill value for each weekday (``fills``),
-    the ``constant_dates`` to drop, and the number of rows that each step touches.
+    the ``constant_dates`` to drop, and the number of rows that each step touches. For a rejected meter,
+    nothing is filled.
     """
     days = materialize(day_counts(readings), "days").withColumn("weekday", iso_weekday(F.col("date")))
-    sizes = days.groupBy(*_WEEKDAY_KEY).agg(F.sum("value_count").alias("value_count"))
     imputed = derive(
-        days.join(weekday_medians(readings, sizes), _WEEKDAY_KEY, "left"),
+        days.join(_needed_medians(readings, days, gate), _WEEKDAY_KEY, "left"),
         missing="row_count - value_count",
         fill="if(row_count > value_count, median, NULL)",
     )
@@ -110,10 +110,9 @@ def plan_cleaning(readings: DataFrame, gate: QualityGate = QualityGate()) -> Dat
 def apply_cleaning(readings: DataFrame, plan: DataFrame) -> DataFrame:
     """The readings as :func:`plan_cleaning` leaves them, with the flag ``imputed``."""
     accepted = plan.where("NOT rejected").select("unique_id", "fills", "constant_dates")
-    kept = join_lookup(readings, accepted, ["unique_id"], ["seq"], "inner").where(
-        ~F.array_contains("constant_dates", date_of("ts"))
-    )
-    return _impute(_with_weekday(kept), "fills[weekday - 1]")
+    kept = join_lookup(readings, accepted, ["unique_id"], ["seq"], "inner", sizes=plan)
+    varying = kept.where(~F.array_contains("constant_dates", date_of("ts")))
+    return _impute(_with_weekday(varying), "fills[weekday - 1]")
 
 
 def cleaning_summary(plan: DataFrame) -> DataFrame:
@@ -137,6 +136,20 @@ def cleaning_summary(plan: DataFrame) -> DataFrame:
     ).where("meters_in > 0")
 
 
+def _needed_medians(readings: DataFrame, days: DataFrame, gate: QualityGate) -> DataFrame:
+    """The medians of the weekdays on which an accepted meter lacks a value. No other reading is shuffled."""
+    counts = days.groupBy("unique_id").agg(
+        *named(**MERGED_COUNTS, to_fill="bit_or(if(row_count > value_count, shiftleft(1, weekday), 0))")
+    )
+    meters = materialize(with_quality(counts, gate), "gaps")
+    wanting = meters.where("NOT rejected AND to_fill != 0")
+    lookup = wanting.select("unique_id", "to_fill")
+    joined = join_lookup(readings, lookup, ["unique_id"], ["seq"], "inner", sizes=meters)
+    # A meter's values bound those of each of its weekdays.
+    sizes = wanting.selectExpr("unique_id", f"explode(sequence(1, {len(WEEKDAY_NAMES)})) AS weekday", "value_count")
+    return weekday_medians(_with_weekday(joined).where("bit_get(to_fill, weekday) = 1"), sizes)
+
+
 def _with_weekday(readings: DataFrame) -> DataFrame:
     return readings.withColumn("weekday", iso_weekday(date_of("ts")))
 

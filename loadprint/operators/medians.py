@@ -42,7 +42,7 @@ def exact_medians(
 
     No task sorts more than about ``sort_limit`` values of a group. ``spread_by`` names columns that
     tell a group's rows apart. ``sizes`` (the keys and ``value_count``) saves a pass over ``frame``
-    where the counts are already known.
+    where the counts, or upper bounds on them, are already known.
     """
     values = frame.where(F.col(value).isNotNull()).select(*keys, *spread_by, F.col(value).alias("value"))
     if sizes is None:
@@ -53,11 +53,14 @@ def exact_medians(
     if candidates <= sort_limit:
         return _select_medians(values.select("*", *unbounded), keys)
 
-    brackets = materialize(sizes.where(F.col("value_count") > sort_limit).select(*keys, *unbounded), "brackets")
+    large = sizes.where(F.col("value_count") > sort_limit).select(*keys, *unbounded, *named(row_count="value_count"))
+    large = materialize(large, "brackets")
+    brackets = large.drop("row_count")
     while candidates > sort_limit:
-        brackets = materialize(_narrow(join_lookup(values, brackets, keys, spread_by, "inner"), keys), "brackets")
+        bracketed = join_lookup(values, brackets, keys, spread_by, "inner", sizes=large)
+        brackets = materialize(_narrow(bracketed, keys), "brackets")
         candidates //= _SHRINK
-    return _select_medians(join_lookup(values, brackets, keys, spread_by), keys)
+    return _select_medians(join_lookup(values, brackets, keys, spread_by, sizes=large), keys)
 
 
 def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -88,7 +88,9 @@ def pack_series(
         short, long = values.where(~is_long), values.where(is_long)
     else:
         stored = materialize(oversized, "long-series")
-        short, long = (join_lookup(values, stored, ["unique_id"], ["seq"], how) for how in ("left_anti", "left_semi"))
+        short, long = (
+            join_lookup(values, stored, ["unique_id"], ["seq"], how, sizes=stored) for how in ("left_anti", "left_semi")
+        )
 
     longest = largest[0].row_count
     placed = with_positions(long, ["unique_id"], ["ts", "seq", "y"])
