@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadprint.storage import matching_paths
 
 FOLDERS_PER_MERGE = 16
+PAGE_ROWS = 2048
 
 
 class _Folder(NamedTuple):
@@ -26,11 +27,15 @@ class _Folder(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table. Every row carries the number of its ``batch``."""
+    """An append-only table. Every row carries the number of its ``batch``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Each folder is sorted by the columns ``order``, so that a filter on them reads few pages of ``page_rows``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str] = (), page_rows: int = PAGE_ROWS) -> None:
         self.spark = spark
         self.folder = folder
+        self._order, self._page_rows = order, page_rows
         self._schema = None
 
     def last_batch(self) -> int:
@@ -67,8 +72,12 @@ class BatchTable:
         return rows
 
     def _write(self, last_batch: int, generation: int, rows: DataFrame) -> None:
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(f"{self.folder}/{last_batch:012d}-{generation:02d}-{uuid.uuid4().hex}")
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            "parquet.page.row.count.limit": self._page_rows,
+        }
+        writer = (rows.orderBy(*self._order) if self._order else rows).write.options(**options)
+        writer.parquet(f"{self.folder}/{last_batch:012d}-{generation:02d}-{uuid.uuid4().hex}")
         self._schema = rows.schema
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
@@ -92,8 +101,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch replaces or removes earlier rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        super().__init__(spark, folder, order)
         self.keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:

@@ -75,7 +75,16 @@ def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFra
     else of the application. ``rows_per_file`` keeps the files of very wide rows small enough to read
     in one batch.
     """
-    return _write_scratch(frame, label, _scratch_folder(frame.sparkSession), rows_per_file)
+    spark = frame.sparkSession
+    return _write_new(frame, _scratch_path(spark, label, _scratch_folder(spark)), rows_per_file)
+
+
+def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like :func:`materialize` for the union of one or more ``parts``, which are computed one after another."""
+    path = _scratch_path(spark, label, _scratch_folder(spark))
+    for part in parts:
+        part.write.parquet(path, mode="append")
+    return spark.read.schema(part.schema).parquet(path)
 
 
 @contextmanager
@@ -87,25 +96,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     outer, inner = _scratch_folder(spark), new_folder(spark, "scratch")
     spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, inner)
     try:
-        yield lambda frame, label: _write_scratch(frame, label, outer)
+        yield lambda frame, label: _write_new(frame, _scratch_path(spark, label, outer))
     finally:
         spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, outer)
         file_system, folder = _locate(spark, inner)
         file_system.delete(folder, True)
 
 
-@contextmanager
-def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for long-running applications: the table is removed when the block ends."""
-    path = new_folder(frame.sparkSession, label)
-    table = _write_new(frame, path)
-    try:
-        yield table
-    finally:
-        file_system, folder = _locate(frame.sparkSession, path)
-        file_system.delete(folder, True)
-
-
 def is_stored_within(table: DataFrame, limit_bytes: int) -> bool:
     """Whether the files behind a stored table take at most ``limit_bytes``."""
     spark = table.sparkSession
@@ -125,18 +122,18 @@ def _scratch_folder(spark: SparkSession) -> str | None:
     return spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
 
 
-def _write_scratch(frame: DataFrame, label: str, scratch: str | None, rows_per_file: int = 0) -> DataFrame:
+def _scratch_path(spark: SparkSession, label: str, scratch: str | None) -> str:
+    """A new, empty folder that goes with the folder ``scratch``, or else when the application ends."""
     if scratch:
-        return _write_new(frame, f"{scratch}/{label}-{uuid.uuid4().hex}", rows_per_file)
-    path = new_folder(frame.sparkSession, label)
-    table = _write_new(frame, path, rows_per_file)
-    file_system, folder = _locate(frame.sparkSession, path)
+        return f"{scratch}/{label}-{uuid.uuid4().hex}"
+    path = create_folder(spark, new_folder(spark, label))
+    file_system, folder = _locate(spark, path)
     file_system.deleteOnExit(folder)
-    return table
+    return path
 
 
 def _write_new(frame: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
-    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="errorifexists")
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

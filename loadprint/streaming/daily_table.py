@@ -2,8 +2,8 @@
 
 Beside the features it keeps every delivery as slot days. Merging those is order-free (the lowest
 ``seq`` wins each slot), so the table always equals a rebuild from all readings delivered so far. A
-merge narrows its work in three steps: from the history to the days around the delivery, from those to
-the days whose inputs differ, and from those to the days whose profile did change.
+merge reads only the delivering meters' recent days, and narrows its work in three more steps: to the days
+around the delivery, to the days whose inputs differ, and to the days whose profile did change.
 """
 
 from collections.abc import Callable
@@ -17,12 +17,17 @@ from loadprint.operators.grid import METER_DAYS, day_date, slot_days, with_inter
 from loadprint.operators.profiles import IS_COMPLETE
 from loadprint.operators.skew import broadcast_if_small
 from loadprint.sources.batches import BatchTable, KeyedTable
-from loadprint.storage import materialized
+from loadprint.storage import materialize, scratch_tables
+from loadprint.streaming.footprint import ADDRESS, FIRST_PERIOD, LAST_PERIOD, rows_at, with_address, within
 
 # A day counts as updated only if one of its loads moved by more than this.
 LOAD_TOLERANCE = 1e-9
 
 _SLOT_DAY_KEY = ["unique_id", "midnight"]
+_DAYS_PER_PAGE = 128
+# A reading can alter the nearest day with a value on either side, whose profile in turn depends on the
+# next such day. So this many untouched days that surely have a value close a delivery's context.
+_CLOSING_DAYS = 2
 # Slot by slot, the seq and load of the first arrival among a day's parts; all null without any part.
 _FIRST_ARRIVALS = """aggregate(
     slice(day.parts, 2, size(day.parts)),
@@ -43,7 +48,7 @@ class DailyFeatureTable:
 
     def __init__(self, spark: SparkSession, folder: str, settings: DaySettings) -> None:
         self.settings = settings
-        self._deliveries = _Deliveries(spark, f"{folder}/slot_days/{settings.step_minutes}min")
+        self._deliveries = _Deliveries(spark, f"{folder}/slot_days", settings.step_minutes)
         self._features = KeyedTable(spark, f"{folder}/features/{settings.label}", DAY_KEY)
 
     def merge(self, readings: DataFrame, batch: int | None = None) -> None:
@@ -54,16 +59,16 @@ class DailyFeatureTable:
         """
         if batch is None:
             batch = self._deliveries.last_batch() + 1
-        self._deliveries.append(batch, _with_slot_counts(slot_days(readings, self.settings.step_minutes)))
+        self._deliveries.add(batch, readings)
 
         history, merged = self._deliveries.rows(), self._features.last_batch()
         if merged < 0:
             days = _profile(with_neighbours(_merged(history)))
             self._publish(batch, derive(days, new="profile", old="cast(NULL AS array<double>)"))
         elif merged < batch:
-            with materialized(_days_around_delivery(history, merged), "days") as keys:
-                nearby = history.join(broadcast_if_small(keys), _SLOT_DAY_KEY, "left_semi")
-                self._publish(batch, _affected_profiles(nearby, merged))
+            with scratch_tables(history.sparkSession):
+                keys = materialize(_days_around_delivery(_delivering_meters_days(history, merged)), "days")
+                self._publish(batch, _affected_profiles(rows_at(history, keys, _SLOT_DAY_KEY), merged))
         self._deliveries.compact()
 
     def read(self) -> DataFrame:
@@ -93,33 +98,58 @@ class DailyFeatureTable:
 class _Deliveries(BatchTable):
     """Slot days per delivery. Merging folders also merges each day's parts, so they do not pile up."""
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return _with_slot_counts(_merged(rows))
+    def __init__(self, spark: SparkSession, folder: str, step_minutes: int) -> None:
+        super().__init__(spark, f"{folder}/{step_minutes}min", [*ADDRESS, *_SLOT_DAY_KEY], _DAYS_PER_PAGE)
+        self._step_minutes = step_minutes
+
+    def add(self, batch: int, readings: DataFrame) -> None:
+        self.append(batch, self._annotated(slot_days(readings, self._step_minutes)))
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return self._annotated(_merged(rows))
 
-def _with_slot_counts(days: DataFrame) -> DataFrame:
-    """Add how many slots hold a reading, and how many of those have a value."""
-    return derive(days, read_slots="size(array_compact(seqs))", valued_slots="size(array_compact(loads))")
+    def _annotated(self, days: DataFrame) -> DataFrame:
+        """Add the address, how many slots hold a reading, and how many of those have a value."""
+        counted = derive(days, read_slots="size(array_compact(seqs))", valued_slots="size(array_compact(loads))")
+        return with_address(counted, day_date(self._step_minutes))
 
 
-def _days_around_delivery(history: DataFrame, merged: int) -> DataFrame:
-    """The keys of the days that the batches after ``merged`` touch, and of the context that those need.
+def _delivering_meters_days(history: DataFrame, merged: int) -> DataFrame:
+    """The day states of the meters in the batches after ``merged``, far enough back to close their context.
 
-    A reading can alter the nearest day with a value on either side, whose profile in turn depends on the
-    next such day. So two untouched days that surely have a value close the context. No array is read here.
+    For most meters the period before their first touched day is enough. The others are followed back
+    through their whole history, so a gap of any length is bridged.
     """
-    days = (
-        history.repartition("unique_id")
-        .groupBy(*_SLOT_DAY_KEY)
-        .agg(*named(touched=f"max(batch) > {merged}", valued="max(valued_slots) > sum(read_slots - valued_slots)"))
+    meters = history.where(f"batch > {merged}").groupBy("unique_id", "bucket")
+    meters = materialize(meters.agg(*named(since="min(period) - 1", first_touched="min(midnight)")), "meters")
+
+    def days_of(chosen: DataFrame, first: str, last: str) -> DataFrame:
+        parts = within(history, chosen, first, last).join(broadcast_if_small(chosen), ["unique_id", "bucket"])
+        return _day_states(parts.where(f"period BETWEEN {first} AND {last}"), merged)
+
+    recent = materialize(days_of(meters, "since", str(LAST_PERIOD)), "recent-days")
+    closing = recent.groupBy(*meters.columns).agg(*named(days="sum(if(midnight < first_touched, closes, 0))"))
+    unclosed = materialize(closing.where(f"days < {_CLOSING_DAYS}").drop("days"), "unclosed-meters")
+    return recent.union(days_of(unclosed, str(FIRST_PERIOD), "since - 1"))
+
+
+def _day_states(parts: DataFrame, merged: int) -> DataFrame:
+    """Per day, whether a batch after ``merged`` ``touched`` it, and 1 if it ``closes``. No array is read here."""
+    days = parts.groupBy(*_SLOT_DAY_KEY, *ADDRESS, "since", "first_touched").agg(
+        *named(touched=f"max(batch) > {merged}", valued="max(valued_slots) > sum(read_slots - valued_slots)")
     )
-    counted = derive(derive(days, closes="int(valued AND NOT touched)"), passed=f"sum(closes) OVER ({METER_DAYS})")
+    return derive(days, closes="int(valued AND NOT touched)")
+
+
+def _days_around_delivery(states: DataFrame) -> DataFrame:
+    """The keys and addresses of the touched days, and of the context that those need."""
+    counted = derive(states, passed=f"sum(closes) OVER ({METER_DAYS})")
     apart = derive(
         counted,
-        since=f"passed - closes - lag(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS})",
-        until=f"lead(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS}) - passed",
+        after=f"passed - closes - lag(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS})",
+        before=f"lead(if(touched, passed, NULL)) IGNORE NULLS OVER ({METER_DAYS}) - passed",
     )
-    return apart.where("touched OR since < 2 OR until < 2").select(*_SLOT_DAY_KEY)
+    return apart.where(f"touched OR least(after, before) < {_CLOSING_DAYS}").select(*_SLOT_DAY_KEY, *ADDRESS)
 
 
 def _affected_profiles(parts: DataFrame, merged: int) -> DataFrame:

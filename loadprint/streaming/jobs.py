@@ -15,11 +15,11 @@ from loadprint.functions.calendar import date_of
 from loadprint.operators.daily import DAY_KEY, DaySettings
 from loadprint.operators.grid import dedup_keep_first
 from loadprint.operators.quality import QualityGate, day_constancy, quality_verdicts
-from loadprint.operators.skew import fits_broadcast
 from loadprint.sources.batches import BatchTable, KeyedTable
 from loadprint.sources.layouts import Layout, quarantined, usable
-from loadprint.storage import materialized
+from loadprint.storage import materialize, scratch_tables
 from loadprint.streaming.daily_table import DailyFeatureTable
+from loadprint.streaming.footprint import ADDRESS, rows_at, with_address
 
 
 def landing_stream(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
@@ -94,72 +94,80 @@ class FirstReadingsStream(TableStream):
     """Keeps the reading with the lowest ``seq`` for every meter and time.
 
     The table itself is the state: a state store would have to hold a second copy of all of it.
+    A batch reads only the stored days that it touches.
     """
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("batch")
+        return self._table().read().drop("batch", *ADDRESS)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        table, firsts = self._table(), dedup_keep_first(rows)
-        if table.last_batch() < 0:
+        table = self._table()
+        with scratch_tables(self.spark):
+            firsts = materialize(with_address(dedup_keep_first(rows), date_of("ts")), "firsts")
+            if table.last_batch() >= 0:
+                days = materialize(firsts.select("unique_id", date_of("ts").alias("date"), *ADDRESS).distinct(), "days")
+                stored = rows_at(table.rows().withColumn("date", date_of("ts")), days, DAY_KEY)
+                beaten = F.expr("stored.unique_id = new.unique_id AND stored.ts = new.ts AND stored.seq <= new.seq")
+                firsts = firsts.alias("new").join(stored.alias("stored"), beaten, "left_anti")
             table.upsert(batch, firsts)
-            return
-        with materialized(rows.select("unique_id", date_of("ts").alias("date")).distinct(), "days") as days:
-            stored = table.rows().withColumn("date", date_of("ts"))
-            if fits_broadcast(days):
-                # A small batch then shuffles only the stored days that it touches.
-                stored = stored.join(F.broadcast(days), list(DAY_KEY), "left_semi")
-            beaten = F.expr("stored.unique_id = new.unique_id AND stored.ts = new.ts AND stored.seq <= new.seq")
-            table.upsert(batch, firsts.alias("new").join(stored.alias("stored"), beaten, "left_anti"))
 
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/first_readings", ["unique_id", "ts"])
+        keys = ["unique_id", "ts"]
+        return KeyedTable(self.spark, f"{self.folder}/first_readings", keys, [*ADDRESS, *keys])
+
 
+class QualityStream(TableStream):
+    """Keeps every meter's quality figures and gate verdict current; a verdict can change either way.
 
-class _AggregateStream(TableStream):
-    """A running aggregate in Spark's state store, whose changed rows are upserted after every batch."""
+    The running counts are in Spark's state store, and the meters that a batch changes are upserted.
+    """
 
-    name: str
-    keys: tuple[str, ...]
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout, gate: QualityGate = QualityGate()) -> None:
+        super().__init__(spark, folder, layout)
+        self.gate = gate
+        self._table = KeyedTable(spark, f"{folder}/quality_report", ["unique_id"])
 
     def read(self) -> DataFrame:
-        return self._table().read().drop("batch")
+        return self._table.read().drop("batch")
+
+    def _transform(self, raw: DataFrame) -> DataFrame:
+        return quality_verdicts(self.layout.readings(raw), self.gate)
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        table = self._table()
-        if batch != table.last_batch():
-            table.upsert(batch, rows)
+        if batch != self._table.last_batch():
+            self._table.upsert(batch, rows)
         else:
             # The table has this batch already, but the state only advances if its rows are consumed.
             rows.write.format("noop").mode("append").save()
 
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{self.name}", self.keys)
-
 
-class QualityStream(_AggregateStream):
-    """Keeps every meter's quality figures and gate verdict current; a verdict can change either way."""
+class ConstantDayStream(TableStream):
+    """Raises an alert for each day with one single value so far, and withdraws it when another arrives.
 
-    name = "quality_report"
-    keys = ("unique_id",)
+    Each day's extremes are in Spark's state store. A day that never had an alert leaves no row in the table.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout, gate: QualityGate = QualityGate()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
         super().__init__(spark, folder, layout)
-        self.gate = gate
-
-    def _transform(self, raw: DataFrame) -> DataFrame:
-        return quality_verdicts(self.layout.readings(raw), self.gate)
-
-
-class ConstantDayStream(_AggregateStream):
-    """Raises an alert for each day with one single value so far, and withdraws it when another arrives."""
+        # With the address among the keys, a filter on it passes through to the scan.
+        keys = [*ADDRESS, *DAY_KEY]
+        self._table = KeyedTable(spark, f"{folder}/constant_days", keys, keys)
 
-    name = "constant_days"
-    keys = DAY_KEY
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch", *ADDRESS)
 
     def _transform(self, raw: DataFrame) -> DataFrame:
         return day_constancy(self.layout.readings(raw)).withColumn("removed", ~F.col("constant")).drop("constant")
 
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        with scratch_tables(self.spark):
+            days = materialize(with_address(rows, F.col("date")), "days")
+            changes, varying = days.where("NOT removed"), days.where("removed")
+            if self._table.last_batch() >= 0:
+                standing = rows_at(self._table.read(), varying, DAY_KEY).drop("batch")
+                changes = changes.unionByName(standing.withColumn("removed", F.lit(True)))
+            self._table.upsert(batch, changes)
+
 
 class DailyFeatureStream(TableStream):
     """Publishes days as they become complete, and revises or removes them when late readings arrive."""

@@ -1,6 +1,9 @@
 """Helpers shared by the tests: building readings, and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -51,6 +54,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_rows(spark: SparkSession):
+    """Yields a counter that afterwards holds the rows which the block's jobs ``read`` from files and ``shuffled``."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def same(left, right, tolerance: float = 1e-9) -> bool:
     """Equality, up to a relative or absolute tolerance in floats, also inside lists."""
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):

@@ -17,7 +17,7 @@ from loadprint.sources.scans import scan_dataset
 from loadprint.storage import small_table
 from loadprint.streaming import jobs
 from loadprint.streaming.daily_table import DailyFeatureTable
-from tests.support import MONDAY, READINGS, assert_same_rows, column, run_sql
+from tests.support import MONDAY, READINGS, assert_same_rows, column, counting_rows, run_sql
 
 SIX_HOURLY = DaySettings(360)
 
@@ -117,6 +117,60 @@ def test_merging_in_any_order_equals_a_rebuild_even_after_a_stop(spark, tmp_path
     assert_same_rows(table.read(), daily_features(delivery(spark, *rows), SIX_HOURLY))
 
 
+def test_context_is_found_across_gaps_of_years(spark, tmp_path):
+    years = 4 * 365 * 3
+    first = [(slot, meter, slot, slot) for meter in "ab" for slot in range(3)]
+    first += [(9, "b", 9 * years + slot, 1) for slot in (1, 2, 3)]
+    late = [(20, "a", years, 7e4), (21, "b", 9 * years - 1, 5)]
+    table = DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY)
+    for rows in (first, late):
+        table.merge(delivery(spark, *rows))
+    assert sorted(column(table.read_with_outcomes(), "outcome")) == ["inserted", "inserted", "updated"]
+    assert_same_rows(table.read(), daily_features(delivery(spark, *first, *late), SIX_HOURLY))
+
+
+def fleet_readings(spark, first_slot, end_slot, meters=100):
+    return spark.range(first_slot * meters, end_slot * meters).selectExpr(
+        "id AS seq",
+        f"concat('m', id % {meters}) AS unique_id",
+        f"TIMESTAMP_NTZ '{MONDAY}' + id div {meters} * INTERVAL 6 HOURS AS ts",
+        "double(id % 7) AS y",
+    )
+
+
+def test_a_merge_reads_and_shuffles_only_a_small_part_of_the_history(spark, tmp_path):
+    table, stored_days = DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY), 100 * 1000
+    table.merge(fleet_readings(spark, 0, 4000))
+    with counting_rows(spark) as one_reading:
+        table.merge(delivery(spark, (-1, "m7", 3900, 50)))
+    assert column(table.read_with_outcomes().where("outcome != 'kept'"), "unique_id") == ["m7"]
+    assert 0 < one_reading["read"] < 0.02 * stored_days and one_reading["shuffled"] < 0.005 * stored_days
+
+    with counting_rows(spark) as daily_upload:
+        table.merge(fleet_readings(spark, 4000, 4004))
+    assert table.read().count() == stored_days + 100
+    assert daily_upload["read"] < 0.3 * stored_days and daily_upload["shuffled"] < 0.2 * stored_days
+
+
+def test_a_repeated_reading_is_looked_up_in_a_small_part_of_the_history(spark, tmp_path):
+    stream = jobs.FirstReadingsStream(spark, str(tmp_path), HOME)
+    stream._store(fleet_readings(spark, 0, 4000), 0)
+    with counting_rows(spark) as rows:
+        stream._store(delivery(spark, (-1, "m7", 2000, 50)), 1)
+    assert stream.read().selectExpr("count(*)", "max(y)").first() == (400_000, 50)
+    assert 0 < rows["read"] < 0.02 * 400_000 and rows["shuffled"] < 100
+
+
+def test_a_day_that_never_had_an_alert_stores_no_row(spark, tmp_path):
+    stream = jobs.ConstantDayStream(spark, f"{tmp_path}/output", HOME)
+    first = [(0, "frozen", 0, 1), (1, "thawing", 0, 1), (2, "ordinary", 0, 1), (3, "ordinary", 1, 2)]
+    for number, rows in enumerate([first, [(4, "thawing", 1, 2), (5, "ordinary", 2, 3)], [(6, "thawing", 2, 3)]]):
+        delivery(spark, *rows).write.parquet(f"{tmp_path}/landing/{number}")
+        stream.start(jobs.landing_stream(spark, f"{tmp_path}/landing", HOME)).awaitTermination()
+    stored = sorted(stream._table.rows().select("unique_id", "batch", "removed").collect())
+    assert stored == [("frozen", 0, False), ("thawing", 0, False), ("thawing", 1, True)]
+
+
 def test_new_settings_describe_the_stored_days_anew(spark, tmp_path):
     first, second = ([(slot, meter, slot, slot**2) for slot in range(4)] for meter in "ab")
     DailyFeatureTable(spark, str(tmp_path), SIX_HOURLY).merge(delivery(spark, *first))
