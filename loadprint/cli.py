@@ -10,10 +10,9 @@ from loadprint.functions.calendar import BUSINESS_HOURS
 from loadprint.operators.quality import QualityGate
 from loadprint.operators.sax import ALPHABET_SIZE
 from loadprint.operators.series import FAMILIES
-from loadprint.plans import cleaning, daily, ingest, series
+from loadprint.plans import any_source, cleaning, daily, ingest, series
 from loadprint.session import build_session, map_concurrently
-from loadprint.sources.feature_files import FILE_PATTERN
-from loadprint.sources.layouts import DAILY_DATASETS, LAYOUTS, SERIES_DATASETS, layout_named, layouts_named
+from loadprint.sources.layouts import DAILY_DATASETS, LAYOUTS, SERIES_DATASETS, Layout, layout_named, layouts_named
 from loadprint.sources.meter_store import METER_STORES
 from loadprint.streaming import jobs
 
@@ -44,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--output", required=True, help="folder to write to")
         if datasets:
             options.add_argument("--datasets", nargs="+", type=str.lower, choices=LAYOUTS, default=datasets)
-            options.add_argument("--strict", action="store_true", help="fail on values that are not numbers")
+            options.add_argument("--files", help="name or pattern of a single dataset's files, if not the usual one")
+            _add_source_options(options)
         return options
 
     command("ingest", _ingest, tuple(LAYOUTS))
@@ -61,8 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--no-clean", dest="clean", action="store_false", help="describe the raw series")
     _add_gate_options(options)
 
+    _add_source_options(command("features", _features), needs_step=True)
+
     options = command("merge", _merge)
-    options.add_argument("--pattern", default=FILE_PATTERN, help="names of the feature files")
+    options.add_argument("--pattern", help="names of the feature files, if the daily job did not write them")
     options.add_argument("--numeric-ids", action="store_true", help="read meter ids as numbers")
 
     options = command("stream", _stream)
@@ -73,6 +75,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_source_options(options: argparse.ArgumentParser, needs_step: bool = False) -> None:
+    options.add_argument("--step-minutes", type=int, required=needs_step, help="slot length")
+    options.add_argument("--period", type=int, help="values in a season of a series; one day by default")
+    options.add_argument("--strict", action="store_true", help="fail on values that are not numbers")
+
+
+def _layouts(args: argparse.Namespace) -> list[Layout]:
+    layouts = layouts_named(args.datasets)
+    if args.files and len(layouts) > 1:
+        raise SystemExit("--files needs --datasets with a single name")
+    return [layout.adapted(args.files, args.step_minutes, args.period) for layout in layouts]
+
+
 def _add_gate_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--max-missing-pct", type=float, default=QualityGate.max_missing_pct)
     options.add_argument("--max-zero-pct", type=float, default=QualityGate.max_zero_pct)
@@ -85,7 +100,7 @@ def _gate(args: argparse.Namespace) -> QualityGate:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring raw tables into one table of readings."""
-    ingest.canonical_readings(spark, args.input, args.output, args.datasets, args.strict)
+    ingest.canonical_readings(spark, args.input, args.output, _layouts(args), args.strict)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +108,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     map_concurrently(
         spark,
         lambda layout: cleaning.run_cleaning_job(spark, args.input, args.output, layout, _gate(args), args.strict),
-        layouts_named(args.datasets),
+        _layouts(args),
     )
 
 
@@ -103,7 +118,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         spark,
         args.input,
         args.output,
-        args.datasets,
+        _layouts(args),
         meter_files=args.meter_files,
         strict=args.strict,
         business_hours=tuple(args.business_hours),
@@ -118,7 +133,7 @@ def _series(spark: SparkSession, args: argparse.Namespace) -> None:
         spark,
         args.input,
         args.output,
-        args.datasets,
+        _layouts(args),
         clean=args.clean,
         gate=_gate(args),
         families=args.families,
@@ -126,6 +141,12 @@ def _series(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the daily and whole-series features of any Parquet files with an id, a time and a value."""
+    outputs = (f"{args.output}/daily_features", f"{args.output}/series_features", args.output)
+    any_source.run_features_job(spark, args.input, args.step_minutes, args.period, *outputs, args.strict)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge per-meter feature files into one Parquet table."""
     id_type = LongType() if args.numeric_ids else StringType()

@@ -8,7 +8,7 @@ from loadprint.plans.ingest import load_dataset, unite_datasets
 from loadprint.session import map_concurrently, run_concurrently
 from loadprint.sources.layouts import HOME, SERIES_DATASETS, Layout, layouts_named
 from loadprint.sources.scans import read_readings, scan_dataset
-from loadprint.storage import materialize, output_folder, replace_table
+from loadprint.storage import materialize, output_folder, replace_table, scratch_tables
 
 
 def write_quality_reports(report: DataFrame, output_dir: str) -> None:
@@ -27,13 +27,14 @@ def run_cleaning_job(
 ) -> DataFrame:
     """Report a dataset's quality, clean it, and store ``clean_readings`` in the dataset's output folder."""
     folder = f"{output_folder(spark, output_dir, 'cleaning')}/{layout.name}"
-    readings = load_dataset(spark, input_dir, layout, folder, strict)
-    plan = cleaning.plan_cleaning(readings, gate)
-    _, table = run_concurrently(
-        spark,
-        lambda: write_quality_reports(plan, folder),
-        lambda: replace_table(cleaning.apply_cleaning(readings, plan), f"{folder}/clean_readings"),
-    )
+    with scratch_tables(spark):
+        readings = load_dataset(spark, input_dir, layout, folder, strict)
+        plan = cleaning.plan_cleaning(readings, gate)
+        _, table = run_concurrently(
+            spark,
+            lambda: write_quality_reports(plan, folder),
+            lambda: replace_table(cleaning.apply_cleaning(readings, plan), f"{folder}/clean_readings"),
+        )
     return table
 
 

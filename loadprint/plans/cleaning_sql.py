@@ -29,6 +29,11 @@ def _flag_constant(readings: str) -> str:
     return f"SELECT *, count(DISTINCT y) OVER (PARTITION BY unique_id, ts::DATE) = 1 AS constant FROM ({readings})"
 
 
+def cleaned(readings: str) -> str:
+    """Any dataset's readings after all three steps of cleaning."""
+    return f"SELECT * EXCLUDE (constant) FROM ({_flag_constant(_imputed(_accepted(readings)))}) WHERE NOT constant"
+
+
 QUALITY_VERDICTS = _verdicts(HOME_READINGS)
 QUALITY_REPORT = f"SELECT unique_id, missing_pct, zero_pct, span_days FROM ({QUALITY_VERDICTS})"
 
@@ -52,7 +57,7 @@ ACCEPTED_READINGS = _accepted(HOME_READINGS)
 IMPUTED_READINGS = _imputed(HOME_READINGS)
 CONSTANT_DAY_ROWS = f"SELECT * EXCLUDE (constant) FROM ({_flag_constant(HOME_READINGS)}) WHERE constant"
 VARYING_DAY_ROWS = f"SELECT * EXCLUDE (constant) FROM ({_flag_constant(HOME_READINGS)}) WHERE NOT constant"
-CLEAN_READINGS = f"SELECT * EXCLUDE (constant) FROM ({_flag_constant(_imputed(ACCEPTED_READINGS))}) WHERE NOT constant"
+CLEAN_READINGS = cleaned(HOME_READINGS)
 
 CONSTANT_DAYS = f"""
     SELECT unique_id, ts::DATE AS date, min(r.y) + 0 AS y, count(*) AS row_count

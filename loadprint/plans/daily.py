@@ -13,7 +13,7 @@ from loadprint.operators.skew import join_lookup
 from loadprint.plans.grid import daily_profiles
 from loadprint.plans.ingest import load_dataset, unite_datasets
 from loadprint.session import map_concurrently
-from loadprint.sources.feature_files import FILE_PATTERN, read_feature_files
+from loadprint.sources.feature_files import read_feature_files
 from loadprint.sources.layouts import (
     BUILDING,
     CODED,
@@ -27,7 +27,7 @@ from loadprint.sources.layouts import (
 )
 from loadprint.sources.meter_store import METER_STORES, MeterStore
 from loadprint.sources.scans import read_readings
-from loadprint.storage import materialize, output_folder, replace_table
+from loadprint.storage import materialize, output_folder, replace_table, scratch_tables
 
 HOME_DAYS = DaySettings(HOME.step_minutes)
 
@@ -39,11 +39,12 @@ def add_unfinished_meters(readings: DataFrame, store: MeterStore, settings: DayS
     :class:`loadprint.streaming.daily_table.DailyFeatureTable`.
     """
     schema = daily.feature_schema(readings.schema["unique_id"].dataType)
-    if store.last_run():
-        finished = materialize(store.read(schema).where("row_index = 0").select("unique_id"), "finished")
-        readings = join_lookup(readings, finished, ["unique_id"], ["seq"], "left_anti")
-    store.add(daily.daily_features(readings, settings))
-    return store.read(schema)
+    if not store.last_run():
+        return store.read(schema, store.add(daily.daily_features(readings, settings)))
+    earlier = store.read(schema)
+    finished = materialize(earlier.where("row_index = 0").select("unique_id"), "finished")
+    unfinished = join_lookup(readings, finished, ["unique_id"], ["seq"], "left_anti")
+    return earlier.union(store.read(schema, store.add(daily.daily_features(unfinished, settings))))
 
 
 def run_daily_job(
@@ -64,15 +65,16 @@ def run_daily_job(
     settings = DaySettings(layout.step_minutes, **day_settings)
     folder = f"{output_folder(spark, output_dir, 'daily')}/{layout.name}"
     store = METER_STORES[meter_files](spark, f"{folder}/meters/{meter_files}-{settings.label}")
-    stored = add_unfinished_meters(load_dataset(spark, input_dir, layout, folder, strict), store, settings)
-    return replace_table(stored.drop("run_no"), f"{folder}/daily_features")
+    with scratch_tables(spark):
+        stored = add_unfinished_meters(load_dataset(spark, input_dir, layout, folder, strict), store, settings)
+        return replace_table(stored.drop("run_no"), f"{folder}/daily_features")
 
 
 def daily_features_all_datasets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    datasets: Sequence[str] = DAILY_DATASETS,
+    datasets: Sequence[str | Layout] = DAILY_DATASETS,
     **options,
 ) -> DataFrame:
     """Run the daily job for several datasets side by side; ``options`` go to :func:`run_daily_job`."""
@@ -112,11 +114,15 @@ def daily_features_job_quarter(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def run_merge_job(
-    spark: SparkSession, folder: str, output_dir: str, id_type: DataType = StringType(), pattern: str = FILE_PATTERN
+    spark: SparkSession, folder: str, output_dir: str, id_type: DataType = StringType(), pattern: str | None = None
 ) -> DataFrame:
-    """Merge a folder of per-meter feature files into the typed table ``daily_features``, numbering each file's rows."""
-    rows = read_feature_files(spark, folder, daily.feature_schema(id_type), pattern)
-    return replace_table(rows.drop("path"), f"{output_dir}/daily_features")
+    """Merge a folder of per-meter feature files into the typed table ``daily_features``, numbering each file's rows.
+
+    A damaged file fails the job before the old table is touched. ``pattern`` names files from another source.
+    """
+    with scratch_tables(spark):
+        rows = read_feature_files(spark, folder, daily.feature_schema(id_type), pattern)
+        return replace_table(rows.drop("path"), f"{output_dir}/daily_features")
 
 
 def daily_features(spark: SparkSession, data_dir: str, layout: Layout = HOME) -> DataFrame:

@@ -4,32 +4,43 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from loadprint.functions.calendar import date_of, is_business_hour, time_label, weekday_name
 from loadprint.functions.columns import derive, named
+from loadprint.operators.skew import join_lookup
 from loadprint.session import map_concurrently
 from loadprint.sources.layouts import (
     CODED,
     EXPORT,
+    HEADER,
     LAYOUTS,
     PLANT,
+    QUARANTINE_REASONS,
     READING_COLUMNS,
+    SURPLUS_SLOT,
+    UNREADABLE_TIME,
+    DelimitedLayout,
     Layout,
     layouts_named,
     quarantined,
     usable,
 )
-from loadprint.sources.scans import scan_dataset
-from loadprint.storage import materialize, output_folder, replace_table, small_table
+from loadprint.sources.scans import file_headers, scan_dataset
+from loadprint.storage import materialize, output_folder, replace_table, scratch_tables, small_table
 
+READ = "read"
 UNREADABLE_VALUE = "unreadable value"
+# What can become of a source row.
+OUTCOMES = (READ, UNREADABLE_VALUE, HEADER, SURPLUS_SLOT, *QUARANTINE_REASONS)
 
 log = logging.getLogger(__name__)
 
 
 class UnreadableValuesError(ValueError):
-    """A strict ingestion met values that are neither empty nor numbers."""
+    """A strict ingestion met fields that it cannot read."""
 
 
 def ingest(raw: DataFrame, layout: Layout, output_dir: str, strict: bool = False) -> DataFrame:
@@ -38,21 +49,57 @@ def ingest(raw: DataFrame, layout: Layout, output_dir: str, strict: bool = False
     Text is parsed once and kept for the passes that follow, and ``row_counts`` accounts for its rows. An
     unreadable value becomes null; with ``strict`` it fails the run before anything in ``output_dir`` changes.
     """
-    decoded, reports = layout.decode(raw), {}
-    if layout.needs_parsing(raw):
-        decoded = materialize(decoded, "decoded")
-        reports["row_counts"] = _checked_row_counts(decoded, layout, strict)
-    reports["quarantine"] = quarantined(decoded)
-    map_concurrently(raw.sparkSession, lambda name: replace_table(reports[name], f"{output_dir}/{name}"), list(reports))
-    return usable(decoded).select(*READING_COLUMNS)
+    return _ingest(raw, layout, output_dir, [UNREADABLE_VALUE] if strict else []).select(*READING_COLUMNS)
+
+
+def ingest_deliveries(
+    deliveries: Sequence[tuple[Layout, DataFrame]], output_dir: str, strict: bool = False
+) -> DataFrame:
+    """The readings of raw tables in any of their layout's forms, with their ``dataset`` and ``time_form``.
+
+    A time's form follows from its column's type: ``epoch`` seconds, date-time ``text`` or a ``timestamp``. Each
+    delivery gets a numbered folder for the reports of :func:`ingest`. ``strict`` refuses unreadable times too.
+    """
+    refused = [UNREADABLE_TIME, UNREADABLE_VALUE] if strict else []
+
+    def load(number: int) -> DataFrame:
+        layout, raw = deliveries[number]
+        kind = layout.time.find(raw).dataType
+        form = "epoch" if isinstance(kind, IntegralType) else "text" if isinstance(kind, StringType) else "timestamp"
+        readings = _ingest(raw, layout, f"{output_dir}/{number}-{layout.name}", refused)
+        return readings.select(*READING_COLUMNS, F.lit(form).alias("time_form"))
+
+    layouts, tables = zip(*deliveries)
+    return unite_datasets(layouts, map_concurrently(tables[0].sparkSession, load, range(len(deliveries))))
+
+
+def ingest_by_header(lines: DataFrame, layout: DelimitedLayout, output_dir: str, strict: bool = False) -> DataFrame:
+    """Like :func:`ingest`, for a table of lines whose files order their columns in different ways.
+
+    Each reading keeps its ``file_name`` and gets ``y_position``, the place of its value in the header. A file
+    whose header lacks a needed column gives no readings, and is listed in ``unusable_files``.
+    """
+    headers = file_headers(lines, layout)
+    headed = join_lookup(lines, headers.drop("row_count"), ["file_name"], ["seq"], sizes=headers)
+    refused = [UNREADABLE_VALUE] if strict else []
+    readings = _ingest(derive(headed, y_position="header.places[2]"), layout, output_dir, refused, ["y_position"])
+
+    lacking = F.filter(F.lit(layout.needed_columns), lambda _, i: F.col("header.places")[i] == 0)
+    unusable = derive(headers, missing_columns=lacking).where("size(missing_columns) > 0").drop("header")
+    replace_table(unusable, f"{output_dir}/unusable_files")
+    return readings.select("seq", "file_name", "unique_id", "ts", "y", "y_position")
+
+
+def load_table(raw: DataFrame, layout: Layout, output_dir: str, strict: bool = False) -> DataFrame:
+    """A job's readings. A table that needs parsing goes through :func:`ingest`; a typed one is read in place."""
+    return ingest(raw, layout, output_dir, strict) if layout.needs_parsing(raw) else layout.readings(raw)
 
 
 def load_dataset(
     spark: SparkSession, input_dir: str, layout: Layout, output_dir: str, strict: bool = False
 ) -> DataFrame:
-    """A job's readings. Text goes through :func:`ingest`; a typed table is read in place."""
-    raw = scan_dataset(spark, input_dir, layout)
-    return ingest(raw, layout, output_dir, strict) if layout.needs_parsing(raw) else layout.readings(raw)
+    """:func:`load_table` for a dataset in ``input_dir``."""
+    return load_table(scan_dataset(spark, input_dir, layout), layout, output_dir, strict)
 
 
 def unite_datasets(layouts: Sequence[Layout], tables: Sequence[DataFrame]) -> DataFrame:
@@ -69,7 +116,7 @@ def canonical_readings(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    datasets: Sequence[str] = tuple(LAYOUTS),
+    datasets: Sequence[str | Layout] = tuple(LAYOUTS),
     strict: bool = False,
 ) -> DataFrame:
     """Store the readings of all datasets in one table ``readings``, with calendar parts and the business-hour flag."""
@@ -85,8 +132,9 @@ def canonical_readings(
         weekday_name=weekday_name(date_of("ts")),
         business_hour=is_business_hour("ts"),
     )
-    united = unite_datasets(layouts, map_concurrently(spark, load, layouts))
-    return replace_table(united.select("*", *calendar), f"{output_dir}/readings")
+    with scratch_tables(spark):
+        united = unite_datasets(layouts, map_concurrently(spark, load, layouts))
+        return replace_table(united.select("*", *calendar), f"{output_dir}/readings")
 
 
 def decode_time_codes(
@@ -110,13 +158,29 @@ def parse_export_lines(
     return load_dataset(spark, data_dir, EXPORT, output_folder(spark, output_dir, "export"), strict)
 
 
-def _checked_row_counts(decoded: DataFrame, layout: Layout, strict: bool) -> DataFrame:
-    """The number of rows per outcome of decoding, of which there is a handful."""
-    outcome = f"coalesce(problem, if(unreadable_value, '{UNREADABLE_VALUE}', 'read'))"
-    counts = dict(decoded.groupBy(*named(outcome=outcome)).count().collect())
-    if UNREADABLE_VALUE in counts:
-        message = f"{layout.table} has {counts[UNREADABLE_VALUE]} unreadable values"
-        if strict:
-            raise UnreadableValuesError(message)
-        log.warning("%s; they count as missing", message)
-    return small_table(decoded.sparkSession, counts.items(), "outcome string, row_count bigint")
+def _ingest(
+    raw: DataFrame, layout: Layout, output_dir: str, refused: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The usable decoded rows, once the reports are written. Any row with a ``refused`` outcome is an error."""
+    decoded, reports = layout.decode(raw, keep), {}
+    if layout.needs_parsing(raw):
+        decoded, counts = _stored_with_counts(decoded)
+        if found := [f"{counts[outcome]} {outcome}s" for outcome in refused if outcome in counts]:
+            raise UnreadableValuesError(f"{layout.table} has {' and '.join(found)}")
+        if UNREADABLE_VALUE in counts:
+            log.warning("%s has %d unreadable values; they count as missing", layout.table, counts[UNREADABLE_VALUE])
+        reports["row_counts"] = small_table(raw.sparkSession, counts.items(), "outcome string, row_count bigint")
+    reports["quarantine"] = quarantined(decoded)
+    map_concurrently(raw.sparkSession, lambda name: replace_table(reports[name], f"{output_dir}/{name}"), list(reports))
+    return usable(decoded)
+
+
+def _stored_with_counts(decoded: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The decoded rows as a stored table, and how many had each outcome, counted while they are written."""
+    outcome = f"coalesce(problem, if(unreadable_value, '{UNREADABLE_VALUE}', '{READ}'))"
+    observation = Observation()
+    observed = derive(decoded, outcome=outcome).observe(
+        observation, *named(**{name: f"count_if(outcome = '{name}')" for name in OUTCOMES})
+    )
+    stored = materialize(observed.drop("outcome", "unreadable_value"), "decoded")
+    return stored, {name: count for name, count in observation.get.items() if count}

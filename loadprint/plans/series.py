@@ -13,7 +13,7 @@ from loadprint.plans.ingest import load_dataset, unite_datasets
 from loadprint.session import map_concurrently, run_concurrently
 from loadprint.sources.layouts import BUILDING, EXPORT, HOME, PLANT, SERIES_DATASETS, TARIFF, Layout, layouts_named
 from loadprint.sources.scans import read_readings
-from loadprint.storage import materialize, output_folder, replace_table
+from loadprint.storage import materialize, output_folder, replace_table, scratch_tables
 
 
 def run_series_job(
@@ -31,7 +31,22 @@ def run_series_job(
     Without ``clean`` the quality is still reported, but the features describe the raw series.
     """
     folder = f"{output_folder(spark, output_dir, 'series')}/{layout.name}"
-    readings = load_dataset(spark, input_dir, layout, folder, strict)
+    with scratch_tables(spark):
+        readings = load_dataset(spark, input_dir, layout, folder, strict)
+        path = f"{folder}/series_features"
+        return write_series_features(readings, layout.period, path, folder, clean, gate, families)
+
+
+def write_series_features(
+    readings: DataFrame,
+    period: int,
+    path: str,
+    report_dir: str,
+    clean: bool = True,
+    gate: QualityGate = QualityGate(),
+    families: Sequence[str] = tuple(series.FAMILIES),
+) -> DataFrame:
+    """The steps of :func:`run_series_job` after reading: reports go to ``report_dir`` and features to ``path``."""
     if clean:
         meters = plan_cleaning(readings, gate)
         readings = apply_cleaning(readings, meters)
@@ -39,10 +54,10 @@ def run_series_job(
         meters = materialize(quality_verdicts(readings, gate), "quality")
 
     def write_features() -> DataFrame:
-        features = series.series_features(readings, layout.period, families, sizes=meters)
-        return replace_table(features, f"{folder}/series_features")
+        return replace_table(series.series_features(readings, period, families, sizes=meters), path)
 
-    _, table = run_concurrently(spark, partial(write_quality_reports, meters, folder), write_features)
+    write_reports = partial(write_quality_reports, meters, report_dir)
+    _, table = run_concurrently(readings.sparkSession, write_reports, write_features)
     return table
 
 
@@ -50,7 +65,7 @@ def series_features_all_datasets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    datasets: Sequence[str] = SERIES_DATASETS,
+    datasets: Sequence[str | Layout] = SERIES_DATASETS,
     **options,
 ) -> DataFrame:
     """Run the series job for several datasets side by side; ``options`` go to :func:`run_series_job`."""

@@ -2,17 +2,25 @@
 
 Each file lies in a folder ``meter=<readable name>-<digest of the id>-<rows>d``. The digest keeps apart
 ids that a file system would confuse or refuse, and the row count reveals a file that was cut short.
+
+Those folders lie in ``group=<task>/bucket=<number>``. A bucket holds a bounded number of meters and a few
+buckets are read at a time, so no listing of files grows with the fleet.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from loadprint.functions.columns import derive, derive_once
-from loadprint.operators.skew import spread
+from loadprint.functions.columns import derive, derive_once, named
 from loadprint.session import session_default
+from loadprint.storage import matching_paths, materialize_parts, small_table
 
-FILE_PATTERN = "part-*.csv"
+# A bucket is full after this many rows, and so holds at most as many meters.
+BUCKET_ROWS = 8192
+BUCKETS_PER_READ = 16
 
 # Every task publishes its files as soon as it succeeds, so a stopped run keeps its finished meters.
 PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
@@ -24,66 +32,133 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 # A record runs to the first line end outside quotes, and a cell to the first such comma.
 _RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
 _CELL = r'\G((?:[^",]++|"[^"]*+")*+),'
-_PROMISED_ROWS = r"-([0-9]+)d/[^/]*\z"
+# The path of a feature file, with its meter's digest and its number of rows.
+_OWN_FILE = r"/meter=[^/]*-([0-9a-f]{24})-([0-9]+)d/part-[^/]*\.csv\z"
+_KEY = ("unique_id", "date")
+
+
+class DamagedFileError(ValueError):
+    """A feature file cannot be trusted, and no whole one stands in for it."""
 
 
 def write_feature_files(features: DataFrame, folder: str) -> None:
-    """Write each meter's rows, in date order and under a header, to a file of its own in a new ``folder``."""
-    label = """concat_ws(
+    """Write each meter's rows, in date order and under a header, to a file of its own in a new ``folder``.
+
+    Features that are partitioned by meter, as they are when just computed, are not shuffled again.
+    """
+    days = "PARTITION BY unique_id ORDER BY date"
+    label = f"""concat_ws(
         '-',
         left(regexp_replace(string(unique_id), '[^A-Za-z0-9]+', '_'), 40),
         left(sha2(string(unique_id), 256), 24),
-        concat(count(*) OVER (PARTITION BY unique_id), 'd'))"""
+        concat(count(*) OVER ({days} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 'd'))"""
+    labelled = derive(features, meter=label, earlier_days=f"row_number() OVER ({days}) - 1")
+    # The low 33 bits of a row's id count the rows of its task, which the window has just sorted.
+    first_row = f"monotonically_increasing_id() % {1 << 33} - earlier_days"
+    folders = ["spark_partition_id() AS group", f"({first_row}) div {BUCKET_ROWS} AS bucket"]
     cells = (f"{_as_cell(field)} AS `{field.name}`" for field in features.schema)
     (
-        spread(derive(features.selectExpr(*cells), meter=label), "meter")
-        .sortWithinPartitions("meter", "date")
+        labelled.selectExpr(*cells, *folders, "meter")
+        .sortWithinPartitions("group", "bucket", "meter", "date")
         .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
-        .partitionBy("meter")
+        .partitionBy("group", "bucket", "meter")
         .csv(folder)
     )
 
 
 def read_feature_files(
-    spark: SparkSession, folder: str, schema: StructType, pattern: str = FILE_PATTERN, finished_only: bool = False
+    spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, skip_damaged: bool = False
 ) -> DataFrame:
-    """All rows of the files below ``folder`` whose names match ``pattern``, typed by ``schema``.
+    """The rows of the feature files below ``folder``, typed by ``schema``, as a stored table.
 
+    These are the files that :func:`write_feature_files` made, or else those whose names match ``pattern``.
     Columns are matched by each file's own header, and one that a file lacks is null. ``row_index`` is a
-    row's place in its file and ``path`` the file. ``finished_only`` skips files that were cut short.
+    row's place in its file and ``path`` the file.
+
+    A file is damaged if it is cut short, lacks a key column, or has a row that does not fit its header. It
+    never gives a row. Unless ``skip_damaged`` is set, it raises :class:`DamagedFileError`, except where the
+    same meter also has a whole file, as it has after a resumed run.
+    """
+
+    def read(buckets: tuple[str, ...]) -> DataFrame:
+        parsed = _parse_files(spark, list(buckets), schema, pattern)
+        if skip_damaged:
+            return parsed
+        # Spark passes over empty files. A further row for every listed file shows which ones gave no other.
+        listed = small_table(spark, zip(parsed.inputFiles()), "path string")
+        return parsed.unionByName(listed.where(_is_wanted(pattern)), allowMissingColumns=True)
+
+    rows = materialize_parts(spark, map(read, batched(_buckets(spark, folder), BUCKETS_PER_READ)), "files")
+    if not skip_damaged:
+        _refuse_damage(rows)
+    return rows.where("row_index IS NOT NULL").drop("damage")
+
+
+def _refuse_damage(rows: DataFrame) -> None:
+    openings = rows.where("zeroifnull(row_index) = 0").withColumn("path", F.regexp_replace("path", ":/+", ":/"))
+    files = openings.groupBy("path").agg(*named(damage="if(count(*) = 1, 'is empty', max(damage))"))
+    meter = F.coalesce(F.nullif(F.regexp_extract("path", _OWN_FILE, 1), F.lit("")), "path")
+    meters = files.groupBy(meter).agg(*named(whole="bool_or(damage IS NULL)", complaint="max(path || ' ' || damage)"))
+    if lost := meters.where("NOT whole").first():
+        raise DamagedFileError(lost.complaint)
+
+
+def _is_wanted(pattern: str | None) -> Column:
+    return F.lit(True) if pattern else F.col("path").rlike(_OWN_FILE)
+
+
+def _buckets(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The buckets below a store, run or group. A folder that is not laid out in buckets counts as one."""
+    is_bucket = folder.rpartition("/")[2].startswith("bucket=")
+    parts = [] if is_bucket else matching_paths(spark, f"{folder}/{{run_no,group,bucket}}=*")
+    for part in parts:
+        yield from _buckets(spark, part)
+    if not parts:
+        yield folder
+
+
+def _parse_files(spark: SparkSession, folders: list[str], schema: StructType, pattern: str | None) -> DataFrame:
+    """The rows of the whole files, and one row that names the ``damage`` of each other file.
 
     Spark's CSV reader matches columns by position and does not number rows. A file holds one row per
     calendar day, so it is read as one text instead, which gives both without a shuffle.
     """
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, **_NO_SIDECARS)
+    reader = spark.read.options(pathGlobFilter=pattern or "part-*.csv", recursiveFileLookup=True, **_NO_SIDECARS)
     # Left alone, Spark lists every meter's folder in a task of its own.
     with session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        files = reader.text(folder, wholetext=True)
-    text = F.col("value") if finished_only else _closed_text(F.col("value"), F.col("path"))
-    records = derive_once(
-        files.select("value", F.col("_metadata.file_path").alias("path")),
-        records=F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), ""),
-    )
-    if finished_only:
-        records = records.where(F.size("records") - 1 == F.regexp_extract("path", _PROMISED_ROWS, 1).try_cast("int"))
-
-    header = derive_once(records, header=_cells(F.get("records", 0)))
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in schema.names)
-    rows = derive_once(header, places=f"array({places})").selectExpr(
-        "path", "places", "posexplode(slice(records, 2, size(records))) AS (row_index, record)"
+        listed = reader.text(folders, wholetext=True)
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    files = listed.select(text.alias("text"), F.col("_metadata.file_path").alias("path")).where(_is_wanted(pattern))
+
+    records = derive_once(files, records=F.regexp_extract_all("text", F.lit(_RECORD)))
+    lines = derive_once(records, lines=F.transform(F.filter("records", lambda it: ~it.isin("", "\r")), _cells))
+    places = ", ".join(f"int(array_position(get(lines, 0), '{name}')) - 1" for name in schema.names)
+    rows = derive_once(lines, places=f"array({places})", damage=_damage()).selectExpr(
+        "path",
+        "damage",
+        "places",
+        "posexplode_outer(if(damage IS NULL, slice(lines, 2, size(lines)), NULL)) AS (row_index, cells)",
     )
-    return derive_once(rows, cells=_cells(F.col("record"))).selectExpr(
+    return rows.selectExpr(
         *(f"{_typed(f'get(cells, places[{place}])', field)} AS `{field.name}`" for place, field in enumerate(schema)),
         "bigint(row_index) AS row_index",
         "path",
+        "damage",
     )
 
 
-def _closed_text(text: Column, path: Column) -> Column:
-    """A file's text with a final line end. An open quote would swallow rows, so it fails the job."""
-    is_open = F.regexp_count(text, F.lit('"')) % 2 == 1
-    closed = F.concat(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
-    return F.when(is_open, F.raise_error(F.concat(F.lit("Unclosed quote in "), path))).otherwise(closed)
+def _damage() -> Column:
+    """What is wrong with a file, from its ``text``, the ``records`` in it and their cells in ``lines``; or null."""
+    header, rows = F.get("lines", 0), F.size("lines") - 1
+    parsed_length = F.length(F.array_join("records", "")) + F.size("records")
+    promised = F.regexp_extract("path", _OWN_FILE, 2).try_cast("int")
+    ragged = F.exists("lines", lambda cells: F.size(cells) != F.size(header))
+    return (
+        F.when(header.isNull() | (parsed_length < F.length("text")), "ends within a row or an open quote")
+        .when(rows != promised, F.format_string("has %d rows instead of %d", rows, promised))
+        .when(F.size(F.array_except(F.lit(list(_KEY)), header)) > 0, f"has no header with {' and '.join(_KEY)}")
+        .when(ragged, "has a row that does not fit its header")
+    )
 
 
 def _cells(record: Column) -> Column:

@@ -1,8 +1,9 @@
 """The seven source layouts, and how each is decoded into readings."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ READING_COLUMNS = ("seq", "unique_id", "ts", "y")
 # Why a source row gives no reading. The first two are expected; the others call for quarantine.
 HEADER = "header"
 SURPLUS_SLOT = "surplus slot"
+UNUSABLE_HEADER = "header lacks a column"
 WRONG_FIELD_COUNT = "wrong field count"
 UNREADABLE_ID = "unreadable id"
 UNREADABLE_TIME = "unreadable time"
+QUARANTINE_REASONS = (UNUSABLE_HEADER, WRONG_FIELD_COUNT, UNREADABLE_ID, UNREADABLE_TIME)
 
 _USABLE = "unique_id IS NOT NULL AND ts IS NOT NULL"
 
@@ -71,11 +74,15 @@ def _as_utc(instant: Column) -> Column:
 
 TEXT = {T.StringType: _unchanged}
 INTEGER = {T.IntegralType: _as_bigint}
-NUMBER = {T.NumericType: parsing.finite}
-TIME = {T.TimestampNTZType: _unchanged, T.TimestampType: _as_utc}
+NUMBER = {T.NumericType: parsing.finite, T.StringType: parsing.parse_decimal}
+TIME = {
+    T.TimestampNTZType: _unchanged,
+    T.TimestampType: _as_utc,
+    T.IntegralType: parsing.epoch_to_timestamp,
+    T.StringType: parsing.parse_timestamp,
+}
 NUMERIC_ID = {**INTEGER, T.StringType: parsing.parse_digits}
 TIME_CODE = {**INTEGER, T.StringType: partial(parsing.parse_digits, max_digits=parsing.TIME_CODE_DIGITS)}
-NUMBER_OR_TEXT = {**NUMBER, T.StringType: parsing.parse_decimal}
 
 _SEQ = Field(("seq",), INTEGER)
 _LINE = Field(("raw_line",), TEXT)
@@ -85,7 +92,8 @@ _LINE = Field(("raw_line",), TEXT)
 class Layout:
     """A dataset: its table's name, its slot length, and where it keeps meter, time and value.
 
-    ``schema`` is the table's usual form, which a stream has to declare up front.
+    ``schema`` is the table's usual form, which a stream has to declare up front. ``files`` and ``season``
+    are set by :meth:`adapted`.
     """
 
     name: str
@@ -95,21 +103,33 @@ class Layout:
     meter: Field
     time: Field
     value: Field
+    _: KW_ONLY
+    files: str | None = None
+    season: int | None = None
+
+    def __post_init__(self) -> None:
+        slots_per_day(self.step_minutes)
 
     @property
     def period(self) -> int:
-        """The seasonal period of its series: one day."""
-        return slots_per_day(self.step_minutes)
+        """The number of values in a season of its series: one day, unless another was chosen."""
+        return slots_per_day(self.step_minutes) if self.season is None else self.season
+
+    def adapted(self, files: str | None = None, step_minutes: int | None = None, period: int | None = None) -> Self:
+        """This layout for other ``files`` (a path or glob pattern), another slot length or another seasonal period."""
+        changes = {"files": files, "step_minutes": step_minutes, "season": period}
+        return replace(self, **{name: value for name, value in changes.items() if value is not None})
 
     def needs_parsing(self, table: DataFrame) -> bool:
-        """Whether decoding parses text, and so is worth doing only once."""
-        return any(isinstance(field.find(table).dataType, T.StringType) for field in (self.time, self.value))
+        """Whether times or values must be converted, which can fail and is worth doing only once."""
+        time, value = (field.find(table).dataType for field in (self.time, self.value))
+        return isinstance(time, T.StringType | T.IntegralType) or isinstance(value, T.StringType)
 
-    def decode(self, table: DataFrame) -> DataFrame:
+    def decode(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Check a raw table against the layout and decode every row; it may be a stream.
 
         Beside the reading's columns come ``problem`` (null for a usable row), ``unreadable_value``,
-        and the ``file_name`` and ``source`` text by which to trace a problem.
+        the ``file_name`` and ``source`` text by which to trace a problem, and the columns ``keep``.
         """
         table = self._as_columns(table)
         fields = (derive_once if self.needs_parsing(table) else derive)(
@@ -131,7 +151,8 @@ class Layout:
                 unreadable_value=F.col("_y").isNull() & was_given,
                 file_name="file_name" if "file_name" in table.columns else "string(NULL)",
                 source=F.when(problem.isNotNull(), self._source(table)),
-            )
+            ),
+            *keep,
         )
 
     def readings(self, table: DataFrame) -> DataFrame:
@@ -168,25 +189,50 @@ class CodedLayout(Layout):
 
 @dataclass(frozen=True)
 class DelimitedLayout(Layout):
-    """A layout of unquoted text lines, one per row in ``raw_line``, with a header line in each file."""
+    """A layout of unquoted text lines, one per row in ``raw_line``, with a header line in each file.
+
+    Lines that carry their file's ``header``, as :meth:`read_header` describes it, are read by that.
+    Others are taken to have the usual ``header``.
+    """
 
     header: tuple[str, ...]
     separator: str = ";"
 
+    @property
+    def needed_columns(self) -> list[str]:
+        """The names of the meter, time and value columns."""
+        return [field.names[0] for field in (self.meter, self.time, self.value)]
+
+    def read_header(self, line: Column) -> Column:
+        """A header line's ``width``, and the ``places`` of the needed columns in it, from 1; 0 for one it lacks."""
+        names = self._split(F.regexp_replace(line, "^\N{BYTE ORDER MARK}", ""))
+        places = F.array(*(F.array_position(names, name).cast("int") for name in self.needed_columns))
+        return F.struct(F.size(names).alias("width"), places.alias("places"))
+
     def needs_parsing(self, table: DataFrame) -> bool:
         return True
 
-    def _as_columns(self, table: DataFrame) -> DataFrame:
+    def _split(self, line: Column) -> Column:
         # An escaped single character takes Java's fast way of splitting, which compiles no pattern.
-        split = derive_once(table, _fields=F.split(_LINE.read(table), f"\\{self.separator}"))
-        names = (field.names[0] for field in (self.meter, self.time, self.value))
-        complete = f"size(_fields) = {len(self.header)}"
-        return derive(split, **{name: f"if({complete}, _fields[{self.header.index(name)}], NULL)" for name in names})
+        return F.split(line, f"\\{self.separator}")
+
+    def _as_columns(self, table: DataFrame) -> DataFrame:
+        usual = F.lit(self.separator.join(self.header))
+        header = F.col("header") if "header" in table.columns else self.read_header(usual)
+        split = derive_once(table, _fields=self._split(_LINE.read(table)))
+        described = derive(split, _places=header["places"], _complete=F.size("_fields") == header["width"])
+        fits = "_complete AND array_min(_places) > 0"
+        fields = {name: f"if({fits}, _fields[_places[{i}] - 1], NULL)" for i, name in enumerate(self.needed_columns)}
+        return derive(described, **fields)
 
     def _known_problem(self) -> Column:
-        first = F.btrim(F.get("_fields", 0), F.lit("\N{BYTE ORDER MARK} "))
-        complete = F.array_size("_fields").eqNullSafe(len(self.header))
-        return F.when(~complete, WRONG_FIELD_COUNT).when(F.col("_id").isNull() & (first == self.header[0]), HEADER)
+        meter = self.needed_columns[0]
+        is_header = F.col("_id").isNull() & (F.btrim(meter, F.lit("\N{BYTE ORDER MARK} ")) == meter)
+        return (
+            F.when(F.array_min("_places") == 0, UNUSABLE_HEADER)
+            .when(~F.col("_complete").eqNullSafe(True), WRONG_FIELD_COUNT)
+            .when(is_header, HEADER)
+        )
 
     def _source(self, table: DataFrame) -> Column:
         return _LINE.raw(table)
@@ -207,8 +253,8 @@ TARIFF = Layout(
     step_minutes=30,
     schema="seq bigint, lclid string, stdortou string, date_time timestamp_ntz, kwh_hh double",
     meter=Field(("lclid",), TEXT),
-    time=Field(("date_time", "DateTime"), {**TIME, T.StringType: parsing.parse_timestamp}),
-    value=Field(("kwh_hh", "KWH/hh (per half hour) "), NUMBER_OR_TEXT),
+    time=Field(("date_time", "DateTime"), TIME),
+    value=Field(("kwh_hh", "KWH/hh (per half hour) "), NUMBER),
 )
 CODED = CodedLayout(
     "coded",
@@ -217,7 +263,7 @@ CODED = CodedLayout(
     schema="seq bigint, file_name string, unique_id string, time_code string, y string",
     meter=Field(("unique_id",), NUMERIC_ID),
     time=Field(("time_code",), TIME_CODE),
-    value=Field(("y",), NUMBER_OR_TEXT),
+    value=Field(("y",), NUMBER),
 )
 BUILDING = Layout(
     "building",
@@ -234,8 +280,8 @@ PLANT = Layout(
     step_minutes=60,
     schema="seq bigint, unique_id string, epoch_s bigint, y string",
     meter=Field(("unique_id",), NUMERIC_ID),
-    time=Field(("epoch_s", "timestamp"), {T.IntegralType: parsing.epoch_to_timestamp, **TIME}),
-    value=Field(("y",), NUMBER_OR_TEXT),
+    time=Field(("epoch_s", "timestamp"), TIME),
+    value=Field(("y",), NUMBER),
 )
 QUARTER = Layout(
     "quarter",
@@ -253,7 +299,7 @@ EXPORT = DelimitedLayout(
     schema="seq bigint, file_name string, raw_line string",
     meter=Field(("EAN_ID",), NUMERIC_ID),
     time=Field(("Datum_Startuur",), {T.StringType: parsing.parse_suffixed_timestamp}),
-    value=Field(("Volume_Afname_kWh",), NUMBER_OR_TEXT),
+    value=Field(("Volume_Afname_kWh",), NUMBER),
     # The columns of the grid operator's export files, in file order.
     header=(
         "EAN_ID",
@@ -268,6 +314,16 @@ EXPORT = DelimitedLayout(
         "Class_Name",
     ),
 )
+# A file of the caller's own, in which the columns go by any of their common names.
+ANY_SOURCE = Layout(
+    "source",
+    "readings",
+    step_minutes=60,
+    schema=HOME.schema,
+    meter=Field(("unique_id", "LCLid"), TEXT | INTEGER),
+    time=Field(("timestamp", "ts", "ds", "DateTime", "date_time"), TIME),
+    value=Field(("y", "kwh_hh", "KWH/hh (per half hour) "), NUMBER),
+)
 LAYOUTS = {layout.name: layout for layout in (HOME, TARIFF, CODED, BUILDING, PLANT, QUARTER, EXPORT)}
 
 # The datasets that each job covers unless it is told otherwise.
@@ -282,11 +338,12 @@ def layout_named(name: str) -> Layout:
     return LAYOUTS[name.lower()]
 
 
-def layouts_named(names: Sequence[str]) -> list[Layout]:
-    """The layouts of one or more datasets, each once."""
+def layouts_named(names: Sequence[str | Layout]) -> list[Layout]:
+    """The layouts of one or more datasets, each once. An adapted layout may stand in for its name."""
     if isinstance(names, str) or not names:
         raise ValueError(f"Expected a list of dataset names, not {names!r}")
-    return [layout_named(name) for name in dict.fromkeys(map(str.lower, names))]
+    layouts = (layout_named(name) if isinstance(name, str) else name for name in names)
+    return list({layout.name: layout for layout in layouts}.values())
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -296,5 +353,5 @@ def usable(decoded: DataFrame) -> DataFrame:
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """The decoded rows that someone should look at, each with its file, ``reason`` and source text."""
-    unexpected = F.col("problem").isin(WRONG_FIELD_COUNT, UNREADABLE_ID, UNREADABLE_TIME)
+    unexpected = F.col("problem").isin(*QUARANTINE_REASONS)
     return decoded.where(~F.expr(_USABLE) & unexpected).selectExpr("seq", "file_name", "problem AS reason", "source")

@@ -27,13 +27,15 @@ class MeterStore(ABC):
         runs = matching_paths(self.spark, f"{self.folder}/run_no=*")
         return max((int(path.rpartition("=")[2]) for path in runs), default=0)
 
-    def add(self, features: DataFrame) -> None:
-        """Store all days of some more meters as the next run."""
-        self._write(features, f"{self.folder}/run_no={self.last_run() + 1}")
+    def add(self, features: DataFrame) -> int:
+        """Store all days of some more meters as the next run, and return its number."""
+        run = self.last_run() + 1
+        self._write(features, f"{self.folder}/run_no={run}")
+        return run
 
     @abstractmethod
-    def read(self, schema: StructType) -> DataFrame:
-        """The finished meters' rows, with ``row_index`` (by date, from 0) and ``run_no``."""
+    def read(self, schema: StructType, run: int | None = None) -> DataFrame:
+        """The rows that one run or all have finished, with ``row_index`` (by date, from 0) and ``run_no``."""
 
     @abstractmethod
     def _write(self, features: DataFrame, run_folder: str) -> None: ...
@@ -42,9 +44,10 @@ class MeterStore(ABC):
 class CsvMeterStore(MeterStore):
     """One CSV file per meter, for handing single meters on. A file that was cut short does not count."""
 
-    def read(self, schema: StructType) -> DataFrame:
-        rows = read_feature_files(self.spark, self.folder, schema, finished_only=True)
-        run_no = F.regexp_extract("path", r"run_no=([0-9]+)/[^/]*/[^/]*\z", 1).cast("int")
+    def read(self, schema: StructType, run: int | None = None) -> DataFrame:
+        folder = self.folder if run is None else f"{self.folder}/run_no={run}"
+        rows = read_feature_files(self.spark, folder, schema, skip_damaged=True)
+        run_no = F.regexp_extract("path", r".*/run_no=([0-9]+)/", 1).cast("int")
         return derive(rows, run_no=run_no).drop("path")
 
     def _write(self, features: DataFrame, run_folder: str) -> None:
@@ -57,9 +60,10 @@ class ParquetMeterStore(MeterStore):
     A meter lies wholly in one file, and a file appears only once it is complete.
     """
 
-    def read(self, schema: StructType) -> DataFrame:
+    def read(self, schema: StructType, run: int | None = None) -> DataFrame:
         stored = StructType(list(schema)).add("row_index", "long").add("run_no", "integer")
-        return self.spark.read.schema(stored).parquet(self.folder)
+        rows = self.spark.read.schema(stored).parquet(self.folder)
+        return rows if run is None else rows.where(F.col("run_no") == run)
 
     def _write(self, features: DataFrame, run_folder: str) -> None:
         numbered = derive(features, row_index="bigint(row_number() OVER (PARTITION BY unique_id ORDER BY date)) - 1")

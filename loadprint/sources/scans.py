@@ -1,28 +1,39 @@
 """Scanning raw files. Where they carry no ``seq``, file order supplies one: by path, then by row."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import posixpath
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadprint.functions.columns import derive, named
 from loadprint.operators.skew import join_lookup, with_positions
 from loadprint.sources.layouts import DelimitedLayout, Layout
 from loadprint.storage import matching_paths, materialize
 
-# A derived seq holds the file's rank above this many bits of offset within the file.
-_OFFSET_BITS = 40
+# A derived seq holds the rank of a file or of a split above this many bits of row number.
+_ROW_BITS = 36
 
 
 def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Any number of Parquet files, folders or glob patterns as one table with a ``seq``."""
     table = spark.read.parquet(*paths)
-    if "seq" in table.columns:
+    if "seq" in map(str.lower, table.columns):
         return table
     file_name = [] if "file_name" in table.columns else ["_metadata.file_name"]
-    located = table.selectExpr("*", *file_name, "_metadata.file_path AS _path", "_metadata.row_index AS _offset")
-    return _with_seq(located)
+    located = table.selectExpr("*", *file_name, "_metadata.file_path AS _path", "_metadata.row_index AS _row")
+    files = materialize(_ranked(located.groupBy("_path").agg(*named(row_count="count(*)")), "_path"), "files")
+    placed = join_lookup(located, files.drop("row_count"), ["_path"], ["_row"], "inner", sizes=files)
+    return placed.selectExpr("_start + _row AS seq", "*").drop("_path", "_row", "_start")
+
 
+def scan_lines(spark: SparkSession, *paths: str, read_header: Callable[[Column], Column] | None = None) -> DataFrame:
+    """UTF-8 text files as rows of ``seq``, ``file_name`` and ``raw_line``.
 
-def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """UTF-8 text files as rows of ``seq``, ``file_name`` and ``raw_line``."""
+    With ``read_header``, every row also gets a ``header``: what that function makes of its file's first line.
+    A first pass notes where each split's row ids begin, so numbering the lines shuffles none of them.
+    """
+    keys = ["_path", "_split"]
     lines = spark.read.text(list(paths)).selectExpr(
         "_metadata.file_name",
         "value AS raw_line",
@@ -30,17 +41,42 @@ def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _row",
     )
-    # A split has at most one line more than it has bytes, so offsets of different splits never meet.
-    offset = 2 * F.col("_split") + F.row_number().over(Window.partitionBy("_path", "_split").orderBy("_row"))
-    return _with_seq(lines.withColumn("_offset", offset).drop("_split", "_row"))
+    splits = lines.groupBy(*keys).agg(
+        *named(row_count="count(*)", first_row="min(_row)", opening="min_by(raw_line, _row)")
+    )
+    header = ["header"] if read_header else []
+    if read_header:
+        first_line = F.first("opening").over(Window.partitionBy("_path").orderBy("_split"))
+        splits = derive(derive(splits, first_line=first_line), header=read_header(F.col("first_line")))
+    splits = materialize(_ranked(splits.select(*keys, "row_count", "first_row", *header), *keys), "splits")
+
+    seq = """if(
+        _row - first_row BETWEEN 0 AND row_count - 1,
+        _start + _row - first_row,
+        raise_error(_path || ' changed, or was split differently, between two reads'))"""
+    placed = join_lookup(lines, splits, keys, ["_row"], sizes=splits)
+    return placed.selectExpr(f"{seq} AS seq", "file_name", "raw_line", *header)
+
+
+def file_headers(lines: DataFrame, layout: DelimitedLayout) -> DataFrame:
+    """For a table of lines, a stored table of each file's ``row_count`` and ``header``, read from its lowest seq."""
+    files = lines.groupBy("file_name").agg(*named(row_count="count(*)", opening="min_by(raw_line, seq)"))
+    return materialize(derive(files, header=layout.read_header(F.col("opening"))).drop("opening"), "headers")
 
 
 def scan_dataset(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
-    """A dataset's raw table: ``<table>.parquet`` in ``input_dir``, or ``<table>*.csv`` for text lines."""
-    stem = f"{input_dir}/{layout.table}"
-    if isinstance(layout, DelimitedLayout) and not matching_paths(spark, f"{stem}.parquet"):
-        return scan_lines(spark, f"{stem}*.csv")
-    return scan_parquet(spark, f"{stem}.parquet")
+    """A dataset's raw table: the layout's own ``files``, or else ``<table>.parquet`` or ``<table>*.csv``.
+
+    A relative path starts in ``input_dir``. Text files are read by their own headers.
+    """
+    path = f"{input_dir}/{layout.table}.parquet"
+    if layout.files:
+        path = layout.files if ":/" in layout.files else posixpath.join(input_dir, layout.files)
+    elif isinstance(layout, DelimitedLayout) and not matching_paths(spark, path):
+        path = f"{input_dir}/{layout.table}*.csv"
+    if isinstance(layout, DelimitedLayout) and not path.endswith(".parquet"):
+        return scan_lines(spark, path, read_header=layout.read_header)
+    return scan_parquet(spark, path)
 
 
 def read_readings(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
@@ -48,8 +84,7 @@ def read_readings(spark: SparkSession, input_dir: str, layout: Layout) -> DataFr
     return layout.readings(scan_dataset(spark, input_dir, layout))
 
 
-def _with_seq(located: DataFrame) -> DataFrame:
-    files = with_positions(located.selectExpr("'files' AS listing", "_path").distinct(), ["listing"], ["_path"])
-    starts = materialize(files.selectExpr("_path", f"shiftleft(position, {_OFFSET_BITS}) AS _start"), "files")
-    placed = join_lookup(located, starts, ["_path"], ["_offset"], "inner")
-    return placed.selectExpr("_start + _offset AS seq", "*").drop("_path", "_offset", "_start")
+def _ranked(parts: DataFrame, *order: str) -> DataFrame:
+    """Files or splits with ``_start``, the seq of their first row."""
+    numbered = with_positions(derive(parts, listing="'all'"), ["listing"], order)
+    return numbered.select(*parts.columns, *named(_start=f"shiftleft(position, {_ROW_BITS})"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadprint.operators.daily import DaySettings, daily_features
 from loadprint.plans import daily, daily_sql
 from loadprint.sources import feature_files
-from loadprint.sources.feature_files import write_feature_files
+from loadprint.sources.feature_files import DamagedFileError, write_feature_files
 from loadprint.sources.layouts import QUARTER
 from loadprint.sources.meter_store import METER_STORES, CsvMeterStore
 from loadprint.storage import materialize
@@ -40,8 +40,10 @@ def data_files(folder):
 
 def test_feature_files_lose_nothing(spark, features, tmp_path):
     write_feature_files(features, f"{tmp_path}/meters")
-    (tmp_path / "meters" / "notes.csv").write_text("not,a\nfeature,file\n")
     assert len(data_files(tmp_path)) == len(ODD_IDS)
+    for folder in next(iter(data_files(tmp_path))).parents[1:4]:
+        for name in ("notes.csv", "part-00000.csv"):
+            (folder / name).write_text("a,b\n1,2\n")
 
     merged = daily.run_merge_job(spark, f"{tmp_path}/meters", f"{tmp_path}/merged")
     assert_same_rows(merged, features.withColumn("row_index", F.expr("bigint(day(date) - 1)")), tolerance=0)
@@ -64,13 +66,57 @@ def test_files_are_united_by_column_name(spark, features, tmp_path):
     assert_same_rows(merged.drop("row_index"), plain.withColumn("load_std", F.expr("double(NULL)")))
 
 
-def test_merging_fails_rather_than_lose_the_rows_after_an_open_quote(spark, tmp_path):
-    (tmp_path / "part-0.csv").write_text('unique_id,date\n"a,2024-01-01\nb,2024-01-01\n')
-    with pytest.raises(PySparkException, match="Unclosed quote in .*part-0.csv"):
-        daily.run_merge_job(spark, str(tmp_path), f"{tmp_path}/merged")
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ('unique_id,date\n"a,2024-01-01\nb,2024-01-01\n', "ends within a row or an open quote"),
+        ("unique_id,date,load_mean\na,2024-01-01,7.1", "ends within a row"),
+        ("", "is empty"),
+        ("a,b\n1,2\n", "has no header with unique_id and date"),
+        ("unique_id,date,load_mean\na,2024-01-01\n", "has a row that does not fit"),
+    ],
+)
+def test_merging_refuses_a_damaged_file(spark, tmp_path, content, complaint):
+    (tmp_path / "site.csv").write_text(content)
+    with pytest.raises(DamagedFileError, match=f"site.csv {complaint}"):
+        daily.run_merge_job(spark, str(tmp_path), f"{tmp_path}/merged", pattern="*.csv")
+    assert not (tmp_path / "merged").exists()
+
+
+def test_a_store_with_a_cut_file_merges_only_once_it_is_resumed(spark, readings, features, tmp_path):
+    store = CsvMeterStore(spark, f"{tmp_path}/meters")
+    store.add(features)
+    cut = next(path for path in data_files(tmp_path) if path.read_bytes().count(b"\n") == 4)
+    cut.write_bytes(b"".join(line + b"\n" for line in cut.read_bytes().split(b"\n")[:2]))
+    with pytest.raises(DamagedFileError, match="has 1 rows instead of 3"):
+        daily.run_merge_job(spark, store.folder, f"{tmp_path}/merged")
+
+    daily.add_unfinished_meters(readings, store, SETTINGS)
+    assert_same_rows(daily.run_merge_job(spark, store.folder, f"{tmp_path}/merged").drop("row_index"), features)
+
+
+def test_listings_are_bounded_and_a_resume_reads_each_file_once(spark, readings, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_files, "BUCKET_ROWS", 9)
+    monkeypatch.setattr(feature_files, "BUCKETS_PER_READ", 2)
+    listings, parse = [], feature_files._parse_files
+
+    def recorded(*arguments):
+        listings.append((parsed := parse(*arguments)).inputFiles())
+        return parsed
+
+    monkeypatch.setattr(feature_files, "_parse_files", recorded)
+    store = CsvMeterStore(spark, str(tmp_path))
+    store.add(features.where("unique_id != 'a'"))
+    resumed = daily.add_unfinished_meters(readings, store, SETTINGS)
+
+    assert_same_rows(resumed.drop("row_index", "run_no"), features)
+    assert not any(path.endswith(".csv") for path in resumed.inputFiles())
+    assert max(map(len, listings)) == 6
+    assert sum(map(len, listings)) == len(data_files(tmp_path)) == len(ODD_IDS)
 
 
-def test_a_file_cut_at_any_byte_is_not_finished(spark, features, tmp_path):
+def test_a_file_cut_at_any_byte_is_not_finished(spark, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_files, "BUCKETS_PER_READ", 10_000)
     write_feature_files(features.where(F.col("unique_id") == "1\n2"), f"{tmp_path}/whole")
     (original,) = data_files(tmp_path)
     content = original.read_bytes()
@@ -82,9 +128,8 @@ def test_a_file_cut_at_any_byte_is_not_finished(spark, features, tmp_path):
 
 
 @pytest.mark.parametrize("kind", METER_STORES)
-def test_a_run_that_fails_midway_keeps_its_finished_meters(spark, readings, features, tmp_path, monkeypatch, kind):
-    # Without a further shuffle, the failure strikes in the last of the tasks that write the files.
-    monkeypatch.setattr(feature_files, "spread", lambda frame, key: frame)
+def test_a_run_that_fails_midway_keeps_its_finished_meters(spark, readings, features, tmp_path, kind):
+    # There is no further shuffle, so the failure strikes in the last of the tasks that write the files.
     store = METER_STORES[kind](spark, str(tmp_path / "meters"))
     tasks = 8 * spark.sparkContext.defaultParallelism
     placed = features.repartition(tasks, "unique_id")
@@ -119,7 +164,7 @@ def test_a_second_call_changes_nothing(spark, tiny_dir, tmp_path):
     for _call in range(2):
         tables = daily.daily_features_all_datasets(spark, tiny_dir, str(tmp_path), ["Coded", "BUILDING"])
         assert_same_rows(tables, run_sql(tiny_dir, sql))
-    assert {path.parent.parent.name for path in data_files(tmp_path / "coded" / "meters")} == {"run_no=1"}
+    assert {path.parents[3].name for path in data_files(tmp_path / "coded" / "meters")} == {"run_no=1"}
 
 
 def test_meters_finished_with_other_settings_are_done_again(spark, tiny_dir, tmp_path):

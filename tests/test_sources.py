@@ -1,16 +1,19 @@
 """Layouts, raw file scans and ingestion. All meter numbers and broken lines are made up for the tests."""
 
+import re
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from loadprint.plans.ingest import UnreadableValuesError, ingest
-from loadprint.sources.layouts import CODED, EXPORT, HOME, LAYOUTS, PLANT, TARIFF, LayoutError, layouts_named
+from loadprint.plans import daily_sql
+from loadprint.plans.any_source import run_features_job
+from loadprint.plans.ingest import UnreadableValuesError, ingest, ingest_by_header, ingest_deliveries
+from loadprint.sources.layouts import BUILDING, CODED, EXPORT, HOME, LAYOUTS, PLANT, TARIFF, LayoutError, layouts_named
 from loadprint.sources.scans import read_readings, scan_dataset, scan_lines, scan_parquet
 from loadprint.storage import small_table
-from tests.support import MONDAY, by_key, column
+from tests.support import MONDAY, assert_same_rows, by_key, column, counting_rows, plan_of, run_sql
 
 HEADER = ";".join(EXPORT.header)
 
@@ -131,9 +134,75 @@ def test_text_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\r\n".join(lines[:59_000]), encoding="utf-8")
     (tmp_path / "b.csv").write_text("\n".join(lines[59_000:]), encoding="utf-8")
     assert spark.read.text(f"{tmp_path}/a.csv").rdd.getNumPartitions() > 1
-    assert column(scan_lines(spark, str(tmp_path)), "raw_line", "seq") == lines
+    with counting_rows(spark) as rows:
+        scanned = scan_lines(spark, str(tmp_path))
+        assert column(scanned, "raw_line", "seq") == lines
+    assert rows["shuffled"] < 100 and not re.search(r"Window|Sort|\bExchange", plan_of(scanned))
 
 
 def test_export_files_are_read_where_there_is_no_table_of_lines(spark, tmp_path):
     (tmp_path / "export_lines_1.csv").write_text(f"{HEADER}\n{export_line()}\n", encoding="utf-8-sig")
     assert [row[1:] for row in read_readings(spark, str(tmp_path), EXPORT).collect()] == [(541, MONDAY, 0.5)]
+
+
+def test_each_export_file_is_read_by_its_own_header(spark, tmp_path):
+    swapped = HEADER.replace("Afname", "?").replace("Injectie", "Afname").replace("?", "Injectie")
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n{export_line(value='0.25')}\n")
+    (tmp_path / "2.csv").write_text(f"{swapped}\n{export_line(value='9.0').replace(';0.0;', ';0.5;')}\n")
+    short = "Volume_Afname_kWh;Datum_Startuur;EAN_ID\r\n0.75;2024-01-01T00:00:00.000Z;541\r\n"
+    (tmp_path / "3.csv").write_text(short, encoding="utf-8-sig")
+    (tmp_path / "4.csv").write_text(f"{export_line()}\n{export_line()}\n")
+    readings = read_readings(spark, "elsewhere", EXPORT.adapted(files=f"{tmp_path}/*.csv"))
+    assert [row[1:] for row in sorted(readings.collect())] == [(541, MONDAY, y) for y in (0.25, 0.5, 0.75)]
+
+
+def test_files_with_an_unusable_header_are_reported(spark, tmp_path):
+    time = "2024-01-01T00:00:00.000Z"
+    lines = [
+        ("twice", "Datum_Startuur;Volume_Afname_kWh;Volume_Afname_kWh;EAN_ID"),
+        ("lacking", "EAN_ID;Datum_Startuur; Volume_Afname_kWh"),
+        ("twice", f"{time};1;2;541"),
+        ("twice", f"{time};1;541"),
+        ("lacking", f"541;{time};1"),
+    ]
+    raw = small_table(spark, [(seq, *line) for seq, line in enumerate(lines)], EXPORT.schema)
+    assert list(map(tuple, ingest_by_header(raw, EXPORT, str(tmp_path)).collect())) == [(2, "twice", 541, MONDAY, 1, 2)]
+    assert tuple(*spark.read.parquet(f"{tmp_path}/unusable_files").collect()) == ("lacking", 2, ["Volume_Afname_kWh"])
+    reasons = column(spark.read.parquet(f"{tmp_path}/quarantine"), "reason", "seq")
+    assert reasons == ["header lacks a column", "wrong field count", "header lacks a column"]
+
+
+@pytest.mark.parametrize("layout", [HOME, TARIFF, BUILDING], ids=lambda layout: layout.name)
+def test_times_and_values_are_read_in_every_form(spark, tmp_path, layout):
+    meter, time, value = (field.names[0] for field in (layout.meter, layout.time, layout.value))
+
+    def delivery(time_type, value_type, *rows):
+        columns = f"seq bigint, {meter} string, {time} {time_type}, {value} {value_type}"
+        return layout, small_table(spark, [(seq, "a", *row) for seq, *row in rows], columns)
+
+    deliveries = [
+        delivery("timestamp_ntz", "double", (0, MONDAY, 1.0)),
+        delivery("bigint", "float", (1, 1704067200, 1.0), (2, 1704067200000, 1.0)),
+        delivery("string", "string", (3, "2024-01-01 00:00:00", "1.0E0"), (4, "2024-02-30 00:00:00", "1")),
+    ]
+    assert sorted(map(tuple, ingest_deliveries(deliveries, str(tmp_path)).collect())) == [
+        (layout.name, seq, "a", MONDAY, 1.0, form) for seq, form in [(0, "timestamp"), (1, "epoch"), (3, "text")]
+    ]
+    with pytest.raises(UnreadableValuesError, match="1 unreadable times"):
+        ingest_deliveries(deliveries[1:2], str(tmp_path), strict=True)
+
+
+def test_any_file_with_known_column_names_gives_both_tables(spark, tiny_dir, tmp_path):
+    table = pq.read_table(f"{tiny_dir}/building_readings.parquet").sort_by("seq").drop_columns("seq")
+    pq.write_table(table.rename_columns(["LCLID", "DateTime", "KWH/hh (per half hour) "]), tmp_path / "own.data")
+    outputs = [f"{tmp_path}/{name}" for name in ("days", "meters", "reports")]
+
+    stored = run_features_job(spark, f"{tmp_path}/own.data", 60, 12, *outputs)
+    assert set(column(stored, "seasonal_period")) == {12}
+    days = run_sql(tiny_dir, daily_sql.BUILDING_FEATURE_TABLE).drop_columns("row_index")
+    assert_same_rows(spark.read.parquet(outputs[0]), days)
+    assert {path.name for path in (tmp_path / "reports").iterdir()} == {"quality_report", "quality_rankings"}
+
+    pq.write_table(table.drop_columns("y"), tmp_path / "lacking.data")
+    with pytest.raises(LayoutError, match="'y' or 'kwh_hh'"):
+        run_features_job(spark, f"{tmp_path}/lacking.data", 60, 12, *outputs)

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from loadprint import cli
+from loadprint.plans import daily_sql
 from loadprint.session import RECOMMENDED_SETTINGS, build_session, map_concurrently
 from loadprint.storage import is_stored_within, matching_paths, materialize, scratch_tables, shared_folder
+from tests.support import assert_same_rows, column, run_sql
 
 
 def session_on(spark, master, settings):
@@ -71,3 +73,22 @@ def test_command_line_jobs(spark, tiny_dir, tmp_path, arguments, table, columns)
     cli.main([*arguments.split(), "--input", tiny_dir, "--output", str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/{table}")
     assert len(stored.columns) == columns and stored.count() > 0
+
+
+def test_the_command_line_takes_other_files_steps_and_periods(spark, tiny_dir, tmp_path):
+    def run(job):
+        source = f"--datasets home --files {tiny_dir}/quarter_readings.parquet --step-minutes 15 --period 8"
+        cli.main(f"{job} {source} --input elsewhere --output {tmp_path}".split())
+
+    run("series --no-clean --families decomposition")
+    assert set(column(spark.read.parquet(f"{tmp_path}/home/series_features"), "seasonal_period")) == {8}
+    run("daily")
+    days = spark.read.parquet(f"{tmp_path}/home/daily_features")
+    assert_same_rows(days, run_sql(tiny_dir, daily_sql.QUARTER_FEATURE_TABLE))
+
+
+@pytest.mark.parametrize("job", ["ingest", "clean", "daily", "series --families acf"])
+def test_jobs_leave_nothing_in_the_shared_folder(spark, tiny_dir, tmp_path, job):
+    before = matching_paths(spark, f"{shared_folder(spark)}/*/*")
+    cli.main([*job.split(), "--datasets", "plant", "--input", tiny_dir, "--output", str(tmp_path)])
+    assert matching_paths(spark, f"{shared_folder(spark)}/*/*") == before
