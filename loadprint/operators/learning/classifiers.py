@@ -20,6 +20,13 @@ def daily_vectors(features: DataFrame) -> DataFrame:
     return features.groupBy("unique_id").agg(*named(vector=input_vector(summaries), varies="max(load_range) > 0"))
 
 
+def highest_labels(declared: DataFrame) -> DataFrame:
+    """Per meter and equipment column, the highest 0 or 1 that was declared, or null."""
+    kinds = declared.drop("unique_id").columns
+    highest = {kind: f"int(max({kind}) FILTER (WHERE {kind} IN (0, 1)))" for kind in kinds}
+    return declared.groupBy("unique_id").agg(*named(**highest))
+
+
 def score_equipment(features: DataFrame, declared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every meter's ``score`` for each kind of equipment, and the models that gave them.
 
@@ -28,9 +35,7 @@ def score_equipment(features: DataFrame, declared: DataFrame) -> tuple[DataFrame
     lack either label.
     """
     kinds = declared.drop("unique_id").columns
-    highest = {kind: f"int(max({kind}) FILTER (WHERE {kind} IN (0, 1)))" for kind in kinds}
-    labels = declared.groupBy("unique_id").agg(*named(**highest))
-    meters = materialize(daily_vectors(features).join(labels, "unique_id", "left"), "meters")
+    meters = materialize(daily_vectors(features).join(highest_labels(declared), "unique_id", "left"), "meters")
     labelled = meters.unpivot(["unique_id", "vector"], kinds, "task", "label")
     examples = derive(labelled, fold=f"int(pmod(unique_id, {FOLDS}))")
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadprint.functions.columns import named
+from loadprint.operators.cleaning import apply_cleaning, plan_cleaning
 from loadprint.operators.daily import DAY_KEY, GLOBAL_FEATURES, SCALAR_FEATURES
-from loadprint.operators.learning import classifiers
+from loadprint.operators.learning import classifiers, explanations
 from loadprint.operators.learning.discriminant import roc_areas
 from loadprint.operators.learning.kmeans import fit_kmeans
 from loadprint.operators.learning.peers import nearest_peers
 from loadprint.operators.learning.similar_days import similar_days
 from loadprint.operators.learning.vectors import PrincipalComponents, Scaler
 from loadprint.operators.sax import day_shapes
+from loadprint.operators.series import series_features
 from loadprint.operators.summaries import meter_averages
 from loadprint.plans.daily import daily_features, global_features
 from loadprint.plans.grid import daily_profiles
@@ -18,11 +20,15 @@ from loadprint.plans.ingest import unite_datasets
 from loadprint.plans.series import raw_series_features
 from loadprint.session import map_concurrently
 from loadprint.sources.layouts import BUILDING, HOME, PLANT, QUARTER, Layout
-from loadprint.storage import materialize, output_folder, replace_table, small_table
+from loadprint.sources.scans import read_readings
+from loadprint.storage import materialize, output_folder, replace_table, scratch_tables, small_table
 
 # The whole-series families that are cheap enough to accompany the daily features everywhere.
 COMPACT_FAMILIES = ("acf", "tiles", "entropy")
 
+# The families that meters are compared by. They fit no model, and only the crossings grow with a series' length.
+COMPARABLE_FAMILIES = ("acf", "pacf", "crossings", "tiles", "nonlinearity", "arch_lm", "entropy", "hurst")
+
 LABEL_TABLE = "meter_labels"
 # Each kind of equipment, and the column in which customers declare it.
 EQUIPMENT_INDICATORS = {
@@ -80,15 +86,28 @@ def approx_similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_days(_shape_points(spark, data_dir))
 
 
+def unusual_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each household's cleaned series departs from the fleet's, and in which of 18 features."""
+    readings = read_readings(spark, data_dir, HOME)
+    plan = plan_cleaning(readings)
+    features = series_features(apply_cleaning(readings, plan), HOME.period, COMPARABLE_FAMILIES, sizes=plan)
+    return explanations.unusual_meters(features, features.drop("unique_id", "crossing_points").columns)
+
+
+def equipment_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which daily features reveal a heat pump, an electric car or solar panels among the labelled connections."""
+    return explanations.rank_features(daily_features(spark, data_dir, QUARTER), _declared_equipment(spark, data_dir))
+
+
 def classify_equipment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every grid connection for each kind of equipment; store the scores, ``models`` and ``roc_areas``."""
     folder = output_folder(spark, output_dir, "equipment")
-    labels = spark.read.parquet(f"{data_dir}/{LABEL_TABLE}.parquet")
-    declared = labels.select(*named(unique_id="ean_id", **EQUIPMENT_INDICATORS))
-    scores, models = classifiers.score_equipment(daily_features(spark, data_dir, QUARTER), declared)
-    replace_table(models, f"{folder}/models")
-    stored = replace_table(scores, f"{folder}/scores")
-    replace_table(roc_areas(stored, "equipment"), f"{folder}/roc_areas")
+    features, declared = daily_features(spark, data_dir, QUARTER), _declared_equipment(spark, data_dir)
+    with scratch_tables(spark):
+        scores, models = classifiers.score_equipment(features, declared)
+        replace_table(models, f"{folder}/models")
+        stored = replace_table(scores, f"{folder}/scores")
+        replace_table(roc_areas(stored, "equipment"), f"{folder}/roc_areas")
     return stored
 
 
@@ -103,14 +122,20 @@ def compare_feature_families(spark: SparkSession, data_dir: str, output_dir: str
         series = raw_series_features(spark, data_dir, layout, *COMPACT_FAMILIES)
         return materialize(classifiers.family_vectors(daily_features(spark, data_dir, layout), series), "vectors")
 
-    vectors = unite_datasets(layouts, map_concurrently(spark, both_vectors, layouts))
-    guesses = classifiers.guess_datasets(vectors, [layout.name for layout in layouts])
-    stored = replace_table(guesses, f"{folder}/guesses")
+    with scratch_tables(spark):
+        vectors = unite_datasets(layouts, map_concurrently(spark, both_vectors, layouts))
+        guesses = classifiers.guess_datasets(vectors, [layout.name for layout in layouts])
+        stored = replace_table(guesses, f"{folder}/guesses")
     confusion = replace_table(classifiers.confusion_counts(stored), f"{folder}/confusion")
     replace_table(classifiers.accuracies(confusion), f"{folder}/accuracy")
     return stored
 
 
+def _declared_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = spark.read.parquet(f"{data_dir}/{LABEL_TABLE}.parquet")
+    return labels.select(*named(unique_id="ean_id", **EQUIPMENT_INDICATORS))
+
+
 def _shape_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(day_shapes(daily_profiles(spark, data_dir)).withColumnRenamed("z_scores", "vector"), "shapes")
 

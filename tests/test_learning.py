@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadprint.operators.daily import GLOBAL_FEATURES, SCALAR_FEATURES
-from loadprint.operators.learning import classifiers
+from loadprint.operators.learning import classifiers, explanations
 from loadprint.operators.learning.discriminant import roc_areas
-from loadprint.operators.learning.kmeans import fit_kmeans
+from loadprint.operators.learning.kmeans import NotSettledError, fit_kmeans
 from loadprint.operators.learning.peers import nearest_peers
 from loadprint.operators.learning.similar_days import similar_days
+from loadprint.operators.learning.vectors import Scaler
 from loadprint.plans import daily_sql, learning, series_sql
 from loadprint.plans.daily import daily_features
 from loadprint.sources.layouts import QUARTER
@@ -33,11 +34,15 @@ def distances(left, right):
     return np.linalg.norm(left[:, None] - right, axis=2)
 
 
+def quick_squares(left, right):
+    return np.maximum((left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1), 0)
+
+
 def best_kmeans_cost(vectors, k):
     costs = []
     for seed in range(10):
         centres, groups = np.random.default_rng(seed).choice(vectors, k, replace=False), None
-        while not np.array_equal(groups, groups := distances(vectors, centres).argmin(axis=1)):
+        while not np.array_equal(groups, groups := quick_squares(vectors, centres).argmin(axis=1)):
             centres = np.array([vectors[groups == group].mean(axis=0) for group in np.unique(groups)])
         costs.append((distances(vectors, centres).min(axis=1) ** 2).sum())
     return min(costs)
@@ -76,10 +81,18 @@ def households(days):
     return days[list(GLOBAL_FEATURES)].groupby("unique_id").mean().dropna()
 
 
+def shapes_in(folder):
+    return run_sql(folder, daily_sql.SAX_TRANSFORM).to_pandas().set_index(DAY).sort_index().z_scores.dropna()
+
+
 @pytest.fixture(scope="module")
 def shapes(data_dir):
-    encoded = run_sql(data_dir, daily_sql.SAX_TRANSFORM).to_pandas()
-    return encoded.set_index(DAY).sort_index().z_scores.dropna()
+    return shapes_in(data_dir)
+
+
+@pytest.fixture(scope="module")
+def many_shapes(large_dir):
+    return shapes_in(large_dir)
 
 
 def test_meter_vectors_join_both_kinds_of_features(spark, data_dir, days):
@@ -101,9 +114,9 @@ def test_principal_components(spark, data_dir, days, tmp_path):
     assert shares == pytest.approx(strengths[:3] ** 2 / (strengths**2).sum())
 
 
-def test_day_shape_clusters(spark, data_dir, shapes, tmp_path):
-    assigned = learning.cluster_daily_shapes(spark, data_dir, str(tmp_path)).toPandas().sort_values(DAY)
-    assert_good_clustering(assigned, np.stack(shapes), 8, slack=1.15)
+def test_day_shape_clusters(spark, large_dir, many_shapes, tmp_path):
+    assigned = learning.cluster_daily_shapes(spark, large_dir, str(tmp_path)).toPandas().sort_values(DAY)
+    assert_good_clustering(assigned, np.stack(many_shapes), 8, slack=1.02)
     centres = spark.read.parquet(f"{tmp_path}/shape_centres")
     assert column(centres, "size", "cluster") == list(np.bincount(assigned.cluster))
 
@@ -115,18 +128,21 @@ def test_household_segments(spark, data_dir, households, tmp_path):
     assert stored == pytest.approx(households.load_max.groupby(assigned.cluster.to_numpy()).mean().tolist())
 
 
-def test_kmeans_settles_on_all_points_from_a_small_sample_however_they_are_partitioned(spark):
+def test_kmeans_settles_alike_however_the_points_are_partitioned_or_else_fails(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 4)) + draw.choice(2 * np.eye(4), 3000)
     points = points_of(spark, vectors)
-    first, second = (fit_kmeans(layout, ["unique_id"], 4, seed_sample=60) for layout in (points, points.repartition(7)))
+    first, second = (fit_kmeans(layout, ["unique_id"], 4) for layout in (points, points.repartition(7)))
     assert_good_clustering(first.assign(points).toPandas().sort_values("unique_id"), vectors, 4, slack=1.02)
     assert_same_rows(first.assign(points), second.assign(points))
+    assert first.cost == pytest.approx(sum(distance**2 for distance in column(first.assign(points), "distance")))
+    with pytest.raises(NotSettledError):
+        fit_kmeans(points, ["unique_id"], 4, tolerance=0, max_passes=2)
 
 
 @pytest.mark.parametrize(("rare", "sizes"), [([], [500]), ([[0.2]], [1, 500]), ([[0.2], [0.4]], [1, 1, 500])])
 def test_kmeans_uses_as_many_clusters_as_there_are_distinct_points(spark, rare, sizes):
-    assert sorted(fit_kmeans(points_of(spark, [[0.1]] * 500 + rare), ["unique_id"], 3, seed_sample=5).sizes) == sizes
+    assert sorted(fit_kmeans(points_of(spark, [[0.1]] * 500 + rare), ["unique_id"], 3).sizes) == sizes
 
 
 def test_household_peers(spark, data_dir, households):
@@ -160,6 +176,23 @@ def test_similar_days_are_nearly_the_nearest_even_in_small_tiles(spark, shapes):
     assert_same_rows(matches, similar_days(points.repartition(5), tile_size=64))
 
 
+def test_the_households_similar_days(spark, large_dir, many_shapes):
+    matches = learning.approx_similar_days(spark, large_dir)
+    assert matches.schema.simpleString() == (
+        "struct<unique_id:string,date:date,match_id:string,match_date:date,distance:double>"
+    )
+    found = matches.toPandas().set_index(DAY).sort_index()
+    meters, vectors = many_shapes.index.codes[0], np.stack(many_shapes)
+    partners = many_shapes.index.get_indexer(list(zip(found.match_id, found.match_date)))
+    assert found.index.equals(many_shapes.index) and (meters[partners] != meters).all()
+    assert np.allclose(found.distance, np.linalg.norm(vectors - vectors[partners], axis=1))
+    nearest = [
+        np.where(meters[some, None] == meters, np.inf, quick_squares(vectors[some], vectors)).min(axis=1) ** 0.5
+        for some in np.array_split(np.arange(len(vectors)), 100)
+    ]
+    assert (found.distance <= 1.2 * np.concatenate(nearest) + 1e-6).mean() >= 0.9
+
+
 def test_a_day_lacks_a_match_only_if_there_is_no_other_meter(spark):
     vectors = np.random.default_rng(1).normal(size=(200, 3))
     assert set(column(similar_days(points_of(spark, vectors[:9], ["a"] * 9)), "match_id", "date")) == {None}
@@ -209,3 +242,46 @@ def test_nothing_is_guessed_without_training_meters(spark):
     columns = "dataset string, unique_id string, daily array<double>, series array<double>"
     lonely = small_table(spark, [("home", "a", [1.0], [2.0])], columns)
     assert column(classifiers.guess_datasets(lonely, ["home", "plant"]), "predicted", "family") == [None, None]
+
+
+def test_one_huge_value_can_be_standardised(spark):
+    scaler = Scaler.fit(small_table(spark, [(1e200,), (0.0,)], "load double"), ["load"])
+    assert (scaler.means[0], scaler.deviations[0]) == pytest.approx((5e199, 5e199))
+
+
+def test_features_are_ranked_as_by_all_pairs(spark, data_dir):
+    means = run_sql(data_dir, daily_sql.QUARTER_FEATURE_TABLE).to_pandas().groupby("unique_id")[list(SCALAR_FEATURES)]
+    means, labels = means.mean(), run_sql(data_dir, "FROM meter_labels").to_pandas()
+    found = by_key(learning.equipment_feature_ranking(spark, data_dir), "equipment", "feature")
+    assert len(found) == 57
+    for equipment, indicator in learning.EQUIPMENT_INDICATORS.items():
+        label = labels[labels[indicator].isin([0, 1])].groupby("ean_id")[indicator].max().reindex(means.index)
+        strengths = [abs(found[equipment, feature]["auc"] - 0.5) for feature in SCALAR_FEATURES]
+        for feature, strength in zip(SCALAR_FEATURES, strengths):
+            having, lacking = (means[feature][label == value].dropna().to_numpy() for value in (1, 0))
+            gaps = having[:, None] - lacking
+            area = ((gaps > 1e-9).mean() + (gaps >= -1e-9).mean()) / 2
+            rank = 1 + sum(other > strength + 1e-9 for other in strengths)
+            expected = [equipment, feature, len(having), len(lacking), having.mean(), lacking.mean(), area, rank]
+            assert list(found[equipment, feature].values()) == pytest.approx(expected)
+
+
+def test_nearly_equal_values_tie_and_one_label_alone_gives_no_rank(spark):
+    features = small_table(spark, [(1, 1.0), (2, 1 + 5e-10), (3, 0.5), (4, None)], "unique_id bigint, load double")
+    rows = [(1, 1, 1), (1, 0, 7), (2, 0, None), (3, 0, 1), (4, 0, 0)]
+    declared = small_table(spark, rows, "unique_id bigint, car int, solar int")
+    assert sorted(map(tuple, explanations.rank_features(features, declared, ["load"]).collect())) == [
+        ("car", "load", 1, 2, 1.0, pytest.approx(0.75), 0.75, 1),
+        ("solar", "load", 2, 0, 0.75, None, None, None),
+    ]
+
+
+def test_features_without_value_or_spread_make_no_meter_unusual(spark):
+    rows = [("a", 0, 0, 5), ("b", 1, 1, 5), ("c", 9, 9, 99), ("d", None, None, 5)]
+    features = small_table(spark, rows, "unique_id string, later int, first int, flat int")
+    assert sorted(map(tuple, explanations.unusual_meters(features, features.columns[1:]).collect())) == [
+        ("a", 1, "first", 0, 1),
+        ("b", 0, "first", 1, 1),
+        ("c", 8, "first", 9, 1),
+        ("d", None, None, None, None),
+    ]
