@@ -4,15 +4,18 @@ import json
 import os
 import string
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from loadprint.llm.text_batches import bounds_of, cut_ids, flat_bytes
 from loadprint.llm.word_cache import Encoder, WordCache
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 _BLANKS = " \n"
 _PUNCTUATION = ".,;:!?"
 # The bytes with which a white-space character ends in UTF-8.
@@ -42,37 +45,60 @@ class JsonTokenizer:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.specials_as_text
 
-        def encode(words: pa.LargeBinaryArray) -> pa.ListArray:
-            strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            parts = []
-            for first in range(0, len(strings), _WORDS_PER_CALL):
-                found = tokenizer.encode_batch_fast(strings[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-                parts.append(pa.array([encoding.ids for encoding in found], pa.list_(pa.int32())))
-            return pa.concat_arrays(parts)
+        def encode_texts(texts: pa.LargeBinaryArray) -> pa.ListArray:
+            found = tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
 
-        return WordCache(_safe_cuts(json.loads(self.definition)), encode)
+        if not _is_plain_byte_level(json.loads(self.definition)):
+            return encode_texts
+        token_bytes = _token_bytes(tokenizer)
 
+        def encode_words(words: pa.LargeBinaryArray) -> pa.ListArray:
+            # Many words in one sequence take half the time. The tokens' lengths tell where each word ends.
+            found = (
+                tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+                for some in batched(_strings(words), _WORDS_PER_CALL)
+            )
+            ids = np.fromiter(chain.from_iterable(found), np.int32)
+            return cut_ids(ids, np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(words)[1]))
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs between which the tokenizer always splits. Only the byte-level pattern is known to have any.
+        return WordCache(_byte_level_cuts(), encode_words)
 
-    That pattern starts a new token at a blank after anything but white space, and at punctuation after a letter.
-    """
-    cuts = np.zeros((256, 256), bool)
-    splitter = definition["pre_tokenizer"] or {}
-    plain_specials = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        and set(token["content"]).isdisjoint(_BLANKS + _PUNCTUATION)
-        for token in definition["added_tokens"]
-    )
-    if (
+
+def _strings(texts: pa.LargeBinaryArray) -> list[str]:
+    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the tokens spell out a text's very bytes, split by the usual pattern. Only then can words be cached."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
-        and plain_specials
-    ):
-        cuts[:, list(_BLANKS.encode())] = True
-        cuts[_LAST_BYTES_OF_SPACES] = False
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(
+            not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            and set(token["content"]).isdisjoint(_BLANKS + _PUNCTUATION)
+            for token in definition["added_tokens"]
+        )
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. An ordinary token is spelled with one character per byte."""
+    lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(added.content.encode())
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
+
+def _byte_level_cuts() -> np.ndarray:
+    """The pattern always splits at a blank after anything but white space, and at punctuation after a letter."""
+    cuts = np.zeros((256, 256), bool)
+    cuts[:, list(_BLANKS.encode())] = True
+    cuts[_LAST_BYTES_OF_SPACES] = False
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
     return cuts
