@@ -103,11 +103,19 @@ def arch_lm(y, period):
     return {"arch_lm": lagged_r_squared((y - y.mean()) ** 2)}
 
 
+def spectrum(values):
+    """The Fourier coefficients up to half the sampling rate, by their definition where its matrix is small."""
+    n = len(values)
+    if n > 3000:
+        return np.fft.rfft(values)
+    return np.exp(-2j * np.pi * np.arange(n) / n)[np.outer(range(n // 2 + 1), range(n)) % n] @ values
+
+
 def entropy(y, period):
     if is_constant(y):
         return {"entropy": None}
     n, frequencies = len(y), np.arange(len(y) // 2 + 1)
-    power = abs(np.exp(-2j * np.pi * np.outer(frequencies, range(n)) / n) @ (y - y.mean())) ** 2
+    power = abs(spectrum(y - y.mean())) ** 2
     power[(frequencies > 0) & (2 * frequencies < n)] *= 2
     shares = power[power > 0] / power.sum()
     return {"entropy": -shares @ np.log(shares) / math.log(len(frequencies))}
