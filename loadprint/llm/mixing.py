@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadprint.llm.domains import DomainClassifier, document_key
 from loadprint.llm.expressions import boxed, number_array, record
+from loadprint.llm.sampling import uniform_draw
 from loadprint.operators.skew import join_lookup
 from loadprint.storage import materialize
 
@@ -109,9 +110,8 @@ def fit_rates(memberships: DataFrame, weights: Mapping[str, float], settings: Mi
             log.warning("The corpus cannot meet the weights: it gives %s tokens for %s", expected, targets)
             break
 
-    chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(settings.seed)), 11) / float(1 << 53)
     rates = memberships.withColumn("rate", _replayed(steps, start, settings.max_rate))
-    rates = rates.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    rates = rates.withColumn("copies", F.floor(F.col("rate") + uniform_draw("key", settings.seed)).cast("int"))
     return Mixture(rates, dict(zip(weights, targets)), dict(zip(weights, expected)), on_target(expected))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loadprint.llm.expressions import number_array
 from loadprint.llm.kd_tree import KdTree
 from loadprint.llm.projected_search import Projection, ShardIndex, chi_square_quantile, norms
+from loadprint.llm.sampling import bounded_sample
 from loadprint.llm.text_batches import bounds_of, cut_ids, flat_lists
 from loadprint.operators.skew import spread
 from loadprint.storage import materialize
@@ -150,11 +151,10 @@ def _fit_cells(vectors: DataFrame, count: int, projection: Projection, settings:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = projection.of_points(_matrix(batch["vector"], projection))
-            yield pa.record_batch({"draw": batch["draw"], "point": pa.array(points.tolist(), pa.list_(pa.float64()))})
+            yield pa.record_batch({"point": pa.array(points.tolist(), pa.list_(pa.float64()))})
 
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(settings.seed)), 11) / float(1 << 53)
-    drawn = vectors.select(draw.alias("draw"), "vector").where(F.col("draw") * count < settings.sample_rows)
-    sample = drawn.mapInArrow(project, "draw double, point array<double>").orderBy("draw").limit(settings.sample_rows)
+    sample = bounded_sample(vectors, "id", settings.sample_rows, count, settings.seed)
+    sample = sample.mapInArrow(project, "point array<double>")
     points = sample.toArrow()["point"].combine_chunks().flatten().to_numpy().reshape(-1, settings.dimensions)
     wanted = math.ceil(math.log2(max(count / settings.shard_rows, _FEWEST_CELLS)))
     return KdTree(points, min(wanted, int(math.log2(max(len(points) / _SAMPLE_PER_CELL, 1)))))

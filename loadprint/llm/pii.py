@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loadprint.llm.expressions import array_sum, let, number_array, record, running, text_or_empty
 from loadprint.llm.pii_labelers import DETECTORS, LABELERS, Detector
+from loadprint.llm.sampling import bounded_sample
 from loadprint.llm.weak_labels import estimate_reliabilities, fit_logistic, label_posteriors
 from loadprint.storage import materialize, scratch_tables
 
@@ -47,11 +48,12 @@ def train_pii_model(docs: DataFrame, max_examples: int = 50_000) -> PiiModel:
     with scratch_tables(docs.sparkSession):
         examples = voted.groupBy("votes", _features(F.col("candidate"), F.col("votes")).alias("features")).count()
         examples = materialize(examples, "span-examples")
-        patterns = sorted(examples.groupBy("votes").sum("count").collect())
-        sample = examples.orderBy(F.xxhash64("features")).take(max_examples)
+        patterns = examples.groupBy("votes").agg(F.sum("count").alias("spans"), F.count("*").alias("examples"))
+        patterns = sorted(patterns.collect())
+        sample = bounded_sample(examples, "features", max_examples, sum(row.examples for row in patterns)).collect()
 
-    votes = np.array([votes for votes, _ in patterns]).reshape(-1, len(LABELERS))
-    reliabilities = estimate_reliabilities(votes, np.array([count for _, count in patterns]))
+    votes = np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS))
+    reliabilities = estimate_reliabilities(votes, np.array([row.spans for row in patterns]))
     weights = np.zeros(_FIRST_HASHED + HASHED_FEATURES)
     if sample:
         soft_labels = label_posteriors(np.array([row.votes for row in sample]), reliabilities)

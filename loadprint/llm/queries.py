@@ -23,6 +23,7 @@ from loadprint.llm.pieces import encode_pieces
 from loadprint.llm.pii import find_pii, train_pii_model
 from loadprint.llm.pii_labelers import DETECTORS
 from loadprint.llm.quality import assess_quality
+from loadprint.llm.sampling import bounded_sample
 from loadprint.llm.sharding import assign_shards, shard_of
 from loadprint.llm.simhash import near_duplicate_groups
 from loadprint.llm.text_batches import packed_ids
@@ -59,7 +60,8 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 def language_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = LABELLED_EXAMPLES) -> DomainClassifier:
     """A classifier of languages, learned from at most ``max_examples`` documents that are labelled as good."""
-    vetted = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    good = labels.where("quality = 1").select("doc_id")
+    vetted = bounded_sample(good, "doc_id", max_examples, good.count(), seed=1)
     examples = docs.select("doc_id", "text", F.col("lang").alias("domain")).join(F.broadcast(vetted), "doc_id", "semi")
     return train_domain_classifier(examples, list(LANGUAGE_WEIGHTS))
 
