@@ -9,9 +9,11 @@ inequality, two fingerprints within r bits of each other differ by at most r in
   its bounds cannot rule out.
 
 The overlap has a price: among unrelated fingerprints at r = 3, each level adds about 29% rows and makes
-the nodes 35% smaller. Shards should therefore be as large as a task can bear.
+the nodes 35% smaller. Shards should therefore be as large as a task can bear, and where one tree would
+still grow deep, a forest of shallow ones takes its place.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadprint.functions.columns import derive_once
 from loadprint.llm.components import local_roots
 from loadprint.operators.skew import join_lookup, spread
 from loadprint.storage import materialize
@@ -28,6 +29,8 @@ from loadprint.storage import materialize
 SMALLEST_SHARD = 1 << 12
 LARGEST_SHARD = 1 << 22
 _LEAF_COMPARISONS = 1 << 17
+# A tree of a forest starts with at least this many shards' worth of fingerprints.
+_TREE_SHARDS = 4
 # A node that keeps more than this share of its parent is a cluster too tight for distances to divide.
 _TIGHT_SHARE = 0.85
 
@@ -56,13 +59,8 @@ def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int | N
     if shard_size is None:
         cores = fingerprints.sparkSession.sparkContext.defaultParallelism
         shard_size = int(np.clip(total / np.sqrt(2 * cores), SMALLEST_SHARD, LARGEST_SHARD))
-    # As a plain constant, the root's path would be optimised out of its join.
-    level = derive_once(fingerprints, path="''").select(
-        "fingerprint",
-        "path",
-        F.lit(vantage).cast("bigint").alias("vantage"),
-        F.lit(None).cast("bigint").alias("parent_size"),
-    )
+    roots = fingerprints.select("fingerprint", F.explode(_root_paths(total / shard_size, radius)).alias("path"))
+    level = roots.withColumns({"vantage": F.lit(vantage).cast("bigint"), "parent_size": F.lit(None).cast("bigint")})
     finished = []
     while total > shard_size:
         measured = level.withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage"))))
@@ -104,6 +102,20 @@ def close_pairs(values: np.ndarray, radius: int) -> Iterator[np.ndarray]:
         branches.append((members[distances > boundary], queries[reach > boundary - radius], swapped))
 
 
+def _root_paths(shards: float, radius: int) -> Column:
+    """The trees that a fingerprint enters: the only one, or ``radius + 1`` of a forest if that copies fewer rows.
+
+    Of ``radius + 1`` separate stretches of bits, a close pair agrees in at least one, so one tree for each
+    stretch and value keeps the search exact. Dividing a tree by n saves more than √n copies of every row.
+    """
+    stretches = radius + 1
+    bits = min(int(math.log2(max(shards / _TREE_SHARDS, 1))), 63 // stretches)
+    if 1 << bits < stretches**2:
+        return F.array(F.lit(""))
+    values = (F.shiftright("fingerprint", stretch * bits).bitwiseAND((1 << bits) - 1) for stretch in range(stretches))
+    return F.array(*(F.format_string(f"{stretch}.%x/", value) for stretch, value in enumerate(values)))
+
+
 def _descend(routed: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Move the rows of crowded nodes one level down. A row whose shard is final has no ``vantage``."""
     path, distance, size = F.col("path"), F.col("distance"), F.col("row_count")

@@ -109,6 +109,17 @@ def test_small_overlapping_shards_lose_no_link(spark):
     assert [found.get(value, value) for value in values] == list(values[smallest_reachable(len(values), pairs)])
 
 
+def test_a_forest_keeps_close_pairs_together_with_few_copies(spark):
+    draw = np.random.default_rng(0)
+    originals = draw.integers(-(1 << 63), 1 << 63, 10_000)
+    edited = originals ^ np.bitwise_or.reduce(1 << draw.integers(0, 32, (3, len(originals))))
+    stored = materialize(small_table(spark, zip([*originals.tolist(), *edited.tolist()]), "fingerprint bigint"), "test")
+    shards = vantage_tree.overlapping_shards(stored, 3, shard_size=150).toPandas()
+    paths = shards.groupby("fingerprint").path.agg(set).to_dict()
+    assert all(paths[left] & paths[right] for left, right in zip(originals, edited))
+    assert shards.path.value_counts().max() <= 150 and len(shards) < 12 * len(paths)
+
+
 def test_one_row_of_each_group_stays_without_any_broadcast(spark, nothing_fits_a_broadcast):
     long = prose(3, words=3000)
     rows = [(7, long), (4, long + " end"), (None, long), (5, prose(4)), (5, prose(4)), (None, prose(5)), (7, prose(6))]
