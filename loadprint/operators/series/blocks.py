@@ -93,7 +93,8 @@ def pack_series(
         )
 
     longest = largest[0].row_count
-    placed = with_positions(long, ["unique_id"], ["ts", "seq", "y"])
+    # Sorting across the cluster reads its input twice, and the readings may be costly to produce.
+    placed = with_positions(materialize(long, "long-values"), ["unique_id"], ["ts", "seq", "y"])
     moments = materialize(_split_moments(placed), "moments")
     blocks = join_to_blocks(_pack_split(placed, block_size, margin(longest)), moments).select(*columns)
     split = SplitSeries(materialize(blocks, "blocks", rows_per_file=BLOCKS_PER_TASK), moments, block_size, longest)

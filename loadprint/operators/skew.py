@@ -24,7 +24,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     if not is_stored_within(table, BROADCAST_BYTES):
         return False
     row = sum((_decoded_bytes(table[f.name], f.dataType) for f in table.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    return (table.coalesce(1).agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES
+    # Beyond this many rows the answer is no, whatever they hold.
+    decisive = table.coalesce(1).limit(BROADCAST_BYTES // _ROW_OVERHEAD_BYTES + 1)
+    return (decisive.agg(F.sum(row)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
