@@ -121,8 +121,10 @@ def test_day_shape_clusters(spark, large_dir, many_shapes, tmp_path):
     assert column(centres, "size", "cluster") == list(np.bincount(assigned.cluster))
 
 
-def test_household_segments(spark, data_dir, households, tmp_path):
-    assigned = learning.cluster_meters(spark, data_dir, str(tmp_path)).toPandas().sort_values("unique_id")
+def test_household_segments(spark, large_dir, tmp_path):
+    days = run_sql(large_dir, daily_sql.GLOBAL_FEATURES).to_pandas()
+    households = days.groupby("unique_id")[list(GLOBAL_FEATURES)].mean().dropna()
+    assigned = learning.cluster_meters(spark, large_dir, str(tmp_path)).toPandas().sort_values("unique_id")
     assert_good_clustering(assigned, standardised(households), 4, slack=1.25)
     stored = column(spark.read.parquet(f"{tmp_path}/segments"), "avg_load_max", "cluster")
     assert stored == pytest.approx(households.load_max.groupby(assigned.cluster.to_numpy()).mean().tolist())
