@@ -7,7 +7,7 @@ inside the bracket are then sorted; the others are merely counted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadprint.functions.arrays import doubles
@@ -47,12 +47,14 @@ def exact_medians(
     values = frame.where(F.col(value).isNotNull()).select(*keys, *spread_by, F.col(value).alias("value"))
     if sizes is None:
         sizes = values.groupBy(*keys).agg(F.count("*").alias("value_count"))
-    unbounded = named(low="double(NULL)", high="double(NULL)")
 
     candidates = sizes.agg(F.max("value_count")).first()[0] or 0
     if candidates <= sort_limit:
-        return _select_medians(values.select("*", *unbounded), keys)
+        groups = _grouped(values, keys).agg(*named(ordered="sort_array(collect_list(value))"))
+        middle = "ordered[(size(ordered) - 1) div 2] / 2 + ordered[size(ordered) div 2] / 2"
+        return groups.select(*keys, *named(median=middle))
 
+    unbounded = named(low="double(NULL)", high="double(NULL)")
     large = sizes.where(F.col("value_count") > sort_limit).select(*keys, *unbounded, *named(row_count="value_count"))
     large = materialize(large, "brackets")
     brackets = large.drop("row_count")
@@ -63,6 +65,11 @@ def exact_medians(
     return _select_medians(join_lookup(values, brackets, keys, spread_by, sizes=large), keys)
 
 
+def _grouped(values: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Collecting sorts the rows by their keys. Ids share long prefixes, so a hash in front decides much sooner."""
+    return values.groupBy(F.xxhash64(*keys), *keys)
+
+
 def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tighter brackets, with ``low <= median <= high`` still true. A null bound is open."""
     ladder = doubles(step / _STEPS for step in range(_STEPS + 1))
@@ -86,5 +93,5 @@ def _select_medians(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     def at(rank: str) -> str:
         return f"if({rank} <= below, low, coalesce(get(inside, try_cast({rank} - below - 1 AS int)), high))"
 
-    groups = bracketed.groupBy(*keys).agg(*named(**_COUNTS, inside=f"sort_array(collect_list({_INSIDE}))"))
+    groups = _grouped(bracketed, keys).agg(*named(**_COUNTS, inside=f"sort_array(collect_list({_INSIDE}))"))
     return groups.select(*keys, *named(median=f"{at(_LOWER_RANK)} / 2 + {at(_UPPER_RANK)} / 2"))
