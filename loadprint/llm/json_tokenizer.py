@@ -2,13 +2,17 @@
 
 import json
 import os
+import re
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +20,8 @@ from loadprint.llm.text_batches import bounds_of, cut_ids, flat_bytes
 from loadprint.llm.word_cache import Encoder, WordCache
 
 _WORDS_PER_CALL = 256
+# The byte-level pattern never splits Latin letters from each other or from a space before them.
+_LETTERS_ONLY = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 _BLANKS = " \n"
 _PUNCTUATION = ".,;:!?"
 # The bytes with which a white-space character ends in UTF-8.
@@ -51,18 +57,44 @@ class JsonTokenizer:
 
         if not _is_plain_byte_level(json.loads(self.definition)):
             return encode_texts
-        token_bytes = _token_bytes(tokenizer)
+        return WordCache(_byte_level_cuts(), _ByteLevelWords(tokenizer))
 
-        def encode_words(words: pa.LargeBinaryArray) -> pa.ListArray:
-            # Many words in one sequence take half the time. The tokens' lengths tell where each word ends.
-            found = (
-                tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-                for some in batched(_strings(words), _WORDS_PER_CALL)
-            )
-            ids = np.fromiter(chain.from_iterable(found), np.int32)
-            return cut_ids(ids, np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(words)[1]))
 
-        return WordCache(_byte_level_cuts(), encode_words)
+class _ByteLevelWords:
+    """Encodes single words, sparing the library most of its overhead per call.
+
+    Words of letters go straight to its BPE model, and the others through it in long sequences.
+    The tokens' lengths then tell where each word's ids end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        # The model spells a visible byte as that character, and the others as the characters from 256 on.
+        visible = np.isin(range(256), list(map(ord, ByteLevel.alphabet())))
+        self._spelling = np.where(visible, range(256), 255 + np.cumsum(~visible)).astype("<u2")
+        lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+        for token_id, added in tokenizer.get_added_tokens_decoder().items():
+            lengths[token_id] = len(added.content.encode())
+        self._token_bytes = np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
+    def __call__(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _LETTERS_ONLY).to_numpy(False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        ids = pa.concat_arrays([self._cut(plain, self._by_model(plain)), self._cut(others, self._by_pattern(others))])
+        return ids.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _by_model(self, words: pa.LargeBinaryArray) -> Iterable[int]:
+        data, bounds = flat_bytes(words)
+        spelled = np.insert(self._spelling[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+        return map(attrgetter("id"), chain.from_iterable(map(self._tokenizer.model.tokenize, spelled)))
+
+    def _by_pattern(self, words: pa.LargeBinaryArray) -> Iterable[int]:
+        for some in batched(_strings(words), _WORDS_PER_CALL):
+            yield from self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def _cut(self, words: pa.LargeBinaryArray, found: Iterable[int]) -> pa.ListArray:
+        ids = np.fromiter(found, np.int32)
+        return cut_ids(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1]))
 
 
 def _strings(texts: pa.LargeBinaryArray) -> list[str]:
@@ -82,19 +114,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and all(
             not (token["lstrip"] or token["rstrip"] or token["single_word"])
             and set(token["content"]).isdisjoint(_BLANKS + _PUNCTUATION)
+            and not re.match(_LETTERS_ONLY, token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """How many bytes of text each id stands for. An ordinary token is spelled with one character per byte."""
-    lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
-    for token_id, added in tokenizer.get_added_tokens_decoder().items():
-        lengths[token_id] = len(added.content.encode())
-    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
-
-
 def _byte_level_cuts() -> np.ndarray:
     """The pattern always splits at a blank after anything but white space, and at punctuation after a letter."""
     cuts = np.zeros((256, 256), bool)
