@@ -59,8 +59,7 @@ class NeighbourIndex:
         vectors = _usable(embeddings, distinct=False)
         norm = F.aggregate("vector", F.lit(0.0), lambda length, component: F.hypot(length, component))
         count, width, radius = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-        matrix = np.random.default_rng(settings.seed).standard_normal(((width or 1) + 1, settings.dimensions))
-        projection = self._projection = Projection(matrix, radius or 1.0)
+        projection = self._projection = Projection.drawn(width or 1, settings.dimensions, radius or 1.0, settings.seed)
         tree = self._tree = _fit_cells(vectors, count, projection, settings)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

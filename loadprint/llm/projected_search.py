@@ -41,6 +41,15 @@ class Projection:
     matrix: np.ndarray
     radius: float
 
+    @classmethod
+    def drawn(cls, width: int, dimensions: int, radius: float, seed: int) -> "Projection":
+        """Gaussian projections of vectors with ``width`` components."""
+        matrix = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
+        # Short vectors all differ from the queries mostly by their lift, so one unlucky draw for it would
+        # hide them all at once. That row gets its expected length.
+        matrix[-1] *= math.sqrt(dimensions) / np.linalg.norm(matrix[-1])
+        return cls(matrix, radius)
+
     def of_points(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / self.radius
         lift = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
