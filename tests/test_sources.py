@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from loadprint import cli
 from loadprint.plans import daily_sql
 from loadprint.plans.any_source import run_features_job
 from loadprint.plans.ingest import UnreadableValuesError, ingest, ingest_by_header, ingest_deliveries
@@ -195,13 +196,13 @@ def test_times_and_values_are_read_in_every_form(spark, tmp_path, layout):
 def test_any_file_with_known_column_names_gives_both_tables(spark, tiny_dir, tmp_path):
     table = pq.read_table(f"{tiny_dir}/building_readings.parquet").sort_by("seq").drop_columns("seq")
     pq.write_table(table.rename_columns(["LCLID", "DateTime", "KWH/hh (per half hour) "]), tmp_path / "own.data")
-    outputs = [f"{tmp_path}/{name}" for name in ("days", "meters", "reports")]
+    outputs = [f"{tmp_path}/out/{name}" for name in ("daily_features", "series_features", "")]
 
-    stored = run_features_job(spark, f"{tmp_path}/own.data", 60, 12, *outputs)
-    assert set(column(stored, "seasonal_period")) == {12}
+    cli.main(f"features --input {tmp_path}/own.data --output {tmp_path}/out --step-minutes 60 --period 12".split())
+    assert set(column(spark.read.parquet(outputs[1]), "seasonal_period")) == {12}
     days = run_sql(tiny_dir, daily_sql.BUILDING_FEATURE_TABLE).drop_columns("row_index")
     assert_same_rows(spark.read.parquet(outputs[0]), days)
-    assert {path.name for path in (tmp_path / "reports").iterdir()} == {"quality_report", "quality_rankings"}
+    assert {path.name for path in (tmp_path / "out").iterdir()} > {"quality_report", "quality_rankings"}
 
     pq.write_table(table.drop_columns("y"), tmp_path / "lacking.data")
     with pytest.raises(LayoutError, match="'y' or 'kwh_hh'"):
