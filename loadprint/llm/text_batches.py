@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from loadprint.llm.expressions import text_or_empty
 
 SLICE_BYTES = 4 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextKernel = Callable[[pa.LargeBinaryArray], Sequence[pa.Array]]
 
@@ -21,7 +22,12 @@ def map_texts(docs: DataFrame, start: Callable[[], TextKernel], adds: str, keep:
 
     Each task calls ``start`` once for its kernel, and gives it whole texts as UTF-8, in row order.
     A null text arrives empty, and a malformed byte as the replacement character.
+
+    Spark's default Arrow batch, copied on both sides, takes more memory than any kernel here. A session
+    that has not chosen a size therefore gets that of a slice.
     """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
     added = StructType.fromDDL(adds)
     if clash := {name.lower() for name in keep} & set(added.names):
         raise ValueError(f"Cannot keep {sorted(clash)}: the result has such columns of its own")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from loadprint.llm.text_batches import cut_bytes, cut_ids, flat_bytes, flat_lists
 
 CACHE_BYTES = 32 << 20
+_NEW_WORDS_AT_ONCE = 1 << 14
 
 Encoder = Callable[[pa.LargeBinaryArray], pa.ListArray]
 
@@ -40,8 +41,11 @@ class WordCache:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        # Arrow would hold on to the memory of its hash table, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        portions = range(known, len(self._words), _NEW_WORDS_AT_ONCE)
+        learned = (self._encode_words(self._words.slice(first, _NEW_WORDS_AT_ONCE)) for first in portions)
+        self._ids = pa.concat_arrays([self._ids, *learned])
         return self._ids.take(numbered.indices[known:])
 
     def _forget(self) -> None:
