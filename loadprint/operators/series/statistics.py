@@ -1,13 +1,14 @@
 """Features of a series as formulas over statistics that can be taken block by block.
 
 A statistic is defined once, as a column over a block. For a series that fits one block, that column
-is already the answer, so all features come out of a chain of projections. For a split series, Spark
-adds the blocks' results up with a ``groupBy`` and joins them back where a later statistic needs them.
+is already the answer, so all features come out of a chain of projections, of which one calls Python.
+For a split series, Spark adds the blocks' results up with a ``groupBy`` and joins them back where a
+later statistic needs them.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,13 @@ OWN_INDEXES = "sequence(own_start, own_end - 1)"
 EARLIER_BLOCKS = "PARTITION BY unique_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+class Kernel(NamedTuple):
+    """A NumPy function of a block and the statistics that it needs. It returns a dict of ``fields``, or None."""
+
+    function: Callable
+    fields: str
+
+
 @dataclass(frozen=True, eq=False)
 class Statistic:
     """A column that is computed on each block.
@@ -37,6 +45,7 @@ class Statistic:
         maxima: The fields that combine by their maximum instead.
         across_blocks: For a statistic that does not add up, the job that computes it for split
             series. It returns the column per series, or per series and block.
+        kernel: What the formula runs, if :func:`kernel_statistic` made it.
     """
 
     name: str
@@ -44,11 +53,16 @@ class Statistic:
     needs: tuple["Statistic", ...] = ()
     maxima: tuple[str, ...] = ()
     across_blocks: Callable[[SplitSeries], DataFrame] | None = None
+    kernel: Kernel | None = None
 
     @property
     def depth(self) -> int:
         return max((need.depth + 1 for need in self.needs), default=0)
 
+    @property
+    def inputs(self) -> list[str]:
+        return [need.name for need in self.needs]
+
 
 @dataclass(frozen=True)
 class Family:
@@ -100,7 +114,7 @@ def as_blocks(ys: pa.Array, details: pa.Array) -> list[Block]:
     return [Block(values.values.to_numpy(), **detail) for values, detail in zip(ys, details.to_pylist())]
 
 
-def block_column(kernel: Callable, result_type: str, needs: Sequence[str] = (), **settings) -> Column:
+def block_column(kernel: Callable, result_type: str, needs: Sequence[str | Column] = (), **settings) -> Column:
     """``kernel(block, *needs, **settings)`` as a column. It is null for a constant series or a null need."""
 
     def run(ys: pa.Array, details: pa.Array, *needed: pa.Array) -> list:
@@ -118,18 +132,15 @@ def kernel_statistic(
 ) -> Statistic:
     """A statistic named after its NumPy kernel, which returns a dict of the given ``fields``."""
     formula = block_column(kernel, fields, [need.name for need in needs], **settings)
-    return Statistic(kernel.__name__.lstrip("_"), formula, needs, maxima)
+    bound = Kernel(partial(kernel, **settings), fields)
+    return Statistic(kernel.__name__.lstrip("_"), formula, needs, maxima, kernel=bound)
 
 
 def describe(series: SeriesBlocks, families: Sequence[Family]) -> DataFrame:
     """One row per series with the features of all ``families``."""
     wanted = {statistic.name: statistic for family in families for statistic in family.statistics}
     passes = _in_passes(wanted.values())
-
-    whole = series.whole
-    for statistics in passes:
-        whole = derive_once(whole, **{statistic.name: statistic.formula for statistic in statistics})
-    measured = whole.select(*MOMENTS, *wanted)
+    measured = _measure_whole(series.whole, passes).select(*MOMENTS, *wanted)
 
     if series.split:
         tables = _measure_split(series.split, passes)
@@ -160,12 +171,59 @@ def _in_passes(statistics: Iterable[Statistic]) -> list[list[Statistic]]:
     return [[statistic for statistic in found.values() if statistic.depth == depth] for depth in depths]
 
 
+def _measure_whole(blocks: DataFrame, passes: list[list[Statistic]]) -> DataFrame:
+    """Add all statistics to series of one block.
+
+    No kernel has to wait for other blocks here. With the SQL taken first, all of them therefore share one
+    Python worker and one copy of the values.
+    """
+    pending, known = [statistic for statistics in passes for statistic in statistics], set()
+    while pending:
+        ready = [statistic for statistic in pending if not statistic.kernel and known.issuperset(statistic.inputs)]
+        in_sql = [statistic for statistic in ready if isinstance(statistic.formula, str)]
+        formulas = {statistic.name: statistic.formula for statistic in in_sql or ready}
+        if not in_sql and (chain := _chain_from(known, pending)):
+            blocks = derive_once(blocks, **formulas, _chain=_chained(chain)).select("*", "_chain.*").drop("_chain")
+            known.update(statistic.name for statistic in chain)
+        else:
+            blocks = derive_once(blocks, **formulas)
+        known.update(formulas)
+        pending = [statistic for statistic in pending if statistic.name not in known]
+    return blocks
+
+
+def _chain_from(known: set[str], statistics: list[Statistic]) -> list[Statistic]:
+    """The kernel statistics that need only the ``known`` ones and those before them in the result."""
+    chain, reached = [], set(known)
+    for statistic in statistics:
+        if statistic.kernel and reached.issuperset(statistic.inputs):
+            chain.append(statistic)
+            reached.add(statistic.name)
+    return chain
+
+
+def _chained(chain: list[Statistic]) -> Column:
+    """A struct of kernel statistics, each of which is handed the results of the earlier ones directly."""
+    steps = {statistic.name: (statistic.kernel.function, statistic.inputs) for statistic in chain}
+    given = sorted({name for statistic in chain for name in statistic.inputs} - steps.keys())
+
+    def kernels(block: Block, known: dict | None = None) -> dict:
+        found = dict(known or {})
+        for name, (function, inputs) in steps.items():
+            needed = [found[need] for need in inputs]
+            found[name] = None if any(value is None for value in needed) else function(block, *needed)
+        return {name: found[name] for name in steps}
+
+    fields = ", ".join(f"{statistic.name} struct<{statistic.kernel.fields}>" for statistic in chain)
+    return block_column(kernels, fields, [F.struct(*given)] if given else [])
+
+
 def _measure_split(split: SplitSeries, passes: list[list[Statistic]]) -> list[DataFrame]:
     """Stored tables of all statistics. Within a pass, those that add up share one aggregation."""
     tables: list[DataFrame] = []
 
     def measure(statistics: list[Statistic]) -> DataFrame:
-        needed = {need.name for statistic in statistics for need in statistic.needs}
+        needed = {name for statistic in statistics for name in statistic.inputs}
         blocks = reduce(join_to_blocks, _columns_of(tables, needed), split.blocks)
         job = statistics[0].across_blocks
         return materialize(job(replace(split, blocks=blocks)) if job else _add_up(blocks, statistics), "statistics")

@@ -31,10 +31,10 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .*25, Partial", plan_of(cleaning.quality_rankings(spark, tiny_dir)))
 
 
-def test_ordinary_series_get_all_features_from_one_shuffle(spark, tiny_dir):
+def test_ordinary_series_get_all_features_from_one_shuffle_and_one_python_step(spark, tiny_dir):
     plan = plan_of(series_features(read_readings(spark, tiny_dir, HOME), HOME.period))
     assert plan.count("Exchange") == 1
-    assert plan.count("ArrowEvalPython") <= 3
+    assert plan.count("ArrowEvalPython") == 1
     assert "Join" not in plan
 
 
