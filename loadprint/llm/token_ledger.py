@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprint.llm.expressions import record
@@ -26,6 +26,8 @@ _ENTRY = (
     "doc_id bigint, source string, lang string, tokenizer_version string, "
     "n_docs bigint, n_bytes bigint, n_tokens bigint"
 )
+# About the most ranges of ids by which a batch looks up its documents' entries.
+_ID_RANGES = 128
 
 
 def count_tokens(docs: DataFrame, tokenizers: Mapping[str, JsonTokenizer | PieceModel]) -> DataFrame:
@@ -107,9 +109,8 @@ class TokenLedger:
             ),
             "touched",
         )
-        # Entries are stored in order of doc_id, so this range skips the files and pages of other documents.
-        low, high = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
-        stored = self._entries.rows().where(F.col("doc_id").between(low, high))
+        # Entries are stored in order of doc_id, so these ranges skip the files and pages of other documents.
+        stored = self._entries.rows().where(_covering_ranges(touched))
         withdrawn = stored.join(broadcast_if_small(touched), "doc_id").where(
             F.col("deleted") | F.array_contains("versions", F.struct("tokenizer_version"))
         )
@@ -133,6 +134,19 @@ class _AdditiveTable(BatchTable):
         return _net(rows, self._keys).orderBy(*self._keys)
 
 
+def _covering_ranges(docs: DataFrame) -> Column:
+    """A filter of a few ranges of ``doc_id`` that every id in ``docs`` passes.
+
+    Ids are grouped by their leading bits, as finely as the number of ranges allows. A run of new ids and
+    some scattered old ones thus stay apart, where a single range would span the whole history.
+    """
+    ids, shifts = docs.select("doc_id").dropna(), range(0, 64, 4)
+    groups = ids.agg(*(F.approx_count_distinct(F.shiftright("doc_id", shift), 0.15) for shift in shifts)).first()
+    finest = next(shift for shift, count in zip(shifts, groups) if count <= _ID_RANGES)
+    ranges = ids.groupBy(F.shiftright("doc_id", finest)).agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return F.expr(" OR ".join(f"doc_id BETWEEN {low}L AND {high}L" for _, low, high in sorted(ranges)) or "false")
+
+
 def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = entries.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
     return sums.where(" OR ".join(f"{measure} != 0" for measure in MEASURES))

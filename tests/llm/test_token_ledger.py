@@ -12,6 +12,7 @@ from loadprint.llm.token_ledger import TokenLedger, count_tokens
 from loadprint.sources import batches
 from loadprint.storage import small_table
 from tests.llm.support import ODD_TEXTS, in_order, rows_of
+from tests.support import counting_rows
 
 COUNTS = "doc_id bigint, source string, lang string, tokenizer_version string, n_bytes bigint, n_tokens bigint"
 
@@ -74,3 +75,22 @@ def test_a_batch_counts_once_however_it_is_repeated_or_interrupted(spark, tmp_pa
         ledger.commit(3, first)
     assert ledger.commit(2, first.limit(0)) and ledger.commit(3, deleted=first)
     assert ledger.totals().count() == 0
+
+
+def test_a_batch_of_scattered_ids_reads_little_of_the_history(spark, tmp_path):
+    def counts_of(ids, tokens):
+        return ids.selectExpr(
+            "id doc_id", "'web' source", "'en' lang", "'v1' tokenizer_version", "1 n_bytes", f"{tokens} n_tokens"
+        )
+
+    history, ledger = 600_000, TokenLedger(spark, str(tmp_path))
+    ledger.commit(0, counts_of(spark.range(history), 2))
+    revised, added = [3, history // 2], [*range(history, history + 300), -(1 << 63), (1 << 63) - 1]
+    changes = counts_of(small_table(spark, zip(revised + added), "id bigint"), 5)
+    with counting_rows(spark) as rows:
+        ledger.commit(1, changes, small_table(spark, [(history // 5,)], "doc_id bigint"))
+    assert rows["read"] < 0.03 * history and rows["shuffled"] < 0.005 * history
+
+    changed, unchanged = len(revised + added), history - len(revised) - 1
+    docs = changed + unchanged
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", docs, docs, 5 * changed + 2 * unchanged)]
