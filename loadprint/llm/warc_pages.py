@@ -93,6 +93,21 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def restore_revisits(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`archived_pages`, each revisit with the ``payload`` of a response that has its digest.
+
+    A revisit whose response is not among the pages keeps a null payload. Repeated rows all stay, and an empty
+    table stays empty. The revisits of a very common payload are spread over tasks. ``pages`` is read several
+    times, so it is best a stored table.
+    """
+    is_revisit, digest, spread_by = F.col("record_type") == "revisit", ["payload_digest"], ["page_id", "url"]
+    responses, revisits = pages.where(~is_revisit), pages.where(is_revisit).drop("payload")
+    wanted = materialize(revisits.groupBy(*digest).agg(F.count("*").alias("row_count")), "revisited")
+    originals = join_lookup(responses, wanted, digest, spread_by, "left_semi")
+    payloads = materialize(originals.groupBy(*digest).agg(F.any_value("payload").alias("payload")), "originals")
+    return responses.unionByName(join_lookup(revisits, payloads, digest, spread_by, sizes=wanted))
+
+
 def _record(captured: datetime) -> Column:
     page_id, original, digest = F.col("page_id"), F.col("original"), F.lower(F.hex("digest"))
     revisits = original.isNotNull() & ~page_id.eqNullSafe(original)

@@ -6,9 +6,9 @@ import random
 import pytest
 
 from loadprint.llm import queries, queries_sql
-from loadprint.llm.warc_pages import archived_pages, write_warc
+from loadprint.llm.warc_pages import archived_pages, restore_revisits, write_warc
 from loadprint.llm.warc_reader import DamagedArchive, read_warc
-from loadprint.storage import small_table
+from loadprint.storage import materialize, small_table
 from tests.llm.support import in_order, rows_of
 from tests.support import assert_same_rows, run_sql
 
@@ -57,6 +57,19 @@ def test_odd_pages_revisits_and_records_inside_payloads(spark, tmp_path, gzip_le
     assert headers["6"]["warc-refers-to"] == headers["5"]["warc-record-id"] != headers["6"]["warc-record-id"]
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path, nothing_fits_a_broadcast):
+    htmls = [None, "short", "short", "only" * 50, *["common é" * 50] * 30, *["lost" * 50] * 2]
+    rows = [(page_id, None, html) for page_id, html in [*enumerate(htmls), (5, htmls[5]), (None, htmls[5])]]
+    write_warc(pages_of(spark, rows), str(tmp_path))
+    pages = materialize(archived_pages(read_warc(spark, str(tmp_path))), "test")
+    expected = in_order((page_id, (html or "").encode()) for page_id, _, html in rows)
+    assert rows_of(restore_revisits(pages), "page_id", "payload") == expected
+
+    orphan = len(htmls) - 1
+    assert rows_of(restore_revisits(pages.where(pages.page_id == orphan)), "page_id", "payload") == [(orphan, None)]
+    assert restore_revisits(pages.limit(0)).count() == 0
+
+
 def test_an_address_cannot_add_headers_and_a_folder_is_never_overwritten(spark, tmp_path, nothing_fits_a_broadcast):
     pages = pages_of(spark, [(1, "http://a.example/\r\nContent-Length: 0", "text")])
     write_warc(pages, str(tmp_path))
