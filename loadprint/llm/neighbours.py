@@ -9,12 +9,14 @@ shards it has to visit at all. A task holds one shard at a time and lets the que
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadprint.llm.expressions import number_array
@@ -23,12 +25,13 @@ from loadprint.llm.projected_search import Projection, ShardIndex, chi_square_qu
 from loadprint.llm.sampling import bounded_sample
 from loadprint.llm.text_batches import bounds_of, cut_ids, flat_lists
 from loadprint.operators.skew import spread
-from loadprint.storage import materialize
+from loadprint.storage import materialize, small_table
 
 _QUERY_BLOCK = 2048
 _SAMPLE_PER_CELL = 16
 _FEWEST_CELLS = 8
 _PLACED = "id bigint, vector array<double>, cell bigint"
+_LAYOUT = "matrix array<array<double>>, radius double, sample array<double>, first_shards array<bigint>"
 _MATCHES = "id bigint, home bigint, vector array<double>, floor double, ids array<bigint>, scores array<double>"
 
 
@@ -47,20 +50,34 @@ class IndexSettings:
     seed: int = 0
 
 
+@dataclass(frozen=True, eq=False)
 class NeighbourIndex:
-    """An index of the ``embedding`` of every ``vec_id``, stored in the shared folder.
+    """An index of the ``embedding`` of every ``vec_id``, made by :meth:`build` or read by :meth:`load`.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take
     no part, neither as candidates nor as queries. A short vector counts as padded with zeros. Of rows that
     share an id, the one whose vector sorts first stands for it.
+
+    :param points: the ``id``, ``vector`` and ``shard`` of all vectors
+    :param sample: the projections on which the cells' borders were chosen
+    :param first_shards: the first shard of each cell, and lastly the number of shards
     """
 
-    def __init__(self, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
+    points: DataFrame
+    projection: Projection
+    sample: np.ndarray
+    first_shards: np.ndarray
+
+    @classmethod
+    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
+        """Index all vectors. They are stored in the shared folder, for no longer than the application runs."""
         vectors = _usable(embeddings, distinct=False)
         norm = F.aggregate("vector", F.lit(0.0), lambda length, component: F.hypot(length, component))
         count, width, radius = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-        projection = self._projection = Projection.drawn(width or 1, settings.dimensions, radius or 1.0, settings.seed)
-        tree = self._tree = _fit_cells(vectors, count, projection, settings)
+        projection = Projection.drawn(width or 1, settings.dimensions, radius or 1.0, settings.seed)
+        sample = _projected_sample(vectors, count, projection, settings)
+        wanted_depth = math.ceil(math.log2(max(count / settings.shard_rows, _FEWEST_CELLS)))
+        tree = KdTree(sample, min(wanted_depth, int(math.log2(max(len(sample) / _SAMPLE_PER_CELL, 1)))))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -70,8 +87,23 @@ class NeighbourIndex:
         placed = materialize(_usable(embeddings).mapInArrow(place, _PLACED), "vectors")
         sizes = dict(placed.groupBy("cell").count().collect())
         shards = [math.ceil(sizes.get(cell, 1) / settings.shard_rows) for cell in range(len(tree.leaves))]
-        self._first_shards = bounds_of(shards)
-        self._points = self._with_shard(placed)
+        first_shards = bounds_of(shards)
+        return cls(_with_shard(placed, first_shards), projection, sample, first_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that :meth:`save` wrote to ``folder``. It gives the same answers."""
+        layout = spark.read.parquet(f"{folder}/layout").first()
+        matrix = np.array(layout.matrix)
+        sample = np.reshape(layout.sample, (-1, matrix.shape[1]))
+        points = spark.read.parquet(f"{folder}/points")
+        return cls(points, Projection(matrix, layout.radius), sample, np.array(layout.first_shards))
+
+    def save(self, folder: str) -> None:
+        """Keep the index in a new ``folder``. Its layout is written last, so an unfinished one cannot be loaded."""
+        self.points.write.parquet(f"{folder}/points")
+        layout = (self.projection.matrix.tolist(), self.projection.radius, self.sample.ravel(), self.first_shards)
+        small_table(self.points.sparkSession, [layout], _LAYOUT).write.parquet(f"{folder}/layout")
 
     def search(self, queries: DataFrame, k: int, confidence: float = 0.98, skip_own_id: bool = True) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -82,7 +114,7 @@ class NeighbourIndex:
         """
         if k < 1 or not 0 < confidence < 1:
             raise ValueError("k must be positive, and the confidence between 0 and 1")
-        projection, tree = self._projection, self._tree
+        projection, tree = self.projection, self._tree
         quantile = chi_square_quantile(confidence, projection.matrix.shape[1])
 
         def home_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,25 +129,24 @@ class NeighbourIndex:
                 within = tree.squared_gaps(projection.of_queries(vectors)) <= reach[:, None]
                 yield block.append_column("cells", cut_ids(np.nonzero(within)[1], bounds_of(within.sum(axis=1))))
 
-        visits = self._with_shard(_usable(queries).mapInArrow(home_cells, _PLACED))
+        visits = _with_shard(_usable(queries).mapInArrow(home_cells, _PLACED), self.first_shards)
         visits = visits.withColumns({"floor": F.lit(-math.inf), "home": F.col("shard")})
         at_home = materialize(self._visit(visits, k, quantile, skip_own_id), "home-matches")
 
         travellers = at_home.select("id", "vector", "floor", "home")
         travellers = travellers.mapInArrow(cells_in_reach, travellers.schema.toDDL() + ", cells array<int>")
-        firsts = number_array(self._first_shards, "bigint")
+        firsts = number_array(self.first_shards, "bigint")
         shards = F.flatten(F.transform("cells", lambda cell: F.sequence(firsts[cell], firsts[cell + 1] - 1)))
         visits = travellers.withColumn("shard", F.explode(shards)).where("shard != home").drop("cells")
         return _best_matches(at_home.union(self._visit(visits, k, quantile, skip_own_id)), k)
 
-    def _with_shard(self, placed: DataFrame) -> DataFrame:
-        firsts, cell = number_array(self._first_shards, "bigint"), F.col("cell")
-        shard = firsts[cell] + F.pmod(F.xxhash64("id"), firsts[cell + 1] - firsts[cell])
-        return placed.select("id", "vector", shard.alias("shard"))
+    @cached_property
+    def _tree(self) -> KdTree:
+        return KdTree(self.sample, int(math.log2(len(self.first_shards) - 1)))
 
     def _visit(self, visits: DataFrame, k: int, quantile: float, skip_own_id: bool) -> DataFrame:
         """One row of matches per visit. A visit at home also hands back the query, with its new floor."""
-        projection = self._projection
+        projection = self.projection
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, indexed_turn = None, None
@@ -131,12 +162,18 @@ class NeighbourIndex:
                     yield _answer(block, own_index, projection, k, quantile, skip_own_id)
 
         # A shard's points take an even turn, and its visitors the next.
-        rows = self._points.withColumn("turn", 2 * F.col("shard")).unionByName(
+        rows = self.points.withColumn("turn", 2 * F.col("shard")).unionByName(
             visits.withColumn("turn", 2 * F.col("shard") + 1), allowMissingColumns=True
         )
         return spread(rows, "shard").sortWithinPartitions("turn", "id").mapInArrow(run, _MATCHES)
 
 
+def _with_shard(placed: DataFrame, first_shards: np.ndarray) -> DataFrame:
+    firsts, cell = number_array(first_shards, "bigint"), F.col("cell")
+    shard = firsts[cell] + F.pmod(F.xxhash64("id"), firsts[cell + 1] - firsts[cell])
+    return placed.select("id", "vector", shard.alias("shard"))
+
+
 def _usable(embeddings: DataFrame, distinct: bool = True) -> DataFrame:
     vectors = embeddings.select(
         F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
@@ -146,7 +183,7 @@ def _usable(embeddings: DataFrame, distinct: bool = True) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector")) if distinct else usable
 
 
-def _fit_cells(vectors: DataFrame, count: int, projection: Projection, settings: IndexSettings) -> KdTree:
+def _projected_sample(vectors: DataFrame, count: int, projection: Projection, settings: IndexSettings) -> np.ndarray:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = projection.of_points(_matrix(batch["vector"], projection))
@@ -154,9 +191,7 @@ def _fit_cells(vectors: DataFrame, count: int, projection: Projection, settings:
 
     sample = bounded_sample(vectors, "id", settings.sample_rows, count, settings.seed)
     sample = sample.mapInArrow(project, "point array<double>")
-    points = sample.toArrow()["point"].combine_chunks().flatten().to_numpy().reshape(-1, settings.dimensions)
-    wanted = math.ceil(math.log2(max(count / settings.shard_rows, _FEWEST_CELLS)))
-    return KdTree(points, min(wanted, int(math.log2(max(len(points) / _SAMPLE_PER_CELL, 1)))))
+    return sample.toArrow()["point"].combine_chunks().flatten().to_numpy().reshape(-1, settings.dimensions)
 
 
 def _answer(

@@ -117,7 +117,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner products."""
     embeddings = read_table(spark, sf_dir, "embeddings")
-    return NeighbourIndex(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+    return NeighbourIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from loadprint.llm import queries
 from loadprint.llm.neighbours import IndexSettings, NeighbourIndex
 from loadprint.llm.projected_search import Projection, ShardIndex, chi_square_quantile
-from loadprint.storage import small_table
+from loadprint.storage import scratch_tables, small_table
 from tests.llm.support import rows_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, id string, vector string, cell string, score string"
@@ -65,11 +65,11 @@ def test_unequal_norms_and_a_third_of_copies_across_many_shards(spark):
     vectors = draw.normal(size=(1500, 12)) * draw.uniform(0.2, 3, (1500, 1))
     vectors[::3] = 9 * vectors[0] / np.abs(vectors[0]).max()
     embeddings = embeddings_of(spark, enumerate(vectors.tolist()))
-    index = NeighbourIndex(embeddings, IndexSettings(shard_rows=100, sample_rows=400))
+    index = NeighbourIndex.build(embeddings, IndexSettings(shard_rows=100, sample_rows=400))
     matches = index.search(embeddings.where("vec_id < 60"), 5)
     assert recall_of(matches, vectors, range(60), 5) >= 0.98
     assert rows_of(matches.where("query_id = 6"), "rank", "vec_id") == list(enumerate([0, 3, 9, 12, 15], 1))
-    assert max(count for _, count in index._points.groupBy("shard").count().collect()) <= 130
+    assert max(count for _, count in index.points.groupBy("shard").count().collect()) <= 130
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
@@ -77,7 +77,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.0, 1e-200]), (None, [1.0, 1.0])]
     rows += enumerate(unusable, 10)
     embeddings = embeddings_of(spark, rows)
-    index = NeighbourIndex(embeddings)
+    index = NeighbourIndex.build(embeddings)
     assert rows_of(index.search(embeddings, 20)) == [
         *[(1, 1, 3, 0.0), (1, 2, 2, -2.0)],
         *[(2, 1, 3, 0.0), (2, 2, 1, -2.0)],
@@ -87,5 +87,18 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
     assert rows_of(index.search(outsider, 1, skip_own_id=False)) == [(1, 1, 1, 3.0)]
 
 
-def test_an_empty_index_finds_nothing(spark):
-    assert NeighbourIndex(embeddings_of(spark, [])).search(embeddings_of(spark, [(1, [1.0, 2.0])]), 3).count() == 0
+def test_a_saved_index_answers_as_before_once_its_working_tables_are_gone(spark, tmp_path):
+    embeddings = embeddings_of(spark, enumerate(np.random.default_rng(2).normal(size=(600, 4)).tolist()))
+    asking = embeddings.where("vec_id < 40")
+    with scratch_tables(spark):
+        index = NeighbourIndex.build(embeddings, IndexSettings(shard_rows=50))
+        # So low a confidence makes the answers depend on the projection and on the cells.
+        before = rows_of(index.search(asking, 5, confidence=0.05))
+        index.save(str(tmp_path))
+    assert rows_of(NeighbourIndex.load(spark, str(tmp_path)).search(asking, 5, confidence=0.05)) == before
+
+
+def test_an_empty_index_finds_nothing(spark, tmp_path):
+    built, asking = NeighbourIndex.build(embeddings_of(spark, [])), embeddings_of(spark, [(1, [1.0, 2.0])])
+    built.save(str(tmp_path))
+    assert built.search(asking, 3).count() == NeighbourIndex.load(spark, str(tmp_path)).search(asking, 3).count() == 0
