@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loadprint.functions.arrays import total, unless_overflowed
 from loadprint.functions.columns import derive, derive_once, named
 from loadprint.operators.skew import join_lookup, with_positions
+from loadprint.session import limit_arrow_batches
 from loadprint.storage import materialize
 
 # Two megabytes of doubles, or seven years of quarter-hourly readings.
@@ -71,7 +72,10 @@ def pack_series(
     ``margin`` gives the number of values to borrow for a series of length n. ``sizes`` is a stored table
     of ``unique_id`` and ``row_count``, an upper bound on each length; it saves counting the readings.
     ``keep_seq`` adds ``seqs``, the ``seq`` of each value in ``ys``.
+
+    A kernel holds a batch of blocks and results several times that size, so the session's batches are limited.
     """
+    limit_arrow_batches(readings.sparkSession)
     values = readings.where("y IS NOT NULL").select("unique_id", "ts", "seq", "y")
     arrays = named(ys="ordered.y", seqs="ordered.seq") if keep_seq else named(ys="ordered.y")
     if sizes is None:

@@ -34,6 +34,9 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ARROW_BATCH_BYTES = 1 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -46,6 +49,15 @@ def build_session(name: str = "loadprint", settings: Mapping[str, str] | None =
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python about a megabyte at a time, unless the user has chosen a size.
+
+    Spark reads the setting only when a query runs, so it stays in the session.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def session_default(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Give a setting that the user has not chosen a value for the length of a ``with`` block."""
