@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from loadprint.functions.columns import derive, derive_once, named
 from loadprint.session import session_default
-from loadprint.storage import matching_paths, materialize_parts, small_table
+from loadprint.sources.mounted_files import write_mounted_files
+from loadprint.storage import create_folder, matching_paths, materialize_parts, small_table
 
 # A bucket is full after this many rows, and so holds at most as many meters.
 BUCKET_ROWS = 8192
@@ -25,9 +26,11 @@ BUCKETS_PER_READ = 16
 # Every task publishes its files as soon as it succeeds, so a stopped run keeps its finished meters.
 PUBLISH_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
 
+_MOUNTED = "file:"
 # Hadoop keeps a checksum beside each local file and refuses one that was edited or cut short.
 _NO_SIDECARS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTED_IN_PLACE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A record runs to the first line end outside quotes, and a cell to the first such comma.
 _RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
@@ -57,13 +60,16 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
     first_row = f"monotonically_increasing_id() % {1 << 33} - earlier_days"
     folders = ["spark_partition_id() AS group", f"({first_row}) div {BUCKET_ROWS} AS bucket"]
     cells = (f"{_as_cell(field)} AS `{field.name}`" for field in features.schema)
-    (
-        labelled.selectExpr(*cells, *folders, "meter")
-        .sortWithinPartitions("group", "bucket", "meter", "date")
-        .write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
-        .partitionBy("group", "bucket", "meter")
-        .csv(folder)
-    )
+    rows = labelled.selectExpr(*cells, *folders, "meter").sortWithinPartitions("group", "bucket", "meter", "date")
+
+    root = create_folder(features.sparkSession, folder)
+    if root.startswith(_MOUNTED):
+        line = F.to_csv(F.struct(*(f"`{name}`" for name in features.columns)), _DIALECT)
+        lines = rows.select(*named(folder="concat('bucket=', bucket, '/meter=', meter)", line=line))
+        write_mounted_files(lines, root.removeprefix(_MOUNTED), ",".join(features.columns))
+    else:
+        writer = rows.write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
+        writer.partitionBy("group", "bucket", "meter").csv(root, mode="append")
 
 
 def read_feature_files(
@@ -81,14 +87,15 @@ def read_feature_files(
     """
 
     def read(buckets: tuple[str, ...]) -> DataFrame:
-        parsed = _parse_files(spark, list(buckets), schema, pattern)
+        # Left alone, Spark starts a task, and so a Parquet file, for every few dozen meters.
+        parsed = _parse_files(spark, list(buckets), schema, pattern).coalesce(spark.sparkContext.defaultParallelism)
         if skip_damaged:
             return parsed
         # Spark passes over empty files. A further row for every listed file shows which ones gave no other.
         listed = small_table(spark, zip(parsed.inputFiles()), "path string")
         return parsed.unionByName(listed.where(_is_wanted(pattern)), allowMissingColumns=True)
 
-    rows = materialize_parts(spark, map(read, batched(_buckets(spark, folder), BUCKETS_PER_READ)), "files")
+    rows = materialize_parts(spark, read, batched(_buckets(spark, folder), BUCKETS_PER_READ), "files")
     if not skip_damaged:
         _refuse_damage(rows)
     return rows.where("row_index IS NOT NULL").drop("damage")
@@ -124,10 +131,14 @@ def _parse_files(spark: SparkSession, folders: list[str], schema: StructType, pa
     calendar day, so it is read as one text instead, which gives both without a shuffle.
     """
     reader = spark.read.options(pathGlobFilter=pattern or "part-*.csv", recursiveFileLookup=True, **_NO_SIDECARS)
-    # Left alone, Spark lists every meter's folder in a task of its own.
-    with session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        listed = reader.text(folders, wholetext=True)
-    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    # Left alone, Spark lists every bucket in a job of its own, and every meter's folder in a task of its own.
+    with (
+        session_default(spark, _LISTED_IN_PLACE, 1),
+        session_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism),
+    ):
+        # The text reader takes longer to open a file, but another source's files may be compressed.
+        listed = reader.text(folders, wholetext=True) if pattern else reader.load(folders, "binaryFile")
+    text = F.ltrim(F.col("value" if pattern else "content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     files = listed.select(text.alias("text"), F.col("_metadata.file_path").alias("path")).where(_is_wanted(pattern))
 
     records = derive_once(files, records=F.regexp_extract_all("text", F.lit(_RECORD)))

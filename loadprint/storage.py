@@ -4,13 +4,17 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadprint.session import map_concurrently
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTS_AT_ONCE = 4
 # A thread's property, which the jobs that it submits concurrently inherit.
 _SCRATCH_PROPERTY = "loadprint.scratch.folder"
 
@@ -79,12 +83,18 @@ def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFra
     return _write_new(frame, _scratch_path(spark, label, _scratch_folder(spark)), rows_per_file)
 
 
-def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame:
-    """Like :func:`materialize` for the union of one or more ``parts``, which are computed one after another."""
+def materialize_parts(spark: SparkSession, build: Callable[..., DataFrame], parts: Iterable, label: str) -> DataFrame:
+    """Like :func:`materialize` for the union of what ``build`` makes of one or more ``parts``, a few at a time."""
     path = _scratch_path(spark, label, _scratch_folder(spark))
-    for part in parts:
-        part.write.parquet(path, mode="append")
-    return spark.read.schema(part.schema).parquet(path)
+
+    def store(part) -> StructType:
+        frame = build(part)
+        frame.write.parquet(f"{path}/{uuid.uuid4().hex}")
+        return frame.schema
+
+    for some in batched(parts, PARTS_AT_ONCE):
+        schemas = map_concurrently(spark, store, some)
+    return spark.read.schema(schemas[0]).parquet(path, recursiveFileLookup=True)
 
 
 @contextmanager
