@@ -46,3 +46,9 @@ def test_the_series_job_hands_python_small_batches(one_task, tmp_path):
     assert max(column(features, "batch_bytes")) < 1.1 * MEGABYTE
     lengths = readings.groupBy("unique_id").agg(F.count("*").alias("series_length"))
     assert_same_rows(features.select(*lengths.columns), lengths)
+
+
+def test_batches_do_not_grow_with_the_fleet(one_task):
+    fleets = (hourly_readings(one_task, meters, 800) for meters in (200, 2000))
+    small, large = (column(series_features(fleet, 24, [batch_bytes()]), "batch_bytes") for fleet in fleets)
+    assert (len(small), len(large), max(large)) == (200, 2000, max(small))
