@@ -52,3 +52,12 @@ def test_batches_do_not_grow_with_the_fleet(one_task):
     fleets = (hourly_readings(one_task, meters, 800) for meters in (200, 2000))
     small, large = (column(series_features(fleet, 24, [batch_bytes()]), "batch_bytes") for fleet in fleets)
     assert (len(small), len(large), max(large)) == (200, 2000, max(small))
+
+
+def test_a_chosen_batch_size_is_kept_and_changes_no_volatility_feature(one_task):
+    readings, families = hourly_readings(one_task, 400, 1000), ["heterogeneity", batch_bytes()]
+    limited = series_features(readings, 24, families).toArrow()
+    one_task.conf.set(BATCH_SETTING, 64 * MEGABYTE)
+    chosen = series_features(readings, 24, families).toArrow()
+    assert max(limited["batch_bytes"].to_pylist()) < 1.1 * MEGABYTE < min(chosen["batch_bytes"].to_pylist())
+    assert_same_rows(limited.drop_columns("batch_bytes"), chosen.drop_columns("batch_bytes"))
