@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Row counts are read from the records of stages, of which Spark otherwise keeps only a thousand.
+            "spark.ui.retainedStages": "100000",
             "spark.log.level": "ERROR",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Europe/Brussels",
