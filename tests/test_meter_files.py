@@ -34,15 +34,16 @@ def contents(folder):
     return {path.parent.relative_to(folder): path.read_bytes() for path in folder.rglob("part-*")}
 
 
-def processes_started() -> int:
-    """How many processes and threads this Linux machine has started so far."""
-    return int(Path("/proc/stat").read_text().partition("\nprocesses ")[2].split()[0])
+def processes_started(spark) -> int:
+    """An upper bound on the processes that the JVM has run on Linux, where each takes over 50 page faults to start."""
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/stat").read_text()
+    return int(status.rpartition(")")[2].split()[8]) // 50
 
 
 def test_writing_starts_no_process_per_meter(spark, readings, features, tmp_path):
-    before = processes_started()
+    before = processes_started(spark)
     stored = add_unfinished_meters(readings, CsvMeterStore(spark, str(tmp_path)), SETTINGS)
-    assert processes_started() - before < len(contents(tmp_path)) == len(METERS)
+    assert 0 < processes_started(spark) - before < len(contents(tmp_path)) == len(METERS)
     assert_same_rows(stored.drop("row_index", "run_no"), features)
 
 
@@ -65,3 +66,17 @@ def test_a_repeated_task_publishes_once_and_a_failed_one_nothing(spark, tmp_path
     for _attempt in range(2):
         write_mounted_files(lines, str(tmp_path), "h")
     assert contents(tmp_path) == {Path("group=0/b/x"): b"h\n1\n2\n", Path("group=0/c/y"): b"h\n3\n"}
+
+
+def test_buckets_are_read_side_by_side(spark, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_files, "BUCKET_ROWS", 3)
+    monkeypatch.setattr(feature_files, "BUCKETS_PER_READ", 1)
+    two, meeting, parse = features.where("unique_id IN ('a', 'A')"), threading.Barrier(2), feature_files._parse_files
+
+    def together(*arguments):
+        meeting.wait(timeout=10)
+        return parse(*arguments)
+
+    monkeypatch.setattr(feature_files, "_parse_files", together)
+    write_feature_files(two, str(tmp_path / "meters"))
+    assert_same_rows(read_feature_files(spark, str(tmp_path / "meters"), two.schema).select(*two.columns), two)
