@@ -80,3 +80,15 @@ def test_buckets_are_read_side_by_side(spark, features, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_files, "_parse_files", together)
     write_feature_files(two, str(tmp_path / "meters"))
     assert_same_rows(read_feature_files(spark, str(tmp_path / "meters"), two.schema).select(*two.columns), two)
+
+
+def test_buckets_share_one_job_to_list_their_meters(spark, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_files, "BUCKET_ROWS", 240)
+    write_feature_files(features, folder := str(tmp_path / "meters"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        rows = read_feature_files(spark, folder, features.schema, skip_damaged=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == 3 * len(METERS)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)) == 2
