@@ -7,6 +7,8 @@ has at most one row per calendar day, however many readings it sent, so per-mete
 Slots are numbered from 1970-01-01 00:00.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,13 @@ _GAPS = let(
 )
 
 
-def dedup_keep_first(readings: DataFrame) -> DataFrame:
-    """The first-arrived reading of each meter and time, even if it has no value."""
-    return readings.groupBy("unique_id", "ts").agg(F.min_by("y", "seq").alias("y"), F.min("seq").alias("seq"))
+def dedup_keep_first(readings: DataFrame, within: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """The first-arrived reading of each meter and time, even if it has no value.
+
+    ``within`` names columns that follow from meter and time; readings partitioned by all of these are not
+    shuffled again. ``aggregates`` are further columns, as SQL over the readings of a meter and time.
+    """
+    return readings.groupBy(*within, "unique_id", "ts").agg(*named(y="min_by(y, seq)", seq="min(seq)", **aggregates))
 
 
 def sample_interval(readings: DataFrame, step_minutes: int) -> DataFrame:

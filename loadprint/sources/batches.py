@@ -115,5 +115,8 @@ class KeyedTable(BatchTable):
         return self._combine(self.rows()).where("NOT removed").drop("removed")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
+        if list(self._order) == self.keys:
+            # Neighbouring rows compress well if they are shuffled together, and a merge needs no second shuffle.
+            rows = rows.repartitionByRange(*self.keys)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -18,6 +18,8 @@ PERIOD_DAYS = 32
 BUCKETS = 1024
 # No date lies beyond these periods.
 FIRST_PERIOD, LAST_PERIOD = -(1 << 30), 1 << 30
+# The 64-bit words of the bitmap in which a delivery marks its keys.
+_BITMAP_WORDS = 1 << 19
 
 
 def with_address(rows: DataFrame, date: Column) -> DataFrame:
@@ -41,3 +43,15 @@ def within(stored: DataFrame, wanted: DataFrame, first: str = "period", last: st
 def rows_at(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose ``keys`` are in ``wanted``, a stored table with addresses."""
     return within(stored, wanted).join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")
+
+
+def candidates_for(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of :func:`rows_at`, and some other rows whose keys hash alike. The history is never shuffled.
+
+    The keys are broadcast as a bitmap of bounded size, so more of them only let more other rows through.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    marked = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return within(stored, wanted).join(F.broadcast(bitmap), marked, "left_semi")

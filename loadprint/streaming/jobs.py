@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadprint.functions.calendar import date_of
+from loadprint.functions.columns import derive
 from loadprint.operators.daily import DAY_KEY, DaySettings
 from loadprint.operators.grid import dedup_keep_first
 from loadprint.operators.quality import QualityGate, day_constancy, quality_verdicts
@@ -19,7 +20,7 @@ from loadprint.sources.batches import BatchTable, KeyedTable
 from loadprint.sources.layouts import Layout, quarantined, usable
 from loadprint.storage import materialize, scratch_tables
 from loadprint.streaming.daily_table import DailyFeatureTable
-from loadprint.streaming.footprint import ADDRESS, rows_at, with_address
+from loadprint.streaming.footprint import ADDRESS, candidates_for, rows_at, with_address
 
 
 def landing_stream(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ class FirstReadingsStream(TableStream):
     """Keeps the reading with the lowest ``seq`` for every meter and time.
 
     The table itself is the state: a state store would have to hold a second copy of all of it.
-    A batch reads only the stored days that it touches.
+    A batch reads only the stored days that it touches, and is shuffled once with them, into the table's order.
     """
 
     def read(self) -> DataFrame:
@@ -102,18 +103,19 @@ class FirstReadingsStream(TableStream):
 
     def _store(self, rows: DataFrame, batch: int) -> None:
         table = self._table()
+        rivals = derive(with_address(rows, date_of("ts")).select(*table.keys, "y", "seq"), is_new="true")
         with scratch_tables(self.spark):
-            firsts = materialize(with_address(dedup_keep_first(rows), date_of("ts")), "firsts")
             if table.last_batch() >= 0:
-                days = materialize(firsts.select("unique_id", date_of("ts").alias("date"), *ADDRESS).distinct(), "days")
-                stored = rows_at(table.rows().withColumn("date", date_of("ts")), days, DAY_KEY)
-                beaten = F.expr("stored.unique_id = new.unique_id AND stored.ts = new.ts AND stored.seq <= new.seq")
-                firsts = firsts.alias("new").join(stored.alias("stored"), beaten, "left_anti")
-            table.upsert(batch, firsts)
+                days = materialize(rivals.select("unique_id", date_of("ts").alias("date"), *ADDRESS).distinct(), "days")
+                stored = candidates_for(derive(table.rows(), date=date_of("ts"), is_new="false"), days, DAY_KEY)
+                rivals = rivals.union(materialize(stored.select(*rivals.columns), "rivals"))
+            # A reading that is sent again has the same seq, and loses to its stored copy.
+            firsts = dedup_keep_first(rivals.repartitionByRange(*table.keys), ADDRESS, won="min(struct(seq, is_new))")
+            table.upsert(batch, firsts.where("won.is_new").select("unique_id", "ts", "y", "seq", *ADDRESS))
 
     def _table(self) -> KeyedTable:
-        keys = ["unique_id", "ts"]
-        return KeyedTable(self.spark, f"{self.folder}/first_readings", keys, [*ADDRESS, *keys])
+        keys = [*ADDRESS, "unique_id", "ts"]
+        return KeyedTable(self.spark, f"{self.folder}/first_readings", keys, keys)
 
 
 class QualityStream(TableStream):

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadprint.operators.daily import DaySettings, daily_features
+from loadprint.operators.grid import dedup_keep_first
 from loadprint.plans import cleaning_sql, daily_sql, grid_sql, ingest_sql
 from loadprint.sources import batches
 from loadprint.sources.batches import BatchTable, KeyedTable
 from loadprint.sources.layouts import EXPORT, HOME, quarantined
 from loadprint.sources.scans import scan_dataset
 from loadprint.storage import small_table
-from loadprint.streaming import jobs
+from loadprint.streaming import footprint, jobs
 from loadprint.streaming.daily_table import DailyFeatureTable
 from tests.support import MONDAY, READINGS, assert_same_rows, column, counting_rows, run_sql
 
@@ -161,6 +162,25 @@ def test_a_repeated_reading_is_looked_up_in_a_small_part_of_the_history(spark, t
     assert 0 < rows["read"] < 0.02 * 400_000 and rows["shuffled"] < 100
 
 
+def test_a_large_batch_is_shuffled_once_and_without_the_history(spark, tmp_path, nothing_fits_a_broadcast):
+    stream = jobs.FirstReadingsStream(spark, str(tmp_path), HOME)
+    stream._store(fleet_readings(spark, 0, 1000), 0)
+    with counting_rows(spark) as rows:
+        stream._store(fleet_readings(spark, 1000, 1400).union(fleet_readings(spark, 0, 1)), 1)
+    assert stream._table().rows().count() == stream.read().count() == 140_000
+    assert 40_000 < rows["shuffled"] < 2 * 40_000
+
+
+def test_stored_days_that_hash_like_a_delivered_one_stay_as_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footprint, "_BITMAP_WORDS", 1)
+    stream, first = jobs.FirstReadingsStream(spark, str(tmp_path), HOME), fleet_readings(spark, 0, 40)
+    late = delivery(spark, *[(-1 - meter, f"m{meter}", 5, None) for meter in range(100)], (9999, "m1", 6, 50))
+    for batch, rows in enumerate([first, late]):
+        stream._store(rows, batch)
+    assert_same_rows(stream.read(), dedup_keep_first(first.union(late)))
+    assert stream._table().rows().where("batch = 1").count() == 100
+
+
 def test_a_day_that_never_had_an_alert_stores_no_row(spark, tmp_path):
     stream = jobs.ConstantDayStream(spark, f"{tmp_path}/output", HOME)
     first = [(0, "frozen", 0, 1), (1, "thawing", 0, 1), (2, "ordinary", 0, 1), (3, "ordinary", 1, 2)]
