@@ -92,3 +92,12 @@ def test_buckets_share_one_job_to_list_their_meters(spark, features, tmp_path, m
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows.count() == 3 * len(METERS)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)) == 2
+
+
+def test_a_resume_starts_no_process_per_meter(spark, readings, features, tmp_path):
+    store = CsvMeterStore(spark, str(tmp_path))
+    store.add(features.where(F.col("unique_id").isin(ODD_IDS)))
+    before = processes_started(spark)
+    resumed = add_unfinished_meters(readings, store, SETTINGS)
+    assert 0 < processes_started(spark) - before < len(METERS)
+    assert_same_rows(resumed.drop("row_index", "run_no"), features)
