@@ -101,3 +101,10 @@ def test_a_resume_starts_no_process_per_meter(spark, readings, features, tmp_pat
     resumed = add_unfinished_meters(readings, store, SETTINGS)
     assert 0 < processes_started(spark) - before < len(METERS)
     assert_same_rows(resumed.drop("row_index", "run_no"), features)
+
+
+def test_many_short_files_are_read_by_one_task_per_core(spark, features, tmp_path):
+    write_feature_files(features, str(tmp_path / "meters"))
+    rows = read_feature_files(spark, str(tmp_path / "meters"), features.schema, skip_damaged=True)
+    assert len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert_same_rows(rows.select(*features.columns), features, tolerance=0)
