@@ -48,6 +48,11 @@ def test_the_series_job_hands_python_small_batches(one_task, tmp_path):
     assert_same_rows(features.select(*lengths.columns), lengths)
 
 
+def test_the_blocks_of_a_long_series_reach_python_one_at_a_time(one_task):
+    (row,) = series_features(hourly_readings(one_task, 1, 900_000), 48, ["length", batch_bytes()]).collect()
+    assert row.series_length == 900_000 and row.batch_bytes < 2.2 * MEGABYTE
+
+
 def test_batches_do_not_grow_with_the_fleet(one_task):
     fleets = (hourly_readings(one_task, meters, 800) for meters in (200, 2000))
     small, large = (column(series_features(fleet, 24, [batch_bytes()]), "batch_bytes") for fleet in fleets)
