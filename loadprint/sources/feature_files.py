@@ -141,7 +141,7 @@ def _parse_files(spark: SparkSession, folders: list[str], schema: StructType, pa
     text = F.ltrim(F.col("value" if pattern else "content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     files = listed.select(text.alias("text"), F.col("_metadata.file_path").alias("path")).where(_is_wanted(pattern))
 
-    records = derive_once(files, records=F.regexp_extract_all("text", F.lit(_RECORD)))
+    records = derive_once(files, records=_records(F.col("text")))
     lines = derive_once(records, lines=F.transform(F.filter("records", lambda it: ~it.isin("", "\r")), _cells))
     places = ", ".join(f"int(array_position(get(lines, 0), '{name}')) - 1" for name in schema.names)
     rows = derive_once(lines, places=f"array({places})", damage=_damage()).selectExpr(
@@ -172,6 +172,12 @@ def _damage() -> Column:
     )
 
 
+def _records(text: Column) -> Column:
+    """A file's records, blank ones included. Splitting is far cheaper than matching, and does where no quote is."""
+    is_plain = text.endswith("\n") & ~text.contains('"')
+    return F.when(is_plain, F.split(text, "\n")).otherwise(F.regexp_extract_all(text, F.lit(_RECORD)))
+
+
 def _cells(record: Column) -> Column:
     """A record's cells without their quotes."""
 
@@ -179,7 +185,7 @@ def _cells(record: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-    line = F.rtrim(record, F.lit("\r"))
+    line = F.when(record.endswith("\r"), F.rtrim(record, F.lit("\r"))).otherwise(record)
     with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), unquoted)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
@@ -195,5 +201,7 @@ def _typed(cell: str, field: StructField) -> str:
         return cell
     value = f"nullif({cell}, '')"
     if isinstance(field.dataType, ArrayType):
-        value = f"split(btrim({value}, '[ ]'), '[ ,]+')"
+        # Any separator but a single character is compiled as a pattern anew for every cell.
+        separator = f"if(contains({cell}, ',') OR contains({cell}, '  '), '[ ,]+', ' ')"
+        value = f"split(btrim({value}, '[ ]'), {separator})"
     return f"cast({value} AS {field.dataType.simpleString()})"

@@ -1,17 +1,17 @@
 """Tables and folders on the file system that all executors share."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadprint.session import map_concurrently
+from loadprint.session import run_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTS_AT_ONCE = 4
@@ -84,17 +84,31 @@ def materialize(frame: DataFrame, label: str, rows_per_file: int = 0) -> DataFra
 
 
 def materialize_parts(spark: SparkSession, build: Callable[..., DataFrame], parts: Iterable, label: str) -> DataFrame:
-    """Like :func:`materialize` for the union of what ``build`` makes of one or more ``parts``, a few at a time."""
-    path = _scratch_path(spark, label, _scratch_folder(spark))
-
-    def store(part) -> StructType:
-        frame = build(part)
-        frame.write.parquet(f"{path}/{uuid.uuid4().hex}")
-        return frame.schema
+    """Like :func:`materialize` for the union of what ``build`` makes of one or more ``parts``, a few at a time.
 
-    for some in batched(parts, PARTS_AT_ONCE):
-        schemas = map_concurrently(spark, store, some)
-    return spark.read.schema(schemas[0]).parquet(path, recursiveFileLookup=True)
+    The next part begins as soon as any is stored, so that it is planned while the others keep the cluster busy.
+    None begins after one has failed.
+    """
+    path = _scratch_path(spark, label, _scratch_folder(spark))
+    pending, lock, failed, schema = iter(parts), threading.Lock(), threading.Event(), None
+
+    def next_part():
+        with lock:
+            return None if failed.is_set() else next(pending, None)
+
+    def store_parts() -> None:
+        nonlocal schema
+        try:
+            while (part := next_part()) is not None:
+                frame = build(part)
+                frame.write.parquet(f"{path}/{uuid.uuid4().hex}")
+                schema = frame.schema
+        except Exception:
+            failed.set()
+            raise
+
+    run_concurrently(spark, *[store_parts] * PARTS_AT_ONCE)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 @contextmanager

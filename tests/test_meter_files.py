@@ -13,8 +13,8 @@ from loadprint.sources import feature_files
 from loadprint.sources.feature_files import read_feature_files, write_feature_files
 from loadprint.sources.meter_store import CsvMeterStore
 from loadprint.sources.mounted_files import write_mounted_files
-from loadprint.storage import materialize, small_table
-from tests.support import assert_same_rows, readings_of, regular
+from loadprint.storage import PARTS_AT_ONCE, materialize, materialize_parts, small_table
+from tests.support import assert_same_rows, column, readings_of, regular
 from tests.test_daily_job import ODD_IDS, SETTINGS, THREE_DAYS
 
 METERS = [*ODD_IDS, *(f"m{number}" for number in range(1000))]
@@ -108,3 +108,30 @@ def test_many_short_files_are_read_by_one_task_per_core(spark, features, tmp_pat
     rows = read_feature_files(spark, str(tmp_path / "meters"), features.schema, skip_damaged=True)
     assert len(rows.inputFiles()) <= spark.sparkContext.defaultParallelism
     assert_same_rows(rows.select(*features.columns), features, tolerance=0)
+
+
+def test_a_slow_part_of_a_merge_holds_up_no_other(spark):
+    parts, last_has_begun = range(2 * PARTS_AT_ONCE), threading.Event()
+
+    def build(part):
+        if part == parts[0]:
+            assert last_has_begun.wait(timeout=60)
+        if part == parts[-1]:
+            last_has_begun.set()
+        return spark.range(part, part + 1, 1, 1)
+
+    assert column(materialize_parts(spark, build, parts, "test"), "id") == list(parts)
+
+
+def test_files_with_and_without_quotes_are_read_alike(spark, features, tmp_path):
+    header = "unique_id,date,peak_times_h"
+    texts = [
+        f"{header}\na,2024-01-01,[6.0 16.5]\na,2024-01-02,\n",
+        f"{header}\r\n\r\na,2024-01-01,[ 6.   16.5]\r\n\na,2024-01-02,\r\n",
+        f'{header}\n"a",2024-01-01,"[6.0, 16.5]"\na,2024-01-02,""\n',
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    rows = read_feature_files(spark, str(tmp_path), features.schema, "*.csv")
+    assert column(rows, "peak_times_h", "path", "date") == [[6.0, 16.5], None] * 3
+    assert column(rows, "row_index", "path", "date") == [0, 1] * 3
