@@ -50,24 +50,28 @@ def write_feature_files(features: DataFrame, folder: str) -> None:
     Features that are partitioned by meter, as they are when just computed, are not shuffled again.
     """
     days = "PARTITION BY unique_id ORDER BY date"
-    label = f"""concat_ws(
+    numbered = derive(
+        features,
+        all_days=f"count(*) OVER ({days} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        earlier_days=f"row_number() OVER ({days}) - 1",
+    ).sortWithinPartitions(*_KEY)
+    # The low 33 bits of a row's id count the rows of its task.
+    placed = derive(numbered, bucket=f"(monotonically_increasing_id() % {1 << 33} - earlier_days) div {BUCKET_ROWS}")
+    label = """concat_ws(
         '-',
         left(regexp_replace(string(unique_id), '[^A-Za-z0-9]+', '_'), 40),
         left(sha2(string(unique_id), 256), 24),
-        concat(count(*) OVER ({days} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 'd'))"""
-    labelled = derive(features, meter=label, earlier_days=f"row_number() OVER ({days}) - 1")
-    # The low 33 bits of a row's id count the rows of its task, which the window has just sorted.
-    first_row = f"monotonically_increasing_id() % {1 << 33} - earlier_days"
-    folders = ["spark_partition_id() AS group", f"({first_row}) div {BUCKET_ROWS} AS bucket"]
-    cells = (f"{_as_cell(field)} AS `{field.name}`" for field in features.schema)
-    rows = labelled.selectExpr(*cells, *folders, "meter").sortWithinPartitions("group", "bucket", "meter", "date")
+        concat(all_days, 'd'))"""
+    cells = named(**{field.name: _as_cell(field) for field in features.schema})
 
     root = create_folder(features.sparkSession, folder)
     if root.startswith(_MOUNTED):
-        line = F.to_csv(F.struct(*(f"`{name}`" for name in features.columns)), _DIALECT)
-        lines = rows.select(*named(folder="concat('bucket=', bucket, '/meter=', meter)", line=line))
+        on_first_day = f"if(earlier_days = 0, concat('bucket=', bucket, '/meter=', {label}), NULL)"
+        lines = placed.select(*named(folder=on_first_day, line=F.to_csv(F.struct(*cells), _DIALECT)))
         write_mounted_files(lines, root.removeprefix(_MOUNTED), ",".join(features.columns))
     else:
+        labelled = placed.select(*cells, *named(group="spark_partition_id()", bucket="bucket", meter=label))
+        rows = labelled.sortWithinPartitions("group", "bucket", "meter", "date")
         writer = rows.write.options(header=True, **_DIALECT, **_NO_SIDECARS, **PUBLISH_PER_TASK)
         writer.partitionBy("group", "bucket", "meter").csv(root, mode="append")
 

@@ -10,7 +10,9 @@ from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -20,16 +22,27 @@ _ATTEMPT = "attempt string, group string"
 def write_mounted_files(lines: DataFrame, root: str, header: str) -> None:
     """Write each run of rows with one ``folder`` to a CSV file in ``root/group=<task>/<folder>``, a ``line`` a row.
 
+    Only a run's first row has to name the folder; a null continues the run.
+
     ``root`` is an empty folder. A task's group appears all at once when it is complete, and stays if the job
     fails later. Only one attempt at a task publishes, so every attempt must be given the same rows.
     """
     pending = Path(root, "_temporary")
 
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        folder = None
+        for batch in filter(len, batches):
+            folders, rows = batch.columns
+            firsts = np.union1d(0, np.flatnonzero(folders.is_valid())).tolist()
+            joined = pc.binary_join(pa.ListArray.from_arrays([*firsts, len(rows)], rows), pa.scalar(b"\n", rows.type))
+            for name, text in zip(folders.take(firsts).to_pylist(), joined.to_pylist()):
+                folder = name or folder
+                yield folder, text
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         attempt, parent = pending / str(task.taskAttemptId()), None
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for folder, run in groupby(rows, itemgetter(0)):
+        for folder, run in groupby(texts(batches), itemgetter(0)):
             # One level at a time, so that a task which outlives a failed job cannot bring ``pending`` back.
             if parent != (path := Path(folder)).parent:
                 for parent in reversed(path.parents):
@@ -37,7 +50,7 @@ def write_mounted_files(lines: DataFrame, root: str, header: str) -> None:
             (attempt / path).mkdir()
             with open(attempt / path / f"part-{task.partitionId():05d}.csv", "wb") as file:
                 file.write(f"{header}\n".encode())
-                file.writelines(line + b"\n" for _, line in run)
+                file.writelines(text + b"\n" for _, text in run)
         if parent is not None:
             yield pa.record_batch({"attempt": [attempt.name], "group": [f"group={task.partitionId()}"]})
 

@@ -14,7 +14,7 @@ from loadprint.sources.feature_files import read_feature_files, write_feature_fi
 from loadprint.sources.meter_store import CsvMeterStore
 from loadprint.sources.mounted_files import write_mounted_files
 from loadprint.storage import PARTS_AT_ONCE, materialize, materialize_parts, small_table
-from tests.support import assert_same_rows, column, readings_of, regular
+from tests.support import assert_same_rows, column, plan_of, readings_of, regular
 from tests.test_daily_job import ODD_IDS, SETTINGS, THREE_DAYS
 
 METERS = [*ODD_IDS, *(f"m{number}" for number in range(1000))]
@@ -135,3 +135,22 @@ def test_files_with_and_without_quotes_are_read_alike(spark, features, tmp_path)
     rows = read_feature_files(spark, str(tmp_path), features.schema, "*.csv")
     assert column(rows, "peak_times_h", "path", "date") == [[6.0, 16.5], None] * 3
     assert column(rows, "row_index", "path", "date") == [0, 1] * 3
+
+
+def test_days_are_sorted_once_and_each_meter_is_named_once(features, tmp_path, monkeypatch):
+    handed = []
+    monkeypatch.setattr(feature_files, "write_mounted_files", lambda lines, *_: handed.append(lines))
+    write_feature_files(features, str(tmp_path))
+    (lines,) = handed
+    assert plan_of(lines).count("Sort [") == 1
+    assert lines.toArrow()["folder"].is_valid().to_pylist() == [True, False, False] * len(METERS)
+
+
+def test_a_file_continues_across_batches(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1)
+    lines = rows.selectExpr("if(id % 25000 = 0, concat('b/', id), NULL) AS folder", "string(id) AS line")
+    write_mounted_files(lines, str(tmp_path), "h")
+    assert contents(tmp_path) == {
+        Path(f"group=0/b/{first}"): "".join(f"{line}\n" for line in ["h", *range(first, first + 25_000)]).encode()
+        for first in (0, 25_000)
+    }
