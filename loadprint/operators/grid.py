@@ -68,10 +68,13 @@ def slot_days(readings: DataFrame, step_minutes: int) -> DataFrame:
     def per_slot(aggregate: str) -> str:
         return f"array({', '.join(f'{aggregate} FILTER (WHERE place = {place})' for place in range(width))})"
 
-    def whole_day(column: str) -> str:
-        padded = f"transform(sequence(0, {slots - 1}, {width}), at -> coalesce(found[at], array_repeat(NULL, {width})))"
-        found = f"map_from_entries(collect_list(struct(int(pmod(strip, {slots})), {column})))"
-        return let("found", found, f"flatten({padded})")
+    def by_start(column: str) -> str:
+        return f"map_from_entries(collect_list(struct(int(pmod(strip, {slots})), {column})))"
+
+    # Spelled out strip by strip this is compiled; under a lambda it is interpreted, and boxes every value.
+    def whole_day(found: str) -> str:
+        padded = (f"coalesce({found}[{start}], array_repeat(NULL, {width}))" for start in range(0, slots, width))
+        return f"concat({', '.join(padded)})"
 
     placed = derive(
         _with_slots(readings, step_minutes),
@@ -82,9 +85,10 @@ def slot_days(readings: DataFrame, step_minutes: int) -> DataFrame:
         *named(loads=per_slot("min_by(y, seq)"), seqs=per_slot("min(seq)"), first="min(slot)", last="max(slot)")
     )
     days = strips.repartition("unique_id").groupBy("unique_id", *named(midnight=f"strip - pmod(strip, {slots})"))
-    return days.agg(
-        *named(loads=whole_day("loads"), seqs=whole_day("seqs"), first_slot="min(first)", last_slot="max(last)")
+    gathered = days.agg(
+        *named(loads=by_start("loads"), seqs=by_start("seqs"), first_slot="min(first)", last_slot="max(last)")
     )
+    return gathered.withColumns({column: F.expr(whole_day(column)) for column in ("loads", "seqs")})
 
 
 def with_absent_days(days: DataFrame, step_minutes: int, at_most: int | None = None) -> DataFrame:

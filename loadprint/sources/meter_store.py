@@ -47,7 +47,7 @@ class CsvMeterStore(MeterStore):
     def read(self, schema: StructType, run: int | None = None) -> DataFrame:
         folder = self.folder if run is None else f"{self.folder}/run_no={run}"
         rows = read_feature_files(self.spark, folder, schema, skip_damaged=True)
-        run_no = F.regexp_extract("path", r".*/run_no=([0-9]+)/", 1).cast("int")
+        run_no = F.substring_index(F.substring_index("path", "/run_no=", -1), "/", 1).cast("int")
         return derive(rows, run_no=run_no).drop("path")
 
     def _write(self, features: DataFrame, run_folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadprint.operators.daily import daily_features
+from loadprint.operators.grid import slot_days
 from loadprint.plans.daily import add_unfinished_meters
 from loadprint.sources import feature_files
 from loadprint.sources.feature_files import read_feature_files, write_feature_files
@@ -154,3 +155,15 @@ def test_a_file_continues_across_batches(spark, tmp_path):
         Path(f"group=0/b/{first}"): "".join(f"{line}\n" for line in ["h", *range(first, first + 25_000)]).encode()
         for first in (0, 25_000)
     }
+
+
+def test_a_resume_finds_a_rows_run_without_matching_its_path(spark, readings, features, tmp_path):
+    store = CsvMeterStore(spark, f"{tmp_path}/run_no=7/meters")
+    store.add(features.where("unique_id = 'a'"))
+    resumed = add_unfinished_meters(readings.where("unique_id IN ('a', 'a/b')"), store, SETTINGS)
+    assert column(resumed, "run_no", "unique_id") == [1, 1, 1, 2, 2, 2]
+    assert "regexp" not in plan_of(resumed)
+
+
+def test_days_are_assembled_in_compiled_code(readings):
+    assert "lambdafunction" not in plan_of(slot_days(readings, 30))
