@@ -16,7 +16,8 @@ def daily_profiles(readings: DataFrame, step_minutes: int, interpolate_limit: in
 
     The first-arrived reading wins a repeated time, and off-grid readings are dropped.
     """
-    days = _interpolated_days(readings, step_minutes, interpolate_limit)
+    linked = _linked_days(readings, step_minutes, interpolate_limit)
+    days = with_interpolation(_drop_cut_off_days(linked, step_minutes, interpolate_limit), interpolate_limit)
     return days.where(IS_COMPLETE).select("unique_id", day_date(step_minutes), F.col("filled").alias("loads"))
 
 
@@ -37,7 +38,7 @@ def day_yield_report(readings: DataFrame, step_minutes: int, interpolate_limit:
     The first two kinds reach :func:`daily_profiles`; the others are lost.
     """
     counts = (
-        _interpolated_days(readings, step_minutes, interpolate_limit)
+        with_interpolation(_linked_days(readings, step_minutes, interpolate_limit), interpolate_limit)
         .groupBy("unique_id")
         .agg(
             *named(
@@ -62,9 +63,20 @@ def typical_week_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _interpolated_days(readings: DataFrame, step_minutes: int, limit: int) -> DataFrame:
+def _linked_days(readings: DataFrame, step_minutes: int, limit: int) -> DataFrame:
     days = slot_days(readings, step_minutes)
     # A date without any reading can only be completed by a limit of a whole day or more.
     if fillable_days := limit // slots_per_day(step_minutes):
         days = with_absent_days(days, step_minutes, fillable_days)
-    return with_interpolation(with_neighbours(days), limit)
+    return with_neighbours(days)
+
+
+def _drop_cut_off_days(linked_days: DataFrame, step_minutes: int, limit: int) -> DataFrame:
+    """Leave out the days that begin or end with more than ``limit`` empty slots, as most first and last days do.
+
+    They cost the most to interpolate and cannot become complete. Their neighbours have their values already.
+    """
+    if (edge := limit + 1) > slots_per_day(step_minutes):
+        return linked_days
+    opens, closes = (f"array_max(slice(loads, {start}, {edge})) IS NOT NULL" for start in (1, -edge))
+    return linked_days.where(f"{opens} AND {closes}")

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from loadprint.operators import profiles
 from loadprint.operators.series import series_features
 from loadprint.plans import cleaning, daily, grid
 from loadprint.sources.layouts import HOME, TARIFF
 from loadprint.sources.scans import read_readings
-from tests.support import plan_of
+from tests.support import column, plan_of, readings_of, regular
 
 
 def test_daily_features_collapse_repeats_before_the_first_shuffle_and_stay_in_the_jvm(spark, tiny_dir):
@@ -41,3 +42,17 @@ def test_ordinary_series_get_all_features_from_one_shuffle_and_one_python_step(s
 @pytest.mark.parametrize("family", ["crossings", "tiles"])
 def test_families_written_in_sql_need_no_python(spark, tiny_dir, family):
     assert "Python" not in plan_of(series_features(read_readings(spark, tiny_dir, HOME), HOME.period, [family]))
+
+
+def test_cut_off_days_are_not_interpolated_but_still_serve_their_neighbours(spark, monkeypatch):
+    interpolated, interpolate = [], profiles.with_interpolation
+
+    def recorded(days, limit):
+        interpolated.append(days.count())
+        return interpolate(days, limit)
+
+    monkeypatch.setattr(profiles, "with_interpolation", recorded)
+    values = [None, None, 1, 2] + [None, 4, 5, None] + [9, 1, None, None]
+    days = profiles.daily_profiles(readings_of(spark, regular("a", values, 360)), 360)
+    assert column(days, "loads") == [[3, 4, 5, 7]]
+    assert interpolated == [1]
