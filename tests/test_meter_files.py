@@ -166,4 +166,6 @@ def test_a_resume_finds_a_rows_run_without_matching_its_path(spark, readings, fe
 
 
 def test_days_are_assembled_in_compiled_code(readings):
-    assert "lambdafunction" not in plan_of(slot_days(readings, 30))
+    days = slot_days(readings, 30)
+    # Only the logical plan shows what an aggregate does with its results.
+    assert "lambdafunction" not in days._jdf.queryExecution().optimizedPlan().toString() + plan_of(days)
