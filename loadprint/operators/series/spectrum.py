@@ -6,8 +6,8 @@ laid out as a matrix, tasks transform strips of columns or of rows, and a shuffl
 matrix in between.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,9 @@ from loadprint.functions.regression import unit_interval
 from loadprint.functions.vectors import batch_udf
 from loadprint.operators.series.blocks import SplitSeries
 from loadprint.operators.series.statistics import Block, Family, Statistic, block_column
+from loadprint.session import ARROW_BATCH_BYTES
 
 _POWER_SUMS = "power double, weighted_logs double"
-_TILES = "array<binary>"
 
 
 def spectral_entropy(period: int) -> Family:
@@ -71,27 +71,51 @@ class _Matrix(NamedTuple):
 
 
 def _split_spectrum(split: SplitSeries) -> DataFrame:
-    on_strips = partial(_strip_column, strip_size=split.block_size)
-    columns = _transpose(split.blocks, block_column(_deal_to_columns, _TILES, strip_size=split.block_size), "block")
-    rows = _transpose(columns, on_strips(_transform_columns, _TILES), "strip")
-    columns = _transpose(rows, on_strips(_convolve_rows, _TILES), "strip")
+    dealt = F.posexplode(block_column(_deal_to_columns, "array<binary>", strip_size=split.block_size))
+    tiles = split.blocks.select("unique_id", "n", F.col("block").alias("source"), dealt.alias("strip", "tile"))
+    for kernel in (_transform_columns, _convolve_rows):
+        tiles = _map_strips(_as_strips(tiles), kernel, split.block_size)
     return (
-        columns.select("unique_id", on_strips(_sum_columns, _POWER_SUMS).alias("sums"))
+        _as_strips(tiles)
+        .select("unique_id", _strip_column(_sum_columns, _POWER_SUMS, split.block_size).alias("sums"))
         .groupBy("unique_id")
         .agg(*named(spectrum="named_struct('power', sum(sums.power), 'weighted_logs', sum(sums.weighted_logs))"))
     )
 
 
-def _transpose(parts: DataFrame, tiles: Column, order: str) -> DataFrame:
-    """Send the k-th of each part's tiles to strip k, where they line up by the column ``order``."""
+def _as_strips(tiles: DataFrame) -> DataFrame:
+    """Send each ``tile`` to its ``strip``, where they line up by their ``source``."""
     return (
-        parts.select("unique_id", "n", F.col(order).alias("source"), F.posexplode(tiles).alias("strip", "tile"))
-        .repartition("unique_id", "strip")
-        .groupBy("unique_id", "strip", "n")
+        tiles.repartition("unique_id", "strip")
+        .groupBy("unique_id", "n", "strip")
         .agg(*named(tiles=collect_in_order("tile", "source")))
     )
 
 
+def _map_strips(strips: DataFrame, kernel: Callable, strip_size: int) -> DataFrame:
+    """The equally large tiles that ``kernel`` makes of each strip, the k-th addressed to strip k.
+
+    Tiles can be twelve times the size of their strip. They therefore leave in small batches before the
+    next strip is begun, however many strips have arrived together.
+    """
+
+    def tiles_of(unique_id: pa.Scalar, n: pa.Scalar, source: pa.Scalar, parts: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        tiles = kernel(_Matrix.of(n.as_py(), strip_size), source.as_py(), b"".join(parts.as_py()))
+        for targets in batched(range(len(tiles)), max(ARROW_BATCH_BYTES // len(tiles[0]), 1)):
+            keys = [pa.repeat(key, len(targets)) for key in (unique_id, n, source)]
+            addressed = [pa.array(targets, pa.int32()), pa.array([tiles[target] for target in targets], pa.binary())]
+            yield pa.record_batch(keys + addressed, names=schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield from tiles_of(*row)
+
+    run.__name__ = kernel.__name__.lstrip("_")
+    schema = strips.selectExpr("unique_id", "n", "strip AS source", "strip", "tiles[0] AS tile").schema
+    return strips.mapInArrow(run, schema)
+
+
 def _strip_column(kernel: Callable, result_type: str, strip_size: int) -> Column:
     def run(lengths: pa.Array, strips: pa.Array, tiles: pa.Array) -> list:
         rows = zip(lengths.to_pylist(), strips.to_pylist(), tiles)

@@ -1,10 +1,12 @@
 """However many values a task has, the series kernels are handed a bounded number at a time."""
 
+import weakref
+
 import pytest
 from pyspark.sql import functions as F
 
 from loadprint.functions.vectors import batch_udf
-from loadprint.operators.series import FAMILIES, series_features
+from loadprint.operators.series import FAMILIES, series_features, spectrum
 from loadprint.operators.series.statistics import Family, Statistic
 from loadprint.plans.series import write_series_features
 from tests.support import MONDAY, assert_same_rows, column
@@ -66,3 +68,29 @@ def test_a_chosen_batch_size_is_kept_and_changes_no_volatility_feature(one_task)
     chosen = series_features(readings, 24, families).toArrow()
     assert max(limited["batch_bytes"].to_pylist()) < 1.1 * MEGABYTE < min(chosen["batch_bytes"].to_pylist())
     assert_same_rows(limited.drop_columns("batch_bytes"), chosen.drop_columns("batch_bytes"))
+
+
+@pytest.mark.parametrize("step", ["_transform_columns", "_convolve_rows"])
+def test_the_spectrum_of_long_series_holds_the_tiles_of_one_strip_at_a_time(one_task, monkeypatch, step):
+    kernel, made = getattr(spectrum, step), []
+
+    class Tiles(list):
+        """A list that can be referred to weakly."""
+
+    def watched(*strip):
+        if any(earlier() is not None for earlier in made):
+            raise MemoryError("The tiles of an earlier strip are still held")
+        tiles = Tiles(kernel(*strip))
+        made.append(weakref.ref(tiles))
+        return tiles
+
+    monkeypatch.setattr(spectrum, step, watched)
+    readings = hourly_readings(one_task, 2, 5000)
+    split = series_features(readings, 24, ["entropy"], block_size=480)
+    assert_same_rows(split, series_features(readings, 24, ["entropy"]))
+
+
+def test_a_strip_whose_tiles_fill_several_batches_loses_none(one_task):
+    readings = hourly_readings(one_task, 1, 300_000)
+    whole = series_features(readings, 24, ["entropy"], block_size=300_000)
+    assert_same_rows(series_features(readings, 24, ["entropy"]), whole)
